@@ -1,0 +1,179 @@
+"""Thin factors U and V of a matrix by alternating least squares.
+
+The cells stay partitioned by row. While the column factors are few enough to broadcast, an
+iteration therefore solves every row in place and shuffles only one small system per column.
+"""
+
+import itertools
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matweave.functions.draws import normal, uniform
+from matweave.operators.cells import canonical, magnitudes
+from matweave.plans.skew import PinnedRows, lookup
+from matweave.session import stage
+from matweave.solvers.iteration import Checkpoints
+
+_COORDINATE_SWEEPS = 30
+# A squared error below this share of the squared norm counts as an exact fit.
+_EXACT_FIT = 1e-7
+
+
+class Factors(NamedTuple):
+    """``rows`` has the array ``u`` for each ``row_idx``, and ``columns`` has ``v`` per ``col_idx``."""
+
+    rows: DataFrame
+    columns: DataFrame
+
+
+def _sums(term: str, *sizes: int) -> Column:
+    """The array of ``sum(term)`` over all values of the subscripts {0} and {1}."""
+    subscripts = itertools.product(*map(range, sizes))
+    return F.expr(f"array({', '.join(f'sum({term.format(*at)})' for at in subscripts)})")
+
+
+def _rowwise(solve: Callable[[np.ndarray], np.ndarray], systems: Column) -> Column:
+    """Apply a numpy function to arrays of equal length, one Arrow batch at a time."""
+
+    def per_batch(batch: pa.Array) -> pa.Array:
+        solved = solve(batch.flatten().to_numpy().reshape(len(batch), -1))
+        starts = np.arange(len(batch) + 1, dtype=np.int32) * solved.shape[1]
+        return pa.ListArray.from_arrays(starts, solved.ravel())
+
+    return F.arrow_udf(per_batch, "array<double>")(systems)
+
+
+def _damped_solution(gram: Column, moments: Column, damping: Column, size: int) -> Column:
+    """Solve normal equations whose diagonal is raised by the share ``damping``."""
+
+    def solve(systems: np.ndarray) -> np.ndarray:
+        matrices = systems[:, size:-1].copy()
+        diagonals = matrices[:, :: size + 1]
+        diagonals += np.where(diagonals > 0, diagonals * systems[:, -1:], 1.0)
+        return np.linalg.solve(matrices.reshape(-1, size, size), systems[:, :size, None])[..., 0]
+
+    return _rowwise(solve, F.concat(moments, gram, F.array(damping)))
+
+
+def _nonnegative_solution(gram: np.ndarray, moments: Column) -> Column:
+    def solve(targets: np.ndarray) -> np.ndarray:
+        solution = (targets @ np.linalg.pinv(gram)).clip(0)
+        for _, at in itertools.product(range(_COORDINATE_SWEEPS), np.flatnonzero(np.diag(gram))):
+            move = (targets[:, at] - solution @ gram[at]) / gram[at, at]
+            solution[:, at] = (solution[:, at] + move).clip(0)
+        return solution
+
+    return _rowwise(solve, moments)
+
+
+def _has_settled(errors: list[float], tolerance: float) -> bool:
+    return len(errors) > 1 and errors[-2] - errors[-1] <= tolerance * errors[-2]
+
+
+def complete_low_rank(
+    cells: DataFrame,
+    rank: int,
+    damping: float = 0.01,
+    tolerance: float = 0.01,
+    max_iterations: int = 50,
+) -> Factors:
+    """Fit u . v + offset to the stored cells only; the offset is the last element of ``v``.
+
+    Stops when an iteration lowers the squared error by less than the share ``tolerance``.
+    ``damping`` keeps a row or column with fewer cells than unknowns solvable.
+    """
+    checkpoints = Checkpoints(cells.sparkSession)
+    cells = stage(canonical(cells))
+    start = F.array(*(normal(F.lit(at), "col_idx") for at in range(rank)), F.avg("val"))
+    columns = checkpoints.save(cells.groupBy("col_idx").agg(start.alias("v")))
+
+    def fitted(factor: str, target: str, size: int) -> Column:
+        gram = _sums(f"{factor}[{{0}}] * {factor}[{{1}}]", size, size)
+        moments = _sums(f"{factor}[{{0}}] * ({target})", size)
+        return _damped_solution(gram, moments, damping / F.count("*"), size)
+
+    row_fit = fitted("v", f"val - v[{rank}]", rank).alias("u")
+    column_fit = fitted("u", "val", rank + 1).alias("v")
+    explained = " + ".join(f"v[{at}] * moments[{at}]" for at in range(rank + 1))
+    column_sums = _sums("u[{0}] * val", rank + 1).alias("moments"), F.expr("sum(val * val) AS squares")
+
+    def rows_given(columns: DataFrame) -> DataFrame:
+        met = lookup(by_row.rows, columns.select("col_idx", "v"), ["col_idx"], ["row_idx"])
+        return met.groupBy("row_idx").agg(row_fit)
+
+    errors: list[float] = []
+    with PinnedRows(cells, ["row_idx"], ["col_idx"]) as by_row:
+        while len(errors) < max_iterations and not _has_settled(errors, tolerance):
+            rows = rows_given(columns).withColumn("u", F.array_append("u", 1.0))
+            columns = checkpoints.save(by_row.join(rows).groupBy("col_idx").agg(column_fit, *column_sums))
+            errors.append(columns.agg(F.expr(f"nvl(sum(squares - ({explained})), 0)")).first()[0])
+        return Factors(stage(rows_given(columns)), columns.select("col_idx", "v"))
+
+
+def predict_cells(model: Factors, cells: DataFrame) -> DataFrame:
+    """Add the ``predicted`` value of ``complete_low_rank``: an unseen row gets the column's offset."""
+    met = lookup(cells, model.rows, ["row_idx"], ["col_idx"], "left")
+    met = lookup(met, model.columns, ["col_idx"], ["row_idx"], "left")
+    interaction = "aggregate(transform(u, (x, at) -> x * v[at]), 0D, (total, x) -> total + x)"
+    predicted = F.expr(f"nvl({interaction}, 0) + nvl(element_at(v, -1), 0) AS predicted")
+    return met.select(*cells.columns, predicted)
+
+
+def nonnegative_low_rank(
+    cells: DataFrame, rank: int, tolerance: float = 0.005, max_iterations: int = 200
+) -> Factors:
+    """Non-negative factors of the magnitudes of a matrix whose absent cells are 0.
+
+    Stops when an iteration lowers the squared error by less than the share ``tolerance``, or when
+    the fit is as good as exact.
+    """
+    checkpoints = Checkpoints(cells.sparkSession)
+    cells = stage(magnitudes(cells))
+    start = F.array(*(uniform(F.lit(at), "col_idx") ** 3 for at in range(rank)))
+    columns = checkpoints.save(
+        cells.groupBy("col_idx").agg(start.alias("v"), F.expr("sum(val * val) AS unexplained"))
+    )
+    row_sums = _sums("v[{0}] * val", rank).alias("moments"), F.count("*").alias("n")
+    # Each of a row's n cells carries 1 / n of u * u', so the columns add up to U'U.
+    column_sums = (
+        _sums("u[{0}] * val", rank).alias("moments"),
+        _sums("u[{0}] * u[{1}] / n", rank, rank).alias("gram"),
+        F.expr("sum(val * val) AS squares"),
+    )
+    column_totals = _sums("v[{0}] * v[{1}]", rank, rank), F.expr("nvl(sum(unexplained), 0)")
+
+    def square(entries: list[float | None]) -> np.ndarray:
+        return np.nan_to_num(np.array(entries, float)).reshape(rank, rank)
+
+    errors, row_gram = [], np.zeros((rank, rank))
+    with PinnedRows(cells, ["row_idx"], ["col_idx"]) as by_row:
+        while True:
+            entries, unexplained = columns.agg(*column_totals).first()
+            column_gram, columns = square(entries), columns.select("col_idx", "v")
+            errors.append(unexplained + np.sum(row_gram * column_gram))
+            rows = (
+                lookup(by_row.rows, columns, ["col_idx"], ["row_idx"])
+                .groupBy("row_idx")
+                .agg(*row_sums)
+                .select("row_idx", _nonnegative_solution(column_gram, F.col("moments")).alias("u"), "n")
+            )
+            is_exact = errors[-1] <= _EXACT_FIT * errors[0]
+            if is_exact or _has_settled(errors, tolerance) or len(errors) > max_iterations:
+                return Factors(stage(rows.drop("n")), columns)
+            sums = checkpoints.save(by_row.join(rows).groupBy("col_idx").agg(*column_sums))
+            row_gram = square(sums.agg(_sums("gram[{0}]", rank * rank)).first()[0])
+            explained = " + ".join(f"v[{at}] * moments[{at}]" for at in range(rank))
+            columns = sums.withColumn("v", _nonnegative_solution(row_gram, F.col("moments")))
+            columns = columns.withColumn("unexplained", F.expr(f"squares - 2 * ({explained})"))
+
+
+def factor_entries(model: Factors) -> DataFrame:
+    """Both factors as rows of ``factor`` U or V, ``idx``, ``component`` from 1, and ``val``."""
+    rows = model.rows.selectExpr("'U' AS factor", "row_idx AS idx", "posexplode(u) AS (at, val)")
+    columns = model.columns.selectExpr("'V'", "col_idx", "posexplode(v)")
+    return rows.union(columns).selectExpr("factor", "idx", "at + 1 AS component", "val")
