@@ -3,15 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matweave.functions.numeric import quotient
-
 DEFAULT_BLOCK_SIZE = 1000
 
 
-def block_of(index: str, block_size: Column | int) -> Column:
-    """floor(index / block_size)."""
-    column = F.col(index)
-    return quotient(column, block_size) - (column % block_size < 0).cast("long")
+def block_of(index: str, block_size: int | str) -> Column:
+    """floor(index / block_size), exact beyond 2^53. The size may be the name of a column."""
+    return F.expr(f"{index} div {block_size} - if({index} % {block_size} < 0, 1, 0)")
 
 
 def offset_of(index: str, block_size: int) -> Column:

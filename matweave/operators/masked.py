@@ -19,7 +19,7 @@ def _along_rows(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame
     """For each (i, j), walk row i of ``left`` and look up (k, j) in ``right``."""
     steps = left.selectExpr("row_idx", "col_idx AS inner_idx", "val")
     factors = right.selectExpr("row_idx AS inner_idx", "col_idx", "val AS factor")
-    walked = balanced_join(mask, steps, ["row_idx"], (["col_idx"], ["inner_idx"]))
+    walked = balanced_join(mask, steps, ["row_idx"], "col_idx", "inner_idx")
     found = lookup(walked, factors, ["inner_idx", "col_idx"], ["row_idx"])
     return found.withColumn("val", F.col("val") * F.col("factor")).select(*_TERM_COLUMNS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matweave.functions.blocks import block_of
 from matweave.operators.cells import CELL_COLUMNS, canonical, complete
-from matweave.plans.skew import co_partition, join_in_place
+from matweave.plans.skew import JoinLayout, rows_per_key
 from matweave.plans.workload import measure_product
 
 
@@ -15,6 +15,7 @@ class Operands:
     """The complete cells of a left and a right matrix, and the ``workload`` of their product.
 
     Creating it runs one job over the indices of both, so stage inputs that are costly to compute.
+    ``is_canonical`` promises that neither repeats a coordinate, which saves summing repeats.
     """
 
     def __init__(
@@ -23,48 +24,44 @@ class Operands:
         right: DataFrame,
         by: Sequence[str] = (),
         block_size: int | None = None,
+        is_canonical: bool = False,
     ):
-        self.by = list(by)
-        self.left = complete(left).select(*by, *CELL_COLUMNS)
-        self.right = complete(right).select(*by, *CELL_COLUMNS)
+        self.spark, self.by, self._is_canonical = left.sparkSession, list(by), is_canonical
+        self.left = complete(left).selectExpr(*by, *CELL_COLUMNS)
+        self.right = complete(right).selectExpr(*by, *CELL_COLUMNS)
         self.workload = measure_product(self.left, self.right, by, block_size)
 
-    def aligned(self, tasks: int, block_size: int = 1) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both sides in canonical form, partitioned alike, and the keys on which they join.
+    def merged(self, cells: DataFrame) -> DataFrame:
+        """Cells of either matrix in canonical form."""
+        return cells if self._is_canonical else canonical(cells, self.by)
 
-        The shared index is named ``inner_idx``. A hot one is cut between blocks of ``block_size``.
+    def aligned(self, tasks: int, block_size: int = 1) -> tuple[DataFrame, DataFrame, JoinLayout]:
+        """Both sides in canonical form, placed by a layout for joining on their ``inner_idx``.
+
+        A hot inner index is cut only between blocks of ``block_size``.
         """
-        left, right = self.left, self.right
         # Without a hot inner index no coordinate is hot either. Then repeats are summed after the
         # shuffle that the join needs anyway; otherwise they are summed first, on the map side.
-        skewed = self.workload.is_skewed(tasks)
-        if skewed:
-            left, right = canonical(left, self.by), canonical(right, self.by)
-
-        def keyed(cells: DataFrame, inner: str, outer: str) -> DataFrame:
-            renamed = cells.withColumnRenamed(inner, "inner_idx")
-            return renamed.withColumn("band", block_of(outer, block_size))
-
-        def summed(cells: DataFrame, outer: str) -> DataFrame:
-            if skewed:
-                return cells.drop("band")
-            return cells.groupBy(*keys, outer).agg(F.sum("val").alias("val"))
-
-        left, right, keys = co_partition(
-            keyed(left, "col_idx", "row_idx"),
-            keyed(right, "row_idx", "col_idx"),
-            [*self.by, "inner_idx"],
-            (["band"], ["band"]),
-            self.workload,
-            tasks,
+        merge_first = self._is_canonical or self.workload.is_skewed(tasks)
+        left, right = (
+            (self.merged(cells) if merge_first else cells).withColumnRenamed(inner, "inner_idx")
+            for cells, inner in ((self.left, "col_idx"), (self.right, "row_idx"))
         )
-        return summed(left, "row_idx"), summed(right, "col_idx"), keys
+        # Spark sorts fastest when the first key is the one that varies most.
+        layout = JoinLayout(rows_per_key(left, right, ["inner_idx", *self.by]), self.workload, tasks)
+        left = layout.left(left, [block_of("row_idx", block_size)])
+        right = layout.right(right, [block_of("col_idx", block_size)])
+        if not merge_first:
+            left = left.groupBy(*layout.keys, "row_idx").agg(F.expr("sum(val) AS val"))
+            right = right.groupBy(*layout.keys, "col_idx").agg(F.expr("sum(val) AS val"))
+        return left, right, layout
 
     def terms(self) -> DataFrame:
         """One row per multiplication A(row, inner) * B(inner, col), with both factors."""
-        left, right, keys = self.aligned(self.workload.tasks(self.left.sparkSession))
-        pairs = join_in_place(
-            left.withColumnRenamed("val", "a_val"), right.withColumnRenamed("val", "b_val"), keys
+        left, right, layout = self.aligned(self.workload.tasks(self.spark))
+        pairs = layout.join(
+            left.withColumnRenamed("val", "a_val"), right.withColumnRenamed("val", "b_val")
+        )
+        return pairs.selectExpr(
+            *self.by, "row_idx", "inner_idx", "col_idx", "a_val", "b_val", "a_val * b_val AS val"
         )
-        product = (F.col("a_val") * F.col("b_val")).alias("val")
-        return pairs.select(*self.by, "row_idx", "inner_idx", "col_idx", "a_val", "b_val", product)

@@ -27,28 +27,26 @@ def _naive(operands: Operands) -> DataFrame:
     return canonical(operands.terms(), operands.by)
 
 
-def _times_small(large: DataFrame, small: DataFrame, by: list[str], tasks: int) -> DataFrame:
+def _times_small(operands: Operands, large: DataFrame, small: DataFrame) -> DataFrame:
     """Gather each row of ``large`` in one task, which then sums its terms without a shuffle."""
-    keys = [*by, "inner_idx"]
-    small = canonical(small, by).toDF(*keys, "col_idx", "factor")
+    by, keys = operands.by, [*operands.by, "col_idx"]
+    factors = operands.merged(small).selectExpr(
+        *by, "row_idx AS col_idx", "col_idx AS target", "val AS factor"
+    )
     # Only cells with a partner move, so no row is longer than the small matrix.
-    rows = (
-        large.withColumnRenamed("col_idx", "inner_idx")
-        .join(F.broadcast(small), keys, "left_semi")
-        .groupBy(*keys, "row_idx")
-        .agg(F.sum("val").alias("val"))
-        .repartition(tasks, *by, "row_idx")
+    met = operands.merged(large.join(F.broadcast(factors), keys, "left_semi"))
+    terms = (
+        met.repartition(operands.workload.tasks(operands.spark), *by, "row_idx")
+        .join(F.broadcast(factors), keys)
+        .selectExpr(*by, "row_idx", "target AS col_idx", "val * factor AS val")
     )
-    terms = rows.join(F.broadcast(small), keys).withColumn("val", F.col("val") * F.col("factor"))
     return canonical(terms, by)
 
 
 def _broadcast(operands: Operands) -> DataFrame:
-    left, right, by, work = operands.left, operands.right, operands.by, operands.workload
-    tasks = work.tasks(left.sparkSession)
-    if work.n_right <= work.n_left:
-        return _times_small(left, right, by, tasks)
-    return transpose(_times_small(transpose(right), transpose(left), by, tasks))
+    if operands.workload.n_right <= operands.workload.n_left:
+        return _times_small(operands, operands.left, operands.right)
+    return transpose(_times_small(operands, transpose(operands.right), transpose(operands.left)))
 
 
 _METHODS: dict[str, Callable[[Operands], DataFrame]] = {
@@ -68,6 +66,7 @@ def plan_product(
     by: Sequence[str] = (),
     block_size: int | None = None,
     broadcast_cells: int = BROADCAST_CELLS,
+    is_canonical: bool = False,
 ) -> Product:
     """Measure both matrices, settle on a method and return it with the still lazy product.
 
@@ -75,10 +74,12 @@ def plan_product(
     copies the smaller matrix to every executor, and gives way to another method if that has more
     than ``broadcast_cells`` cells. ``block`` and ``block_sql`` sum tiles of ``block_size`` in
     place and suit matrices whose cells are each used many times. ``auto`` chooses among them.
+
+    ``is_canonical`` promises that neither matrix repeats a coordinate.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
-    operands = Operands(left, right, by, block_size)
+    operands = Operands(left, right, by, block_size, is_canonical)
     work = operands.workload
     if method == "auto":
         method = work.method

@@ -1,8 +1,4 @@
-"""The arithmetic of the block method, run by each task on Arrow batches of strip pairs.
-
-A row pairs a column strip of A with the row strip of B at the same inner index, and the rows of
-one tile of the result are adjacent. The tile is the sum of the outer products of its pairs.
-"""
+"""The arithmetic of the block method, which each task runs on its Arrow batches of strip pairs."""
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,13 +12,13 @@ from pyspark import cloudpickle
 # Ship this module with the tasks, so that executors need numpy and pyarrow but not the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# BLAS does about a hundred multiplications in the time that indexing takes for one.
-_DENSE_FILL = 0.008
+# BLAS does about 250 multiplications in the time that indexing takes for one.
+_DENSE_FILL = 0.004
 _DENSE_MIN_TERMS = 20_000
 _DENSE_MAX_CELLS = 16_000_000
 _PANEL_CELLS = 2_000_000
 # Terms expanded at a time: few enough to stay in the processor's cache.
-_CHUNK_TERMS = 100_000
+_CHUNK_TERMS = 200_000
 
 
 class _Strips:
@@ -49,18 +45,18 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
 
 
-def _tile_numbers(pairs: pa.RecordBatch, tile_key: Sequence[str]) -> np.ndarray:
-    changes = [pc.not_equal(pairs[name][1:], pairs[name][:-1]) for name in tile_key]
+def _tile_numbers(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    changes = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key]
     changed = np.any([change.to_numpy(zero_copy_only=False) for change in changes], axis=0)
     return np.concatenate(([0], np.cumsum(changed)))
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch], tile_key: Sequence[str]):
-    """Cut the batches anew so that no tile is split between two of them."""
+def _whole_tiles(batches: Iterable[pa.RecordBatch], key: Sequence[str]):
+    """Cut batches that are sorted by ``key`` anew, so that no tile is split between two."""
     held = []
     for batch in filter(len, batches):
-        last_tile = _run_starts(_tile_numbers(batch, tile_key))[-1]
-        if last_tile or (held and held[0].select(tile_key)[:1] != batch.select(tile_key)[:1]):
+        last_tile = _run_starts(_tile_numbers(batch, key))[-1]
+        if last_tile or (held and held[0].select(key)[:1] != batch.select(key)[:1]):
             ready, held = pa.concat_batches([*held, batch[:last_tile]]), []
             yield ready
         held.append(batch[last_tile:])
@@ -69,15 +65,27 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch], tile_key: Sequence[str]):
         yield ready
 
 
-def _result(labels: pa.RecordBatch, rows, width: int, cells, sums) -> pa.RecordBatch:
-    """Row strips from ascending cell numbers, each being ``strip * width + column``."""
-    starts = pa.array(np.searchsorted(cells, np.arange(len(rows) + 1) * width), pa.int32())
+def _sum_terms(keys: np.ndarray, terms: np.ndarray, n_keys: int):
+    """The distinct keys in ascending order, and the sum of the terms of each."""
+    if n_keys > 16 * len(keys):
+        cells, slot = np.unique(keys, return_inverse=True)
+        return cells, np.bincount(slot, terms)
+    touched = np.zeros(n_keys, bool)
+    touched[keys] = True
+    cells = np.flatnonzero(touched)
+    return cells, np.bincount(keys, terms).take(cells)
+
+
+def _as_strips(labels: pa.RecordBatch, width: int, cells, vals) -> pa.RecordBatch:
+    """One strip per label, from ascending cell numbers that are ``strip * width + offset``."""
+    starts = pa.array(np.searchsorted(cells, np.arange(len(labels) + 1) * width), pa.int32())
     offsets = (cells - cells // width * width).astype(np.int16)
-    return (
-        labels.append_column("row_offset", pa.array(rows, pa.int16()))
-        .append_column("offsets", pa.ListArray.from_arrays(starts, offsets))
-        .append_column("vals", pa.ListArray.from_arrays(starts, sums))
-    )
+    with_offsets = labels.append_column("offsets", pa.ListArray.from_arrays(starts, offsets))
+    return with_offsets.append_column("vals", pa.ListArray.from_arrays(starts, vals))
+
+
+def _row_labels(pairs: pa.RecordBatch, labels: Sequence[str], sources, rows) -> pa.RecordBatch:
+    return pairs.select(labels).take(sources).append_column("row_offset", pa.array(rows, pa.int16()))
 
 
 def _dense_tile(pairs: pa.RecordBatch, labels: Sequence[str], drop_zero_blocks: bool):
@@ -98,19 +106,8 @@ def _dense_tile(pairs: pa.RecordBatch, labels: Sequence[str], drop_zero_blocks:
     for top in range(0, left.extent, step):
         rows = np.arange(top, min(top + step, left.extent))
         cells = np.flatnonzero(stored[rows])
-        tile = pairs.select(labels).take(np.zeros_like(rows))
-        yield _result(tile, rows, right.extent, cells, sums[rows].ravel()[cells])
-
-
-def _sum_terms(keys: np.ndarray, terms: np.ndarray, n_keys: int):
-    """The distinct keys in ascending order, and the sum of the terms of each."""
-    if n_keys > 16 * len(keys):
-        cells, slot = np.unique(keys, return_inverse=True)
-        return cells, np.bincount(slot, terms)
-    touched = np.zeros(n_keys, bool)
-    touched[keys] = True
-    cells = np.flatnonzero(touched)
-    return cells, np.bincount(keys, terms)[cells]
+        strips = _row_labels(pairs, labels, np.zeros_like(rows), rows)
+        yield _as_strips(strips, right.extent, cells, sums[rows].ravel()[cells])
 
 
 def _nonzero_in_some_block(cells, sums, keys, terms, blocks) -> np.ndarray:
@@ -139,14 +136,15 @@ def _sparse_tiles(pairs: pa.RecordBatch, tile, labels: Sequence[str], drop_zero_
         shift = right.starts[pair[part]] - (terms_before[part] - terms_before[part.start])
         partner = np.repeat(shift, fan) + np.arange(fan.sum())
         strip = np.repeat(np.arange(last - first), np.diff(strip_starts[first : last + 1]))
-        keys = np.repeat(strip * right.extent, fan) + right.offsets[partner]
-        terms = np.repeat(vals[part], fan) * right.vals[partner]
+        keys = np.repeat(strip * right.extent, fan) + right.offsets.take(partner)
+        terms = np.repeat(vals[part], fan) * right.vals.take(partner)
         cells, sums = _sum_terms(keys, terms, (last - first) * right.extent)
         if drop_zero_blocks and not sums.all():
             blocks = np.repeat(pairs["block_inner"].to_numpy()[pair[part]], fan)
             kept = _nonzero_in_some_block(cells, sums, keys, terms, blocks)
             cells, sums = cells[kept], sums[kept]
-        yield _result(pairs.select(labels).take(pair[heads]), rows[heads], right.extent, cells, sums)
+        strips = _row_labels(pairs, labels, pair[heads], rows[heads])
+        yield _as_strips(strips, right.extent, cells, sums)
 
 
 def _suits_blas(pairs: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
@@ -167,7 +165,11 @@ def multiply_tiles(
     labels: Sequence[str],
     drop_zero_blocks: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the row strips of every tile: ``labels``, ``row_offset``, ``offsets`` and ``vals``."""
+    """Yield the row strips of every tile: ``labels``, ``row_offset``, ``offsets`` and ``vals``.
+
+    An input row pairs a column strip of A with the row strip of B at the same inner index, and the
+    rows are sorted by tile and ``block_inner``. A tile is the sum of its pairs' outer products.
+    """
     with np.errstate(over="ignore", invalid="ignore"):
         for pairs in _whole_tiles(batches, tile_key):
             tile = _tile_numbers(pairs, tile_key)

@@ -7,28 +7,24 @@ index are never paired, which would cost far more than the product on very spars
 """
 
 import math
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, ShortType, StructType
 
 from matweave.functions.blocks import block_of, index_at, offset_of
 from matweave.functions.draws import choice
-from matweave.functions.numeric import sum_or_zero
+from matweave.functions.numeric import quotient, sum_or_zero
 from matweave.operators.cells import canonical
 from matweave.operators.operands import Operands
 from matweave.operators.tile_kernel import multiply_tiles
-from matweave.plans.skew import join_in_place, task_count
 from matweave.plans.advice import TILE_CELLS
+from matweave.plans.skew import task_count
 
 # Offsets within a block travel as 16-bit integers.
 MAX_BLOCK_SIZE = 2**15 - 1
-# A packed cell costs a task about this much less than a row of its own.
-_PACKING_GAIN = 4
-# The kernel handles this many terms in the time that Spark takes to shuffle one row.
-_TERMS_PER_ROW = 100
+
+_TILE_GRID_LIMIT = 2**31 - 1
 
 
 class TiledProduct:
@@ -39,72 +35,82 @@ class TiledProduct:
     """
 
     def __init__(self, operands: Operands, tile_cells: int = TILE_CELLS):
-        work, spark = operands.workload, operands.left.sparkSession
-        if not 1 <= work.block_size <= MAX_BLOCK_SIZE:
-            raise ValueError(f"block size {work.block_size} is not in 1..{MAX_BLOCK_SIZE}")
-        self._by, self._size = operands.by, work.block_size
-        self._labels = [*self._by, "block_row", "block_col"]
+        self._by, self._tiling = operands.by, operands.workload.tiling
+        self._size = self._tiling.block_size
+        if self._size > MAX_BLOCK_SIZE:
+            raise ValueError(f"block size {self._size} exceeds {MAX_BLOCK_SIZE}")
+        self._labels = ["block_row", "block_col", *self._by]
         self._tile_key = [*self._labels, "layer"]
         self._layers = self._count_layers(operands, tile_cells)
-
-        shipped = work.n_shipped / _PACKING_GAIN
-        left, right, keys = operands.aligned(
-            task_count(spark, work.n_left + work.n_right + shipped), self._size
-        )
-        pairs = join_in_place(
-            self._strips(left, keys, "left", "row_idx", "block_row"),
-            self._strips(right, keys, "right", "col_idx", "block_col"),
-            keys,
-        )
-        self._pairs = (
-            pairs.withColumn("block_inner", block_of("inner_idx", self._size))
-            .withColumn("layer", choice(self._layers, "block_inner"))
-            .drop("inner_idx")
-            .repartition(task_count(spark, shipped + work.n_pairs / _TERMS_PER_ROW), *self._tile_key)
-        )
+        self._pairs = self._routed(self._strip_pairs(operands))
 
     def _count_layers(self, operands: Operands, tile_cells: int) -> int:
         """A tile receives at most one band of rows of A and one band of columns of B."""
-        if operands.workload.n_left + operands.workload.n_right <= tile_cells:
+        if self._tiling.n_left + self._tiling.n_right <= tile_cells:
             return 1
+        rows, cols = (
+            cells.groupBy(*self._by, block_of(axis, self._size)).count().agg(F.max("count"))
+            for cells, axis in ((operands.left, "row_idx"), (operands.right, "col_idx"))
+        )
+        return math.ceil(sum(fullest or 0 for (fullest,) in rows.union(cols).collect()) / tile_cells)
 
-        def fullest_band(cells: DataFrame, axis: str) -> DataFrame:
-            bands = cells.groupBy(*self._by, block_of(axis, self._size)).count()
-            return bands.agg(F.max("count").alias("n"))
+    def _strip_pairs(self, operands: Operands) -> DataFrame:
+        work = self._tiling.n_left + self._tiling.n_right + self._tiling.pairing_work()
+        left, right, layout = operands.aligned(task_count(operands.spark, work), self._size)
 
-        bands = fullest_band(operands.left, "row_idx").union(fullest_band(operands.right, "col_idx"))
-        return math.ceil(bands.agg(F.sum("n")).first()[0] / tile_cells)
+        def strips(cells: DataFrame, side: str, axis: str, block: str) -> DataFrame:
+            return cells.groupBy(*layout.keys, block_of(axis, self._size).alias(block)).agg(
+                F.collect_list(offset_of(axis, self._size).cast("short")).alias(f"{side}_offsets"),
+                F.collect_list("val").alias(f"{side}_vals"),
+            )
 
-    def _strips(self, cells: DataFrame, keys: Sequence[str], side: str, axis: str, block: str):
-        return cells.groupBy(*keys, block_of(axis, self._size).alias(block)).agg(
-            F.collect_list(offset_of(axis, self._size).cast("short")).alias(f"{side}_offsets"),
-            F.collect_list("val").alias(f"{side}_vals"),
+        return layout.join(
+            strips(left, "left", "row_idx", "block_row"),
+            strips(right, "right", "col_idx", "block_col"),
         )
 
-    def _result_strips(self, drop_zero_blocks: bool) -> DataFrame:
-        schema = (
-            StructType([self._pairs.schema[name] for name in self._labels])
-            .add("row_offset", ShortType())
-            .add("offsets", ArrayType(ShortType()))
-            .add("vals", ArrayType(DoubleType()))
+    def _task_of_tile(self, tasks: int) -> Column:
+        """Deal the tiles out in turn, starting anew at a random task after every full turn.
+
+        Plain hashing would give some tasks several of a few large tiles and others none.
+        """
+        across = min(self._tiling.bands()[1], _TILE_GRID_LIMIT)
+        row, col = (F.pmod(block, F.lit(_TILE_GRID_LIMIT)) for block in ("block_row", "block_col"))
+        number = row * across + col
+        return (number + choice(tasks, quotient(number, tasks), "layer", *self._by)) % tasks
+
+    def _routed(self, pairs: DataFrame) -> DataFrame:
+        work = self._tiling.pairing_work() + self._tiling.tile_work()
+        tasks = task_count(pairs.sparkSession, work)
+        return (
+            pairs.withColumn("block_inner", block_of("inner_idx", self._size))
+            .withColumn("layer", choice(self._layers, "block_inner"))
+            .withColumn("task", self._task_of_tile(tasks).cast("int"))
+            .drop("inner_idx")
+            .repartitionById(tasks, "task")
         )
+
+    def _result_strips(self, drop_zero_blocks: bool) -> DataFrame:
         kernel = partial(
             multiply_tiles,
             tile_key=self._tile_key,
             labels=self._labels,
             drop_zero_blocks=drop_zero_blocks,
         )
-        in_order = self._pairs.sortWithinPartitions(*self._tile_key, "block_inner")
+        schema = self._pairs.selectExpr(
+            *self._labels,
+            "CAST(NULL AS smallint) AS row_offset",
+            "CAST(NULL AS array<smallint>) AS offsets",
+            "CAST(NULL AS array<double>) AS vals",
+        ).schema
+        in_order = self._pairs.drop("task").sortWithinPartitions(*self._tile_key, "block_inner")
         return in_order.mapInArrow(kernel, schema)
 
-    def _placed(self, local: DataFrame) -> DataFrame:
-        """Cells with global indices from cells with offsets, their layers added up."""
-        cells = local.select(
-            *self._by,
-            index_at(F.col("block_row"), F.col("row_offset"), self._size).alias("row_idx"),
-            index_at(F.col("block_col"), F.col("col_offset"), self._size).alias("col_idx"),
-            "val",
-        )
+    def _index(self, block: str, offset: Column) -> Column:
+        return index_at(F.col(block), offset, self._size)
+
+    def _layers_added(self, cells: DataFrame) -> DataFrame:
+        cells = cells.select(*self._by, "row_idx", "col_idx", "val")
         return cells if self._layers == 1 else canonical(cells, self._by)
 
     def cells(self, drop_zero_blocks: bool = False) -> DataFrame:
@@ -112,20 +118,22 @@ class TiledProduct:
 
         ``drop_zero_blocks`` leaves out the cells whose sum is zero in every inner block.
         """
-        local = self._result_strips(drop_zero_blocks).select(
-            "*", F.posexplode("vals").alias("at", "val")
+        return self._layers_added(
+            self._result_strips(drop_zero_blocks)
+            .withColumn("row_idx", self._index("block_row", F.col("row_offset")))
+            .select("*", F.posexplode("vals").alias("at", "val"))
+            .withColumn("col_idx", self._index("block_col", F.get("offsets", "at")))
         )
-        return self._placed(local.withColumn("col_offset", F.get("offsets", "at")))
 
     def cells_without_python(self) -> DataFrame:
         """The product, with tiles multiplied in the JVM: slower, but needs no Python workers."""
-        terms = (
+        return self._layers_added(
             self._pairs.select("*", F.posexplode("left_offsets").alias("i", "row_offset"))
             .select("*", F.posexplode("right_offsets").alias("j", "col_offset"))
-            .withColumn("val", F.get("left_vals", "i") * F.get("right_vals", "j"))
-        )
-        return self._placed(
-            terms.groupBy(*self._tile_key, "row_offset", "col_offset").agg(F.sum("val").alias("val"))
+            .groupBy("task", *self._labels, "row_offset", "col_offset")
+            .agg(F.expr("sum(left_vals[i] * right_vals[j]) AS val"))
+            .withColumn("row_idx", self._index("block_row", F.col("row_offset")))
+            .withColumn("col_idx", self._index("block_col", F.col("col_offset")))
         )
 
     def count(self, drop_zero_blocks: bool = False) -> DataFrame:

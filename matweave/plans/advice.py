@@ -2,6 +2,7 @@
 
 import math
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -13,69 +14,78 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BROADCAST_CELLS = 1_000_000
 # The most input cells that the block method gives one task at a time.
 TILE_CELLS = 8_000_000
-BLOCK_SIZES = (250, 500, 1000, 2000, 4000, 8000)
+BLOCK_SIZES = (250, 500, 1000, 2000, 4000, 8000, 16000)
 
 # Broadcasting pays when one matrix is this many times smaller than the other.
 _LOPSIDED = 8
-# Packing pays when each cell is used this often and each pair of strips yields this many terms.
-_TERMS_PER_CELL = 16
-_TERMS_PER_STRIP_PAIR = 16
+_TILES_PER_CORE = 2
+# Measured costs, in units of one row that Spark shuffles and aggregates.
+_COMBINED_TERM = 0.15
+_PACKED_CELL = 1.0
+_STRIP_PAIR = 4.0
+_SHIPPED_CELL = 0.1
+_SPARSE_TERM = 0.04
+_DENSE_TERM = 0.0001
+_UNPACKED_CELL = 0.03
+_PYTHON_START_PER_CORE = 200_000
 
 
-class Side(NamedTuple):
-    """One matrix seen along its outer axis: the rows of A or the columns of B.
+class Tiling(NamedTuple):
+    """A product of ``height`` x ``width``, and the strip pairs and cells that one block size moves."""
 
-    ``extent`` is the range of outer indices in use. A typical inner index has ``length`` cells
-    that lie ``spacing`` apart.
-    """
+    block_size: int
+    n_left: int
+    n_right: int
+    n_terms: float
+    height: float
+    width: float
+    n_strip_pairs: float
+    n_shipped: float
 
-    n_cells: int
-    extent: float
-    length: float
-    spacing: float
+    def bands(self) -> tuple[int, int]:
+        return math.ceil(self.height / self.block_size), math.ceil(self.width / self.block_size)
 
-    def strip_length(self, block_size: int) -> float:
-        """How many cells of one inner index fall into the same block."""
-        return max(1.0, min(block_size / self.spacing, self.length))
+    def layers(self, tile_cells: int) -> int:
+        rows, cols = self.bands()
+        return max(1, math.ceil((self.n_left / rows + self.n_right / cols) / tile_cells))
 
+    def fits(self, tile_cells: int) -> bool:
+        """Whether a task can hold a typical pair of blocks, the least that it is ever given."""
+        return self.block_size * self.n_shipped <= tile_cells * self.n_strip_pairs
 
-class Advice(NamedTuple):
-    """The method to use, the block size for block methods, and the cells that those would move."""
+    def pairing_work(self) -> float:
+        return _STRIP_PAIR * self.n_strip_pairs + _SHIPPED_CELL * self.n_shipped
 
-    method: str
-    block_size: int
-    n_shipped: float
+    def tile_work(self, tile_cells: int = TILE_CELLS) -> float:
+        tile_area = min(self.block_size, self.height) * min(self.block_size, self.width)
+        arithmetic = min(_SPARSE_TERM * self.n_terms, _DENSE_TERM * self.n_strip_pairs * tile_area)
+        layers = self.layers(tile_cells)
+        results = min(self.n_terms, self.height * self.width * layers)
+        return arithmetic + results * (1 if layers > 1 else _UNPACKED_CELL)
 
+    def cost(self, cores: int, tile_cells: int) -> float:
+        """The work of the block method, counting the cores that too few tiles leave idle."""
+        tiles = math.prod(self.bands()) * self.layers(tile_cells)
+        multiplying = self.tile_work(tile_cells) * max(1, _TILES_PER_CORE * cores / tiles)
+        packing = _PACKED_CELL * (self.n_left + self.n_right) + _PYTHON_START_PER_CORE * cores
+        return packing + self.pairing_work() + multiplying
 
-def _largest_fitting_block(left: Side, right: Side, cores: int, tile_cells: int) -> int:
-    """Larger blocks copy fewer cells, as long as every core has a tile and two blocks fit a task."""
-
-    def fits(size: int) -> bool:
-        tiles = math.ceil(left.extent / size) * math.ceil(right.extent / size)
-        two_blocks = size * (left.strip_length(size) + right.strip_length(size))
-        return tiles >= cores and two_blocks <= tile_cells
-
-    return max(filter(fits, BLOCK_SIZES), default=BLOCK_SIZES[0])
-
-
-def advise(
-    left: Side,
-    right: Side,
-    n_terms: float,
-    cores: int,
-    tile_cells: int = TILE_CELLS,
-    block_size: int | None = None,
-) -> Advice:
-    """Choose how to run a product of ``n_terms`` multiplications on ``cores`` cores."""
-    if block_size is None:
-        block_size = _largest_fitting_block(left, right, cores, tile_cells)
-    strips = left.strip_length(block_size), right.strip_length(block_size)
-    smaller, larger = sorted((left.n_cells, right.n_cells))
-    cells_are_reused = n_terms > _TERMS_PER_CELL * (smaller + larger)
-    if cells_are_reused and math.prod(strips) >= _TERMS_PER_STRIP_PAIR:
-        method = "block"
-    elif smaller <= BROADCAST_CELLS and smaller * _LOPSIDED <= larger:
-        method = "broadcast"
+
+def advise(tilings: Sequence[Tiling], cores: int, tile_cells: int = TILE_CELLS) -> tuple[str, Tiling]:
+    """The method for a product on ``cores`` cores, and the best of its ``tilings``.
+
+    Larger blocks copy fewer cells; smaller ones fill more cores and need no final shuffle. The
+    other methods handle every term in the JVM, and the naive one also shuffles those that do not
+    combine within a task.
+    """
+    fitting = [tiling for tiling in sorted(tilings) if tiling.fits(tile_cells)] or [min(tilings)]
+    best = min(fitting, key=lambda tiling: tiling.cost(cores, tile_cells))
+
+    smaller, larger = sorted((best.n_left, best.n_right))
+    if smaller <= BROADCAST_CELLS and smaller * _LOPSIDED <= larger:
+        method, shuffled = "broadcast", larger
     else:
-        method = "naive"
-    return Advice(method, block_size, sum(n_terms / length for length in strips))
+        method, shuffled = "naive", min(best.n_terms, best.height * best.width * cores)
+    if best.cost(cores, tile_cells) < _COMBINED_TERM * best.n_terms + shuffled:
+        method = "block"
+    return method, best

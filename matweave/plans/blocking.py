@@ -39,7 +39,7 @@ def pair_work(left: DataFrame, right: DataFrame, block_size: int = DEFAULT_BLOCK
         for cells, inner in ((left, "col_idx"), (right, "row_idx"))
     )
     return (
-        assign_blocks(multiply(left, right, by=["block_inner"]), block_size)
+        assign_blocks(multiply(left, right, by=["block_inner"], is_canonical=True), block_size)
         .groupBy("block_row", "block_inner", "block_col")
         .agg(F.sum(F.col("val").cast("long")).alias("n_terms"), F.count("*").alias("n_cells"))
     )
@@ -53,10 +53,10 @@ def compare_block_sizes(cells: DataFrame, block_sizes: Sequence[int]) -> DataFra
     """
     finest = math.gcd(*block_sizes)
     fine = assign_blocks(pattern(cells, ["side"]), finest).groupBy("side", *BLOCK_KEY).count()
-    ratio = F.expr(f"block_size div {finest}")
     blocks = (
         fine.withColumn("block_size", F.explode(F.lit(list(block_sizes))))
-        .groupBy("block_size", "side", *(block_of(name, ratio).alias(name) for name in BLOCK_KEY))
+        .withColumn("ratio", F.expr(f"block_size div {finest}"))
+        .groupBy("block_size", "side", *(block_of(name, "ratio").alias(name) for name in BLOCK_KEY))
         .agg(F.sum("count").alias("n"))
     )
     inner = blocks.groupBy("block_size", F.expr("if(side = 'A', block_col, block_row) AS k")).agg(

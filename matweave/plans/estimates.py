@@ -57,8 +57,9 @@ def estimate_nnz(cells: DataFrame, by: Sequence[str], seed: int = 0) -> DataFram
     sampled = balanced_join(
         laned(left, "col_idx", "row_idx"),
         laned(right, "row_idx", "col_idx").drop("lanes"),
-        [*by, "inner_idx", "lane"],
-        (["row_idx"], ["col_idx"]),
+        ["inner_idx", "lane", *by],
+        "row_idx",
+        "col_idx",
     )
     found = sampled.select(*by, "lanes", *COORDINATES).distinct().drop(*COORDINATES)
     nothing = every_row.select(*by, F.lit(0).alias("lanes"))
@@ -67,7 +68,7 @@ def estimate_nnz(cells: DataFrame, by: Sequence[str], seed: int = 0) -> DataFram
 
 def _left_first_cost(label: str, first: DataFrame, second: DataFrame, third: DataFrame):
     """The cost of (first * second) * third. A product of patterns holds each cell's terms."""
-    formed = multiply(first, second).selectExpr("col_idx AS idx", "bigint(val) AS terms")
+    formed = multiply(first, second, is_canonical=True).selectExpr("col_idx AS idx", "bigint(val) AS terms")
     both = formed.unionByName(third.selectExpr("row_idx AS idx"), allowMissingColumns=True)
     inner = both.groupBy("idx").agg(
         F.expr("sum(terms) AS terms"),

@@ -19,7 +19,7 @@ from matweave.session import stage
 
 ROWS_PER_TASK = 2_000_000
 # Pairs stream out of a join without being held or sorted, so a task can take more of them.
-PAIRS_PER_ROW = 16
+PAIRS_PER_ROW = 8
 # Less work than this is not worth a task of its own.
 SMALLEST_SHARE = 50_000
 MAX_TASKS = 200_000
@@ -28,15 +28,16 @@ BROADCAST_ROWS = 500_000
 
 # The weight of a key: the rows that go into the join for it and the pairs that come out.
 _WEIGHT = "double(n_left) * n_right + n_left + n_right"
-_PIECES = ["_left_piece", "_right_piece"]
+_LEFT_PIECE, _RIGHT_PIECE = _PIECES = ["_left_piece", "_right_piece"]
 
-RowIds = tuple[Sequence[str], Sequence[str]]
+RowId = Sequence[Column | str]
 
 
 def task_count(spark: SparkSession, rows: float) -> int:
-    """Tasks for a stage of ``rows`` rows: enough to fill the cluster and keep each one small."""
-    to_fill_cluster = min(spark.sparkContext.defaultParallelism, rows / SMALLEST_SHARE)
-    return math.ceil(min(max(1, to_fill_cluster, rows / ROWS_PER_TASK), MAX_TASKS))
+    """Tasks for a stage of ``rows`` rows: whole waves over all cores, or fewer for little work."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / ROWS_PER_TASK / cores)
+    return max(1, min(waves * cores, math.ceil(rows / SMALLEST_SHARE), MAX_TASKS))
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class JoinLoad:
 
     @staticmethod
     def totals() -> list[Column]:
-        """The aggregates that give these fields from ``n_left`` and ``n_right`` per key."""
+        """The aggregates that give these fields from ``rows_per_key``."""
         return [
             F.expr("nvl(sum(n_left), 0) AS n_left"),
             F.expr("nvl(sum(n_right), 0) AS n_right"),
@@ -62,91 +63,100 @@ class JoinLoad:
         return task_count(spark, self.n_left + self.n_right + self.n_pairs / PAIRS_PER_ROW)
 
     def share(self, tasks: int) -> float:
-        """The most weight that one key may have: half of what an average task handles."""
-        return max(SMALLEST_SHARE, (self.n_left + self.n_right + self.n_pairs) / (2 * tasks))
+        """The most weight that one key may have: a quarter of what an average task handles."""
+        return max(SMALLEST_SHARE, (self.n_left + self.n_right + self.n_pairs) / (4 * tasks))
 
     def is_skewed(self, tasks: int) -> bool:
-        return self.heaviest > self.share(tasks)
+        return tasks > 1 and self.heaviest > self.share(tasks)
 
 
 def rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """``n_left`` and ``n_right`` for every key on either side, in one pre-aggregated shuffle."""
-    is_left = F.col("is_left")
     return (
-        left.select(*on, F.lit(True).alias("is_left"))
-        .unionByName(right.select(*on, F.lit(False).alias("is_left")))
+        left.selectExpr(*on, "true AS is_left")
+        .union(right.selectExpr(*on, "false"))
         .groupBy(*on)
-        .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
     )
 
 
-def measure_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> JoinLoad:
-    """Run one job over the key columns of both sides."""
-    return JoinLoad(*rows_per_key(left, right, on).agg(*JoinLoad.totals()).first())
+def _lookups_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
 
 
-def _grids(counts: DataFrame, on: Sequence[str], share: float, copy_left: bool) -> DataFrame:
-    """For each key heavier than ``share``, the grid shape that copies the fewest rows."""
-    pieces = F.ceil(F.expr(_WEIGHT) / share)
-    even = F.ceil(F.sqrt(pieces * (F.col("n_left") + 1.0) / (F.col("n_right") + 1.0)))
-    left_pieces = F.least(even, pieces) if copy_left else pieces
-    return counts.where(F.expr(_WEIGHT) > share).select(
-        *on, left_pieces.alias(_PIECES[0]), F.ceil(pieces / left_pieces).alias(_PIECES[1])
-    )
-
+class JoinLayout:
+    """An even assignment of a join's keys, and of the pieces of its hot keys, to tasks.
 
-def _deal(
-    rows: DataFrame, grids: DataFrame, on: list[str], row_id: Sequence[str], own: str, other: str
-) -> DataFrame:
-    """Put each row into one piece of its ``own`` side and every piece of the ``other`` side."""
-    n_own, n_other = (F.coalesce(name, F.lit(1)) for name in (own, other))
-    return (
-        rows.join(grids, on, "left")
-        .withColumn(own, choice(n_own, *row_id))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-    )
+    Rows are dealt to pieces by a hash of their ``row_id`` columns, which must vary within a key.
+    A task that is run again therefore sends every row to the same piece.
+    """
 
+    def __init__(
+        self,
+        counts: DataFrame,
+        load: JoinLoad | None = None,
+        tasks: int | None = None,
+        copy_left: bool = True,
+    ):
+        """``counts`` is as from ``rows_per_key``, and ``load``, if known, bounds its totals."""
+        self.load = load or JoinLoad(*counts.agg(*JoinLoad.totals()).first())
+        self._tasks = tasks or self.load.tasks(counts.sparkSession)
+        self._on = self.keys = counts.drop("n_left", "n_right").columns
+        self._grids = None
+        if self.load.is_skewed(self._tasks):
+            self._grids = self._hot_keys(counts, copy_left)
+            self.keys = [*self._on, *_PIECES]
+
+    def _hot_keys(self, counts: DataFrame, copy_left: bool) -> DataFrame:
+        """The keys heavier than the share, each with the grid shape that copies the fewest rows.
+
+        As the share is a fraction of the total, there are at most four of them per task.
+        """
+        pieces = F.ceil(F.expr(_WEIGHT) / self.load.share(self._tasks))
+        even = F.ceil(F.sqrt(pieces * F.expr("(n_left + 1) / (n_right + 1)")))
+        left_pieces = F.least(even, pieces) if copy_left else pieces
+        return counts.where(pieces > 1).select(
+            *self._on,
+            left_pieces.alias(_LEFT_PIECE),
+            F.ceil(pieces / left_pieces).alias(_RIGHT_PIECE),
+        )
+
+    def keep_hot_keys(self) -> None:
+        """Find the hot keys now, for a layout that more than one job will use."""
+        if self._grids is not None:
+            self._grids = stage(self._grids)
 
-def co_partition(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    ids: RowIds,
-    load: JoinLoad,
-    tasks: int,
-    copy_left: bool = True,
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Shuffle both sides evenly into ``tasks`` partitions; return them with the keys to join on.
+    def _place(self, rows: DataFrame, row_id: RowId, own: str, other: str) -> DataFrame:
+        """Send each row to one piece of its ``own`` side and every piece of the ``other`` side."""
+        if self._grids is not None:
+            rows = (
+                rows.join(F.broadcast(self._grids), self._on, "left")
+                .withColumn(own, choice(F.expr(f"nvl({own}, 1)"), *row_id))
+                .withColumn(other, F.expr(f"explode(sequence(0, nvl({other}, 1) - 1))"))
+            )
+        return rows.repartition(self._tasks, *self.keys)
 
-    ``ids`` names the columns of each side that vary within a key. Rows are dealt out by their
-    hash, so a task that is run again sends them to the same pieces.
-    """
-    keys = list(on)
-    if load.is_skewed(tasks):
-        # Fewer than 2 * tasks keys can exceed the share, however large the inputs are.
-        grids = _grids(rows_per_key(left, right, on), on, load.share(tasks), copy_left)
-        left = _deal(left, F.broadcast(grids), keys, ids[0], *_PIECES)
-        right = _deal(right, F.broadcast(grids), keys, ids[1], *reversed(_PIECES))
-        keys = [*keys, *_PIECES]
-    return left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys
+    def left(self, rows: DataFrame, row_id: RowId) -> DataFrame:
+        return self._place(rows, row_id, _LEFT_PIECE, _RIGHT_PIECE)
 
+    def right(self, rows: DataFrame, row_id: RowId) -> DataFrame:
+        return self._place(rows, row_id, _RIGHT_PIECE, _LEFT_PIECE)
 
-def join_in_place(left: DataFrame, right: DataFrame, keys: list[str], how="inner") -> DataFrame:
-    """Join the two sides that ``co_partition`` laid out, by a sort-merge that can spill."""
-    return left.join(right.hint("merge"), keys, how).drop(*_PIECES)
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Join two placed sides where they are, by a sort-merge that can spill."""
+        return left.join(right.hint("merge"), self.keys, how).drop(*_PIECES)
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], ids: RowIds
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """A many-to-many inner join. It reads both sides twice, so stage those that are costly."""
-    load = measure_join(left, right, on)
-    tasks = load.tasks(left.sparkSession)
-    return join_in_place(*co_partition(left, right, on, ids, load, tasks))
+    layout = JoinLayout(rows_per_key(left, right, on))
+    return layout.join(layout.left(left, [left_id]), layout.right(right, [right_id]))
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: RowId, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of narrow records with at most one for each key.
 
@@ -155,39 +165,27 @@ def lookup(
     """
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    load = measure_join(rows, table, on)
-    tasks = load.tasks(rows.sparkSession)
-    laid_out = co_partition(rows, table, on, (row_id, on), load, tasks, copy_left=False)
-    return join_in_place(*laid_out, how)
+    layout = JoinLayout(_lookups_per_key(rows, on), copy_left=False)
+    return layout.join(layout.left(rows, row_id), layout.right(table, on), how)
 
 
 class PinnedRows(AbstractContextManager):
-    """Rows that meet a new lookup table in every round, so they are laid out once and cached.
+    """Rows that meet a new lookup table in every iteration, so they are placed once and cached.
 
-    Hot keys are spread by ``row_id``. A lost partition is rebuilt from ``rows``, which should be a
-    staged table.
+    A partition that is lost with its executor is rebuilt from ``rows``, which should be staged.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], row_id: Sequence[str]):
-        self._on, self._keys, self._grids = list(on), list(on), None
-        counts = rows.groupBy(*on).agg(F.count("*").alias("n_left"), F.lit(1).alias("n_right"))
-        load = JoinLoad(*counts.agg(*JoinLoad.totals()).first())
-        self.count = load.n_left
-        self._tasks = load.tasks(rows.sparkSession)
-        if load.is_skewed(self._tasks):
-            self._grids = F.broadcast(stage(_grids(counts, on, load.share(self._tasks), False)))
-            self._keys += _PIECES
-            rows = _deal(rows, self._grids, self._on, row_id, *_PIECES)
-        laid_out = rows.repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
-        self._cached = laid_out.persist()
-        self.rows = self._cached.drop(*_PIECES)
+    def __init__(self, rows: DataFrame, on: Sequence[str], row_id: RowId):
+        self._on = on
+        self._layout = JoinLayout(_lookups_per_key(rows, on), copy_left=False)
+        self._layout.keep_hot_keys()
+        placed = self._layout.left(rows, row_id)
+        self._cached = placed.sortWithinPartitions(*self._layout.keys).persist()
+        self.rows, self.count = self._cached.drop(*_PIECES), self._layout.load.n_left
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined to a table with at most one record per key. Only the table moves."""
-        if self._grids is not None:
-            table = _deal(table, self._grids, self._on, self._on, *reversed(_PIECES))
-        moved = table.repartition(self._tasks, *self._keys)
-        return join_in_place(self._cached, moved, self._keys, how)
+        return self._layout.join(self._cached, self._layout.right(table, self._on), how)
 
     def __exit__(self, *failure) -> None:
         self._cached.unpersist()

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import sides
-from matweave.plans.advice import TILE_CELLS, Side, advise
-from matweave.plans.workload import product_shapes
-from matweave.sources.merge_table import latest
+from matweave.plans.advice import BLOCK_SIZES, TILE_CELLS, Tiling, advise
+from matweave.plans.workload import product_tilings
 
 # What a task of the block method needs per input cell, working copies included.
 _BYTES_PER_TILE_CELL = 100
@@ -15,23 +14,31 @@ _TASKS_PER_EXECUTOR = 4
 _DEFAULT_MEMORY_MB = 4096
 
 
-def _declared_shapes(catalog: DataFrame) -> DataFrame:
-    """The shape that evenly filled matrices of the declared size and density would have."""
-
-    def side(name: str, outer: str) -> str:
-        return f"""struct(
-            try_cast(least(fill * {outer} * n_cols, 9e18) AS bigint) AS n_cells,
-            double({outer}) AS extent,
-            fill * {outer} AS length,
-            1 / fill AS spacing
-        ) AS {name}_side"""
-
-    sized = catalog.where("n_rows > 0 AND n_cols > 0 AND density > 0 AND NOT isnan(density)")
-    return sized.withColumn("fill", F.least("density", F.lit(1.0))).selectExpr(
-        "scenario",
-        "fill * fill * n_rows * n_cols * n_cols AS n_pairs",
-        side("left", "n_rows"),
-        side("right", "n_cols"),
+def _declared_tilings(catalog: DataFrame) -> DataFrame:
+    """The tilings that evenly filled matrices of the declared size and density would have."""
+    return (
+        catalog.where("n_rows > 0 AND n_cols > 0 AND density > 0 AND NOT isnan(density)")
+        .withColumn("block_size", F.explode(F.lit(list(BLOCK_SIZES))))
+        .selectExpr(
+            "*",
+            "least(density, 1) * n_rows AS column_cells",
+            "least(density, 1) * n_cols AS row_cells",
+            "least(column_cells, ceil(n_rows / block_size)) AS column_strips",
+            "least(row_cells, ceil(n_cols / block_size)) AS row_strips",
+        )
+        .selectExpr(
+            "scenario",
+            """struct(
+                block_size,
+                bigint(least(n_cols * column_cells, 9e18)) AS n_left,
+                bigint(least(n_cols * row_cells, 9e18)) AS n_right,
+                n_cols * column_cells * row_cells AS n_terms,
+                double(n_rows) AS height,
+                double(n_cols) AS width,
+                n_cols * column_strips * row_strips AS n_strip_pairs,
+                n_cols * (column_cells * row_strips + row_cells * column_strips) AS n_shipped
+            ) AS tiling""",
+        )
     )
 
 
@@ -53,34 +60,38 @@ def tune_scenarios(cells: DataFrame, catalog: DataFrame, launches: DataFrame) ->
     ``basis`` is ``measured`` where ``cells`` has both matrices and ``declared`` where only the
     catalog's size and density are known. Scenarios with neither get no row.
     """
-    declared = _declared_shapes(catalog)
-    measured = product_shapes(*sides(cells), ["scenario"]).where("n_left > 0 AND n_right > 0")
-    shapes = latest(["scenario"], ["is_measured"])(
-        measured.select(*declared.columns, F.lit(True).alias("is_measured")).unionByName(
-            declared.withColumn("is_measured", F.lit(False))
+    measured = product_tilings(*sides(cells), ["scenario"])
+    known = (
+        measured.where("tiling.n_left > 0 AND tiling.n_right > 0")
+        .withColumnRenamed("tiling", "measured")
+        .unionByName(_declared_tilings(catalog), allowMissingColumns=True)
+        .groupBy("scenario")
+        .agg(
+            F.expr("if(count(measured) > 0, 'measured', 'declared') AS basis"),
+            F.expr("if(count(measured) > 0, array_agg(measured), array_agg(tiling)) AS tilings"),
         )
     )
     clusters, overall = _usual_clusters(launches)
 
-    @F.udf("method string, block_size int, n_shipped double")
-    def advice(left, right, n_terms, cores, memory_mb):
+    @F.udf("method string, block_size int")
+    def advice(tilings, cores, memory_mb):
         affordable = memory_mb * 2**20 // (_TASKS_PER_EXECUTOR * _BYTES_PER_TILE_CELL)
-        return tuple(advise(Side(*left), Side(*right), n_terms, cores, min(TILE_CELLS, affordable)))
+        tile_cells = min(TILE_CELLS, affordable)
+        method, best = advise([Tiling(*tiling) for tiling in tilings], cores, tile_cells)
+        return method, best.block_size
 
     return (
-        shapes.join(clusters, "scenario", "left")
+        known.join(clusters, "scenario", "left")
         .fillna(overall)
-        .withColumn("advice", advice("left_side", "right_side", "n_pairs", "cores", "memory_mb"))
+        .withColumn("advice", advice("tilings", "cores", "memory_mb"))
         .selectExpr(
             "scenario",
-            "if(is_measured, 'measured', 'declared') AS basis",
-            "left_side.n_cells AS n_cells_a",
-            "right_side.n_cells AS n_cells_b",
-            "n_pairs AS n_terms",
+            "basis",
+            "tilings[0].n_left AS n_cells_a",
+            "tilings[0].n_right AS n_cells_b",
+            "tilings[0].n_terms AS n_terms",
             "cores",
             "memory_mb",
-            "advice.method",
-            "advice.block_size",
-            "advice.n_shipped AS n_block_cells_moved",
+            "advice.*",
         )
     )

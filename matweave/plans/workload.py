@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matweave.plans.advice import Side, advise
+from matweave.plans.advice import BLOCK_SIZES, Tiling, advise
 from matweave.plans.skew import JoinLoad
 
 
@@ -15,56 +15,59 @@ class Workload(JoinLoad):
     """The join behind a product, whose pairs are the terms, and the advice that follows from it."""
 
     method: str
-    block_size: int
-    n_shipped: float
+    tiling: Tiling
 
 
 def _inner_extents(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per inner index: the cells on each side and the range of outer indices that they cover."""
-    columns = left.select(*by, "col_idx", "row_idx").toDF(*by, "inner_idx", "left_idx")
-    rows = right.select(*by, "row_idx", "col_idx").toDF(*by, "inner_idx", "right_idx")
+    columns = left.selectExpr(*by, "col_idx AS inner_idx", "double(row_idx) AS i", "NULL AS j")
+    rows = right.selectExpr(*by, "row_idx", "NULL", "double(col_idx)")
     measures = [
-        F.expr(f"{function}({side}_idx) AS {name}_{side}")
-        for side in ("left", "right")
+        F.expr(f"{function}({index}) AS {name}_{side}")
+        for side, index in (("left", "i"), ("right", "j"))
         for name, function in (("n", "count"), ("first", "min"), ("last", "max"))
     ]
-    both = columns.unionByName(rows, allowMissingColumns=True)
-    return both.groupBy(*by, "inner_idx").agg(*measures)
+    return columns.union(rows).groupBy(*by, "inner_idx").agg(*measures)
 
 
-def _side(side: str) -> Column:
-    """The fields of a ``Side``. Typical figures are geometric means, weighted by terms."""
-    terms = "double(n_left) * n_right"
+def _per_block_size(extents: DataFrame, by: Sequence[str], block_sizes: Sequence[int]) -> DataFrame:
+    """The fields of ``JoinLoad`` and a ``tiling`` for each block size."""
 
-    def typical(figure: str) -> str:
-        return f"nvl(exp(try_divide(sum({terms} * ln({figure})), sum({terms}))), 1)"
+    def strips(side: str) -> str:
+        return f"least(n_{side}, (last_{side} - first_{side}) / block_size + 1)"
 
-    reach = f"double(last_{side}) - double(first_{side}) + 1"
-    return F.expr(
-        f"""struct(
-            nvl(sum(n_{side}), 0) AS n_cells,
-            nvl(double(max(last_{side})) - double(min(first_{side})) + 1, 0) AS extent,
-            {typical(f"n_{side}")} AS length,
-            {typical(f"greatest(try_divide({reach}, n_{side}), 1)")} AS spacing
-        ) AS {side}_side"""
-    )
+    def extent(side: str) -> str:
+        return f"nvl(max(last_{side}) - min(first_{side}), 0) + 1"
 
+    tiling = f"""struct(
+        block_size,
+        sum(n_left) AS n_left,
+        sum(n_right) AS n_right,
+        sum(double(n_left) * n_right) AS n_terms,
+        {extent("left")} AS height,
+        {extent("right")} AS width,
+        sum({strips("left")} * {strips("right")}) AS n_strip_pairs,
+        sum(n_left * {strips("right")} + n_right * {strips("left")}) AS n_shipped
+    ) AS tiling"""
+    sizes = f"explode(array({', '.join(map(str, block_sizes))})) AS block_size"
+    by_size = extents.selectExpr("*", sizes).groupBy(*by, "block_size")
+    return by_size.agg(*JoinLoad.totals(), F.expr(tiling)).drop("block_size")
 
-def _shape_totals() -> list[Column]:
-    return [*JoinLoad.totals(), _side("left"), _side("right")]
 
-
-def product_shapes(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each pair of matrices: the fields of ``JoinLoad``, ``left_side`` and ``right_side``."""
-    return _inner_extents(left, right, by).groupBy(*by).agg(*_shape_totals())
+def product_tilings(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each pair of matrices and usual block size, a ``tiling`` with the fields of ``Tiling``."""
+    return _per_block_size(_inner_extents(left, right, by), by, BLOCK_SIZES).select(*by, "tiling")
 
 
 def measure_product(
     left: DataFrame, right: DataFrame, by: Sequence[str] = (), block_size: int | None = None
 ) -> Workload:
     """Run one job over the indices of both matrices. Repeated coordinates count each time."""
+    sizes = BLOCK_SIZES if block_size is None else [block_size]
+    if sizes[0] < 1:
+        raise ValueError("the block size must be positive")
+    rows = _per_block_size(_inner_extents(left, right, by), [], sizes).collect()
+    if not rows:
+        return Workload(0, 0, 0.0, 0.0, "naive", Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0))
     cores = left.sparkSession.sparkContext.defaultParallelism
-    shape = _inner_extents(left, right, by).agg(*_shape_totals()).first()
-    *load, left_side, right_side = shape
-    advice = advise(Side(*left_side), Side(*right_side), shape.n_pairs, cores, block_size=block_size)
-    return Workload(*load, *advice)
+    return Workload(*rows[0][:-1], *advise([Tiling(*row.tiling) for row in rows], cores))

@@ -51,7 +51,8 @@ def markov_clusters(
     checkpoints = Checkpoints(cells.sparkSession)
     flow = checkpoints.save(_first_flow(cells, least_flow))
     for _ in range(max_iterations):
-        flow = checkpoints.save(_sharpened(multiply(flow, flow), inflation, least_flow))
+        squared = multiply(flow, flow, is_canonical=True)
+        flow = checkpoints.save(_sharpened(squared, inflation, least_flow))
         unrest = flow.groupBy("row_idx").agg(F.expr("max(val) - sum(val * val) AS unrest"))
         if not unrest.where(F.col("unrest") >= _SETTLED).count():
             break
