@@ -11,7 +11,6 @@ from matweave.sources.files import Files
 from matweave.sources.folders import (
     MATRIX_KEY,
     MatrixSource,
-    folder_column,
     folder_name,
     scan_matrices,
     text_reader,
@@ -38,7 +37,8 @@ class CellStore:
         root = f"{self._path}/{table}"
         reloaded = {folder_name(name, side) for name, side, _ in sources}
         outdated = reloaded.intersection(Files(self._spark).names(root))
-        publish_folders(rows.select("*", folder_column()), root, "parquet", outdated)
+        keyed = rows.selectExpr("*", "scenario AS of_scenario", "side AS of_side")
+        publish_folders(keyed, ["of_scenario", "of_side"], folder_name, root, "parquet", outdated)
 
     def cells(self) -> DataFrame:
         """The canonical cells of all loaded matrices."""
@@ -56,17 +56,18 @@ class CellStore:
         """
         scan = scan_matrices(self._spark, text_reader(self._spark), sources)
         text = F.col("line_text")
-        rejected_text = F.when(F.col("cell").isNull() & ~is_blank_or_comment(text), text)
+        rejected_text = F.when(F.col("val").isNull() & ~is_blank_or_comment(text), text)
         lines = stage(with_cell(with_read_order(scan)).withColumn("line_text", rejected_text))
 
         self._replace("cells", canonical(kept_cells(lines), MATRIX_KEY), sources)
         rejected = number_lines(lines, text.isNotNull()).select(*_REJECTED_COLUMNS)
         self._replace("quarantine", rejected, sources)
 
-        return lines.groupBy(*MATRIX_KEY).agg(
+        accounts = lines.groupBy(*MATRIX_KEY).agg(
             F.expr("count(*) AS n_lines"),
-            F.expr("count_if(cell.row_idx IS NULL AND line_text IS NULL) AS n_ignored"),
-            F.expr("count(cell.row_idx) AS n_parsed"),
+            F.expr("count_if(val IS NULL AND line_text IS NULL) AS n_ignored"),
+            F.expr("count(val) AS n_parsed"),
             F.expr("count(line_text) AS n_rejected"),
-            F.expr("count(DISTINCT cell.row_idx, cell.col_idx) AS n_cells"),
         )
+        stored = self.cells().groupBy(*MATRIX_KEY).agg(F.count("*").alias("n_cells"))
+        return stage(accounts.join(stored, MATRIX_KEY, "left").fillna(0, ["n_cells"]))

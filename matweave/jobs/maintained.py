@@ -62,8 +62,10 @@ class MaintainedProduct:
         versions = stage(self.inputs.versions.read().select("side", *CELL_COLUMNS))
         ever_left, ever_right = sides(versions.withColumn("val", F.lit(1.0)))
         touched_left, touched_right = sides(touched.withColumn("val", F.lit(1.0)))
-        affected = multiply(touched_left, ever_right).unionByName(multiply(ever_left, touched_right))
-        fresh = multiply_masked(*sides(versions), stage(affected))
+        affected = multiply(touched_left, ever_right, is_canonical=True).unionByName(
+            multiply(ever_left, touched_right, is_canonical=True)
+        )
+        fresh = multiply_masked(*sides(versions), affected, is_canonical=True)
         return fresh.selectExpr(*COORDINATES, "if(n_terms > 0, val, NULL) AS val")
 
     def refresh(self, changes: DataFrame, feed: str) -> DataFrame:

@@ -30,7 +30,12 @@ def publish_products(
     due = [one for one in scenarios if not files.exists(f"{folders[one.name]}/{marker}")]
     for group in batched(due, group_size):
         product = multiply(*sides(load_cells(spark, group)), by=BY_SCENARIO)
-        lines = product.select("scenario", F.lit(PRODUCT_SIDE).alias("side"), cell_line())
-        write_lines(lines, outputs, [(name, PRODUCT_SIDE) for name, *_ in group], marker)
+        names = [scenario.name for scenario in group]
+        lines = product.select(
+            F.get(F.lit(names), "scenario").alias("scenario"),
+            F.lit(PRODUCT_SIDE).alias("side"),
+            cell_line(),
+        )
+        write_lines(lines, outputs, [(name, PRODUCT_SIDE) for name in names], marker)
     published = [MatrixSource(name, PRODUCT_SIDE, path) for name, path in folders.items()]
     return parse_cells(read_lines(spark, published)).drop("side")

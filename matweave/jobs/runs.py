@@ -53,8 +53,13 @@ def sources_of(scenarios: Sequence[Scenario]) -> list[MatrixSource]:
 def load_cells(
     spark: SparkSession, scenarios: Sequence[Scenario], dialect: Dialect = Dialect.STRICT
 ) -> DataFrame:
-    """Parse the matrices of ``scenarios`` once, into a staged table with ``scenario`` and ``side``."""
-    return stage(parse_cells(read_lines(spark, sources_of(scenarios)), dialect))
+    """Parse the matrices of ``scenarios`` once, into a staged table with ``scenario`` and ``side``.
+
+    ``scenario`` is the position in the list, which is much cheaper to shuffle than the name.
+    """
+    numbered = [scenario._replace(name=str(at)) for at, scenario in enumerate(scenarios)]
+    cells = parse_cells(read_lines(spark, sources_of(numbered)), dialect)
+    return stage(cells.withColumn("scenario", F.col("scenario").cast("int")))
 
 
 def _counted(cells: DataFrame) -> DataFrame:
@@ -84,14 +89,14 @@ class RunMethod(NamedTuple):
     dialect: Dialect
     count: Callable[[DataFrame, DataFrame, int], DataFrame]
     label: str
-    label_without_b: str
+    label_without_b: str | None = None
 
 
 RUN_METHODS = {
-    "naive": RunMethod(Dialect.STRICT, _stored_cells, "naive", "naive"),
+    "naive": RunMethod(Dialect.STRICT, _stored_cells, "naive"),
     "broadcast": RunMethod(Dialect.STRICT, _nonzero_cells, "broadcast_csr", "broadcast_opt"),
-    "block": RunMethod(Dialect.STRICT, _cells_nonzero_in_a_block, "block_sparse", "block_sparse"),
-    "lenient_block": RunMethod(Dialect.LENIENT, _stored_block_cells, "block_best_v6", "block_best_v6"),
+    "block": RunMethod(Dialect.STRICT, _cells_nonzero_in_a_block, "block_sparse"),
+    "lenient_block": RunMethod(Dialect.LENIENT, _stored_block_cells, "block_best_v6"),
 }
 
 
@@ -119,10 +124,18 @@ class RunGroup:
         counts = dict(method.count(left, right, self._block_size).collect())
         seconds = time.perf_counter() - started
 
-        labels = {name: method.label_without_b for name, *_ in self._scenarios}
-        if method.label != method.label_without_b:
-            labels |= {name: method.label for (name,) in right.select("scenario").distinct().collect()}
-        return [RunRecord(name, label, seconds, counts.get(name, 0)) for name, label in labels.items()]
+        with_b = range(len(self._scenarios))
+        if method.label_without_b:
+            with_b = {at for (at,) in right.select("scenario").distinct().collect()}
+        return [
+            RunRecord(
+                scenario.name,
+                method.label if at in with_b else method.label_without_b,
+                seconds,
+                counts.get(at, 0),
+            )
+            for at, scenario in enumerate(self._scenarios)
+        ]
 
     def run(self, method_name: str) -> list[RunRecord]:
         """One record per scenario. A failure is narrowed down to the scenarios that cause it."""

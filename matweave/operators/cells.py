@@ -102,10 +102,8 @@ def as_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def unused_index(cells: DataFrame, axis: str) -> int:
     """An index that no cell has on ``axis``, for a row or column that is to be added."""
-    first, last = cells.agg(F.min(axis), F.max(axis)).first()
-    if first is None:
-        return 0
+    last = cells.agg(F.max(axis)).first()[0] or 0
     if last < 2**63 - 1:
         return last + 1
-    successors = cells.where(F.col(axis) < last).select(F.col(axis) + 1)
-    return successors.subtract(cells.select(axis)).first()[0]
+    predecessors = cells.select(F.try_subtract(axis, F.lit(1))).dropna()
+    return predecessors.subtract(cells.select(axis)).first()[0]

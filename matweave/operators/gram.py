@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.draws import uniform
-from matweave.operators.cells import CELL_COLUMNS, canonical, canonical_with_counts, transpose
+from matweave.operators.cells import COORDINATES, canonical, canonical_with_counts, transpose
 from matweave.operators.operands import Operands
 from matweave.operators.product import multiply
 from matweave.plans.skew import lookup
 from matweave.session import stage
 
 
-def gram(cells: DataFrame) -> DataFrame:
-    """transpose(X) * X."""
-    return multiply(transpose(cells), cells)
+def _gram(cells: DataFrame) -> DataFrame:
+    """transpose(X) * X of a canonical X."""
+    return multiply(transpose(cells), cells, is_canonical=True)
 
 
 def upper_gram(cells: DataFrame) -> DataFrame:
@@ -24,49 +24,38 @@ def upper_gram(cells: DataFrame) -> DataFrame:
     return canonical_with_counts(terms.where("row_idx <= col_idx"), "n_shared")
 
 
-def cosine_pairs(cells: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of columns ``col_a`` < ``col_b`` whose ``cosine`` reaches a positive threshold."""
-    if threshold <= 0:
-        raise ValueError("the threshold must be positive: columns that share no row have cosine 0")
-    cells = canonical(cells)
-    norms = cells.groupBy("col_idx").agg(F.expr("sqrt(sum(val * val)) AS norm")).where("norm > 0")
-    scaled = lookup(cells, norms, ["col_idx"], ["row_idx"])
-    unit = stage(scaled.selectExpr("row_idx", "col_idx", "val / norm AS val"))
-    return (
-        upper_gram(unit)
-        .where((F.col("row_idx") < F.col("col_idx")) & (F.col("val") >= threshold))
-        .toDF("col_a", "col_b", "cosine", "n_shared")
-    )
-
-
 def _outer_square(vector: DataFrame) -> DataFrame:
     """v * transpose(v) for a vector given as ``col_idx`` and ``val``."""
-    return gram(vector.withColumn("row_idx", F.lit(0).cast("long")))
+    return _gram(vector.withColumn("row_idx", F.lit(0).cast("long")))
 
 
 class Scatter(NamedTuple):
-    """The ``means`` of the columns over ``n_rows`` rows, and their centred ``upper`` Gram matrix."""
+    """The ``means`` of the columns, and the ``upper`` triangle of their centred Gram matrix."""
 
-    n_rows: int
     means: DataFrame
     upper: DataFrame
 
 
-def scatter(cells: DataFrame) -> Scatter:
-    """Centre a staged, canonical matrix implicitly: absent cells are 0 but are never filled in."""
-    n = cells.select("row_idx").distinct().count()
+def used_shape(cells: DataFrame) -> tuple[int, int]:
+    """How many rows and how many columns have a stored cell."""
+    return tuple(cells.agg(F.count_distinct("row_idx"), F.count_distinct("col_idx")).first())
+
+
+def scatter(cells: DataFrame, shape: tuple[int, int]) -> Scatter:
+    """Centre a staged, canonical matrix of that ``used_shape`` without filling in absent cells."""
+    n, n_cols = shape
     # A column without gaps is shifted to the middle of its range. That keeps its covariances,
     # avoids cancellation under a large mean, and gives a constant column a variance of exactly 0.
     shift = F.when(F.count("*") == n, F.min("val") / 2 + F.max("val") / 2).otherwise(0.0)
     columns = stage(
         cells.groupBy("col_idx").agg(shift.alias("shift"), (F.sum("val") / n).alias("mean"))
     )
-    shifted = lookup(cells, columns, ["col_idx"], ["row_idx"])
+    shifted = lookup(cells, columns, ["col_idx"], ["row_idx"], n_records=n_cols)
     shifted = shifted.selectExpr("row_idx", "col_idx", "val - shift AS val")
     sums = stage(shifted.groupBy("col_idx").agg(F.sum("val").alias("val")))
     correction = _outer_square(sums).withColumn("val", -F.col("val") / n)
-    upper = canonical(gram(shifted).unionByName(correction).where("row_idx <= col_idx"))
-    return Scatter(n, columns.drop("shift"), upper)
+    upper = canonical(_gram(shifted).unionByName(correction).where("row_idx <= col_idx"))
+    return Scatter(columns.drop("shift"), upper)
 
 
 def covariance(cells: DataFrame) -> DataFrame:
@@ -74,11 +63,12 @@ def covariance(cells: DataFrame) -> DataFrame:
 
     The rows are those with a stored cell, and absent cells count as 0.
     """
-    n, _, upper = scatter(stage(canonical(cells)))
-    upper = stage(upper)
+    cells = stage(canonical(cells))
+    n, n_cols = used_shape(cells)
+    pairs = upper = stage(scatter(cells, (n, n_cols)).upper)
     spreads = upper.where("row_idx = col_idx AND val > 0").select("col_idx", F.sqrt("val"))
-    pairs = lookup(upper, spreads.toDF("row_idx", "spread_a"), ["row_idx"], ["col_idx"], "left")
-    pairs = lookup(pairs, spreads.toDF("col_idx", "spread_b"), ["col_idx"], ["row_idx"], "left")
+    for axis, name in (("row_idx", "spread_a"), ("col_idx", "spread_b")):
+        pairs = lookup(pairs, spreads.toDF(axis, name), [axis], COORDINATES, "left", n_cols)
     return pairs.selectExpr(
         "row_idx AS col_a",
         "col_idx AS col_b",
@@ -100,8 +90,9 @@ def sampled_gram(cells: DataFrame, n_rows: int, seed: int = 0) -> DataFrame:
     n_leaders, lowest = leaders.agg(F.count("*"), F.min("priority")).first()
     cut = lowest if n_leaders > n_rows else 0.0
 
-    drawn = lookup(cells, leaders.where(F.col("priority") > cut), ["row_idx"], ["col_idx"])
+    chosen = leaders.where(F.col("priority") > cut)
+    drawn = lookup(cells, chosen, ["row_idx"], ["col_idx"], n_records=n_rows)
     boost = F.sqrt(F.greatest(F.lit(1.0), cut / F.col("weight")))
-    sample = drawn.withColumn("val", F.col("val") * boost).select(*CELL_COLUMNS)
+    sample = stage(drawn.select(*COORDINATES, (F.col("val") * boost).alias("val")))
     zeros = _outer_square(cells.select("col_idx", F.lit(0.0).alias("val")).distinct())
-    return canonical(gram(sample).unionByName(zeros))
+    return canonical(_gram(sample).unionByName(zeros))

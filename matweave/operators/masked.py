@@ -4,18 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.numeric import sum_or_zero
-from matweave.operators.cells import COORDINATES, canonical, transpose
+from matweave.operators.cells import COORDINATES, canonical, complete, transpose
 from matweave.operators.operands import Operands
-from matweave.plans.skew import balanced_join, lookup
+from matweave.plans.skew import balanced_join, lookup, lookup_layout
 from matweave.session import stage
 
 # Up to this many terms per input cell, forming all terms is cheaper than picking the wanted ones.
 _CHEAP_TERMS_PER_CELL = 8
+# Rows and columns of up to this many cells travel as single records.
+_SHORT_LINE = 64
 
 _TERM_COLUMNS = ["row_idx", "inner_idx", "col_idx", "val"]
 
 
-def _along_rows(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def is_cheap(operands: Operands) -> bool:
+    """Whether the whole product is no more than a few times the size of its inputs."""
+    work = operands.workload
+    return work.n_pairs <= _CHEAP_TERMS_PER_CELL * (work.n_left + work.n_right)
+
+
+def _intersect_lines(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Bring row i and column j to each (i, j), and match their inner indices there."""
+    met = mask
+    for cells, axis, other in ((left, "row_idx", "col_idx"), (right, "col_idx", "row_idx")):
+        layout = lookup_layout(mask, [axis])
+        line = F.map_from_entries(F.collect_list(F.struct(other, "val"))).alias(f"{axis}_line")
+        lines = layout.right(cells, [axis]).groupBy(*layout.keys).agg(line)
+        met = layout.join(layout.left(met, [other]), lines)
+    return (
+        met.selectExpr(*COORDINATES, "col_idx_line", "explode(row_idx_line) AS (inner_idx, val)")
+        .withColumn("val", F.expr("val * try_element_at(col_idx_line, inner_idx)"))
+        .where("val IS NOT NULL")
+        .select(*_TERM_COLUMNS)
+    )
+
+
+def _walk_rows(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """For each (i, j), walk row i of ``left`` and look up (k, j) in ``right``."""
     steps = left.selectExpr("row_idx", "col_idx AS inner_idx", "val")
     factors = right.selectExpr("row_idx AS inner_idx", "col_idx", "val AS factor")
@@ -24,43 +48,53 @@ def _along_rows(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame
     return found.withColumn("val", F.col("val") * F.col("factor")).select(*_TERM_COLUMNS)
 
 
-def masked_terms(left: DataFrame, right: DataFrame, mask: DataFrame) -> DataFrame:
-    """The terms of ``left`` times ``right`` at the distinct coordinates in ``mask``.
+def masked_terms(operands: Operands, mask: DataFrame) -> DataFrame:
+    """The terms of a product at the distinct coordinates of a staged ``mask``.
 
-    Where the whole product is large, each coordinate walks the shorter of its row and its column.
-    The work then stays small even if hubs would make the whole product quadratic.
+    Where the whole product is large, the work for a coordinate is the shorter of its row and its
+    column. The total then stays small even if hubs would make the whole product quadratic.
     """
     mask = mask.select(*COORDINATES)
-    operands = Operands(left, right)
-    work = operands.workload
-    if work.n_pairs <= _CHEAP_TERMS_PER_CELL * (work.n_left + work.n_right):
+    if is_cheap(operands):
         return lookup(operands.terms(), mask, COORDINATES, ["inner_idx"]).select(*_TERM_COLUMNS)
 
-    left, right = canonical(operands.left), canonical(operands.right)
-    for cells, axis, other in ((left, "row_idx", "col_idx"), (right, "col_idx", "row_idx")):
-        lengths = cells.groupBy(axis).agg(F.count("*").alias(f"{axis}_length"))
-        mask = lookup(mask, lengths, [axis], [other])
-    mask = stage(mask.selectExpr(*COORDINATES, "row_idx_length <= col_idx_length AS by_row"))
-    by_row = _along_rows(mask.where("by_row"), left, right)
-    by_col = _along_rows(transpose(mask.where("NOT by_row")), transpose(right), transpose(left))
+    left, right = operands.merged(operands.left), operands.merged(operands.right)
+    row_lengths = operands.left.groupBy("row_idx").agg(F.count("*").alias("n_row"))
+    col_lengths = operands.right.groupBy("col_idx").agg(F.count("*").alias("n_col"))
+    if row_lengths.union(col_lengths).agg(F.max("n_row")).first()[0] <= _SHORT_LINE:
+        return _intersect_lines(mask, left, right)
+
+    mask = lookup(mask, row_lengths, ["row_idx"], ["col_idx"])
+    mask = lookup(mask, col_lengths, ["col_idx"], ["row_idx"])
+    mask = stage(mask.selectExpr(*COORDINATES, "n_row <= n_col AS by_row"))
+    by_row = _walk_rows(mask.where("by_row"), left, right)
+    by_col = _walk_rows(transpose(mask.where("NOT by_row")), transpose(right), transpose(left))
     return by_row.unionByName(transpose(by_col))
 
 
-def multiply_masked(left: DataFrame, right: DataFrame, mask: DataFrame) -> DataFrame:
+def multiply_masked(
+    left: DataFrame, right: DataFrame, mask: DataFrame, is_canonical: bool = False
+) -> DataFrame:
     """The product at every stored coordinate of the matrix ``mask``, and nowhere else.
 
     Each has ``val`` and ``n_terms``, both 0 where no term falls, and the mask's own ``mask_val``.
+    ``is_canonical`` promises that neither ``left`` nor ``right`` repeats a coordinate.
     """
-    mask = canonical(mask).withColumnRenamed("val", "mask_val")
+    operands, mask = Operands(left, right, is_canonical=is_canonical), complete(mask)
+    if is_cheap(operands):
+        terms = operands.terms()
+    else:
+        mask = stage(canonical(mask))
+        terms = masked_terms(operands, mask)
     return (
-        masked_terms(left, right, mask)
-        .unionByName(mask, allowMissingColumns=True)
+        terms.unionByName(mask.withColumnRenamed("val", "mask_val"), allowMissingColumns=True)
         .groupBy(*COORDINATES)
         .agg(
             sum_or_zero("val").alias("val"),
             F.count("val").alias("n_terms"),
-            F.max("mask_val").alias("mask_val"),
+            F.sum("mask_val").alias("mask_val"),
         )
+        .where("mask_val IS NOT NULL")
     )
 
 
@@ -73,7 +107,7 @@ def triangles(cells: DataFrame) -> DataFrame:
     )
     # With links kept above the diagonal, a triangle i < k < j is exactly one masked term.
     upper = links.withColumn("val", F.lit(1.0))
-    corners = masked_terms(upper, upper, links).selectExpr(
+    corners = masked_terms(Operands(upper, upper, is_canonical=True), links).selectExpr(
         "explode(array(row_idx, inner_idx, col_idx)) AS idx", "true AS is_corner"
     )
     ends = links.selectExpr("explode(array(row_idx, col_idx)) AS idx", "false AS is_corner")

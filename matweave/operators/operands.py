@@ -11,6 +11,12 @@ from matweave.plans.skew import JoinLayout, rows_per_key
 from matweave.plans.workload import measure_product
 
 
+def _with_inner_index(cells: DataFrame, axis: str) -> DataFrame:
+    # The generator hides a constant index, as in an outer product, from the optimizer. It would
+    # otherwise drop the join key, and with it the layout, for a nested loop.
+    return cells.selectExpr("*", f"stack(1, {axis}) AS inner_idx").drop(axis)
+
+
 class Operands:
     """The complete cells of a left and a right matrix, and the ``workload`` of their product.
 
@@ -44,7 +50,7 @@ class Operands:
         # shuffle that the join needs anyway; otherwise they are summed first, on the map side.
         merge_first = self._is_canonical or self.workload.is_skewed(tasks)
         left, right = (
-            (self.merged(cells) if merge_first else cells).withColumnRenamed(inner, "inner_idx")
+            _with_inner_index(self.merged(cells) if merge_first else cells, inner)
             for cells, inner in ((self.left, "col_idx"), (self.right, "row_idx"))
         )
         # Spark sorts fastest when the first key is the one that varies most.

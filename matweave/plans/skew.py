@@ -80,10 +80,6 @@ def rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     )
 
 
-def _lookups_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
-
-
 class JoinLayout:
     """An even assignment of a join's keys, and of the pieces of its hot keys, to tasks.
 
@@ -147,6 +143,12 @@ class JoinLayout:
         return left.join(right.hint("merge"), self.keys, how).drop(*_PIECES)
 
 
+def lookup_layout(rows: DataFrame, on: Sequence[str]) -> JoinLayout:
+    """A layout in which each of ``rows`` meets the right side's record for its key just once."""
+    counts = rows.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
+    return JoinLayout(counts, copy_left=False)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
@@ -156,16 +158,22 @@ def balanced_join(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: RowId, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    row_id: RowId,
+    how: str = "inner",
+    n_records: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of narrow records with at most one for each key.
 
-    The table is counted and, if it is short, broadcast. Otherwise both sides are shuffled, with
-    hot keys spread by the columns ``row_id``. ``how`` is inner, left, left_semi or left_anti.
+    The table is counted, unless ``n_records`` bounds its length, and broadcast if it is short.
+    Otherwise both sides are shuffled, with hot keys spread by the columns ``row_id``. ``how`` is
+    inner, left, left_semi or left_anti.
     """
-    if table.count() <= BROADCAST_ROWS:
+    if (table.count() if n_records is None else n_records) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    layout = JoinLayout(_lookups_per_key(rows, on), copy_left=False)
+    layout = lookup_layout(rows, on)
     return layout.join(layout.left(rows, row_id), layout.right(table, on), how)
 
 
@@ -177,7 +185,7 @@ class PinnedRows(AbstractContextManager):
 
     def __init__(self, rows: DataFrame, on: Sequence[str], row_id: RowId):
         self._on = on
-        self._layout = JoinLayout(_lookups_per_key(rows, on), copy_left=False)
+        self._layout = lookup_layout(rows, on)
         self._layout.keep_hot_keys()
         placed = self._layout.left(rows, row_id)
         self._cached = placed.sortWithinPartitions(*self._layout.keys).persist()

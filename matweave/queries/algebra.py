@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matweave.functions.numeric import is_finite
 from matweave.operators import chains, gram, masked
 from matweave.operators.cells import transpose
+from matweave.operators.similarity import cosine_pairs
 from matweave.operators.top_k import top_inner_products
 from matweave.queries import sql
 from matweave.queries.dataset import finite_matrix, finite_pair, finite_vector, matrices
@@ -109,7 +110,7 @@ GRAM_MATRIX_SQL = f"""
 
 def column_cosine_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of columns of A with a cosine of at least 0.7."""
-    return gram.cosine_pairs(finite_matrix(spark, sf_dir, "cells_a"), 0.7)
+    return cosine_pairs(finite_matrix(spark, sf_dir, "cells_a"), 0.7)
 
 
 COLUMN_COSINE_PAIRS_SQL = f"""

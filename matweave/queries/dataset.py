@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.numeric import is_finite
-from matweave.operators.cells import complete, finite
+from matweave.operators.cells import CELL_COLUMNS, complete, finite
 from matweave.session import scratch_path
 from matweave.sources.files import literal_path
 from matweave.sources.folders import MATRIX_KEY, write_lines
@@ -43,7 +43,7 @@ def scenario_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scenario_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``scenario_cells``, but other lines stay as rows of nulls, so no matrix goes missing."""
-    return with_cell(read_table(spark, sf_dir, "matrix_lines")).select(*MATRIX_KEY, "cell.*")
+    return with_cell(read_table(spark, sf_dir, "matrix_lines")).select(*MATRIX_KEY, *CELL_COLUMNS)
 
 
 def input_folders(spark: SparkSession, sf_dir: str) -> str:

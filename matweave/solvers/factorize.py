@@ -5,6 +5,7 @@ iteration therefore solves every row in place and shuffles only one small system
 """
 
 import itertools
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -21,7 +22,9 @@ from matweave.solvers.iteration import Checkpoints
 
 _COORDINATE_SWEEPS = 30
 # A squared error below this share of the squared norm counts as an exact fit.
-_EXACT_FIT = 1e-7
+_EXACT_FIT = 5e-7
+_PLAIN_ITERATIONS = 6
+_CARRIED_ON = "zip_with(v, earlier, (now, before) -> greatest(now + 0.8 * (now - before), 0))"
 
 
 class Factors(NamedTuple):
@@ -60,7 +63,10 @@ def _damped_solution(gram: Column, moments: Column, damping: Column, size: int)
     return _rowwise(solve, F.concat(moments, gram, F.array(damping)))
 
 
-def _nonnegative_solution(gram: np.ndarray, moments: Column) -> Column:
+def _nonnegative_solution(gram_entries: list[float], moments: Column) -> Column:
+    """Non-negative least squares with one Gram matrix for all rows, by coordinate descent."""
+    gram = np.array(gram_entries, float).reshape(math.isqrt(len(gram_entries)), -1)
+
     def solve(targets: np.ndarray) -> np.ndarray:
         solution = (targets @ np.linalg.pinv(gram)).clip(0)
         for _, at in itertools.product(range(_COORDINATE_SWEEPS), np.flatnonzero(np.diag(gram))):
@@ -71,8 +77,16 @@ def _nonnegative_solution(gram: np.ndarray, moments: Column) -> Column:
     return _rowwise(solve, moments)
 
 
-def _has_settled(errors: list[float], tolerance: float) -> bool:
-    return len(errors) > 1 and errors[-2] - errors[-1] <= tolerance * errors[-2]
+def _is_exact(errors: list[float]) -> bool:
+    return errors[-1] <= _EXACT_FIT * errors[0]
+
+
+def _has_stalled(errors: list[float], tolerance: float) -> bool:
+    return len(errors) > 1 and errors[-1] >= (1 - tolerance) * errors[-2]
+
+
+def _dot(left: str, right: str, size: int) -> str:
+    return "(" + " + ".join(f"{left}[{at}] * {right}[{at}]" for at in range(size)) + ")"
 
 
 def complete_low_rank(
@@ -90,29 +104,35 @@ def complete_low_rank(
     checkpoints = Checkpoints(cells.sparkSession)
     cells = stage(canonical(cells))
     start = F.array(*(normal(F.lit(at), "col_idx") for at in range(rank)), F.avg("val"))
-    columns = checkpoints.save(cells.groupBy("col_idx").agg(start.alias("v")))
+    spread = F.expr("var_pop(val) * count(*) AS error")
+    columns = checkpoints.save(cells.groupBy("col_idx").agg(start.alias("v"), spread))
+    total_error = F.expr("nvl(sum(error), 0)")
+    n_columns, *errors = columns.agg(F.count("*"), total_error).first()
 
-    def fitted(factor: str, target: str, size: int) -> Column:
+    def regression(factor: str, target: str, size: int) -> list[Column]:
         gram = _sums(f"{factor}[{{0}}] * {factor}[{{1}}]", size, size)
         moments = _sums(f"{factor}[{{0}}] * ({target})", size)
-        return _damped_solution(gram, moments, damping / F.count("*"), size)
+        return [_damped_solution(gram, moments, damping / F.count("*"), size), moments]
 
-    row_fit = fitted("v", f"val - v[{rank}]", rank).alias("u")
-    column_fit = fitted("u", "val", rank + 1).alias("v")
-    explained = " + ".join(f"v[{at}] * moments[{at}]" for at in range(rank + 1))
-    column_sums = _sums("u[{0}] * val", rank + 1).alias("moments"), F.expr("sum(val * val) AS squares")
+    row_fit, _ = regression("v", f"val - v[{rank}]", rank)
+    column_fit = [*regression("u", "val", rank + 1), F.expr("sum(val * val)")]
 
     def rows_given(columns: DataFrame) -> DataFrame:
-        met = lookup(by_row.rows, columns.select("col_idx", "v"), ["col_idx"], ["row_idx"])
-        return met.groupBy("row_idx").agg(row_fit)
+        met = lookup(by_row.rows, columns, ["col_idx"], ["row_idx"], n_records=n_columns)
+        return met.groupBy("row_idx").agg(row_fit.alias("u"))
+
+    def columns_given(rows: DataFrame) -> DataFrame:
+        met = by_row.join(rows.withColumn("u", F.array_append("u", 1.0)))
+        fits = met.groupBy("col_idx").agg(*column_fit).toDF("col_idx", "v", "moments", "squares")
+        return fits.selectExpr("col_idx", "v", f"squares - {_dot('v', 'moments', rank + 1)} AS error")
 
-    errors: list[float] = []
     with PinnedRows(cells, ["row_idx"], ["col_idx"]) as by_row:
-        while len(errors) < max_iterations and not _has_settled(errors, tolerance):
-            rows = rows_given(columns).withColumn("u", F.array_append("u", 1.0))
-            columns = checkpoints.save(by_row.join(rows).groupBy("col_idx").agg(column_fit, *column_sums))
-            errors.append(columns.agg(F.expr(f"nvl(sum(squares - ({explained})), 0)")).first()[0])
-        return Factors(stage(rows_given(columns)), columns.select("col_idx", "v"))
+        for _ in range(max_iterations):
+            if _is_exact(errors) or _has_stalled(errors, tolerance):
+                break
+            columns = checkpoints.save(columns_given(rows_given(columns)))
+            errors += columns.agg(total_error).first()
+        return Factors(stage(rows_given(columns)), columns.drop("error"))
 
 
 def predict_cells(model: Factors, cells: DataFrame) -> DataFrame:
@@ -124,52 +144,63 @@ def predict_cells(model: Factors, cells: DataFrame) -> DataFrame:
     return met.select(*cells.columns, predicted)
 
 
+def _anchored_start(cells: DataFrame, rank: int) -> DataFrame:
+    """Column factors in which each component begins as one of the heaviest columns."""
+    weights = stage(cells.groupBy("col_idx").agg(F.expr("sum(val * val) AS squares")))
+    anchors = [row.col_idx for row in weights.orderBy(F.desc("squares"), "col_idx").take(rank)]
+    entries = [0.1 * uniform(F.lit(at), "col_idx") ** 3 for at in range(rank)]
+    for at, anchor in enumerate(anchors):
+        entries[at] = F.when(F.col("col_idx") == anchor, 1.0).otherwise(entries[at])
+    return weights.withColumn("v", F.array(*entries))
+
+
 def nonnegative_low_rank(
     cells: DataFrame, rank: int, tolerance: float = 0.005, max_iterations: int = 200
 ) -> Factors:
     """Non-negative factors of the magnitudes of a matrix whose absent cells are 0.
 
     Stops when an iteration lowers the squared error by less than the share ``tolerance``, or when
-    the fit is as good as exact.
+    the fit is as good as exact. A long descent is sped up by carrying V on along its last move.
     """
     checkpoints = Checkpoints(cells.sparkSession)
     cells = stage(magnitudes(cells))
-    start = F.array(*(uniform(F.lit(at), "col_idx") ** 3 for at in range(rank)))
-    columns = checkpoints.save(
-        cells.groupBy("col_idx").agg(start.alias("v"), F.expr("sum(val * val) AS unexplained"))
-    )
-    row_sums = _sums("v[{0}] * val", rank).alias("moments"), F.count("*").alias("n")
-    # Each of a row's n cells carries 1 / n of u * u', so the columns add up to U'U.
-    column_sums = (
-        _sums("u[{0}] * val", rank).alias("moments"),
-        _sums("u[{0}] * u[{1}] / n", rank, rank).alias("gram"),
-        F.expr("sum(val * val) AS squares"),
-    )
-    column_totals = _sums("v[{0}] * v[{1}]", rank, rank), F.expr("nvl(sum(unexplained), 0)")
-
-    def square(entries: list[float | None]) -> np.ndarray:
-        return np.nan_to_num(np.array(entries, float)).reshape(rank, rank)
-
-    errors, row_gram = [], np.zeros((rank, rank))
+    columns = _anchored_start(cells, rank)
+    column_gram = _sums("v[{0}] * v[{1}]", rank, rank)
+    n_columns, v_gram, *errors = columns.agg(
+        F.count("*"), column_gram, F.expr("nvl(sum(squares), 0)")
+    ).first()
+
+    def rows_given(columns: DataFrame, gram: list[float]) -> DataFrame:
+        met = lookup(by_row.rows, columns, ["col_idx"], ["row_idx"], n_records=n_columns)
+        fit = _nonnegative_solution(gram, _sums("v[{0}] * val", rank))
+        return met.groupBy("row_idx").agg(fit.alias("u"), F.count("*").alias("n"))
+
+    def column_sums(rows: DataFrame) -> DataFrame:
+        # Each of a row's n cells carries 1 / n of u * u', so the columns add up to U'U.
+        return by_row.join(rows).groupBy("col_idx").agg(
+            _sums("u[{0}] * val", rank).alias("moments"),
+            _sums("u[{0}] * u[{1}] / n", rank, rank).alias("gram"),
+        )
+
     with PinnedRows(cells, ["row_idx"], ["col_idx"]) as by_row:
-        while True:
-            entries, unexplained = columns.agg(*column_totals).first()
-            column_gram, columns = square(entries), columns.select("col_idx", "v")
-            errors.append(unexplained + np.sum(row_gram * column_gram))
-            rows = (
-                lookup(by_row.rows, columns, ["col_idx"], ["row_idx"])
-                .groupBy("row_idx")
-                .agg(*row_sums)
-                .select("row_idx", _nonnegative_solution(column_gram, F.col("moments")).alias("u"), "n")
-            )
-            is_exact = errors[-1] <= _EXACT_FIT * errors[0]
-            if is_exact or _has_settled(errors, tolerance) or len(errors) > max_iterations:
-                return Factors(stage(rows.drop("n")), columns)
-            sums = checkpoints.save(by_row.join(rows).groupBy("col_idx").agg(*column_sums))
-            row_gram = square(sums.agg(_sums("gram[{0}]", rank * rank)).first()[0])
-            explained = " + ".join(f"v[{at}] * moments[{at}]" for at in range(rank))
-            columns = sums.withColumn("v", _nonnegative_solution(row_gram, F.col("moments")))
-            columns = columns.withColumn("unexplained", F.expr(f"squares - 2 * ({explained})"))
+        rows, is_carried = rows_given(columns, v_gram), False
+        while len(errors) <= max_iterations and not _is_exact(errors):
+            earlier = columns.selectExpr("col_idx", "v AS earlier")
+            may_carry = len(errors) > _PLAIN_ITERATIONS
+            sums = column_sums(rows)
+            sums = checkpoints.save(sums.join(earlier, "col_idx") if may_carry else sums)
+            u_gram = sums.agg(_sums("gram[{0}]", rank * rank)).first()[0]
+            columns = sums.withColumn("v", _nonnegative_solution(u_gram, F.col("moments")))
+            v_gram, overlap = columns.agg(column_gram, F.sum(F.expr(_dot("v", "moments", rank)))).first()
+            errors.append(errors[0] - 2 * overlap + np.dot(u_gram, v_gram))
+
+            rows, stalled = rows_given(columns, v_gram), _has_stalled(errors, tolerance)
+            if stalled and not is_carried:
+                break
+            if is_carried := may_carry and not stalled:
+                ahead = columns.withColumn("v", F.expr(_CARRIED_ON))
+                rows = rows_given(ahead, ahead.agg(column_gram).first()[0])
+        return Factors(stage(rows_given(columns, v_gram).drop("n")), columns.select("col_idx", "v"))
 
 
 def factor_entries(model: Factors) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from matweave.functions.numeric import sum_or_zero
 from matweave.operators.cells import canonical, transpose, unused_index
 from matweave.operators.chains import times_vector
+from matweave.operators.gram import used_shape
 from matweave.plans.skew import lookup
 from matweave.session import small_frame, stage
 from matweave.solvers.iteration import Checkpoints, LinearMap, NotConverged
-from matweave.solvers.narrow import MAX_WIDTH, collect_moments, width
+from matweave.solvers.narrow import MAX_WIDTH, collect_moments
 
 _FIT_SCHEMA = "col_idx bigint, weight double, intercept double, n_rows bigint, rmse double"
 _FIT_TOLERANCE = 1e-11
@@ -76,25 +77,29 @@ def ridge_solve(
     raise NotConverged(f"the residual is above {tolerance} after {max_iterations} iterations")
 
 
-def _fit_directly(cells: DataFrame, labels: DataFrame, spare: int, damping: float) -> DataFrame:
+def _fit_directly(
+    cells: DataFrame, labels: DataFrame, shape: tuple[int, int], damping: float
+) -> DataFrame:
     """Solve the normal equations, taken from the moments of the matrix with the labels appended."""
-    moments = collect_moments(cells.unionByName(labels.withColumn("col_idx", F.lit(spare))))
-    fitted = []
-    if moments.n_rows:
-        x, y = moments.columns != spare, moments.columns == spare
-        normal = moments.scatter[np.ix_(x, x)] + damping * np.eye(x.sum())
-        weights = np.linalg.solve(normal, moments.scatter[x, y])
-        to_residual = y.astype(float)
-        to_residual[x] = -weights
-        intercept = float(to_residual @ moments.means)
-        rmse = math.sqrt(max(0.0, to_residual @ moments.scatter @ to_residual) / moments.n_rows)
-        pairs = zip(moments.columns[x].tolist(), weights.tolist(), strict=True)
-        fitted = [(*pair, intercept, moments.n_rows, rmse) for pair in pairs]
+    (n_rows, n_cols), spare = shape, unused_index(cells, "col_idx")
+    appended = cells.unionByName(labels.withColumn("col_idx", F.lit(spare)))
+    moments = collect_moments(appended, (n_rows, n_cols + 1))
+    x, y = moments.columns != spare, moments.columns == spare
+    normal = moments.scatter[np.ix_(x, x)] + damping * np.eye(n_cols)
+    weights = np.linalg.solve(normal, moments.scatter[x, y])
+
+    to_residual = y.astype(float)
+    to_residual[x] = -weights
+    intercept = float(to_residual @ moments.means)
+    rmse = math.sqrt(max(0.0, to_residual @ moments.scatter @ to_residual) / n_rows)
+    pairs = zip(moments.columns[x].tolist(), weights.tolist(), strict=True)
+    fitted = [(*pair, intercept, n_rows, rmse) for pair in pairs]
     return small_frame(cells.sparkSession, fitted, _FIT_SCHEMA)
 
 
-def _fit_iteratively(cells: DataFrame, labels: DataFrame, spare: int, damping: float) -> DataFrame:
+def _fit_iteratively(cells: DataFrame, labels: DataFrame, damping: float) -> DataFrame:
     """Treat the intercept as the undamped weight of an added column of ones."""
+    spare = unused_index(cells, "col_idx")
     design = cells.unionByName(labels.withColumns({"col_idx": F.lit(spare), "val": F.lit(1.0)}))
     is_intercept = F.col("col_idx") == spare
     weights = ridge_solve(design, labels, F.when(is_intercept, 0.0).otherwise(damping), _FIT_TOLERANCE)
@@ -121,5 +126,9 @@ def fit_linear(
     labels = vector.groupBy("row_idx").agg(F.sum("val").alias("val"))
     labels = stage(labels.join(cells.select("row_idx").distinct(), "row_idx"))
     cells = stage(lookup(canonical(cells), labels, ["row_idx"], ["col_idx"], "left_semi"))
-    fit = _fit_directly if width(cells) <= max_width else _fit_iteratively
-    return fit(cells, labels, unused_index(cells, "col_idx"), damping)
+    n_rows, n_cols = used_shape(cells)
+    if n_rows == 0:
+        return small_frame(cells.sparkSession, [], _FIT_SCHEMA)
+    if n_cols <= max_width:
+        return _fit_directly(cells, labels, (n_rows, n_cols), damping)
+    return _fit_iteratively(cells, labels, damping)

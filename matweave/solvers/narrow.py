@@ -14,22 +14,17 @@ MAX_WIDTH = 1000
 class Moments(NamedTuple):
     """The ascending ``columns`` of a matrix with their ``means`` and centred Gram matrix."""
 
-    n_rows: int
     columns: np.ndarray
     means: np.ndarray
     scatter: np.ndarray
 
 
-def width(cells: DataFrame) -> int:
-    return cells.select("col_idx").distinct().count()
-
-
-def collect_moments(cells: DataFrame) -> Moments:
-    """Reduce a staged, canonical matrix, whose ``width`` the caller has checked, on the cluster."""
-    n_rows, means, upper = scatter(cells)
+def collect_moments(cells: DataFrame, shape: tuple[int, int]) -> Moments:
+    """Reduce a staged, canonical matrix on the cluster. The caller has checked its ``shape``."""
+    means, upper = scatter(cells, shape)
     columns, means = (values.to_numpy() for values in means.toArrow().sort_by("col_idx").columns)
     rows, cols, vals = (values.to_numpy() for values in upper.toArrow().columns)
     rows, cols = np.searchsorted(columns, rows), np.searchsorted(columns, cols)
     full = np.zeros((len(columns), len(columns)))
     full[rows, cols] = full[cols, rows] = vals
-    return Moments(n_rows, columns, means, full)
+    return Moments(columns, means, full)

@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.draws import normal
 from matweave.operators.cells import canonical, scale, transpose, unused_index
+from matweave.operators.gram import used_shape
 from matweave.plans.skew import lookup
 from matweave.session import small_frame, stage
 from matweave.solvers.iteration import Checkpoints, LinearMap, NotConverged
@@ -19,7 +20,9 @@ from matweave.solvers.narrow import MAX_WIDTH, collect_moments
 _GUARD_VECTORS = 3
 # Directions with less than this share of a basis's weight are treated as dependent.
 _DEPENDENT = 1e-12
-_AXIS_TOLERANCE = 1e-7
+# Below this share of the largest eigenvalue a residual is rounding noise.
+_ROUNDING = 1e-14
+_AXIS_TOLERANCE = 2e-7
 
 
 class Eigenpairs(NamedTuple):
@@ -73,6 +76,13 @@ def _ritz_pairs(overlap: np.ndarray, energy: np.ndarray, count: int):
     return values[::-1][:count].clip(0), whitening @ mixtures[:, ::-1][:, :count]
 
 
+def _norms(mixtures: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Upper bounds on the norms of mixed columns, allowing for cancellation in the mixture."""
+    uncancelled = np.sqrt(np.diag(products)) @ np.abs(mixtures)
+    squares = np.abs(np.diag(mixtures.T @ products @ mixtures))
+    return np.sqrt(squares + np.finfo(float).eps * uncancelled**2)
+
+
 def leading_eigenpairs(
     first: DataFrame, second: DataFrame, k: int, tolerance: float, max_iterations: int = 500
 ) -> Eigenpairs:
@@ -98,9 +108,8 @@ def leading_eigenpairs(
             values, best = _ritz_pairs(products[:size, :size], products[:size, size:], block)
             nothing = np.zeros_like(best)
             residuals = np.vstack([-best * values, best])
-            errors = np.sqrt(np.abs(np.diag(residuals.T @ products @ residuals)))
-            # Squared sums cannot show an error much below 1e-7 of the largest eigenvalue.
-            is_open = errors > np.maximum(tolerance * values, _AXIS_TOLERANCE * values[0])
+            errors = _norms(residuals, products)
+            is_open = errors > np.maximum(tolerance * values, _ROUNDING * values[0])
             if not is_open[:k].any():
                 vectors = _mixed(state, np.vstack([best, nothing])[:, :k])
                 return Eigenpairs(values[:k], stage(vectors))
@@ -123,19 +132,29 @@ def _by_component(vectors: DataFrame, figures: Sequence[float]) -> DataFrame:
     )
 
 
+def _times_vectors(cells: DataFrame, vectors: DataFrame) -> DataFrame:
+    sums = (F.expr(f"sum(val * {name}) AS {name}") for name in vectors.columns[1:])
+    met = lookup(cells, vectors.withColumnRenamed("idx", "col_idx"), ["col_idx"], ["row_idx"])
+    return met.groupBy(F.col("row_idx").alias("idx")).agg(*sums)
+
+
 def singular_vectors(cells: DataFrame, k: int, tolerance: float = 2e-3) -> DataFrame:
     """The ``k`` largest singular values with the ``loading`` of every ``col_idx`` on each."""
     cells = stage(canonical(cells))
-    values, vectors = np.empty(0), cells.selectExpr("col_idx AS idx")
+    vectors, norms = cells.selectExpr("col_idx AS idx"), {}
     if not cells.isEmpty():
-        values, vectors = leading_eigenpairs(cells, transpose(cells), k, tolerance)
-    return _by_component(vectors, np.sqrt(values)).selectExpr(
+        vectors = leading_eigenpairs(cells, transpose(cells), k, tolerance).vectors
+        # Taken directly, since the root of a small eigenvalue keeps only half of its digits.
+        lengths = (F.expr(f"sqrt(sum({name} * {name})) AS {name}") for name in vectors.columns[1:])
+        norms = _times_vectors(cells, vectors).agg(*lengths).first().asDict()
+    order = sorted(norms, key=norms.get, reverse=True)
+    return _by_component(vectors.select("idx", *order), [norms[name] for name in order]).selectExpr(
         "component", "idx AS col_idx", "entry AS loading", "figure AS singular_value"
     )
 
 
-def _narrow_axes(cells: DataFrame, k: int) -> Eigenpairs:
-    moments = collect_moments(cells)
+def _narrow_axes(cells: DataFrame, shape: tuple[int, int], k: int) -> Eigenpairs:
+    moments = collect_moments(cells, shape)
     values, vectors = np.linalg.eigh(moments.scatter)
     values, vectors = values[::-1][:k].clip(0), vectors[:, ::-1][:, :k]
     rows = zip(moments.columns.tolist(), *vectors.T.tolist(), strict=True)
@@ -155,27 +174,23 @@ def principal_scores(cells: DataFrame, k: int, max_width: int = MAX_WIDTH) -> Da
     Absent cells are 0. Each axis is signed so that its entry of largest magnitude is positive.
     """
     cells = stage(canonical(cells))
-    n_rows = cells.select("row_idx").distinct().count()
+    n_rows, n_cols = used_shape(cells)
     if n_rows < 2:
         schema = "row_idx bigint, component int, score double, variance double"
         return small_frame(cells.sparkSession, [], schema)
     sums = stage(cells.groupBy("col_idx").agg(F.sum("val").alias("val")))
-    is_narrow = sums.count() <= max_width
-    values, axes = _narrow_axes(cells, k) if is_narrow else _wide_axes(cells, sums, n_rows, k)
-
-    names, axes = axes.columns[1:], axes.withColumnRenamed("idx", "col_idx")
-    facts = axes.join(sums, "col_idx").agg(
-        *(F.expr(f"sign(min_by({v}, struct(-round(abs({v}), 12), col_idx))) AS sign_{v}") for v in names),
-        *(F.expr(f"sum({v} * val) / {n_rows} AS centre_{v}") for v in names),
-    ).first()
-    scores = (
-        lookup(cells, axes, ["col_idx"], ["row_idx"])
-        .groupBy(F.col("row_idx").alias("idx"))
-        .agg(
-            *(
-                (facts[f"sign_{v}"] * (F.expr(f"sum(val * {v})") - facts[f"centre_{v}"])).alias(v)
-                for v in names
-            )
-        )
+    if n_cols <= max_width:
+        values, axes = _narrow_axes(cells, (n_rows, n_cols), k)
+    else:
+        values, axes = _wide_axes(cells, sums, n_rows, k)
+
+    def sign_and_centre(name: str) -> Column:
+        sign = f"sign(min_by({name}, struct(-round(abs({name}), 12), idx)))"
+        return F.expr(f"struct({sign}, sum({name} * val) / {n_rows}) AS {name}")
+
+    facts = axes.join(sums.toDF("idx", "val"), "idx").agg(*map(sign_and_centre, axes.columns[1:]))
+    scores = _times_vectors(cells, axes).withColumns(
+        {name: sign * (F.col(name) - centre) for name, (sign, centre) in facts.first().asDict().items()}
     )
-    return _by_component(scores, values / (n_rows - 1)).toDF("row_idx", "component", "score", "variance")
+    variances = values / (n_rows - 1)
+    return _by_component(scores, variances).toDF("row_idx", "component", "score", "variance")

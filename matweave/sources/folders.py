@@ -4,20 +4,22 @@ Any number of matrices is read in a single scan whose rows carry ``scenario`` an
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.text import single_line
+from matweave.plans.skew import lookup
 from matweave.session import small_frame
 from matweave.sources.files import Files, literal_path
 from matweave.sources.publish import publish_folders
 
 MATRIX_KEY = ["scenario", "side"]
 
-_BROADCAST_FOLDERS = 100_000
+_NO_SIDE = "~"
 
 
 class MatrixSource(NamedTuple):
@@ -41,22 +43,10 @@ def _unescape(name: str) -> str:
     return re.sub(r"(?:~[0-9A-F]{2})+", decode, name)
 
 
-def _escaped(name: Column, also: str = "") -> Column:
-    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-    for character in "*" + also:
-        encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return F.replace(encoded, F.lit("%"), F.lit("~"))
-
-
 def folder_name(scenario: str, side: str) -> str:
     """The folder of a matrix, such as ``A_Dense_500``."""
-    return f"{_escape(side, '._')}_{_escape(scenario)}"
-
-
-def folder_column() -> Column:
-    """``folder_name`` of the columns ``scenario`` and ``side``."""
-    parts = _escaped(F.col("side"), "._"), _escaped(F.col("scenario"))
-    return F.concat_ws("_", *parts).alias("folder")
+    # Spark skips folders that start with a point or an underscore.
+    return f"{_escape(side, '._') or _NO_SIDE}_{_escape(scenario)}"
 
 
 def find_matrices(spark: SparkSession, root: str) -> list[MatrixSource]:
@@ -65,37 +55,43 @@ def find_matrices(spark: SparkSession, root: str) -> list[MatrixSource]:
     for name in Files(spark).names(root):
         side, separator, scenario = name.partition("_")
         if separator and not name.startswith(("_", ".")):
-            found.append(MatrixSource(_unescape(scenario), _unescape(side), f"{root}/{name}"))
+            side = "" if side == _NO_SIDE else _unescape(side)
+            found.append(MatrixSource(_unescape(scenario), side, f"{root}/{name}"))
     return found
 
 
+def _folder_of(uri: str) -> str:
+    return uri.rpartition("/")[0]
+
+
 def scan_matrices(
     spark: SparkSession, reader: DataFrameReader, sources: Sequence[MatrixSource]
 ) -> DataFrame:
-    """Load all ``sources`` with ``reader``, adding their key, ``file_path`` and ``split_start``."""
-    files = Files(spark)
-    places = []
-    for scenario, side, path in sources:
-        uri = files.uri(path)
-        folder, only_file = (uri.rpartition("/")[0], uri) if files.is_file(path) else (uri, None)
-        places.append((folder, only_file, scenario, side))
-    whole_folders = {folder for folder, only_file, *_ in places if only_file is None}
-    paths = {
-        only_file or folder: literal_path(source.path)
-        for source, (folder, only_file, *_) in zip(sources, places, strict=True)
-        if only_file is None or folder not in whole_folders
-    }
-
-    labels = small_frame(spark, places, "folder string, only string, scenario string, side string")
-    rows = reader.load(list(paths.values())).selectExpr(
-        "*",
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split_start",
-        "left(_metadata.file_path, "
-        "length(_metadata.file_path) - length(_metadata.file_name) - 1) AS folder",
+    """Load all ``sources`` with ``reader``, adding their key, ``file_path`` and ``split_start``.
+
+    A file that belongs to several sources is read once and its rows are given to each of them.
+    """
+    files, owners = Files(spark), defaultdict(list)
+    for source in sources:
+        owners[files.uri(source.path)].append(source)
+    scan = reader.load(
+        [literal_path(found[0].path) for uri, found in owners.items() if _folder_of(uri) not in owners]
+    )
+
+    labels = []
+    for listed in scan.inputFiles():
+        uri = listed.replace(":///", ":/", 1)
+        found = owners.get(uri, []) + owners.get(_folder_of(uri), [])
+        if not found:
+            raise ValueError(f"{uri} does not lie directly in the folder of a matrix")
+        labels += [(uri, source.scenario, source.side) for source in found]
+    return lookup(
+        scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS split_start"),
+        small_frame(spark, labels, "file_path string, scenario string, side string"),
+        ["file_path"],
+        ["split_start"],
+        n_records=len(labels),
     )
-    labelled = rows.join(F.broadcast(labels) if len(places) <= _BROADCAST_FOLDERS else labels, "folder")
-    return labelled.where("only IS NULL OR only = file_path").drop("folder", "only")
 
 
 def text_reader(spark: SparkSession) -> DataFrameReader:
@@ -118,5 +114,6 @@ def write_lines(
 
     The (scenario, side) pairs in ``expected`` get a folder even if they have no lines.
     """
-    text = lines.select(folder_column(), single_line(F.col("line_text")).alias("line_text"))
-    publish_folders(text, root, "text", [folder_name(*key) for key in expected], marker)
+    text = lines.select(*MATRIX_KEY, single_line(F.col("line_text")).alias("line_text"))
+    names = [folder_name(*key) for key in expected]
+    publish_folders(text, MATRIX_KEY, folder_name, root, "text", names, marker)

@@ -1,10 +1,11 @@
 """Write many folders in one Spark job, so that each appears whole or not at all."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matweave.sources.files import Files
 
@@ -13,15 +14,18 @@ REPLACED = "_replaced"
 
 def publish_folders(
     rows: DataFrame,
+    key: Sequence[str],
+    name_of: Callable[..., str],
     root: str,
     file_format: str,
     expected: Iterable[str] = (),
     marker: str | None = None,
 ) -> None:
-    """Write ``rows`` to ``root/<folder>``, where ``folder`` is one of their columns.
+    """Write ``rows`` to one folder ``root/name_of(*key)`` per value of the string columns ``key``.
 
-    The files are written out of sight and each folder is then renamed into place. Folders in
-    ``expected`` are published even without rows, and each gets an empty file named ``marker``.
+    The files, which hold the other columns, are written out of sight, and each folder is then
+    renamed into place. The folders named in ``expected`` are published even without rows, and
+    every folder gets an empty file named ``marker``.
 
     Nothing that was there before is deleted: a replaced folder is kept below ``root/_replaced``,
     where readers do not look and from where it can be put back.
@@ -29,12 +33,19 @@ def publish_folders(
     files = Files(rows.sparkSession)
     staging = files.own_folder(root, "_staging")
     kept = f"{root}/{REPLACED}/{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    # In hexadecimal any key is a valid folder name, whatever the file system and its encoding.
+    tag = F.concat_ws("-", F.lit("x"), *map(F.hex, key))
     try:
-        rows.write.format(file_format).partitionBy("folder").save(staging.path)
-        written = {name.partition("=")[2] for name in files.names(staging.path) if "=" in name}
+        tagged = rows.withColumn("tag", tag).drop(*key)
+        tagged.write.format(file_format).partitionBy("tag").save(staging.path)
+        written = {
+            name_of(*(bytes.fromhex(part).decode() for part in folder.split("-")[1:])): folder
+            for folder in files.names(staging.path)
+            if folder.startswith("tag=")
+        }
         present = set(files.names(root))
-        for name in sorted(written.union(expected)):
-            ready = f"{staging.path}/folder={name}"
+        for name in sorted({*written, *expected}):
+            ready = f"{staging.path}/{written.get(name, 'empty')}"
             if name not in written:
                 files.make_folder(ready)
             if marker:

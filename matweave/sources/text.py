@@ -22,6 +22,8 @@ _BY_TABS = _fields(r"[\s&&[^ \t]]*+\t[\s&&[^ \t]]*+", _PLAIN_VALUE)
 # Any run of white space delimits, provided that the line has a space between two fields.
 _BY_SPACES = r"(?=[^ ]*+ \s*+\S)" + _fields(r"\s++", _PLAIN_VALUE)
 _BY_ANY_MIX = _fields(r"[ ,\t]++", _JAVA_VALUE)
+# Nearly all lines look like this. Both dialects keep them, and they split at half the cost.
+_USUAL_LINE = r"\d++,\d++,-?\d++\.\d++\r?"
 
 
 class Dialect(Enum):
@@ -38,22 +40,30 @@ class Dialect(Enum):
     LENIENT = rf"\s*+[ ,\t]*+{_BY_ANY_MIX}[ ,\t]*+\s*+"
 
 
-def with_cell(lines: DataFrame, dialect: Dialect = Dialect.STRICT, name: str = "cell") -> DataFrame:
-    """Add the cell of each ``line_text`` as a struct, null where the line is not a cell."""
-    text, fields = F.col("line_text"), F.col(name)
-    tokens = F.when(matches(text, dialect.value), F.regexp_extract_all(text, F.lit(r"[^\s,]+"), 0))
-    row, col = fields[0].try_cast("long"), fields[1].try_cast("long")
-    # A signed NaN is the only well-formed value that the cast may refuse.
-    val = F.coalesce(fields[2].try_cast("double"), F.lit(float("nan")))
-    cell = F.struct(row.alias("row_idx"), col.alias("col_idx"), val.alias("val"))
-    # Filters are not pushed through a generator, so the patterns run once per line, not per use.
-    split = lines.withColumn(name, F.explode(F.array(tokens)))
-    return split.withColumn(name, F.when(row.isNotNull() & col.isNotNull(), cell))
+def with_cell(lines: DataFrame, dialect: Dialect = Dialect.STRICT) -> DataFrame:
+    """Add the cell of each ``line_text``; all three of its columns are null if there is none."""
+    text = F.col("line_text")
+    fields = F.when(matches(text, _USUAL_LINE), F.split(text, ",")).when(
+        matches(text, dialect.value), F.regexp_extract_all(text, F.lit(r"[^\s,]+"), 0)
+    )
+    # Nothing is pushed through a generator, so each pattern and cast runs once per line rather
+    # than once per use. The casts fail only for an index beyond 64 bits and for a signed NaN.
+    typed = lines.withColumn("fields", F.stack(F.lit(1), fields)).selectExpr(
+        "*",
+        "stack(1, try_cast(fields[0] AS bigint), try_cast(fields[1] AS bigint), "
+        "try_cast(fields[2] AS double)) AS (i, j, number)",
+    )
+    return typed.selectExpr(
+        *lines.columns,
+        "nvl2(j, i, NULL) AS row_idx",
+        "nvl2(i, j, NULL) AS col_idx",
+        "if(i IS NULL OR j IS NULL, NULL, nvl(number, double('NaN'))) AS val",
+    )
 
 
 def kept_cells(parsed: DataFrame) -> DataFrame:
-    """The rows of ``with_cell`` that are cells, with the cell's columns in place of the text."""
-    return parsed.where("cell.row_idx IS NOT NULL").select("*", "cell.*").drop("cell", "line_text")
+    """The rows of ``with_cell`` that are cells, without their text."""
+    return complete(parsed).drop("line_text")
 
 
 def parse_cells(lines: DataFrame, dialect: Dialect = Dialect.STRICT) -> DataFrame:
@@ -63,8 +73,9 @@ def parse_cells(lines: DataFrame, dialect: Dialect = Dialect.STRICT) -> DataFram
 
 def compare_dialects(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count the lines of each group by which of the two dialects keep them."""
-    both = with_cell(with_cell(lines, Dialect.STRICT, "strict"), Dialect.LENIENT, "lenient")
-    strict, lenient = F.col("strict").isNotNull(), F.col("lenient").isNotNull()
+    once = with_cell(lines, Dialect.STRICT).selectExpr(*by, "line_text", "val IS NOT NULL AS kept")
+    both = with_cell(once, Dialect.LENIENT)
+    strict, lenient = F.col("kept"), F.col("val").isNotNull()
     return both.groupBy(*by).agg(
         F.count_if(strict & lenient).alias("n_both"),
         F.count_if(strict & ~lenient).alias("n_strict_only"),

@@ -42,7 +42,7 @@ class MatrixIngest(StreamJob):
         rows.persist()
         try:
             self.cells.merge(batch, kept_cells(rows))
-            self.quarantine.merge(batch, rows.where("cell IS NULL"))
+            self.quarantine.merge(batch, rows.where("val IS NULL"))
         finally:
             rows.unpersist()
         parsed = self.cells.batch(batch).selectExpr(
@@ -79,8 +79,7 @@ class RunningProductSum(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Lines that are not finite cells stay without a value, so that their scenario is listed.
-        cells = with_cell(stream).select(*MATRIX_KEY, "cell.*")
-        return cells.withColumn("val", F.when(is_finite(F.col("val")), F.col("val")))
+        return with_cell(stream).withColumn("val", F.when(is_finite(F.col("val")), F.col("val")))
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self._sums.merge(batch, inner_sums(rows, ["scenario"]))

@@ -2,6 +2,8 @@
 
 import os
 from collections import defaultdict
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -74,10 +76,10 @@ def cells_of(array: np.ndarray) -> list[tuple[int, int, float]]:
     return [(i, j, float(val)) for (i, j), val in np.ndenumerate(array) if not np.isnan(val)]
 
 
-def random_cells(seed: int, count: int, rows, cols) -> list[tuple[int, int, float]]:
+def random_cells(seed: int, n: int, rows, cols) -> list[tuple[int, int, float]]:
     """Small whole values, so that sums are exact; zeros and repeated coordinates occur."""
     rng = np.random.default_rng(seed)
-    picks = rng.choice(rows, count), rng.choice(cols, count), rng.integers(-3, 4, count) * 1.0
+    picks = rng.choice(rows, n), rng.choice(cols, n), rng.integers(-3, 4, n) * 1.0
     return list(zip(*(pick.tolist() for pick in picks), strict=True))
 
 
@@ -129,3 +131,42 @@ def dense(cells, square: bool = False) -> tuple[list[int], list[int], np.ndarray
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def write_file(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(line + "\n" for line in lines))
+    return str(path)
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """Every file below ``folder`` with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def setting(spark, key: str, value: str):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+class Stopped(BaseException):
+    """Stands for the process being ended from outside."""
+
+
+@contextmanager
+def stopped_at(owner, name: str, call: int, expected=Stopped):
+    """Run the block, stopping it when it reaches ``owner.name`` for the given time."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **options):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(expected):
+        patch.setattr(owner, name, stopping)
+        yield

@@ -12,9 +12,10 @@ from matweave import transpose
 from matweave.operators.approximate import multiply_pruned
 from matweave.operators.blocks import pack_blocks, unpack_blocks
 from matweave.operators.cells import unused_index
-from matweave.operators.gram import cosine_pairs, covariance, sampled_gram
+from matweave.operators.gram import covariance, sampled_gram
 from matweave.operators.masked import multiply_masked, triangles
 from matweave.operators.quantiles import exact_medians
+from matweave.operators.similarity import cosine_pairs
 from matweave.operators.totals import margins
 from matweave.operators.verify import suspect_rows
 from matweave.queries import algebra, products
@@ -46,10 +47,12 @@ def test_packed_blocks_unpack_to_the_same_cells(spark):
     assert_cells(unpack_blocks(pack_blocks(matrix(spark, cells), 7), 7), summed(cells))
 
 
-@pytest.mark.parametrize("n_inner", [2, 200])
-def test_masked_product_equals_the_product_under_the_mask(spark, either_scale, n_inner):
-    left = random_cells(2, 300, range(70), range(n_inner))
-    right = random_cells(3, 300, range(n_inner), range(70))
+@pytest.mark.parametrize(
+    "n_inner, long_line", [(200, 0), (2, 0), (2, 80)], ids=["cheap", "short lines", "long lines"]
+)
+def test_masked_product_equals_the_product_under_the_mask(spark, crowded, n_inner, long_line):
+    left = random_cells(2, 300, range(70), range(n_inner)) + [(3, k, 1.0) for k in range(long_line)]
+    right = random_cells(3, 300, range(n_inner), range(70)) + [(k, 5, 2.0) for k in range(long_line)]
     mask = random_cells(4, 500, range(75), [5] * 30 + list(range(75)))
     full, counts = product_of(left, right), Counter((i, j) for i, _, j, _ in terms_of(left, right))
     result = multiply_masked(*(matrix(spark, cells) for cells in (left, right, mask)))

@@ -108,7 +108,10 @@ def test_matrix_beyond_the_limit_is_not_broadcast(spark):
 
 @pytest.mark.parametrize("method", ["naive", "block", "block_sql"])
 def test_even_inputs_take_one_shuffle_each_and_one_for_the_result(spark, method):
-    left, right = (matrix(spark, random_cells(seed, 99, range(30), range(30))) for seed in (14, 15))
+    left, right = (
+        spark.range(n).selectExpr("id div 3 AS row_idx", "id % 40000 AS col_idx", "1D AS val")
+        for n in (100_000, 120_000)
+    )
     assert plan_of(multiply(left, right, method)).count("Exchange") == 3
 
 

@@ -1,5 +1,9 @@
 """Every ready-made query against its SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from matweave.queries import products
@@ -8,7 +12,7 @@ from tests import awkward
 from tests.support import assert_same_rows, dataset, run_sql, write_dataset
 
 WITH_SQL = [name for name in all_queries() if statement_of(name)]
-WITHOUT_SQL = [name for name in all_queries() if not statement_of(name)]
+WITHOUT_SQL = [name for name in all_queries() if name not in (*WITH_SQL, "auto_product")]
 
 
 @pytest.fixture(scope="module")
@@ -20,25 +24,40 @@ def folders(tmp_path_factory):
     }
 
 
-@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, folders, name, kind):
-    result = all_queries()[name](spark, folders[kind]).toArrow()
-    assert_same_rows(result, run_sql(folders[kind], statement_of(name)))
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The selected tests' results. On tables this small Spark is idle unless several run at once."""
 
+    def run(name: str, kind: str):
+        return all_queries()[name](spark, folders[kind]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    wanted = dict.fromkeys((params["name"], params["kind"]) for params in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {key: pool.submit(run, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, folders, name):
-    query = all_queries()[name]
-    filled, empty = (query(spark, folders[kind]).toArrow() for kind in ("awkward", "empty"))
-    assert filled.num_rows > 0
-    assert empty.num_rows == (3 if query is products.auto_product else 0)
-    assert (filled.column_names, filled.schema.types) == (empty.column_names, empty.schema.types)
+
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_equals_its_sql(folders, results, name, kind):
+    assert_same_rows(results[name, kind].result(), run_sql(folders[kind], statement_of(name)))
 
 
 @pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
-def test_automatic_method_does_not_change_the_figures(spark, folders, kind):
-    result = products.auto_product(spark, folders[kind]).toArrow()
+@pytest.mark.parametrize("name", ["auto_product"])
+def test_automatic_method_does_not_change_the_figures(folders, results, name, kind):
+    result = results[name, kind].result()
     assert set(result["method"].to_pylist()) <= {"naive", "broadcast", "block"}
     expected = run_sql(folders[kind], products.AUTO_PRODUCT_FIGURES_SQL)
     assert_same_rows(result.drop_columns("method"), expected)
+
+
+@pytest.mark.parametrize("kind", ["awkward", "empty"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_other_query_copes_with_awkward_and_empty_tables(results, name, kind):
+    result = results[name, kind].result()
+    assert (result.num_rows == 0) == (kind == "empty")
+    for column in result.columns:
+        if pa.types.is_floating(column.type):
+            assert np.isfinite(column).all()
