@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matweave.functions.blocks import DEFAULT_BLOCK_SIZE
+from matweave.history.event_logs import read_event_logs, run_traffic
 from matweave.history.logs import logged_times, read_log_files, write_time_records
 from matweave.history.records import append_records
 from matweave.jobs.banded import BandedProduct
@@ -20,7 +21,7 @@ from matweave.operators.product import METHODS, multiply
 from matweave.queries.catalog import all_queries
 from matweave.session import build_session, stage
 from matweave.sources.folders import find_matrices
-from matweave.sources.generate import DEFAULT_SEED, random_matrix
+from matweave.sources.generate import DEFAULT_SEED, catalog_specs, random_matrix, standard_catalog
 from matweave.sources.numbering import read_numbered_lines
 from matweave.sources.text import Dialect, read_text, write_text
 
@@ -71,14 +72,19 @@ def _generate(spark: SparkSession, args) -> None:
     write_text(cells, args.output, args.existing)
 
 
+def _catalog(spark: SparkSession, args) -> DataFrame:
+    return spark.read.parquet(args.catalog) if args.catalog else standard_catalog(spark)
+
+
 def _inputs(spark: SparkSession, args) -> None:
-    """Make the pairs that a Parquet table requests and publish them as input folders."""
-    _show(generate_inputs(spark.read.parquet(args.specs), args.store, args.inputs, args.seed))
+    """Make the pairs of a catalog, or of a table of requests, and publish them as input folders."""
+    specs = spark.read.parquet(args.specs) if args.specs else catalog_specs(_catalog(spark, args))
+    _show(generate_inputs(specs, args.store, args.inputs, args.seed))
 
 
 def _sweep(spark: SparkSession, args) -> None:
-    """Run every scenario of a Parquet catalog with every method; run it again to resume."""
-    catalog = spark.read.parquet(args.catalog)
+    """Run every scenario of a catalog with every method; run it again to resume."""
+    catalog = _catalog(spark, args)
     _show(sweep(catalog, args.inputs, args.folder, args.methods, args.block_size, args.group_size))
 
 
@@ -103,6 +109,11 @@ def _times(spark: SparkSession, args) -> None:
     write_time_records(times, args.output)
 
 
+def _traffic(spark: SparkSession, args) -> None:
+    """Show the shuffle traffic and task time of every run in a folder of Spark event logs."""
+    _show(run_traffic(read_event_logs(spark, args.event_logs)).orderBy("scenario", "method"))
+
+
 def _query(spark: SparkSession, args) -> None:
     """Run a ready-made query on a dataset folder, and show or store its result."""
     result = all_queries()[args.name](spark, args.dataset)
@@ -144,15 +155,17 @@ def _parser() -> _Parser:
     for name, kind in (("rows", int), ("cols", int), ("density", float), ("output", str)):
         generate.add_argument(name, type=kind)
 
-    inputs = command(_inputs, "specs", "store", "inputs")
+    inputs = command(_inputs, "store", "inputs")
+    inputs.add_argument("--specs", help="a Parquet table of requests, used instead of a catalog")
 
-    every = command(_sweep, "catalog", "inputs", "folder")
+    every = command(_sweep, "inputs", "folder")
     every.add_argument("--methods", nargs="+", choices=RUN_METHODS, default=SWEEP_METHODS)
     every.add_argument("--group-size", type=int, default=1)
 
     command(_publish, "inputs", "outputs", "edition")
     command(_ingest, "inputs", "store")
     command(_records, "results", "table")
+    command(_traffic, "event_logs")
     command(_times, "launches", "logs", "output")
 
     query = command(_query)
@@ -160,6 +173,8 @@ def _parser() -> _Parser:
     query.add_argument("dataset")
     query.add_argument("--output")
 
+    for subparser in (inputs, every):
+        subparser.add_argument("--catalog", help="a Parquet table; the standard experiments by default")
     for subparser in (run, every):
         subparser.add_argument("--block-size", type=int, default=DEFAULT_BLOCK_SIZE)
     for subparser in (generate, inputs):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.blocks import DEFAULT_BLOCK_SIZE
+from matweave.history.event_logs import labelled_run
 from matweave.operators.cells import drop_zeros, sides
 from matweave.operators.operands import Operands
 from matweave.operators.product import multiply
@@ -121,7 +122,8 @@ class RunGroup:
             self._cells[method.dialect] = load_cells(self._spark, self._scenarios, method.dialect)
         left, right = sides(self._cells[method.dialect])
         started = time.perf_counter()
-        counts = dict(method.count(left, right, self._block_size).collect())
+        with labelled_run(self._spark, "+".join(name for name, *_ in self._scenarios), method.label):
+            counts = dict(method.count(left, right, self._block_size).collect())
         seconds = time.perf_counter() - started
 
         with_b = range(len(self._scenarios))

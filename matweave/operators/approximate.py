@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matweave.operators.cells import canonical
 from matweave.operators.product import multiply
+from matweave.session import stage
 
 
 def _largest_sum(cells: DataFrame, axis: str) -> float:
@@ -19,10 +20,7 @@ def multiply_pruned(left: DataFrame, right: DataFrame, least: float, error: floa
     below t moves a result by less than t times the largest absolute column sum of B, and likewise
     for B, so each matrix may use up half of the error however many terms a cell has.
     """
-
-    def significant(cells: DataFrame, partner_sum: float) -> DataFrame:
-        return canonical(cells).where(F.abs("val") * partner_sum >= error / 2)
-
-    thin_left = significant(left, _largest_sum(right, "col_idx"))
-    thin_right = significant(right, _largest_sum(left, "row_idx"))
-    return multiply(thin_left, thin_right).where(F.abs("val") >= least)
+    left, right = stage(canonical(left)), stage(canonical(right))
+    thin_left = left.where(F.abs("val") * _largest_sum(right, "col_idx") >= error / 2)
+    thin_right = right.where(F.abs("val") * _largest_sum(left, "row_idx") >= error / 2)
+    return multiply(thin_left, thin_right, is_canonical=True).where(F.abs("val") >= least)

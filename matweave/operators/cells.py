@@ -78,10 +78,10 @@ def rebase(cells: DataFrame, shift: int = 1) -> DataFrame:
     return cells.withColumns({axis: F.col(axis) + shift for axis in COORDINATES})
 
 
-def within(cells: DataFrame, n_rows: Column | int, n_cols: Column | int) -> DataFrame:
-    """The cells whose 0-based indices lie inside an ``n_rows`` x ``n_cols`` matrix."""
+def is_within(n_rows: Column | int, n_cols: Column | int) -> Column:
+    """Whether a cell's 0-based indices lie inside an ``n_rows`` x ``n_cols`` matrix."""
     row, col = F.col("row_idx"), F.col("col_idx")
-    return cells.where((row >= 0) & (row < n_rows) & (col >= 0) & (col < n_cols))
+    return (row >= 0) & (row < n_rows) & (col >= 0) & (col < n_cols)
 
 
 def indices(cells: DataFrame) -> DataFrame:

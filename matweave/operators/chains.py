@@ -1,12 +1,14 @@
 """Products whose result feeds another product, and products with vectors."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import canonical, complete
-from matweave.operators.product import multiply
+from matweave.operators.operands import Operands
+from matweave.operators.product import multiply, multiply_measured
 from matweave.plans.skew import lookup
-from matweave.plans.workload import measure_product
 from matweave.session import stage
 
 
@@ -22,10 +24,11 @@ def times_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
 
 def multiply_chain(first: DataFrame, second: DataFrame, *others: DataFrame) -> DataFrame:
     """The product of several matrices, always taking the neighbours with the fewest terms first."""
-    chain = [complete(matrix) for matrix in (first, second, *others)]
+    chain = [first, second, *others]
     while len(chain) > 2:
-        at = min(range(len(chain) - 1), key=lambda i: measure_product(*chain[i : i + 2]).n_pairs)
-        chain[at : at + 2] = [stage(multiply(*chain[at : at + 2]))]
+        neighbours = [Operands(left, right) for left, right in pairwise(chain)]
+        at, cheapest = min(enumerate(neighbours), key=lambda item: item[1].workload.n_pairs)
+        chain[at : at + 2] = [stage(multiply_measured(cheapest).cells)]
     return multiply(*chain)
 
 

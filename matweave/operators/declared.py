@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matweave.operators.cells import COORDINATES, canonical, rebase, within
+from matweave.operators.cells import COORDINATES, canonical, is_within, rebase
 from matweave.plans.skew import lookup
 
 # The rows and columns of a scenario that declares none.
@@ -22,7 +22,7 @@ def inside_declared(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """The cells of sides A and B whose 0-based indices lie within their declared size."""
     sized = with_declared_size(cells.where("side IN ('A', 'B')"), catalog, COORDINATES)
     height = F.when(F.col("side") == "A", F.col("n_rows")).otherwise(F.col("n_cols"))
-    return within(sized, height, F.col("n_cols")).drop("n_rows", "n_cols")
+    return sized.where(is_within(height, F.col("n_cols"))).drop("n_rows", "n_cols")
 
 
 def reshape(cells: DataFrame, catalog: DataFrame) -> DataFrame:

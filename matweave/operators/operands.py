@@ -9,6 +9,7 @@ from matweave.functions.blocks import block_of
 from matweave.operators.cells import CELL_COLUMNS, canonical, complete
 from matweave.plans.skew import JoinLayout, rows_per_key
 from matweave.plans.workload import measure_product
+from matweave.session import stage
 
 
 def _with_inner_index(cells: DataFrame, axis: str) -> DataFrame:
@@ -36,6 +37,10 @@ class Operands:
         self.left = complete(left).selectExpr(*by, *CELL_COLUMNS)
         self.right = complete(right).selectExpr(*by, *CELL_COLUMNS)
         self.workload = measure_product(self.left, self.right, by, block_size)
+        if self.workload.is_inflated and not is_canonical:
+            self.left, self.right = stage(self.merged(self.left)), stage(self.merged(self.right))
+            self._is_canonical = True
+            self.workload = measure_product(self.left, self.right, by, block_size)
 
     def merged(self, cells: DataFrame) -> DataFrame:
         """Cells of either matrix in canonical form."""
@@ -46,9 +51,9 @@ class Operands:
 
         A hot inner index is cut only between blocks of ``block_size``.
         """
-        # Without a hot inner index no coordinate is hot either. Then repeats are summed after the
-        # shuffle that the join needs anyway; otherwise they are summed first, on the map side.
-        merge_first = self._is_canonical or self.workload.is_skewed(tasks)
+        # Repeats are summed after the shuffle that the join needs anyway, unless an inner index is
+        # long enough to hide a hot coordinate. Then they are summed first, on the map side.
+        merge_first = self._is_canonical or self.workload.most_rows > self.workload.shares(tasks)[0]
         left, right = (
             _with_inner_index(self.merged(cells) if merge_first else cells, inner)
             for cells, inner in ((self.left, "col_idx"), (self.right, "row_idx"))

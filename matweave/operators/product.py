@@ -58,6 +58,20 @@ _METHODS: dict[str, Callable[[Operands], DataFrame]] = {
 METHODS = ("auto", *_METHODS)
 
 
+def multiply_measured(
+    operands: Operands, method: str = "auto", broadcast_cells: int = BROADCAST_CELLS
+) -> Product:
+    """Like ``plan_product``, for matrices that have been measured already."""
+    if method not in METHODS:
+        raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
+    work = operands.workload
+    if method == "auto":
+        method = work.method
+    if method == "broadcast" and min(work.n_left, work.n_right) > broadcast_cells:
+        method = "block" if work.method == "block" else "naive"
+    return Product(method, _METHODS[method](operands).select(*operands.by, *CELL_COLUMNS))
+
+
 def plan_product(
     left: DataFrame,
     right: DataFrame,
@@ -75,17 +89,10 @@ def plan_product(
     than ``broadcast_cells`` cells. ``block`` and ``block_sql`` sum tiles of ``block_size`` in
     place and suit matrices whose cells are each used many times. ``auto`` chooses among them.
 
+    ``by`` names columns that tell several pairs apart, which are then multiplied in one job.
     ``is_canonical`` promises that neither matrix repeats a coordinate.
     """
-    if method not in METHODS:
-        raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
-    operands = Operands(left, right, by, block_size, is_canonical)
-    work = operands.workload
-    if method == "auto":
-        method = work.method
-    if method == "broadcast" and min(work.n_left, work.n_right) > broadcast_cells:
-        method = "block" if work.method == "block" else "naive"
-    return Product(method, _METHODS[method](operands).select(*by, *CELL_COLUMNS))
+    return multiply_measured(Operands(left, right, by, block_size, is_canonical), method, broadcast_cells)
 
 
 def multiply(left: DataFrame, right: DataFrame, method: str = "auto", **options) -> DataFrame:

@@ -13,7 +13,7 @@ from matweave.plans.skew import MAX_TASKS
 
 # The most numbers in one band of vectors, and in the scores that a task holds at a time.
 _BAND_NUMBERS = 8_000_000
-_SCORES = 4_000_000
+_SCORES = 2_000_000
 
 
 def top_k_per_row(cells: DataFrame, k: int) -> DataFrame:
@@ -38,16 +38,15 @@ def _best_in_tile(k: int):
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(rows) and len(cols):
             (row_ids, left), (col_ids, right) = unpack(rows), unpack(cols)
-            # One more than k, since a vector's product with itself is among them.
-            keep, step = min(k + 1, len(cols)), max(1, _SCORES // len(cols))
+            step = max(1, _SCORES // len(cols))
             for top in range(0, len(rows), step):
                 scores = left[top : top + step] @ right.T
-                limit = np.partition(scores, -keep, axis=1)[:, [-keep]]
-                row, col = np.nonzero(scores >= limit)
-                order = np.lexsort((col, -scores[row, col], row))
-                order = order[np.arange(len(row)) - np.searchsorted(row, row) < keep]
-                row, col = row[order], col[order]
-                found.append((row_ids[top + row], col_ids[col], scores[row, col]))
+                row = np.arange(len(scores))
+                # One more than k, since a vector's product with itself may be among them.
+                for _ in range(min(k + 1, len(cols))):
+                    col = scores.argmax(axis=1)
+                    found.append((row_ids[top + row], col_ids[col], scores[row, col]))
+                    scores[row, col] = -np.inf
         columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
         return pa.table(columns, names=["row_idx", "col_idx", "val"])
 

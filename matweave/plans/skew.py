@@ -26,8 +26,7 @@ MAX_TASKS = 200_000
 # The longest lookup table that is sent to every executor.
 BROADCAST_ROWS = 500_000
 
-# The weight of a key: the rows that go into the join for it and the pairs that come out.
-_WEIGHT = "double(n_left) * n_right + n_left + n_right"
+_ROWS, _PAIRS = "n_left + n_right", "double(n_left) * n_right"
 _LEFT_PIECE, _RIGHT_PIECE = _PIECES = ["_left_piece", "_right_piece"]
 
 RowId = Sequence[Column | str]
@@ -42,32 +41,31 @@ def task_count(spark: SparkSession, rows: float) -> int:
 
 @dataclass(frozen=True)
 class JoinLoad:
-    """The size of a join: rows per side, matching pairs, and the weight of its heaviest key."""
+    """The size of a join: rows per side and matching pairs, in all and for the largest key."""
 
     n_left: int
     n_right: int
     n_pairs: float
-    heaviest: float
+    most_rows: int
+    most_pairs: float
 
     @staticmethod
     def totals() -> list[Column]:
         """The aggregates that give these fields from ``rows_per_key``."""
-        return [
-            F.expr("nvl(sum(n_left), 0) AS n_left"),
-            F.expr("nvl(sum(n_right), 0) AS n_right"),
-            F.expr("nvl(sum(double(n_left) * n_right), 0) AS n_pairs"),
-            F.expr(f"nvl(max({_WEIGHT}), 0) AS heaviest"),
-        ]
+        figures = "sum(n_left)", "sum(n_right)", f"sum({_PAIRS})", f"max({_ROWS})", f"max({_PAIRS})"
+        return [F.expr(f"nvl({figure}, 0)") for figure in figures]
 
     def tasks(self, spark: SparkSession) -> int:
         return task_count(spark, self.n_left + self.n_right + self.n_pairs / PAIRS_PER_ROW)
 
-    def share(self, tasks: int) -> float:
-        """The most weight that one key may have: a quarter of what an average task handles."""
-        return max(SMALLEST_SHARE, (self.n_left + self.n_right + self.n_pairs) / (4 * tasks))
+    def shares(self, tasks: int) -> tuple[float, float]:
+        """The most rows and the most pairs that one key may have: a quarter of an average task's."""
+        rows, pairs = (self.n_left + self.n_right) / (4 * tasks), self.n_pairs / (4 * tasks)
+        return max(SMALLEST_SHARE, rows), max(SMALLEST_SHARE * PAIRS_PER_ROW, pairs)
 
     def is_skewed(self, tasks: int) -> bool:
-        return tasks > 1 and self.heaviest > self.share(tasks)
+        rows, pairs = self.shares(tasks)
+        return tasks > 1 and (self.most_rows > rows or self.most_pairs > pairs)
 
 
 def rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -104,11 +102,12 @@ class JoinLayout:
             self.keys = [*self._on, *_PIECES]
 
     def _hot_keys(self, counts: DataFrame, copy_left: bool) -> DataFrame:
-        """The keys heavier than the share, each with the grid shape that copies the fewest rows.
+        """The keys beyond a share, each with the grid shape that copies the fewest rows.
 
-        As the share is a fraction of the total, there are at most four of them per task.
+        As the shares are fractions of the totals, there are fewer than eight such keys per task.
         """
-        pieces = F.ceil(F.expr(_WEIGHT) / self.load.share(self._tasks))
+        rows, pairs = self.load.shares(self._tasks)
+        pieces = F.ceil(F.greatest(F.expr(_ROWS) / rows, F.expr(_PAIRS) / pairs))
         even = F.ceil(F.sqrt(pieces * F.expr("(n_left + 1) / (n_right + 1)")))
         left_pieces = F.least(even, pieces) if copy_left else pieces
         return counts.where(pieces > 1).select(

@@ -9,49 +9,68 @@ from pyspark.sql import functions as F
 from matweave.plans.advice import BLOCK_SIZES, Tiling, advise
 from matweave.plans.skew import JoinLoad
 
+# The rough count of distinct cells is trusted to within this factor.
+_SKETCH_ERROR = 4
+
 
 @dataclass(frozen=True)
 class Workload(JoinLoad):
-    """The join behind a product, whose pairs are the terms, and the advice that follows from it."""
+    """The join behind a product, whose pairs are the terms, and the advice that follows from it.
+
+    Repeated coordinates count each time. ``is_inflated`` says that they make up most of the terms.
+    """
 
+    is_inflated: bool
     method: str
     tiling: Tiling
 
 
 def _inner_extents(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per inner index: the cells on each side and the range of outer indices that they cover."""
-    columns = left.selectExpr(*by, "col_idx AS inner_idx", "double(row_idx) AS i", "NULL AS j")
-    rows = right.selectExpr(*by, "row_idx", "NULL", "double(col_idx)")
+    """Per inner index and side: the cells, the range of their outer indices, and a sketch of those.
+
+    The sketch collects the lowest set bit of each index's hash, so n distinct indices set about
+    log2(n) bits (Flajolet and Martin, 1985).
+    """
+    columns = left.selectExpr(*by, "col_idx AS inner_idx", "row_idx AS i", "NULL AS j")
+    rows = right.selectExpr(*by, "row_idx", "NULL", "col_idx")
     measures = [
-        F.expr(f"{function}({index}) AS {name}_{side}")
+        F.expr(measure)
         for side, index in (("left", "i"), ("right", "j"))
-        for name, function in (("n", "count"), ("first", "min"), ("last", "max"))
+        for measure in (
+            f"count({index}) AS n_{side}",
+            f"double(min({index})) AS first_{side}",
+            f"double(max({index})) AS last_{side}",
+            f"bit_or(hash({index}) & -bigint(hash({index}))) AS sketch_{side}",
+        )
     ]
     return columns.union(rows).groupBy(*by, "inner_idx").agg(*measures)
 
 
 def _per_block_size(extents: DataFrame, by: Sequence[str], block_sizes: Sequence[int]) -> DataFrame:
-    """The fields of ``JoinLoad`` and a ``tiling`` for each block size."""
-
-    def strips(side: str) -> str:
-        return f"least(n_{side}, (last_{side} - first_{side}) / block_size + 1)"
-
-    def extent(side: str) -> str:
-        return f"nvl(max(last_{side}) - min(first_{side}), 0) + 1"
-
+    """The fields of ``JoinLoad``, ``is_inflated`` and a ``tiling`` for each block size."""
+    sides = "left", "right"
+    strips = [f"least(n_{side}, (last_{side} - first_{side}) / block_size + 1)" for side in sides]
+    extent = [f"nvl(max(last_{side}) - min(first_{side}), 0) + 1" for side in sides]
+    distinct = [f"least(n_{side}, shiftleft({_SKETCH_ERROR}L, bit_count(sketch_{side})))" for side in sides]
+    terms = "sum(double(n_left) * n_right)"
+
+    is_inflated = f"{terms} > {_SKETCH_ERROR} * sum(double({distinct[0]}) * {distinct[1]})"
     tiling = f"""struct(
         block_size,
         sum(n_left) AS n_left,
         sum(n_right) AS n_right,
-        sum(double(n_left) * n_right) AS n_terms,
-        {extent("left")} AS height,
-        {extent("right")} AS width,
-        sum({strips("left")} * {strips("right")}) AS n_strip_pairs,
-        sum(n_left * {strips("right")} + n_right * {strips("left")}) AS n_shipped
+        {terms} AS n_terms,
+        {extent[0]} AS height,
+        {extent[1]} AS width,
+        sum({strips[0]} * {strips[1]}) AS n_strip_pairs,
+        sum(n_left * {strips[1]} + n_right * {strips[0]}) AS n_shipped
     ) AS tiling"""
-    sizes = f"explode(array({', '.join(map(str, block_sizes))})) AS block_size"
-    by_size = extents.selectExpr("*", sizes).groupBy(*by, "block_size")
-    return by_size.agg(*JoinLoad.totals(), F.expr(tiling)).drop("block_size")
+    return (
+        extents.selectExpr("*", f"explode(array({', '.join(map(str, block_sizes))})) AS block_size")
+        .groupBy(*by, "block_size")
+        .agg(*JoinLoad.totals(), F.expr(is_inflated), F.expr(tiling))
+        .drop("block_size")
+    )
 
 
 def product_tilings(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,12 +81,12 @@ def product_tilings(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Dat
 def measure_product(
     left: DataFrame, right: DataFrame, by: Sequence[str] = (), block_size: int | None = None
 ) -> Workload:
-    """Run one job over the indices of both matrices. Repeated coordinates count each time."""
+    """Run one job over the indices of both matrices, and collect one row per block size."""
     sizes = BLOCK_SIZES if block_size is None else [block_size]
     if sizes[0] < 1:
         raise ValueError("the block size must be positive")
     rows = _per_block_size(_inner_extents(left, right, by), [], sizes).collect()
     if not rows:
-        return Workload(0, 0, 0.0, 0.0, "naive", Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0))
+        return Workload(0, 0, 0.0, 0, 0.0, False, "naive", Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0))
     cores = left.sparkSession.sparkContext.defaultParallelism
     return Workload(*rows[0][:-1], *advise([Tiling(*row.tiling) for row in rows], cores))

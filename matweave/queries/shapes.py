@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matweave.operators.cells import as_sides, canonical_with_counts
 from matweave.operators.declared import reshape
 from matweave.plans import estimates, profiles
+from matweave.plans.audit import audit_catalog
 from matweave.queries import sql
 from matweave.queries.dataset import matrices, pair, scenario_cells, scenario_lines
 from matweave.sources.folders import MATRIX_KEY
@@ -57,6 +58,26 @@ MATRIX_PROFILE_SQL = f"""
     GROUP BY scenario, side"""
 
 
+def catalog_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the files of each catalogued scenario hold what its size and density promise."""
+    return audit_catalog(read_table(spark, sf_dir, "scenarios"), scenario_cells(spark, sf_dir))
+
+
+CATALOG_AUDIT_SQL = f"""
+    WITH {sql.SCENARIOS},
+    promised AS (
+        SELECT scenario, unnest(['A', 'B']) AS side, n_rows, n_cols,
+               CASE WHEN density >= 0.999999 THEN 'dense' WHEN density >= 0.3 THEN 'bernoulli'
+                    ELSE 'exact' END AS regime,
+               trunc(unnest([n_rows, n_cols])::DOUBLE * n_cols
+                     * if(regime = 'dense', 1, density))::BIGINT AS n_expected
+        FROM scenarios WHERE n_rows > 0 AND n_cols > 0 AND density >= 0 AND isfinite(density))
+    SELECT scenario, side, regime, n_expected,
+           count(*) FILTER ({sql.INSIDE_DECLARED}) AS n_inside, count(val) - n_inside AS n_outside,
+           n_inside / nullif(n_expected, 0) AS share_of_expected
+    FROM promised LEFT JOIN cells USING (scenario, side) GROUP BY scenario, side, regime, n_expected"""
+
+
 def pair_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each scenario's two matrices fit together, and how many cells have no partner."""
     return profiles.conformance(scenario_lines(spark, sf_dir), ["scenario"])

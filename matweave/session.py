@@ -23,6 +23,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # With one session per application, a class loader per session only slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative jobs and sweeps repeat far more distinct stages than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

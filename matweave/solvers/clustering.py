@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import CELL_COLUMNS, canonical, magnitudes, transpose
-from matweave.operators.product import multiply
-from matweave.plans.skew import lookup
+from matweave.plans.skew import lookup, task_count
 from matweave.session import stage
 from matweave.solvers.iteration import Checkpoints, NotConverged
 
 # A row has settled when its largest value exceeds the sum of its squares by less than this.
-_SETTLED = 1e-4
+_SETTLED = 1e-3
+
+
+def _packed(flow: DataFrame) -> DataFrame:
+    """One record per row: its ``targets``, their ``total`` and the row's ``unrest``."""
+    return flow.groupBy("row_idx").agg(
+        F.expr("collect_list(struct(col_idx, val)) AS targets"),
+        F.expr("sum(val) AS total"),
+        F.expr("max(val) / sum(val) - sum(val * val) / sum(val) / sum(val) AS unrest"),
+    )
 
 
 def _first_flow(cells: DataFrame, least_flow: float) -> DataFrame:
@@ -19,26 +27,34 @@ def _first_flow(cells: DataFrame, least_flow: float) -> DataFrame:
     links = stage(canonical(weights.unionByName(transpose(weights))))
     loop = F.expr("if(max(val) > 0, max(val), 1)")
     rows = stage(links.groupBy("row_idx").agg(loop.alias("loop"), (F.sum("val") + loop).alias("total")))
-    strong = lookup(links, rows, ["row_idx"], ["col_idx"]).where(
-        F.col("val") >= least_flow * F.col("total")
-    )
+    strong = lookup(links, rows, ["row_idx"], ["col_idx"]).where(F.col("val") >= least_flow * F.col("total"))
     loops = rows.selectExpr("row_idx", "row_idx AS col_idx", "loop AS val")
-    return _normalised(strong.select(*CELL_COLUMNS).unionByName(loops))
+    return strong.select(*CELL_COLUMNS).unionByName(loops)
 
 
-def _normalised(flow: DataFrame) -> DataFrame:
-    return flow.withColumn("val", F.col("val") / F.sum("val").over(Window.partitionBy("row_idx")))
+def _squared(rows: DataFrame, n_cells: int, n_terms: float) -> DataFrame:
+    """Each row fetches the rows that it leads to and sums them in place, so no term is shuffled."""
+    steps = rows.selectExpr("row_idx", "total", "inline(targets) AS (via, weight)").selectExpr(
+        "row_idx", "via", "weight / total AS share"
+    )
+    onward = rows.selectExpr("row_idx AS via", "targets", "total")
+    return (
+        lookup(steps, onward, ["via"], ["row_idx"], n_records=n_cells)
+        .repartition(task_count(rows.sparkSession, n_terms), "row_idx")
+        .selectExpr("row_idx", "share / total AS share", "inline(targets)")
+        .groupBy("row_idx", "col_idx")
+        .agg(F.expr("sum(share * val) AS val"))
+    )
 
 
 def _sharpened(flow: DataFrame, inflation: float, least_flow: float) -> DataFrame:
     row = Window.partitionBy("row_idx")
-    raised = flow.withColumn("val", F.pow("val", inflation))
     cut = F.least(least_flow * F.sum("val").over(row), F.max("val").over(row))
-    return _normalised(raised.withColumn("cut", cut).where("val >= cut").drop("cut"))
+    return flow.withColumn("val", F.pow("val", inflation)).withColumn("cut", cut).where("val >= cut")
 
 
 def markov_clusters(
-    cells: DataFrame, inflation: float = 2.0, least_flow: float = 0.01, max_iterations: int = 100
+    cells: DataFrame, inflation: float = 2.0, least_flow: float = 0.02, max_iterations: int = 100
 ) -> DataFrame:
     """The ``cluster_id`` of every ``idx``, whether it ``is_attractor``, and the ``cluster_size``.
 
@@ -48,19 +64,27 @@ def markov_clusters(
     """
     if inflation <= 1 or not 0 < least_flow < 1:
         raise ValueError("inflation must exceed 1 and least_flow must lie between 0 and 1")
-    checkpoints = Checkpoints(cells.sparkSession)
-    flow = checkpoints.save(_first_flow(cells, least_flow))
+    checkpoints, flow = Checkpoints(cells.sparkSession), _first_flow(cells, least_flow)
+    figures = [
+        F.expr(f"nvl({figure}, 0)")
+        for figure in ("max(unrest)", "sum(size(targets))", "sum(pow(size(targets), 2))")
+    ]
+    was_settled = False
     for _ in range(max_iterations):
-        squared = multiply(flow, flow, is_canonical=True)
-        flow = checkpoints.save(_sharpened(squared, inflation, least_flow))
-        unrest = flow.groupBy("row_idx").agg(F.expr("max(val) - sum(val * val) AS unrest"))
-        if not unrest.where(F.col("unrest") >= _SETTLED).count():
+        rows = checkpoints.save(_packed(flow))
+        unrest, n_cells, n_terms = rows.agg(*figures).first()
+        # Equal weights look settled from the start, so the rows must stay so through a squaring.
+        if was_settled and unrest < _SETTLED:
             break
+        was_settled = unrest < _SETTLED
+        flow = _sharpened(_squared(rows, n_cells, n_terms), inflation, least_flow)
     else:
         raise NotConverged(f"the flow still changes after {max_iterations} iterations")
 
-    members = flow.groupBy(F.col("row_idx").alias("idx")).agg(
-        F.min("col_idx").alias("cluster_id"), F.expr("bool_or(row_idx = col_idx) AS is_attractor")
+    members = rows.selectExpr(
+        "row_idx AS idx",
+        "array_min(targets.col_idx) AS cluster_id",
+        "array_contains(targets.col_idx, row_idx) AS is_attractor",
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, ["cluster_id"], ["idx"]).select(*members.columns, "cluster_size")

@@ -21,7 +21,7 @@ _GUARD_VECTORS = 3
 # Directions with less than this share of a basis's weight are treated as dependent.
 _DEPENDENT = 1e-12
 # Below this share of the largest eigenvalue a residual is rounding noise.
-_ROUNDING = 1e-14
+_ROUNDING = 1e-12
 _AXIS_TOLERANCE = 2e-7
 
 
@@ -76,50 +76,70 @@ def _ritz_pairs(overlap: np.ndarray, energy: np.ndarray, count: int):
     return values[::-1][:count].clip(0), whitening @ mixtures[:, ::-1][:, :count]
 
 
-def _norms(mixtures: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """Upper bounds on the norms of mixed columns, allowing for cancellation in the mixture."""
-    uncancelled = np.sqrt(np.diag(products)) @ np.abs(mixtures)
-    squares = np.abs(np.diag(mixtures.T @ products @ mixtures))
-    return np.sqrt(squares + np.finfo(float).eps * uncancelled**2)
+class _Subspace:
+    """Locally optimal block conjugate gradients (Knyazev, 2001), in terms of inner products alone.
+
+    The distributed state has ``size`` basis columns, followed by their images under the matrix. The
+    basis is made of the current vectors, their last moves and, at the ``fresh`` positions, the
+    residuals of those vectors that are still open.
+    """
+
+    def __init__(self, block: int):
+        self.size, self.fresh = block, range(block)
+        self.values = np.zeros(block)
+        self.best = self.is_open = self._errors = None
+
+    def _residuals(self) -> np.ndarray:
+        return np.vstack([-self.best * self.values, self.best])
+
+    def solve(self, products: np.ndarray, tolerance: float) -> None:
+        """Find the ``best`` mixtures of the basis, and which of them miss the tolerance."""
+        size, earlier, lengths = self.size, self.values, np.sqrt(np.diag(products))
+        self.values, self.best = _ritz_pairs(products[:size, :size], products[:size, size:], len(earlier))
+        residuals = self._residuals()
+        cancellation = np.finfo(float).eps * (lengths @ np.abs(residuals)) ** 2
+        errors = np.sqrt(np.abs(np.diag(residuals.T @ products @ residuals)) + cancellation)
+        if self.is_open is not None:
+            # Inner products cannot show a tiny residual, but the previous ones are columns themselves.
+            self._errors[self.is_open] = lengths[self.fresh]
+            errors = np.minimum(errors, self._errors + np.abs(self.values - earlier))
+        self._errors = errors
+        self.is_open = errors > np.maximum(tolerance * self.values, _ROUNDING * self.values[0])
+
+    def advance(self) -> np.ndarray:
+        """The mixture of the state that gives the next one, but for the images of ``fresh`` columns."""
+        block = len(self.values)
+        moves = self.best * (np.arange(self.size) >= block)[:, None]
+        kept = np.hstack([self.best, moves[:, self.is_open & (self.size > block)]])
+        as_basis, as_image = np.hsplit(np.kron(np.eye(2), kept), 2)
+        self.size = kept.shape[1] + self.is_open.sum()
+        self.fresh = range(kept.shape[1], self.size)
+        return np.hstack([as_basis, self._residuals()[:, self.is_open], as_image])
 
 
 def leading_eigenpairs(
-    first: DataFrame, second: DataFrame, k: int, tolerance: float, max_iterations: int = 500
+    first: DataFrame, second: DataFrame, k: int, tolerance: float, max_iterations: int = 200
 ) -> Eigenpairs:
     """The ``k`` largest eigenpairs of the symmetric, never formed product ``second`` * ``first``.
 
-    Locally optimal block conjugate gradients (Knyazev, 2001). The saved state holds a basis, made
-    of the current vectors, their last moves and their residuals, followed by its image under the
-    matrix. Only the inner products of those few columns are collected.
+    The vectors stay distributed. Only the inner products of a few dozen of them are collected.
     """
-    checkpoints = Checkpoints(first.sparkSession)
+    checkpoints, space = Checkpoints(first.sparkSession), _Subspace(k + _GUARD_VECTORS)
     columns = first.groupBy(F.col("col_idx").alias("idx")).agg(F.count("*").alias("n"))
-    block = k + _GUARD_VECTORS
-    start = ((F.sqrt("n") * normal(F.lit(name), "idx")).alias(name) for name in _names(block))
-    known, size, unknown = columns.select("idx", *start), block, _names(block)
+    start = ((F.sqrt("n") * normal(F.lit(name), "idx")).alias(name) for name in _names(space.size))
+    known = columns.select("idx", *start)
 
     with LinearMap(first) as forward, LinearMap(second) as backward:
         for _ in range(max_iterations):
-            images = backward.times(forward.times(known.select("idx", *unknown)))
-            images = images.toDF("idx", *(f"image_{name}" for name in unknown))
+            fresh = _names(space.size)[space.fresh.start :]
+            images = backward.times(forward.times(known.select("idx", *fresh)))
+            images = images.toDF("idx", *(f"image_{name}" for name in fresh))
             state = checkpoints.save(known.join(images, "idx", "left").fillna(0.0))
-
-            products = _inner_products(state)
-            values, best = _ritz_pairs(products[:size, :size], products[:size, size:], block)
-            nothing = np.zeros_like(best)
-            residuals = np.vstack([-best * values, best])
-            errors = _norms(residuals, products)
-            is_open = errors > np.maximum(tolerance * values, _ROUNDING * values[0])
-            if not is_open[:k].any():
-                vectors = _mixed(state, np.vstack([best, nothing])[:, :k])
-                return Eigenpairs(values[:k], stage(vectors))
-
-            moves = (best * (np.arange(size) >= block)[:, None])[:, is_open & (size > block)]
-            kept = np.hstack([best, moves])
-            as_basis, as_image = np.hsplit(np.kron(np.eye(2), kept), 2)
-            known = _mixed(state, np.hstack([as_basis, residuals[:, is_open], as_image]))
-            block, size = best.shape[1], kept.shape[1] + is_open.sum()
-            unknown = _names(size)[kept.shape[1] :]
+            space.solve(_inner_products(state), tolerance)
+            if not space.is_open[:k].any():
+                basis = state.select("idx", *_names(space.size))
+                return Eigenpairs(space.values[:k], stage(_mixed(basis, space.best[:, :k])))
+            known = _mixed(state, space.advance())
     raise NotConverged(f"eigenvectors are not within {tolerance} after {max_iterations} iterations")
 
 

@@ -51,11 +51,12 @@ def pagerank(cells: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
 
     # A score is what arrived along cells plus an even share of all that did not.
     arrived, even = small_frame(cells.sparkSession, [], "idx bigint, x double"), 1 / n
+    received = F.expr("sum(val * nvl(x, 0)) AS x"), F.expr("sum(val) AS ones")
     with LinearMap(stage(transpose(shares.drop("total")))) as walk:
         for _ in range(iterations):
-            sent = damping * F.col("val") * (F.expr("nvl(x, 0)") + even)
             by_target = walk.join(arrived, "left").groupBy(F.col("row_idx").alias("idx"))
-            arrived = checkpoints.save(by_target.agg(F.sum(sent).alias("x")))
+            sums = checkpoints.save(by_target.agg(*received))
+            arrived = sums.select("idx", (damping * (F.col("x") + even * F.col("ones"))).alias("x"))
             even = (1 - arrived.agg(sum_or_zero("x")).first()[0]) / n
     everywhere = indices(weights).join(arrived, "idx", "left")
     return everywhere.select("idx", (F.expr("nvl(x, 0)") + even).alias("score"))

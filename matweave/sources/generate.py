@@ -24,8 +24,15 @@ BERNOULLI_FROM = 0.3
 
 REQUEST_KEY = ["spec_name", "side"]
 
+# The size and density of the square matrices of the standard experiments.
+_STANDARD = {
+    **{f"Dense_{size}": (size, 1.0) for size in (500, 1000, 2000)},
+    **{f"Scale_0.01_{size}": (size, 0.01) for size in (5000, 10_000, 20_000, 50_000)},
+    **{f"Sparsity_{density}_5000": (5000, density) for density in (0.001, 0.05, 0.1)},
+}
+
 _CHUNK = 2**14
-_SCRAMBLE_ROUNDS = 3
+_SCRAMBLE_PASSES = 3
 _LARGEST_LONG = 2**63 - 1
 
 
@@ -56,6 +63,24 @@ def matrix_requests(specs: DataFrame) -> DataFrame:
     return both.withColumn("regime", F.when(F.col("valid"), regime)).drop("valid")
 
 
+def standard_catalog(spark: SparkSession) -> DataFrame:
+    """The standard experiments, in the layout of a ``scenarios`` table."""
+    rows = [(name, name.split("_")[0], size, size, density) for name, (size, density) in _STANDARD.items()]
+    return small_frame(spark, rows, SCHEMAS["scenarios"])
+
+
+def catalog_specs(catalog: DataFrame) -> DataFrame:
+    """The request for each scenario of a catalog: A of ``n_rows`` x ``n_cols``, and a square B."""
+    sizes = catalog.select("scenario", "n_rows", "n_cols", "n_cols", "n_cols", "density", "density")
+    return sizes.toDF("spec_name", "a_rows", "a_cols", "b_rows", "b_cols", "a_density", "b_density")
+
+
+def nominal_cells() -> Column:
+    """The cells that a request asks for: exact, or in the ``bernoulli`` regime expected."""
+    share = F.when(F.col("regime") == "dense", 1.0).otherwise(F.col("density"))
+    return (F.col("n_rows").cast("double") * F.col("n_cols") * share).try_cast("long")
+
+
 def _count_up(requests: DataFrame, count: Column) -> DataFrame:
     """Each request ``count`` times, with ``ordinal`` from 0 to ``n - 1``, spread over the cluster."""
     rows = requests.withColumn("n", count).where("n > 0")
@@ -90,7 +115,7 @@ def _exact(requests: DataFrame) -> DataFrame:
     """Distinct cells without drawing twice or de-duplicating.
 
     The positions of the matrix are cut into one stretch per cell and each cell falls somewhere in
-    its own. Feistel rounds over (row, column), which are a bijection, then erase that regularity.
+    its own. A Feistel network over (row, column), which is a bijection, then erases that regularity.
     """
     count = (F.col("n_rows").cast("double") * F.col("n_cols") * F.col("density")).cast("long")
     positions = F.coalesce(F.try_multiply("n_rows", "n_cols"), F.lit(_LARGEST_LONG))
@@ -103,7 +128,7 @@ def _exact(requests: DataFrame) -> DataFrame:
     first = stretch_start(ordinal)
     position = first + choice(stretch_start(ordinal + 1) - first, "key", F.lit("place"), ordinal)
     cells = _at(_count_up(requests, count), position)
-    for number in range(_SCRAMBLE_ROUNDS):
+    for number in range(_SCRAMBLE_PASSES):
         for moved, size, fixed in (("row_idx", "n_rows", "col_idx"), ("col_idx", "n_cols", "row_idx")):
             shift = choice(F.col(size), "key", F.lit(f"{moved} {number}"), fixed)
             cells = cells.withColumn(moved, F.pmod(F.col(moved) - shift, size))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matweave.functions.numeric import is_finite
 from matweave.functions.text import DECIMAL, INTEGER, number
 from matweave.operators.cells import CELL_COLUMNS
+from matweave.plans.skew import lookup
 from matweave.session import small_frame, stage
 from matweave.sources.folders import MATRIX_KEY, MatrixSource, scan_matrices
 
@@ -55,5 +56,5 @@ def read_csv_matrices(spark: SparkSession, sources: Sequence[MatrixSource]) -> C
     for scenario, side, n_malformed in refusals:
         _log.warning("refused matrix %s of %s: %d malformed lines", side, scenario, n_malformed)
     refused = small_frame(spark, refusals, "scenario string, side string, n_malformed bigint")
-    cells = rows.join(refused, MATRIX_KEY, "left_anti").select(*MATRIX_KEY, *CELL_COLUMNS)
-    return CsvMatrices(cells, refused)
+    cells = lookup(rows, refused, MATRIX_KEY, CELL_COLUMNS, "left_anti", len(refusals))
+    return CsvMatrices(cells.select(*MATRIX_KEY, *CELL_COLUMNS), refused)

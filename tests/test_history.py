@@ -1,5 +1,6 @@
 """Results files and logs on disk, and the models' accuracy on launches they have not seen."""
 
+import json
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from matweave.cli import main
+from matweave.history.event_logs import labelled_run, read_event_logs, run_traffic
 from matweave.queries import history
 from matweave.sources.tables import SCHEMAS
 from tests.support import dataset, rows_of, write_dataset, write_file, write_rows
@@ -41,6 +43,33 @@ def test_log_files_become_a_results_file(spark, tmp_path):
     assert sorted(line for lines in parts for line in lines[1:]) == ["s0,declarative,7.25", "s1,declarative,1.2345"]
 
 
+def test_traffic_is_summed_per_labelled_run(spark, tmp_path):
+    def stage(number):
+        keys = ["matweave.scenario", "matweave.method"]
+        labels = {key: spark.sparkContext.getLocalProperty(key) for key in keys}
+        return {"Event": "SparkListenerStageSubmitted", "Stage Info": {"Stage ID": number}, "Properties": labels}
+
+    def task(number, millis):
+        metrics = {
+            "Executor Run Time": millis,
+            "Shuffle Read Metrics": {"Remote Bytes Read": 10, "Local Bytes Read": 1},
+            "Shuffle Write Metrics": {"Shuffle Bytes Written": 100},
+        }
+        return {"Event": "SparkListenerTaskEnd", "Stage ID": number, "Task Metrics": metrics}
+
+    # Event logs made up for the test: one rolled over two files, one plain, with the same stages.
+    with labelled_run(spark, "s", "naive"):
+        events = [stage(0), task(0, 500), stage(0), task(0, 1500)]
+    events = [json.dumps(event) for event in (*events, stage(1), task(1, 9000))]
+    write_file(tmp_path / "eventlog_v2_app-1/events_1_app-1", *events[:1])
+    write_file(tmp_path / "eventlog_v2_app-1/events_2_app-1", *events[1:])
+    write_file(tmp_path / "app-2", *events[:2], "{cut off")
+    assert sorted(rows_of(run_traffic(read_event_logs(spark, str(tmp_path))))) == [
+        ("app-1", "s", "naive", 2, 2.0, 1.5, 22, 200),
+        ("app-2", "s", "naive", 1, 0.5, 0.5, 11, 100),
+    ]
+
+
 def test_run_time_model_beats_the_median_of_each_method(spark):
     folder = dataset("sf0.01")
     launches = pd.read_parquet(f"{folder}/launches.parquet")

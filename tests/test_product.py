@@ -91,6 +91,20 @@ def test_terms_of_one_inner_index_are_spread_over_all_tasks(spark):
     assert max(per_task) < 0.3 * sum(per_task)
 
 
+def test_long_column_is_spread_even_beside_a_dense_part_with_far_more_terms(spark):
+    full = spark.range(600**2).selectExpr("id div 600 AS row_idx", "id % 600 AS col_idx", "1D AS val")
+    column = spark.range(400_000).selectExpr("id AS row_idx", "-1L AS col_idx", "1D AS val")
+    left, _, _ = Operands(full.union(column), full).aligned(tasks=8, block_size=1000)
+    assert left.where("inner_idx < 0").select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_copies_of_one_cell_are_not_mistaken_for_work(spark):
+    copies = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, 5, id) AS row_idx", "if(id % 3 = 0, 5, id % 1000) AS col_idx", "1D AS val"
+    )
+    assert Operands(copies, transpose(copies)).workload.n_pairs == 1000 * 200**2
+
+
 def test_either_side_can_be_the_broadcast_one(spark):
     small, large = random_cells(11, 6, range(3), range(4)), random_cells(12, 200, range(4), range(50))
     chosen = plan_product(matrix(spark, small), matrix(spark, large))

@@ -121,6 +121,12 @@ def test_clusters_are_the_cliques_that_weak_links_join(spark):
     assert {cluster for cluster, _ in clusters} <= {row[0] for row in rows if row[2]}
 
 
+def test_equal_weights_are_clustered_too(spark):
+    cells = [(0, 1, 1.0), (1, 2, 1.0), (0, 2, 1.0), (2, 3, 1.0), (3, 4, 1.0), (4, 5, 1.0), (3, 5, 1.0)]
+    clusters = [row[1] for row in sorted(rows_of(markov_clusters(matrix(spark, cells))))]
+    assert clusters == [2, 2, 2, 3, 3, 3]
+
+
 def test_ridge_solution_meets_its_residual(spark):
     rows, cols, array = dense(sample("cells_a"))
     target = array.T @ vector_of(sample("vector_cells"), rows)

@@ -16,6 +16,7 @@ from matweave.plans import skew
 from matweave.queries import generators
 from matweave.session import small_frame, work_folder
 from matweave.sources.folders import MatrixSource, find_matrices, read_lines, write_lines
+from matweave.sources.generate import catalog_specs, matrix_requests, nominal_cells, standard_catalog
 from matweave.sources.merge_table import MergeTable, summed
 from matweave.sources.numbering import read_numbered_lines
 from matweave.sources.numeric_csv import read_csv_matrices
@@ -160,6 +161,14 @@ def test_cells_depend_on_the_seed_but_not_on_the_partitioning(spark, monkeypatch
     assert not first & set(rows_of(random_matrix(spark, 500, 500, 0.2, seed=1)))
 
 
+def test_standard_experiments_ask_for_their_known_sizes(spark):
+    requests = matrix_requests(catalog_specs(standard_catalog(spark)))
+    sizes = dict(rows_of(requests.select("spec_name", nominal_cells()).distinct()))
+    assert len(sizes) == 10
+    assert (sizes["Dense_2000"], sizes["Scale_0.01_50000"]) == (4_000_000, 25_000_000)
+    assert sizes["Sparsity_0.001_5000"] == 25_000
+
+
 def test_pair_that_cannot_be_multiplied_is_refused(spark):
     with pytest.raises(ValueError):
         random_pair(spark, (3, 4, 1.0), (5, 6, 1.0))
