@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matweave.functions.numeric import quotient
+
 _FRACTION_BITS = 52
 
 
@@ -17,6 +19,14 @@ def choice(n: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(n))
 
 
+def in_turn(n: int, number: Column, *key: Column | str) -> Column:
+    """Deal consecutive numbers to ``n`` hands, starting each full turn at a random hand.
+
+    Unlike ``choice`` this is even for a few numbers, and unlike a remainder for strided ones.
+    """
+    return F.pmod(F.pmod(number, n) + choice(n, quotient(number, n), *key), n)
+
+
 def uniform(*key: Column | str) -> Column:
     """A number strictly between 0 and 1."""
     bits = F.shiftrightunsigned(F.xxhash64(*key), 64 - _FRACTION_BITS)

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.session import small_frame, stage
-from matweave.sources.folders import MatrixSource, find_matrices, folder_name, read_lines, write_lines
+from matweave.sources.files import Files
+from matweave.sources.folders import MatrixSource, folder_name, read_lines, write_lines
 from matweave.sources.generate import DEFAULT_SEED, REQUEST_KEY, generate_cells, matrix_requests
 from matweave.sources.text import cell_line
 
+_WHOLE = "_SUCCESS"
+
 
 def generate_inputs(specs: DataFrame, store: str, inputs: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Make both matrices of every valid request in ``specs`` as text, and publish them.
 
-    Matrices are made into ``store``, where one of the same name is kept rather than made again.
+    Matrices are made into ``store``, where a whole one of the same name is not made again.
     They are then copied to ``inputs`` as ``A_<name>`` and ``B_<name>``, replacing what is there. A
     folder appears in either place only when it is whole, so a stopped job is simply run again.
 
@@ -24,17 +27,20 @@ def generate_inputs(specs: DataFrame, store: str, inputs: str, seed: int = DEFAU
     valid = requests.where("regime IS NOT NULL").select(*REQUEST_KEY, "regime").collect()
     regimes = {(name, side): regime for name, side, regime in valid}
 
-    missing = sorted(regimes.keys() - {source[:2] for source in find_matrices(spark, store)})
+    def sources_in(root: str) -> list[MatrixSource]:
+        return [MatrixSource(*key, f"{root}/{folder_name(*key)}") for key in sorted(regimes)]
+
+    files = Files(spark)
+    missing = [source[:2] for source in sources_in(store) if not files.exists(f"{source.path}/{_WHOLE}")]
     if missing:
         due = requests.join(small_frame(spark, missing, "spec_name string, side string"), REQUEST_KEY)
         cells = generate_cells(due, seed, sorted({regimes[key] for key in missing}))
-        write_lines(cells.select(F.col("spec_name").alias("scenario"), "side", cell_line()), store, missing)
-
-    def lines_in(root: str) -> DataFrame:
-        return read_lines(spark, [MatrixSource(*key, f"{root}/{folder_name(*key)}") for key in regimes])
+        lines = cells.select(F.col("spec_name").alias("scenario"), "side", cell_line())
+        write_lines(lines, store, missing, _WHOLE)
+    write_lines(read_lines(spark, sources_in(store)), inputs, list(regimes))
 
-    write_lines(lines_in(store), inputs, list(regimes))
-    counts = lines_in(inputs).groupBy(F.col("scenario").alias("spec_name"), "side").count()
+    published = read_lines(spark, sources_in(inputs))
+    counts = published.groupBy(F.col("scenario").alias("spec_name"), "side").count()
     return requests.join(stage(counts), REQUEST_KEY, "left").selectExpr(
         *REQUEST_KEY,
         "if(regime IS NULL, 'rejected', 'published') AS status",

@@ -77,7 +77,7 @@ def _nonzero_cells(left: DataFrame, right: DataFrame, block_size: int) -> DataFr
 
 
 def _cells_nonzero_in_a_block(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
-    return TiledProduct(Operands(left, right, BY_SCENARIO, block_size)).count(drop_zero_blocks=True)
+    return TiledProduct(Operands(left, right, BY_SCENARIO, block_size), drop_zero_blocks=True).count()
 
 
 def _stored_block_cells(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:

@@ -11,7 +11,7 @@ from matweave.functions.blocks import DEFAULT_BLOCK_SIZE
 from matweave.jobs.runs import RUN_METHODS, RunGroup, Scenario
 from matweave.session import small_frame
 from matweave.sources.files import Files
-from matweave.sources.folders import find_matrices
+from matweave.sources.folders import find_matrices, folder_name
 from matweave.sources.results import FAILED_TIME, ResultsFile, RunRecord
 
 SWEEP_METHODS = ("naive", "broadcast", "block")
@@ -22,6 +22,7 @@ _METHOD_OF_LABEL = {
     label: name
     for name, method in RUN_METHODS.items()
     for label in (method.label, method.label_without_b)
+    if label
 }
 
 
@@ -44,6 +45,25 @@ class _Progress:
         self._note(records)
 
 
+def _run_unfinished(
+    spark: SparkSession,
+    scenarios: Sequence[Scenario],
+    methods: Sequence[str],
+    block_size: int,
+    progress: _Progress,
+) -> None:
+    """Run one group of scenarios. Methods that are due for the same ones share their parsed text."""
+    files = Files(spark)
+    groups: dict[tuple[Scenario, ...], RunGroup] = {}
+    for method in methods:
+        due = [one for one in scenarios if (one.name, method) not in progress.finished]
+        started = [one for one in due if files.exists(one.left)]
+        ready = tuple(one for one in started if files.exists(one.right))
+        label = RUN_METHODS[method].label
+        progress.record([RunRecord(one.name, label, FAILED_TIME, 0) for one in started if one not in ready])
+        progress.record(groups.setdefault(ready, RunGroup(spark, ready, block_size)).run(method))
+
+
 def sweep(
     catalog: DataFrame,
     inputs: str,
@@ -63,17 +83,16 @@ def sweep(
     spark = catalog.sparkSession
     progress = _Progress(spark, folder)
     paths = {(name, side): path for name, side, path in find_matrices(spark, inputs)}
+
+    def path_of(name: str, side: str) -> str:
+        return paths.get((name, side), f"{inputs}/{folder_name(name, side)}")
+
     with_left = small_frame(spark, [[name] for name, side in paths if side == "A"], "scenario string")
     runnable = sorted(name for (name,) in with_left.join(catalog, "scenario", "left_semi").collect())
 
     for names in batched(runnable, group_size):
-        groups: dict[tuple[Scenario, ...], RunGroup] = {}
-        for method in methods:
-            due = [name for name in names if (name, method) not in progress.finished]
-            label = RUN_METHODS[method].label
-            progress.record([RunRecord(n, label, FAILED_TIME, 0) for n in due if (n, "B") not in paths])
-            ready = tuple(Scenario(n, paths[n, "A"], paths[n, "B"]) for n in due if (n, "B") in paths)
-            progress.record(groups.setdefault(ready, RunGroup(spark, ready, block_size)).run(method))
+        scenarios = [Scenario(name, path_of(name, "A"), path_of(name, "B")) for name in names]
+        _run_unfinished(spark, scenarios, methods, block_size, progress)
 
     outcomes = [
         (*key, "failed", None) if record.failed else (*key, "done", record.nnz)

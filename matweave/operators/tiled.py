@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.blocks import block_of, index_at, offset_of
-from matweave.functions.draws import choice
-from matweave.functions.numeric import quotient, sum_or_zero
-from matweave.operators.cells import canonical
+from matweave.functions.draws import in_turn
+from matweave.functions.numeric import sum_or_zero
+from matweave.operators.cells import CELL_COLUMNS, canonical
 from matweave.operators.operands import Operands
 from matweave.operators.tile_kernel import multiply_tiles
 from matweave.plans.advice import TILE_CELLS
@@ -24,7 +24,37 @@ from matweave.plans.skew import task_count
 # Offsets within a block travel as 16-bit integers.
 MAX_BLOCK_SIZE = 2**15 - 1
 
-_TILE_GRID_LIMIT = 2**31 - 1
+# Tiles are numbered on a grid that wraps around at this size, so that the numbers fit 64 bits.
+_GRID_SIZE = 2**31 - 1
+
+
+def _strip_pairs(operands: Operands) -> DataFrame:
+    """Every column strip of A beside every row strip of B that has the same inner index."""
+    tiling = operands.workload.tiling
+    tasks = task_count(operands.spark, tiling.n_left + tiling.n_right + tiling.pairing_work())
+    left, right, layout = operands.aligned(tasks, tiling.block_size)
+
+    def strips(cells: DataFrame, side: str, axis: str, block: str) -> DataFrame:
+        return cells.groupBy(*layout.keys, block_of(axis, tiling.block_size).alias(block)).agg(
+            F.collect_list(offset_of(axis, tiling.block_size).cast("short")).alias(f"{side}_offsets"),
+            F.collect_list("val").alias(f"{side}_vals"),
+        )
+
+    return layout.join(
+        strips(left, "left", "row_idx", "block_row"), strips(right, "right", "col_idx", "block_col")
+    )
+
+
+def _count_layers(operands: Operands, tile_cells: int) -> int:
+    """A tile receives at most one band of rows of A and one band of columns of B."""
+    tiling = operands.workload.tiling
+    if tiling.n_left + tiling.n_right <= tile_cells:
+        return 1
+    rows, cols = (
+        cells.groupBy(*operands.by, block_of(axis, tiling.block_size)).count().agg(F.max("count"))
+        for cells, axis in ((operands.left, "row_idx"), (operands.right, "col_idx"))
+    )
+    return math.ceil(sum(fullest or 0 for (fullest,) in rows.union(cols).collect()) / tile_cells)
 
 
 class TiledProduct:
@@ -32,70 +62,38 @@ class TiledProduct:
 
     A tile that would receive more than ``tile_cells`` cells, as in a flat matrix times a tall one,
     is summed in several layers along the inner index, and Spark adds the layers up.
+    ``drop_zero_blocks`` leaves out the cells whose sum is zero in every inner block.
     """
 
-    def __init__(self, operands: Operands, tile_cells: int = TILE_CELLS):
-        self._by, self._tiling = operands.by, operands.workload.tiling
-        self._size = self._tiling.block_size
+    def __init__(self, operands: Operands, drop_zero_blocks: bool = False, tile_cells: int = TILE_CELLS):
+        self._by, self._drop_zero_blocks = operands.by, drop_zero_blocks
+        self._size = operands.workload.tiling.block_size
         if self._size > MAX_BLOCK_SIZE:
             raise ValueError(f"block size {self._size} exceeds {MAX_BLOCK_SIZE}")
         self._labels = ["block_row", "block_col", *self._by]
-        self._tile_key = [*self._labels, "layer"]
-        self._layers = self._count_layers(operands, tile_cells)
-        self._pairs = self._routed(self._strip_pairs(operands))
-
-    def _count_layers(self, operands: Operands, tile_cells: int) -> int:
-        """A tile receives at most one band of rows of A and one band of columns of B."""
-        if self._tiling.n_left + self._tiling.n_right <= tile_cells:
-            return 1
-        rows, cols = (
-            cells.groupBy(*self._by, block_of(axis, self._size)).count().agg(F.max("count"))
-            for cells, axis in ((operands.left, "row_idx"), (operands.right, "col_idx"))
-        )
-        return math.ceil(sum(fullest or 0 for (fullest,) in rows.union(cols).collect()) / tile_cells)
-
-    def _strip_pairs(self, operands: Operands) -> DataFrame:
-        work = self._tiling.n_left + self._tiling.n_right + self._tiling.pairing_work()
-        left, right, layout = operands.aligned(task_count(operands.spark, work), self._size)
-
-        def strips(cells: DataFrame, side: str, axis: str, block: str) -> DataFrame:
-            return cells.groupBy(*layout.keys, block_of(axis, self._size).alias(block)).agg(
-                F.collect_list(offset_of(axis, self._size).cast("short")).alias(f"{side}_offsets"),
-                F.collect_list("val").alias(f"{side}_vals"),
-            )
-
-        return layout.join(
-            strips(left, "left", "row_idx", "block_row"),
-            strips(right, "right", "col_idx", "block_col"),
-        )
-
-    def _task_of_tile(self, tasks: int) -> Column:
-        """Deal the tiles out in turn, starting anew at a random task after every full turn.
-
-        Plain hashing would give some tasks several of a few large tiles and others none.
-        """
-        across = min(self._tiling.bands()[1], _TILE_GRID_LIMIT)
-        row, col = (F.pmod(block, F.lit(_TILE_GRID_LIMIT)) for block in ("block_row", "block_col"))
-        number = row * across + col
-        return (number + choice(tasks, quotient(number, tasks), "layer", *self._by)) % tasks
-
-    def _routed(self, pairs: DataFrame) -> DataFrame:
-        work = self._tiling.pairing_work() + self._tiling.tile_work()
-        tasks = task_count(pairs.sparkSession, work)
+        self._layers = _count_layers(operands, tile_cells)
+        self._pairs = self._routed(operands, tile_cells)
+
+    def _routed(self, operands: Operands, tile_cells: int) -> DataFrame:
+        tiling = operands.workload.tiling
+        tasks = task_count(operands.spark, tiling.pairing_work() + tiling.tile_work())
+        # Layers are dealt in stretches of inner indices that fit a task even if all strips are full.
+        stretch = self._size if self._drop_zero_blocks else max(1, tile_cells // (2 * self._size))
+        row, col = (F.pmod(block, F.lit(_GRID_SIZE)) for block in ("block_row", "block_col"))
+        tile_number = row * min(tiling.bands()[1], _GRID_SIZE) + col
         return (
-            pairs.withColumn("block_inner", block_of("inner_idx", self._size))
-            .withColumn("layer", choice(self._layers, "block_inner"))
-            .withColumn("task", self._task_of_tile(tasks).cast("int"))
+            _strip_pairs(operands)
+            .withColumn("block_inner", block_of("inner_idx", self._size))
+            .withColumn("layer", in_turn(self._layers, block_of("inner_idx", stretch)))
+            .withColumn("task", in_turn(tasks, tile_number, "layer", *self._by).cast("int"))
             .drop("inner_idx")
             .repartitionById(tasks, "task")
         )
 
-    def _result_strips(self, drop_zero_blocks: bool) -> DataFrame:
+    def _result_strips(self) -> DataFrame:
+        tile_key = [*self._labels, "layer"]
         kernel = partial(
-            multiply_tiles,
-            tile_key=self._tile_key,
-            labels=self._labels,
-            drop_zero_blocks=drop_zero_blocks,
+            multiply_tiles, tile_key=tile_key, labels=self._labels, drop_zero_blocks=self._drop_zero_blocks
         )
         schema = self._pairs.selectExpr(
             *self._labels,
@@ -103,23 +101,20 @@ class TiledProduct:
             "CAST(NULL AS array<smallint>) AS offsets",
             "CAST(NULL AS array<double>) AS vals",
         ).schema
-        in_order = self._pairs.drop("task").sortWithinPartitions(*self._tile_key, "block_inner")
+        in_order = self._pairs.drop("task").sortWithinPartitions(*tile_key, "block_inner")
         return in_order.mapInArrow(kernel, schema)
 
     def _index(self, block: str, offset: Column) -> Column:
         return index_at(F.col(block), offset, self._size)
 
     def _layers_added(self, cells: DataFrame) -> DataFrame:
-        cells = cells.select(*self._by, "row_idx", "col_idx", "val")
+        cells = cells.select(*self._by, *CELL_COLUMNS)
         return cells if self._layers == 1 else canonical(cells, self._by)
 
-    def cells(self, drop_zero_blocks: bool = False) -> DataFrame:
-        """The product, with tiles multiplied by numpy.
-
-        ``drop_zero_blocks`` leaves out the cells whose sum is zero in every inner block.
-        """
+    def cells(self) -> DataFrame:
+        """The product, with tiles multiplied by numpy."""
         return self._layers_added(
-            self._result_strips(drop_zero_blocks)
+            self._result_strips()
             .withColumn("row_idx", self._index("block_row", F.col("row_offset")))
             .select("*", F.posexplode("vals").alias("at", "val"))
             .withColumn("col_idx", self._index("block_col", F.get("offsets", "at")))
@@ -127,18 +122,23 @@ class TiledProduct:
 
     def cells_without_python(self) -> DataFrame:
         """The product, with tiles multiplied in the JVM: slower, but needs no Python workers."""
-        return self._layers_added(
+        place = ["task", *self._labels, "row_offset", "col_offset"]
+        terms = (
             self._pairs.select("*", F.posexplode("left_offsets").alias("i", "row_offset"))
             .select("*", F.posexplode("right_offsets").alias("j", "col_offset"))
-            .groupBy("task", *self._labels, "row_offset", "col_offset")
-            .agg(F.expr("sum(left_vals[i] * right_vals[j]) AS val"))
+            .withColumn("val", F.expr("left_vals[i] * right_vals[j]"))
+        )
+        if self._drop_zero_blocks:
+            terms = terms.groupBy(*place, "block_inner").agg(F.expr("sum(val) AS val")).where("val != 0")
+        return self._layers_added(
+            terms.groupBy(*place)
+            .agg(F.expr("sum(val) AS val"))
             .withColumn("row_idx", self._index("block_row", F.col("row_offset")))
             .withColumn("col_idx", self._index("block_col", F.col("col_offset")))
         )
 
-    def count(self, drop_zero_blocks: bool = False) -> DataFrame:
-        """``nnz``, the number of rows of ``cells``, without unpacking them where that can be."""
+    def count(self) -> DataFrame:
+        """``nnz``, the number of ``cells``, without unpacking them where that can be."""
         if self._layers > 1:
-            return self.cells(drop_zero_blocks).groupBy(*self._by).agg(F.count("val").alias("nnz"))
-        strips = self._result_strips(drop_zero_blocks)
-        return strips.groupBy(*self._by).agg(sum_or_zero(F.size("vals")).alias("nnz"))
+            return self.cells().groupBy(*self._by).agg(F.count("val").alias("nnz"))
+        return self._result_strips().groupBy(*self._by).agg(sum_or_zero(F.size("vals")).alias("nnz"))

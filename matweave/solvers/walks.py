@@ -99,7 +99,8 @@ def hops_to(cells: DataFrame, target: int | None) -> DataFrame:
                 break
             if len(levels) == _MAX_LEVEL_TABLES:
                 levels = [reached := stage(reached)]
-            if iteration % _ITERATIONS_PER_STRIDE == 0 and (longer := _doubled(steps, reached, budget)):
+            longer = None if iteration % _ITERATIONS_PER_STRIDE else _doubled(steps, reached, budget)
+            if longer is not None:
                 pinned.close()
                 steps, stride = longer, 2 * stride
                 backwards = pinned.enter_context(LinearMap(steps))

@@ -97,10 +97,8 @@ def _run_lines() -> list[tuple]:
         *("s,naive,4,10", " s,naive,2.,11\r", "s,naive,-1.0000,0", "s,block_sparse,.5,11", "s,naive,2,10"),
         *("s,naive,9,12", "s,block_best_v6,0.5,9", "s,declarative,0.5", "u,broadcast_csr,3,1"),
     ]
-    lines = [
-        (f"results_{number % 3}.txt", number + 1, text, _START + timedelta(seconds=number % 4) if number % 7 else None)
-        for number, text in enumerate(texts)
-    ]
+    times = [None, *(_START + timedelta(seconds=seconds % 4) for seconds in range(6))]
+    lines = [(f"results_{at % 3}.txt", at + 1, text, times[at % 7]) for at, text in enumerate(texts)]
     return lines + lines[-5:]
 
 

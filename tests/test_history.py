@@ -40,14 +40,16 @@ def test_log_files_become_a_results_file(spark, tmp_path):
     main(["times", *(str(tmp_path / name) for name in ("launches.parquet", "logs", "out"))])
     parts = [path.read_text().splitlines() for path in tmp_path.glob("out/*.csv")]
     assert {lines[0] for lines in parts} == {"scenario,method,time_sec"}
-    assert sorted(line for lines in parts for line in lines[1:]) == ["s0,declarative,7.25", "s1,declarative,1.2345"]
+    records = sorted(line for lines in parts for line in lines[1:])
+    assert records == ["s0,declarative,7.25", "s1,declarative,1.2345"]
 
 
 def test_traffic_is_summed_per_labelled_run(spark, tmp_path):
     def stage(number):
         keys = ["matweave.scenario", "matweave.method"]
         labels = {key: spark.sparkContext.getLocalProperty(key) for key in keys}
-        return {"Event": "SparkListenerStageSubmitted", "Stage Info": {"Stage ID": number}, "Properties": labels}
+        info = {"Stage ID": number}
+        return {"Event": "SparkListenerStageSubmitted", "Stage Info": info, "Properties": labels}
 
     def task(number, millis):
         metrics = {
@@ -95,7 +97,11 @@ def test_failure_model_ranks_failures_above_successes_and_repeats_itself(spark):
 
 
 def test_models_without_enough_history_are_constant(spark, tmp_path):
-    launches = [launch(0, "s", "naive", EARLY, 5, exit_code=1), launch(1, "s", "naive", LATE, 5), launch(2, "s", "new", LATE, 9)]
+    launches = [
+        launch(0, "s", "naive", EARLY, 5, exit_code=1),
+        launch(1, "s", "naive", LATE, 5),
+        launch(2, "s", "new", LATE, 9),
+    ]
     folder = write_dataset(tmp_path, launches=launches, scenarios=[("s", None, None, None, None)])
     assert sorted(rows_of(history.runtime_model(spark, folder))) == [(1, 5.0, 1.0), (2, 9.0, 1.0)]
     assert len({risk for *_, risk in rows_of(history.failure_model(spark, folder))}) == 1

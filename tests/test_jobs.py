@@ -40,7 +40,8 @@ RIGHT = ["1,0,1", "1001,0,-1", "2,0,-1"]
 
 @pytest.fixture
 def root(tmp_path):
-    for name, lines in {"A_one": LEFT, "B_one": RIGHT, "A_two": ["0,0,2"], "B_two": ["0,0,3"], "A_half": LEFT}.items():
+    matrices = {"A_one": LEFT, "B_one": RIGHT, "A_two": ["0,0,2"], "B_two": ["0,0,3"], "A_half": LEFT}
+    for name, lines in matrices.items():
         write_file(tmp_path / "inputs" / name / "part-0", *lines[:2])
         write_file(tmp_path / "inputs" / name / "part-1", *lines[2:])
     return tmp_path / "inputs"
@@ -184,12 +185,14 @@ def test_reloaded_matrix_replaces_only_its_own_cells_and_rejects(spark, root, tm
     report = store.ingest([source for source in sources if source[:2] == ("one", "A")])
     assert rows_of(report) == [("one", "A", 4, 1, 3, 0, 2)]
     others = {cell for cell in cells if cell[:2] != ("one", "A")}
-    assert sorted(rows_of(store.cells())) == sorted({*others, ("one", "A", 0, 1, 3.0), ("one", "A", 0, 1001, 1.0)})
+    reloaded = {("one", "A", 0, 1, 3.0), ("one", "A", 0, 1001, 1.0)}
+    assert sorted(rows_of(store.cells())) == sorted(others | reloaded)
     assert rows_of(store.quarantine()) == rejected[:1]
 
 
 def test_banded_product_redoes_only_unfinished_bands(spark, tmp_path):
-    left, right = random_cells(1, 90, range(-6000, 6000, 500), range(9)), random_cells(2, 40, range(9), range(9))
+    left = random_cells(1, 90, range(-6000, 6000, 500), range(9))
+    right = random_cells(2, 40, range(9), range(9))
     pair, table = (matrix(spark, left), matrix(spark, right)), BandedProduct(spark, str(tmp_path))
     assert table.write(*pair, waves=3, stop_after=1) == 1
     first_wave = snapshot(tmp_path)
@@ -220,14 +223,24 @@ def test_late_correction_does_not_undo_a_newer_one(spark, tmp_path):
     newer = changes(spark, (1, "A", 0, 0, None, 5), (2, "B", 4, 4, 0.0, 5), (3, "C", 0, 0, 1.0, 5))
     for feed, delivered in (("1", newer), ("2", changes(spark, (9, "A", 0, 0, 7.0, 4))), ("3", newer)):
         stored.apply(delivered, feed)
-    assert sorted(rows_of(stored.cells())) == [("A", 1, 1, 1.0, None), ("B", 0, 0, 2.0, None), ("B", 4, 4, 0.0, 2)]
+    assert sorted(rows_of(stored.cells())) == [
+        ("A", 1, 1, 1.0, None),
+        ("B", 0, 0, 2.0, None),
+        ("B", 4, 4, 0.0, 2),
+    ]
     assert [row[0] for row in rows_of(stored.quarantine.read())] == [3]
 
 
 def test_maintained_product_equals_the_product_of_its_corrected_inputs(spark, tmp_path):
     left = random_cells(3, 20, range(6), range(6)) + [(7, 7, 1e20), (7, 8, 1.0), (9, 9, 1.0)]
     right = random_cells(4, 20, range(6), range(6)) + [(7, 7, 1.0), (8, 7, 1.0), (9, 9, 1.0)]
-    feed = changes(spark, (1, "A", 7, 7, 2.0, 1), (2, "A", 9, 9, None, 1), (3, "B", 9, 9, None, 1), (4, "B", 8, 8, 5.0, 1))
+    feed = changes(
+        spark,
+        (1, "A", 7, 7, 2.0, 1),
+        (2, "A", 9, 9, None, 1),
+        (3, "B", 9, 9, None, 1),
+        (4, "B", 8, 8, 5.0, 1),
+    )
     MaintainedProduct(spark, str(tmp_path)).load(matrix(spark, left), matrix(spark, right))
     with stopped_at(MergeTable, "merge", call=3):
         MaintainedProduct(spark, str(tmp_path)).refresh(feed, "1")

@@ -78,9 +78,11 @@ def test_cells_that_are_zero_in_every_inner_block_can_be_dropped(spark, tile_cel
     left, right = random_cells(9, 60, range(12), range(-8, 8)), random_cells(10, 60, range(-8, 8), range(12))
     parts = summed(((i, j), k // 4, val) for i, k, j, val in terms_of(left, right))
     expected = {cell for (cell, _), val in parts.items() if val}
-    tiled = TiledProduct(Operands(matrix(spark, left), matrix(spark, right), block_size=4), tile_cells)
-    assert {row[:2] for row in rows_of(tiled.cells(drop_zero_blocks=True))} == expected
-    assert tiled.count(drop_zero_blocks=True).first().nnz == len(expected)
+    operands = Operands(matrix(spark, left), matrix(spark, right), block_size=4)
+    tiled = TiledProduct(operands, drop_zero_blocks=True, tile_cells=tile_cells)
+    for cells in (tiled.cells(), tiled.cells_without_python()):
+        assert {row[:2] for row in rows_of(cells)} == expected
+    assert tiled.count().first().nnz == len(expected)
 
 
 def test_terms_of_one_inner_index_are_spread_over_all_tasks(spark):
@@ -136,7 +138,9 @@ def test_dense_matrices_get_the_block_method(spark):
     assert rows_of(chosen.cells.groupBy("val").count()) == [(400.0, 400**2)]
 
 
-@pytest.mark.parametrize("options", [{"method": "fast"}, {"block_size": 0}, {"method": "block", "block_size": 40_000}])
+@pytest.mark.parametrize(
+    "options", [{"method": "fast"}, {"block_size": 0}, {"method": "block", "block_size": 40_000}]
+)
 def test_bad_options_are_refused(spark, options):
     cells = matrix(spark, [(0, 0, 1.0)])
     with pytest.raises(ValueError):

@@ -9,11 +9,21 @@ import pytest
 from matweave.queries import solvers
 from matweave.solvers.clustering import markov_clusters
 from matweave.solvers.factorize import complete_low_rank, factor_entries, nonnegative_low_rank, predict_cells
-from matweave.solvers.iteration import NotConverged
+from matweave.solvers.iteration import Checkpoints, NotConverged
 from matweave.solvers.least_squares import fit_linear, ridge_solve
 from matweave.solvers.spectral import principal_scores, singular_vectors
 from matweave.solvers.walks import dominant_vector, hops_to, pagerank
-from tests.support import cells_of, dataset, dense, finite_cells, matrix, random_cells, rows_of, summed, write_dataset
+from tests.support import (
+    cells_of,
+    dataset,
+    dense,
+    finite_cells,
+    matrix,
+    random_cells,
+    rows_of,
+    summed,
+    write_dataset,
+)
 
 # Has a hub, repeats, stored zeros, a row that sums to nothing and indices without a row.
 HUBBED = random_cells(1, 120, range(-5, 30), [7] * 20 + list(range(-5, 35))) + [(40, 1, 0.0), (2**50, 7, 2.0)]
@@ -97,6 +107,20 @@ def test_pagerank_with_a_split_hub(spark, crowded, iterations):
     assert scores == pytest.approx(expected, rel=1e-10)
 
 
+def test_iterations_survive_the_loss_of_everything_held_in_memory(spark, monkeypatch):
+    save = Checkpoints.save
+
+    def save_and_lose(checkpoints, state):
+        saved = save(checkpoints, state)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return saved
+
+    monkeypatch.setattr(Checkpoints, "save", save_and_lose)
+    scores = dict(rows_of(pagerank(matrix(spark, HUBBED), 4)))
+    assert scores == pytest.approx(expected_pagerank(HUBBED, 4), rel=1e-10)
+
+
 def test_hops_to_the_fullest_column(spark, tmp_path):
     rows = rows_of(solvers.hop_distances(spark, write_dataset(tmp_path, cells_a=HUBBED)))
     assert {index: hops for index, hops, _ in rows} == expected_hops(HUBBED, 7)
@@ -104,7 +128,8 @@ def test_hops_to_the_fullest_column(spark, tmp_path):
 
 
 def test_hops_along_a_long_path_with_shortcuts_and_cycles(spark):
-    cells = [(i + 1, i, 1.0) for i in range(400)] + [(90, 20, 1.0), (5, 9, 1.0), (300, 300, 1.0), (3, -1, 1.0)]
+    cells = [(i + 1, i, 1.0) for i in range(400)]
+    cells += [(90, 20, 1.0), (5, 9, 1.0), (300, 300, 1.0), (3, -1, 1.0)]
     assert dict(rows_of(hops_to(matrix(spark, cells), 0))) == expected_hops(cells, 0)
 
 

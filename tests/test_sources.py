@@ -62,7 +62,11 @@ def test_one_file_can_serve_several_matrices(spark, tmp_path):
     first = write_file(tmp_path / "m/part-0", "x")
     write_file(tmp_path / "m/part-1", "y")
     folder = str(tmp_path / "m")
-    sources = [MatrixSource("s", "A", folder), MatrixSource("s", "B", folder + "/"), MatrixSource("t", "A", first)]
+    sources = [
+        MatrixSource("s", "A", folder),
+        MatrixSource("s", "B", folder + "/"),
+        MatrixSource("t", "A", first),
+    ]
     assert sorted(map("".join, rows_of(read_lines(spark, sources)))) == ["sAx", "sAy", "sBx", "sBy", "tAx"]
 
 
