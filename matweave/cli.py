@@ -15,7 +15,7 @@ from matweave.jobs.declared_sum import sum_product
 from matweave.jobs.ingest import CellStore
 from matweave.jobs.inputs import generate_inputs
 from matweave.jobs.products import publish_products
-from matweave.jobs.runs import RUN_METHODS, run_scenario
+from matweave.jobs.runs import RUN_METHODS, run_scenario, warm_up
 from matweave.jobs.sweep import SWEEP_METHODS, sweep
 from matweave.operators.product import METHODS, multiply
 from matweave.queries.catalog import all_queries
@@ -41,6 +41,8 @@ def _show(frame: DataFrame) -> None:
 
 def _run(spark: SparkSession, args) -> None:
     """Multiply two text matrices, count the result's cells and append a run record."""
+    if args.warm_up:
+        warm_up(spark, [args.method])
     record = run_scenario(
         spark, args.scenario, args.a, args.b, args.results_file, args.method, args.block_size
     )
@@ -85,6 +87,8 @@ def _inputs(spark: SparkSession, args) -> None:
 def _sweep(spark: SparkSession, args) -> None:
     """Run every scenario of a catalog with every method; run it again to resume."""
     catalog = _catalog(spark, args)
+    if args.warm_up:
+        warm_up(spark, args.methods)
     _show(sweep(catalog, args.inputs, args.folder, args.methods, args.block_size, args.group_size))
 
 
@@ -177,6 +181,7 @@ def _parser() -> _Parser:
         subparser.add_argument("--catalog", help="a Parquet table; the standard experiments by default")
     for subparser in (run, every):
         subparser.add_argument("--block-size", type=int, default=DEFAULT_BLOCK_SIZE)
+        subparser.add_argument("--warm-up", action="store_true", help="keep start-up out of the first time")
     for subparser in (generate, inputs):
         subparser.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for subparser in (generate, product):

@@ -16,6 +16,7 @@ from matweave.operators.product import multiply
 from matweave.operators.tiled import TiledProduct
 from matweave.session import stage
 from matweave.sources.folders import MatrixSource, find_matrices, read_lines
+from matweave.sources.generate import random_pair
 from matweave.sources.results import FAILED_TIME, ResultsFile, RunRecord
 from matweave.sources.text import Dialect, parse_cells
 
@@ -101,6 +102,14 @@ RUN_METHODS = {
 }
 
 
+def warm_up(spark: SparkSession, methods: Sequence[str]) -> None:
+    """Multiply a small pair unrecorded, so that the first timed run does not pay for starting up."""
+    shape = 1000, 1000, 0.05
+    pair = [stage(cells.withColumn("scenario", F.lit(0))) for cells in random_pair(spark, shape, shape)]
+    for name in RUN_METHODS.keys() & methods:
+        RUN_METHODS[name].count(*pair, DEFAULT_BLOCK_SIZE // 10).collect()
+
+
 class RunGroup:
     """Scenarios that are multiplied together, as one Spark job per method.
 

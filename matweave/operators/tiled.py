@@ -24,6 +24,8 @@ from matweave.plans.skew import task_count
 # Offsets within a block travel as 16-bit integers.
 MAX_BLOCK_SIZE = 2**15 - 1
 
+# A second layer costs a shuffle of the whole result, which a slightly full tile is not worth.
+_TOLERATED_LOAD = 1.25
 # Tiles are numbered on a grid that wraps around at this size, so that the numbers fit 64 bits.
 _GRID_SIZE = 2**31 - 1
 
@@ -54,7 +56,8 @@ def _count_layers(operands: Operands, tile_cells: int) -> int:
         cells.groupBy(*operands.by, block_of(axis, tiling.block_size)).count().agg(F.max("count"))
         for cells, axis in ((operands.left, "row_idx"), (operands.right, "col_idx"))
     )
-    return math.ceil(sum(fullest or 0 for (fullest,) in rows.union(cols).collect()) / tile_cells)
+    load = sum(fullest or 0 for (fullest,) in rows.union(cols).collect()) / tile_cells
+    return 1 if load <= _TOLERATED_LOAD else math.ceil(load)
 
 
 class TiledProduct:

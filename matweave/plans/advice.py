@@ -43,10 +43,12 @@ class Tiling(NamedTuple):
     n_shipped: float
 
     def bands(self) -> tuple[int, int]:
+        """The tiles down and across the product."""
         return math.ceil(self.height / self.block_size), math.ceil(self.width / self.block_size)
 
     def layers(self, tile_cells: int) -> int:
-        rows, cols = self.bands()
+        """The layers of a tile if the cells are spread evenly over the rows and columns."""
+        rows, cols = (max(1.0, extent / self.block_size) for extent in (self.height, self.width))
         return max(1, math.ceil((self.n_left / rows + self.n_right / cols) / tile_cells))
 
     def fits(self, tile_cells: int) -> bool:
@@ -54,9 +56,11 @@ class Tiling(NamedTuple):
         return self.block_size * self.n_shipped <= tile_cells * self.n_strip_pairs
 
     def pairing_work(self) -> float:
+        """The cost of joining the strips and sending the pairs to their tiles."""
         return _STRIP_PAIR * self.n_strip_pairs + _SHIPPED_CELL * self.n_shipped
 
     def tile_work(self, tile_cells: int = TILE_CELLS) -> float:
+        """The cost of the arithmetic and of the results, which are shuffled if there are layers."""
         tile_area = min(self.block_size, self.height) * min(self.block_size, self.width)
         arithmetic = min(_SPARSE_TERM * self.n_terms, _DENSE_TERM * self.n_strip_pairs * tile_area)
         layers = self.layers(tile_cells)

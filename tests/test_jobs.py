@@ -69,7 +69,7 @@ def test_each_run_appends_its_record(spark, root, tmp_path):
     arguments = ["run", "one", str(root / "A_one"), str(root / "B_one"), str(results)]
     for method in ("naive", "broadcast", "block", "lenient_block", "quick"):
         assert main([*arguments, method]) == 0
-    main([*arguments, "block", "--block-size", "2000"])
+    main([*arguments, "block", "--block-size", "2000", "--warm-up"])
     assert without_times(results) == [
         "earlier,naive,t,5",
         "one,naive,t,3",

@@ -16,7 +16,7 @@ WITHOUT_SQL = [name for name in all_queries() if name not in (*WITH_SQL, "auto_p
 
 
 @pytest.fixture(scope="module")
-def folders(tmp_path_factory):
+def folders(spark, tmp_path_factory):
     return {
         "sample": dataset("sf0.001"),
         "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
