@@ -46,18 +46,18 @@ def run_traffic(events: DataFrame) -> DataFrame:
     """Per application, scenario and method: its tasks, their seconds, and the bytes shuffled."""
     stages = events.where("Event = 'SparkListenerStageSubmitted'").selectExpr(
         "application",
-        "`Stage Info`.`Stage ID`",
+        "`Stage Info`.`Stage ID` AS stage_id",
         f"Properties.`{_SCENARIO}` AS scenario",
         f"Properties.`{_METHOD}` AS method",
     )
     tasks = (
         events.where("Event = 'SparkListenerTaskEnd'")
-        .select("application", "`Stage ID`", "`Task Metrics`.*")
+        .selectExpr("application", "`Stage ID` AS stage_id", "`Task Metrics`.*")
         .select("*", "`Shuffle Read Metrics`.*", "`Shuffle Write Metrics`.*")
     )
     labels = stages.where("method IS NOT NULL").distinct()
     return (
-        lookup(tasks, labels, ["application", "Stage ID"], ["Executor Run Time"])
+        lookup(tasks, labels, ["application", "stage_id"], ["Executor Run Time"])
         .groupBy("application", "scenario", "method")
         .agg(
             F.expr("count(*) AS n_tasks"),

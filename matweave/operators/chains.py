@@ -3,23 +3,17 @@
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matweave.operators.cells import canonical, complete
 from matweave.operators.operands import Operands
 from matweave.operators.product import multiply, multiply_measured
-from matweave.plans.skew import lookup
 from matweave.session import stage
 
 
 def times_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """A matrix times a vector of ``idx`` and ``val``. An index without terms has no row."""
-    entries = vector.groupBy(F.col("idx").alias("col_idx")).agg(F.sum("val").alias("entry"))
-    return (
-        lookup(canonical(cells), entries, ["col_idx"], ["row_idx"])
-        .groupBy(F.col("row_idx").alias("idx"))
-        .agg(F.sum(F.col("val") * F.col("entry")).alias("val"))
-    )
+    column = vector.selectExpr("idx AS row_idx", "0L AS col_idx", "val")
+    return multiply(cells, column).selectExpr("row_idx AS idx", "val")
 
 
 def multiply_chain(first: DataFrame, second: DataFrame, *others: DataFrame) -> DataFrame:
@@ -27,7 +21,7 @@ def multiply_chain(first: DataFrame, second: DataFrame, *others: DataFrame) -> D
     chain = [first, second, *others]
     while len(chain) > 2:
         neighbours = [Operands(left, right) for left, right in pairwise(chain)]
-        at, cheapest = min(enumerate(neighbours), key=lambda item: item[1].workload.n_pairs)
+        at, cheapest = min(enumerate(neighbours), key=lambda item: item[1].load.n_pairs)
         chain[at : at + 2] = [stage(multiply_measured(cheapest).cells)]
     return multiply(*chain)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from matweave.functions.numeric import sum_or_zero
 from matweave.operators.cells import COORDINATES, canonical, complete, transpose
 from matweave.operators.operands import Operands
-from matweave.plans.skew import balanced_join, lookup, lookup_layout
+from matweave.plans.load import measure_lookup
+from matweave.plans.skew import JoinLayout, balanced_join, lookup
 from matweave.session import stage
 
 # Up to this many terms per input cell, forming all terms is cheaper than picking the wanted ones.
@@ -19,15 +20,15 @@ _TERM_COLUMNS = ["row_idx", "inner_idx", "col_idx", "val"]
 
 def is_cheap(operands: Operands) -> bool:
     """Whether the whole product is no more than a few times the size of its inputs."""
-    work = operands.workload
-    return work.n_pairs <= _CHEAP_TERMS_PER_CELL * (work.n_left + work.n_right)
+    load = operands.load
+    return load.n_pairs <= _CHEAP_TERMS_PER_CELL * (load.n_left + load.n_right)
 
 
-def _intersect_lines(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def _intersect_lines(mask: DataFrame, left: DataFrame, right: DataFrame, n_cells: int) -> DataFrame:
     """Bring row i and column j to each (i, j), and match their inner indices there."""
     met = mask
     for cells, axis, other in ((left, "row_idx", "col_idx"), (right, "col_idx", "row_idx")):
-        layout = lookup_layout(mask, [axis])
+        layout = JoinLayout(measure_lookup(mask, [axis], n_cells), copy_left=False)
         line = F.map_from_entries(F.collect_list(F.struct(other, "val"))).alias(f"{axis}_line")
         lines = layout.right(cells, [axis]).groupBy(*layout.keys).agg(line)
         met = layout.join(layout.left(met, [other]), lines)
@@ -62,7 +63,7 @@ def masked_terms(operands: Operands, mask: DataFrame) -> DataFrame:
     row_lengths = operands.left.groupBy("row_idx").agg(F.count("*").alias("n_row"))
     col_lengths = operands.right.groupBy("col_idx").agg(F.count("*").alias("n_col"))
     if row_lengths.union(col_lengths).agg(F.max("n_row")).first()[0] <= _SHORT_LINE:
-        return _intersect_lines(mask, left, right)
+        return _intersect_lines(mask, left, right, operands.load.n_left + operands.load.n_right)
 
     mask = lookup(mask, row_lengths, ["row_idx"], ["col_idx"])
     mask = lookup(mask, col_lengths, ["col_idx"], ["row_idx"])

@@ -1,25 +1,23 @@
 """Two matrices about to be multiplied, measured and brought together on their inner index."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.blocks import block_of
 from matweave.operators.cells import CELL_COLUMNS, canonical, complete
-from matweave.plans.skew import JoinLayout, rows_per_key
+from matweave.plans.skew import JoinLayout
 from matweave.plans.workload import measure_product
 from matweave.session import stage
 
 
-def _with_inner_index(cells: DataFrame, axis: str) -> DataFrame:
-    # The generator hides a constant index, as in an outer product, from the optimizer. It would
-    # otherwise drop the join key, and with it the layout, for a nested loop.
-    return cells.selectExpr("*", f"stack(1, {axis}) AS inner_idx").drop(axis)
+def _repeats_summed(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(cells.drop("val").columns).agg(F.expr("sum(val) AS val"))
 
 
 class Operands:
-    """The complete cells of a left and a right matrix, and the ``workload`` of their product.
+    """The complete cells of a left and a right matrix, with what a ``Workload`` says of their product.
 
     Creating it runs one job over the indices of both, so stage inputs that are costly to compute.
     ``is_canonical`` promises that neither repeats a coordinate, which saves summing repeats.
@@ -36,11 +34,12 @@ class Operands:
         self.spark, self.by, self._is_canonical = left.sparkSession, list(by), is_canonical
         self.left = complete(left).selectExpr(*by, *CELL_COLUMNS)
         self.right = complete(right).selectExpr(*by, *CELL_COLUMNS)
-        self.workload = measure_product(self.left, self.right, by, block_size)
-        if self.workload.is_inflated and not is_canonical:
+        workload = measure_product(self.left, self.right, by, block_size)
+        if workload.is_inflated and not is_canonical:
             self.left, self.right = stage(self.merged(self.left)), stage(self.merged(self.right))
             self._is_canonical = True
-            self.workload = measure_product(self.left, self.right, by, block_size)
+            workload = measure_product(self.left, self.right, by, block_size)
+        self.load, _, self.best_method, self.tiling = workload
 
     def merged(self, cells: DataFrame) -> DataFrame:
         """Cells of either matrix in canonical form."""
@@ -49,30 +48,30 @@ class Operands:
     def aligned(self, tasks: int, block_size: int = 1) -> tuple[DataFrame, DataFrame, JoinLayout]:
         """Both sides in canonical form, placed by a layout for joining on their ``inner_idx``.
 
-        A hot inner index is cut only between blocks of ``block_size``.
+        Repeats are summed after the shuffle that the join needs anyway. Only the cells of an index
+        that is long enough to hide a hot coordinate are also summed before, on the map side. A hot
+        index is cut between blocks of ``block_size``.
         """
-        # Repeats are summed after the shuffle that the join needs anyway, unless an inner index is
-        # long enough to hide a hot coordinate. Then they are summed first, on the map side.
-        merge_first = self._is_canonical or self.workload.most_rows > self.workload.shares(tasks)[0]
-        left, right = (
-            _with_inner_index(self.merged(cells) if merge_first else cells, inner)
-            for cells, inner in ((self.left, "col_idx"), (self.right, "row_idx"))
-        )
-        # Spark sorts fastest when the first key is the one that varies most.
-        layout = JoinLayout(rows_per_key(left, right, ["inner_idx", *self.by]), self.workload, tasks)
-        left = layout.left(left, [block_of("row_idx", block_size)])
-        right = layout.right(right, [block_of("col_idx", block_size)])
-        if not merge_first:
-            left = left.groupBy(*layout.keys, "row_idx").agg(F.expr("sum(val) AS val"))
-            right = right.groupBy(*layout.keys, "col_idx").agg(F.expr("sum(val) AS val"))
-        return left, right, layout
+        layout = JoinLayout(self.load, tasks)
+        has_long_index = self.load.most_rows > self.load.shares(tasks)[0]
+
+        def placed(cells: DataFrame, inner: str, outer: str, place: Callable) -> DataFrame:
+            # The generator hides a constant index, as in an outer product, from the optimizer. It
+            # would otherwise drop the join key, and with it the layout, for a nested loop.
+            cells = cells.selectExpr(f"stack(1, {inner}) AS inner_idx", *self.by, outer, "val")
+            if has_long_index and not self._is_canonical:
+                hot, other = layout.hot_and_other(cells)
+                cells = other.unionByName(_repeats_summed(hot))
+            cells = place(cells, [block_of(outer, block_size)])
+            return cells if self._is_canonical else _repeats_summed(cells)
+
+        left = placed(self.left, "col_idx", "row_idx", layout.left)
+        return left, placed(self.right, "row_idx", "col_idx", layout.right), layout
 
     def terms(self) -> DataFrame:
         """One row per multiplication A(row, inner) * B(inner, col), with both factors."""
-        left, right, layout = self.aligned(self.workload.tasks(self.spark))
-        pairs = layout.join(
-            left.withColumnRenamed("val", "a_val"), right.withColumnRenamed("val", "b_val")
-        )
+        left, right, layout = self.aligned(self.load.tasks())
+        pairs = layout.join(left.withColumnRenamed("val", "a_val"), right.withColumnRenamed("val", "b_val"))
         return pairs.selectExpr(
             *self.by, "row_idx", "inner_idx", "col_idx", "a_val", "b_val", "a_val * b_val AS val"
         )

@@ -36,7 +36,7 @@ def _times_small(operands: Operands, large: DataFrame, small: DataFrame) -> Data
     # Only cells with a partner move, so no row is longer than the small matrix.
     met = operands.merged(large.join(F.broadcast(factors), keys, "left_semi"))
     terms = (
-        met.repartition(operands.workload.tasks(operands.spark), *by, "row_idx")
+        met.repartition(operands.load.tasks(), *by, "row_idx")
         .join(F.broadcast(factors), keys)
         .selectExpr(*by, "row_idx", "target AS col_idx", "val * factor AS val")
     )
@@ -44,7 +44,7 @@ def _times_small(operands: Operands, large: DataFrame, small: DataFrame) -> Data
 
 
 def _broadcast(operands: Operands) -> DataFrame:
-    if operands.workload.n_right <= operands.workload.n_left:
+    if operands.load.n_right <= operands.load.n_left:
         return _times_small(operands, operands.left, operands.right)
     return transpose(_times_small(operands, transpose(operands.right), transpose(operands.left)))
 
@@ -64,11 +64,10 @@ def multiply_measured(
     """Like ``plan_product``, for matrices that have been measured already."""
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
-    work = operands.workload
     if method == "auto":
-        method = work.method
-    if method == "broadcast" and min(work.n_left, work.n_right) > broadcast_cells:
-        method = "block" if work.method == "block" else "naive"
+        method = operands.best_method
+    if method == "broadcast" and min(operands.load.n_left, operands.load.n_right) > broadcast_cells:
+        method = "block" if operands.best_method == "block" else "naive"
     return Product(method, _METHODS[method](operands).select(*operands.by, *CELL_COLUMNS))
 
 

@@ -19,7 +19,7 @@ from matweave.operators.cells import CELL_COLUMNS, canonical
 from matweave.operators.operands import Operands
 from matweave.operators.tile_kernel import multiply_tiles
 from matweave.plans.advice import TILE_CELLS
-from matweave.plans.skew import task_count
+from matweave.plans.load import task_count
 
 # Offsets within a block travel as 16-bit integers.
 MAX_BLOCK_SIZE = 2**15 - 1
@@ -32,7 +32,7 @@ _GRID_SIZE = 2**31 - 1
 
 def _strip_pairs(operands: Operands) -> DataFrame:
     """Every column strip of A beside every row strip of B that has the same inner index."""
-    tiling = operands.workload.tiling
+    tiling = operands.tiling
     tasks = task_count(operands.spark, tiling.n_left + tiling.n_right + tiling.pairing_work())
     left, right, layout = operands.aligned(tasks, tiling.block_size)
 
@@ -49,7 +49,7 @@ def _strip_pairs(operands: Operands) -> DataFrame:
 
 def _count_layers(operands: Operands, tile_cells: int) -> int:
     """A tile receives at most one band of rows of A and one band of columns of B."""
-    tiling = operands.workload.tiling
+    tiling = operands.tiling
     if tiling.n_left + tiling.n_right <= tile_cells:
         return 1
     rows, cols = (
@@ -70,7 +70,7 @@ class TiledProduct:
 
     def __init__(self, operands: Operands, drop_zero_blocks: bool = False, tile_cells: int = TILE_CELLS):
         self._by, self._drop_zero_blocks = operands.by, drop_zero_blocks
-        self._size = operands.workload.tiling.block_size
+        self._size = operands.tiling.block_size
         if self._size > MAX_BLOCK_SIZE:
             raise ValueError(f"block size {self._size} exceeds {MAX_BLOCK_SIZE}")
         self._labels = ["block_row", "block_col", *self._by]
@@ -78,7 +78,7 @@ class TiledProduct:
         self._pairs = self._routed(operands, tile_cells)
 
     def _routed(self, operands: Operands, tile_cells: int) -> DataFrame:
-        tiling = operands.workload.tiling
+        tiling = operands.tiling
         tasks = task_count(operands.spark, tiling.pairing_work() + tiling.tile_work())
         # Layers are dealt in stretches of inner indices that fit a task even if all strips are full.
         stretch = self._size if self._drop_zero_blocks else max(1, tile_cells // (2 * self._size))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matweave.functions.draws import choice
 from matweave.operators.cells import CELL_SCHEMA
-from matweave.plans.skew import MAX_TASKS
+from matweave.plans.load import MAX_TASKS
 
 # The most numbers in one band of vectors, and in the scores that a task holds at a time.
 _BAND_NUMBERS = 8_000_000

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matweave.functions.numeric import sum_or_zero
 from matweave.operators.cells import canonical, transpose
 from matweave.plans.skew import lookup
+from matweave.session import stage
 
 # Values up to this are taken for the rounding error of a sum that should be zero.
 ROUNDING = 1e-9
@@ -45,7 +46,7 @@ def _row_margins(left: DataFrame, right: DataFrame, axis: str) -> DataFrame:
         F.sum("val").alias("row_sum"), F.count("*").alias("n")
     )
     return (
-        lookup(left, right_rows, ["col_idx"], ["row_idx"])
+        lookup(left, stage(right_rows), ["col_idx"], ["row_idx"])
         .groupBy(F.lit(axis).alias("axis"), F.col("row_idx").alias("idx"))
         .agg(F.sum(F.col("val") * F.col("row_sum")).alias("total"), F.sum("n").alias("n_terms"))
     )
@@ -53,7 +54,7 @@ def _row_margins(left: DataFrame, right: DataFrame, axis: str) -> DataFrame:
 
 def margins(left: DataFrame, right: DataFrame) -> DataFrame:
     """``total`` and ``n_terms`` of every row and column of a product, in time linear in its inputs."""
-    left, right = canonical(left), canonical(right)
+    left, right = stage(canonical(left)), stage(canonical(right))
     by_column = _row_margins(transpose(right), transpose(left), "col")
     return _row_margins(left, right, "row").unionByName(by_column)
 

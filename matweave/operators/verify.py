@@ -9,6 +9,7 @@ from matweave.functions.draws import uniform
 from matweave.functions.numeric import is_finite
 from matweave.operators.cells import canonical, scale
 from matweave.plans.skew import lookup
+from matweave.session import stage
 
 _PROBES = [f"probe_{number}" for number in range(4)]
 _FIGURES = [*_PROBES, "magnitude", "n_terms"]
@@ -35,7 +36,7 @@ def suspect_rows(left: DataFrame, right: DataFrame, claim: DataFrame, seed: int
     """
     sums = [F.sum(name).alias(name) for name in _FIGURES]
     right_rows = _probed(right, seed).groupBy(F.col("row_idx").alias("col_idx")).agg(*sums)
-    expected = lookup(canonical(left), right_rows, ["col_idx"], ["row_idx"]).selectExpr(
+    expected = lookup(canonical(left), stage(right_rows), ["col_idx"], ["row_idx"]).selectExpr(
         "row_idx",
         *(f"val * {name} AS {name}" for name in _PROBES),
         "abs(val) * magnitude AS magnitude",

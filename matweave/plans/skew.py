@@ -1,131 +1,57 @@
 """Equi-joins that stay even when one key holds a large share of the rows or of the output.
 
-Adaptive execution sizes and splits a join by its input bytes. The cost of a product lies in its
-output: a key with a million rows on each side is a few megabytes that yield 10^12 pairs. So the
-rows per key are counted first. They decide the number of tasks, and any key too heavy for one task
-is cut into a grid of pieces in which every left row still meets every right row exactly once.
+A key that is too heavy for one task is cut into a grid of pieces. Each left row goes to one row of
+the grid and each right row to one column, so every pair still meets exactly once.
 """
 
-import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.draws import choice
-from matweave.session import stage
-
-ROWS_PER_TASK = 2_000_000
-# Pairs stream out of a join without being held or sorted, so a task can take more of them.
-PAIRS_PER_ROW = 8
-# Less work than this is not worth a task of its own.
-SMALLEST_SHARE = 50_000
-MAX_TASKS = 200_000
+from matweave.plans.load import JoinLoad, measure_join, measure_lookup
+
 # The longest lookup table that is sent to every executor.
 BROADCAST_ROWS = 500_000
 
-_ROWS, _PAIRS = "n_left + n_right", "double(n_left) * n_right"
 _LEFT_PIECE, _RIGHT_PIECE = _PIECES = ["_left_piece", "_right_piece"]
 
 RowId = Sequence[Column | str]
 
 
-def task_count(spark: SparkSession, rows: float) -> int:
-    """Tasks for a stage of ``rows`` rows: whole waves over all cores, or fewer for little work."""
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(rows / ROWS_PER_TASK / cores)
-    return max(1, min(waves * cores, math.ceil(rows / SMALLEST_SHARE), MAX_TASKS))
-
-
-@dataclass(frozen=True)
-class JoinLoad:
-    """The size of a join: rows per side and matching pairs, in all and for the largest key."""
-
-    n_left: int
-    n_right: int
-    n_pairs: float
-    most_rows: int
-    most_pairs: float
-
-    @staticmethod
-    def totals() -> list[Column]:
-        """The aggregates that give these fields from ``rows_per_key``."""
-        figures = "sum(n_left)", "sum(n_right)", f"sum({_PAIRS})", f"max({_ROWS})", f"max({_PAIRS})"
-        return [F.expr(f"nvl({figure}, 0)") for figure in figures]
-
-    def tasks(self, spark: SparkSession) -> int:
-        return task_count(spark, self.n_left + self.n_right + self.n_pairs / PAIRS_PER_ROW)
-
-    def shares(self, tasks: int) -> tuple[float, float]:
-        """The most rows and the most pairs that one key may have: a quarter of an average task's."""
-        rows, pairs = (self.n_left + self.n_right) / (4 * tasks), self.n_pairs / (4 * tasks)
-        return max(SMALLEST_SHARE, rows), max(SMALLEST_SHARE * PAIRS_PER_ROW, pairs)
-
-    def is_skewed(self, tasks: int) -> bool:
-        rows, pairs = self.shares(tasks)
-        return tasks > 1 and (self.most_rows > rows or self.most_pairs > pairs)
-
-
-def rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``n_left`` and ``n_right`` for every key on either side, in one pre-aggregated shuffle."""
-    return (
-        left.selectExpr(*on, "true AS is_left")
-        .union(right.selectExpr(*on, "false"))
-        .groupBy(*on)
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-    )
-
-
 class JoinLayout:
     """An even assignment of a join's keys, and of the pieces of its hot keys, to tasks.
 
     Rows are dealt to pieces by a hash of their ``row_id`` columns, which must vary within a key.
-    A task that is run again therefore sends every row to the same piece.
+    A task that is run again therefore sends every row to the same piece. Without ``copy_left``
+    each left row goes to a single piece, as outer, semi and anti joins need.
     """
 
-    def __init__(
-        self,
-        counts: DataFrame,
-        load: JoinLoad | None = None,
-        tasks: int | None = None,
-        copy_left: bool = True,
-    ):
-        """``counts`` is as from ``rows_per_key``, and ``load``, if known, bounds its totals."""
-        self.load = load or JoinLoad(*counts.agg(*JoinLoad.totals()).first())
-        self._tasks = tasks or self.load.tasks(counts.sparkSession)
-        self._on = self.keys = counts.drop("n_left", "n_right").columns
+    def __init__(self, load: JoinLoad, tasks: int | None = None, copy_left: bool = True):
+        self._tasks = tasks or load.tasks()
+        self._on = self.keys = load.counts.columns[:-2]
         self._grids = None
-        if self.load.is_skewed(self._tasks):
-            self._grids = self._hot_keys(counts, copy_left)
+        if (hot := load.hot_keys(self._tasks)) is not None:
+            # The grid shape that copies the fewest rows.
+            even = "least(pieces, ceil(sqrt(pieces * (n_left + 1) / (n_right + 1))))"
+            down = even if copy_left else "pieces"
+            shapes = f"{down} AS {_LEFT_PIECE}", f"ceil(pieces / {down}) AS {_RIGHT_PIECE}"
+            self._grids = F.broadcast(hot.selectExpr(*self._on, *shapes))
             self.keys = [*self._on, *_PIECES]
 
-    def _hot_keys(self, counts: DataFrame, copy_left: bool) -> DataFrame:
-        """The keys beyond a share, each with the grid shape that copies the fewest rows.
-
-        As the shares are fractions of the totals, there are fewer than eight such keys per task.
-        """
-        rows, pairs = self.load.shares(self._tasks)
-        pieces = F.ceil(F.greatest(F.expr(_ROWS) / rows, F.expr(_PAIRS) / pairs))
-        even = F.ceil(F.sqrt(pieces * F.expr("(n_left + 1) / (n_right + 1)")))
-        left_pieces = F.least(even, pieces) if copy_left else pieces
-        return counts.where(pieces > 1).select(
-            *self._on,
-            left_pieces.alias(_LEFT_PIECE),
-            F.ceil(pieces / left_pieces).alias(_RIGHT_PIECE),
-        )
-
-    def keep_hot_keys(self) -> None:
-        """Find the hot keys now, for a layout that more than one job will use."""
-        if self._grids is not None:
-            self._grids = stage(self._grids)
+    def hot_and_other(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that are cut into pieces, and the remaining rows."""
+        if self._grids is None:
+            return rows.where("false"), rows
+        return rows.join(self._grids, self._on, "left_semi"), rows.join(self._grids, self._on, "left_anti")
 
     def _place(self, rows: DataFrame, row_id: RowId, own: str, other: str) -> DataFrame:
         """Send each row to one piece of its ``own`` side and every piece of the ``other`` side."""
         if self._grids is not None:
             rows = (
-                rows.join(F.broadcast(self._grids), self._on, "left")
+                rows.join(self._grids, self._on, "left")
                 .withColumn(own, choice(F.expr(f"nvl({own}, 1)"), *row_id))
                 .withColumn(other, F.expr(f"explode(sequence(0, nvl({other}, 1) - 1))"))
             )
@@ -142,17 +68,11 @@ class JoinLayout:
         return left.join(right.hint("merge"), self.keys, how).drop(*_PIECES)
 
 
-def lookup_layout(rows: DataFrame, on: Sequence[str]) -> JoinLayout:
-    """A layout in which each of ``rows`` meets the right side's record for its key just once."""
-    counts = rows.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
-    return JoinLayout(counts, copy_left=False)
-
-
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """A many-to-many inner join. It reads both sides twice, so stage those that are costly."""
-    layout = JoinLayout(rows_per_key(left, right, on))
+    layout = JoinLayout(measure_join(left, right, on))
     return layout.join(layout.left(left, [left_id]), layout.right(right, [right_id]))
 
 
@@ -170,9 +90,10 @@ def lookup(
     Otherwise both sides are shuffled, with hot keys spread by the columns ``row_id``. ``how`` is
     inner, left, left_semi or left_anti.
     """
-    if (table.count() if n_records is None else n_records) <= BROADCAST_ROWS:
+    n_records = table.count() if n_records is None else n_records
+    if n_records <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    layout = lookup_layout(rows, on)
+    layout = JoinLayout(measure_lookup(rows, on, n_records), copy_left=False)
     return layout.join(layout.left(rows, row_id), layout.right(table, on), how)
 
 
@@ -183,12 +104,11 @@ class PinnedRows(AbstractContextManager):
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], row_id: RowId):
-        self._on = on
-        self._layout = lookup_layout(rows, on)
-        self._layout.keep_hot_keys()
+        load = measure_lookup(rows, on)
+        self._on, self._layout = on, JoinLayout(load, copy_left=False)
         placed = self._layout.left(rows, row_id)
         self._cached = placed.sortWithinPartitions(*self._layout.keys).persist()
-        self.rows, self.count = self._cached.drop(*_PIECES), self._layout.load.n_left
+        self.rows, self.count = self._cached.drop(*_PIECES), load.n_left
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined to a table with at most one record per key. Only the table moves."""

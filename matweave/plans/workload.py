@@ -1,25 +1,26 @@
 """One pass over the indices of two matrices tells what their product will cost."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.plans.advice import BLOCK_SIZES, Tiling, advise
-from matweave.plans.skew import JoinLoad
+from matweave.plans.load import KEY_PAIRS, JoinLoad, summarise
 
+_SIDES = "left", "right"
 # The rough count of distinct cells is trusted to within this factor.
 _SKETCH_ERROR = 4
 
 
-@dataclass(frozen=True)
-class Workload(JoinLoad):
-    """The join behind a product, whose pairs are the terms, and the advice that follows from it.
+class Workload(NamedTuple):
+    """The ``load`` of the join behind a product, whose pairs are its terms, and what follows from it.
 
     Repeated coordinates count each time. ``is_inflated`` says that they make up most of the terms.
     """
 
+    load: JoinLoad
     is_inflated: bool
     method: str
     tiling: Tiling
@@ -35,7 +36,7 @@ def _inner_extents(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Data
     rows = right.selectExpr(*by, "row_idx", "NULL", "col_idx")
     measures = [
         F.expr(measure)
-        for side, index in (("left", "i"), ("right", "j"))
+        for side, index in zip(_SIDES, "ij", strict=True)
         for measure in (
             f"count({index}) AS n_{side}",
             f"double(min({index})) AS first_{side}",
@@ -46,47 +47,48 @@ def _inner_extents(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Data
     return columns.union(rows).groupBy(*by, "inner_idx").agg(*measures)
 
 
-def _per_block_size(extents: DataFrame, by: Sequence[str], block_sizes: Sequence[int]) -> DataFrame:
-    """The fields of ``JoinLoad``, ``is_inflated`` and a ``tiling`` for each block size."""
-    sides = "left", "right"
-    strips = [f"least(n_{side}, (last_{side} - first_{side}) / block_size + 1)" for side in sides]
-    extent = [f"nvl(max(last_{side}) - min(first_{side}), 0) + 1" for side in sides]
-    distinct = [f"least(n_{side}, shiftleft({_SKETCH_ERROR}L, bit_count(sketch_{side})))" for side in sides]
-    terms = "sum(double(n_left) * n_right)"
-
-    is_inflated = f"{terms} > {_SKETCH_ERROR} * sum(double({distinct[0]}) * {distinct[1]})"
-    tiling = f"""struct(
-        block_size,
-        sum(n_left) AS n_left,
-        sum(n_right) AS n_right,
-        {terms} AS n_terms,
-        {extent[0]} AS height,
-        {extent[1]} AS width,
-        sum({strips[0]} * {strips[1]}) AS n_strip_pairs,
-        sum(n_left * {strips[1]} + n_right * {strips[0]}) AS n_shipped
-    ) AS tiling"""
-    return (
-        extents.selectExpr("*", f"explode(array({', '.join(map(str, block_sizes))})) AS block_size")
-        .groupBy(*by, "block_size")
-        .agg(*JoinLoad.totals(), F.expr(is_inflated), F.expr(tiling))
-        .drop("block_size")
+def _is_inflated() -> Column:
+    left, right = (
+        f"least(n_{side}, shiftleft({_SKETCH_ERROR}L, bit_count(sketch_{side})))" for side in _SIDES
+    )
+    return F.expr(f"sum({KEY_PAIRS}) > {_SKETCH_ERROR} * sum(double({left}) * {right}) AS is_inflated")
+
+
+def _tiling(block_size: str) -> Column:
+    """The fields of ``Tiling``, for the size in the grouping column ``block_size``."""
+    left, right = (f"least(n_{side}, (last_{side} - first_{side}) / {block_size} + 1)" for side in _SIDES)
+    height, width = (f"nvl(max(last_{side}) - min(first_{side}), 0) + 1" for side in _SIDES)
+    return F.expr(
+        f"""struct(
+            {block_size} AS block_size,
+            sum(n_left) AS n_left,
+            sum(n_right) AS n_right,
+            sum({KEY_PAIRS}) AS n_terms,
+            {height} AS height,
+            {width} AS width,
+            sum({left} * {right}) AS n_strip_pairs,
+            sum(n_left * {right} + n_right * {left}) AS n_shipped
+        ) AS tiling"""
     )
 
 
 def product_tilings(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each pair of matrices and usual block size, a ``tiling`` with the fields of ``Tiling``."""
-    return _per_block_size(_inner_extents(left, right, by), by, BLOCK_SIZES).select(*by, "tiling")
+    """One ``tiling`` for each pair of matrices and usual block size."""
+    sized = _inner_extents(left, right, by).withColumn("size", F.explode(F.lit(list(BLOCK_SIZES))))
+    return sized.groupBy(*by, "size").agg(_tiling("size")).drop("size")
 
 
 def measure_product(
     left: DataFrame, right: DataFrame, by: Sequence[str] = (), block_size: int | None = None
 ) -> Workload:
-    """Run one job over the indices of both matrices, and collect one row per block size."""
+    """Run one job over the indices of both matrices."""
     sizes = BLOCK_SIZES if block_size is None else [block_size]
     if sizes[0] < 1:
         raise ValueError("the block size must be positive")
-    rows = _per_block_size(_inner_extents(left, right, by), [], sizes).collect()
+    # Spark sorts fastest when the first key is the one that varies most.
+    keys = ["inner_idx", *by]
+    load, rows = summarise(_inner_extents(left, right, by), keys, sizes, [_is_inflated(), _tiling("variant")])
     if not rows:
-        return Workload(0, 0, 0.0, 0, 0.0, False, "naive", Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0))
+        return Workload(load, False, "naive", Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0))
     cores = left.sparkSession.sparkContext.defaultParallelism
-    return Workload(*rows[0][:-1], *advise([Tiling(*row.tiling) for row in rows], cores))
+    return Workload(load, rows[0].is_inflated, *advise([Tiling(*row.tiling) for row in rows], cores))

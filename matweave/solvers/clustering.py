@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import CELL_COLUMNS, canonical, magnitudes, transpose
-from matweave.plans.skew import lookup, task_count
+from matweave.plans.load import task_count
+from matweave.plans.skew import lookup
 from matweave.session import stage
 from matweave.solvers.iteration import Checkpoints, NotConverged
 

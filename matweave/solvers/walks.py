@@ -73,7 +73,7 @@ def _doubled(steps: DataFrame, reached: DataFrame, budget: int) -> DataFrame | N
     """Two steps in one from every index not yet reached, or None if they are too many to form."""
     open_steps = lookup(steps, reached.selectExpr("idx AS row_idx"), ["row_idx"], ["col_idx"], "left_anti")
     operands = Operands(open_steps, steps, is_canonical=True)
-    return stage(pattern(operands.terms())) if operands.workload.n_pairs <= budget else None
+    return stage(pattern(operands.terms())) if operands.load.n_pairs <= budget else None
 
 
 def hops_to(cells: DataFrame, target: int | None) -> DataFrame:

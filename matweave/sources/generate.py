@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matweave.functions.draws import choice, normal, uniform
 from matweave.functions.numeric import is_finite, quotient
 from matweave.operators.cells import CELL_COLUMNS
-from matweave.plans.skew import task_count
+from matweave.plans.load import task_count
 from matweave.session import small_frame
 from matweave.sources.tables import SCHEMAS
 

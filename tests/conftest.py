@@ -1,7 +1,7 @@
 import pytest
 
 from matweave import build_session
-from matweave.plans import skew
+from matweave.plans import load, skew
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def crowded(monkeypatch):
     """Makes a few rows count as many, so that the plans meant for large inputs are the ones run."""
-    monkeypatch.setattr(skew, "SMALLEST_SHARE", 5)
+    monkeypatch.setattr(load, "SMALLEST_SHARE", 5)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
 
 

@@ -9,7 +9,8 @@ from matweave import random_pair, stage
 from matweave.operators.cells import as_sides
 from matweave.plans.advice import BLOCK_SIZES
 from matweave.plans.estimates import estimate_nnz
-from matweave.plans.skew import MAX_TASKS, PinnedRows, balanced_join, lookup, task_count
+from matweave.plans.load import MAX_TASKS, measure_lookup, task_count
+from matweave.plans.skew import PinnedRows, balanced_join, lookup
 from matweave.queries import blocks, runs, shapes
 from matweave.session import small_frame
 from tests.support import dataset, dense, plan_of, rows_of, run_sql, write_dataset
@@ -23,6 +24,13 @@ def test_tasks_grow_with_the_work_up_to_a_limit(spark):
     assert (counts[0], counts[-1]) == (1, MAX_TASKS)
 
 
+@pytest.mark.parametrize("n_hot", [3, 400], ids=["fetched", "too many to fetch"])
+def test_all_hot_keys_are_found(spark, crowded, n_hot):
+    rows = spark.range(n_hot * 100 + 1000).selectExpr(f"if(id < {n_hot * 100}, id div 100, id) AS key")
+    hot = measure_lookup(rows, ["key"]).hot_keys(tasks=500)
+    assert sorted(key for (key,) in rows_of(hot.select("key"))) == list(range(n_hot))
+
+
 def test_every_pair_of_a_hot_key_meets_exactly_once(spark, crowded):
     left = small_frame(spark, HOT_ROWS, "key int, l int")
     right = small_frame(spark, HOT_ROWS[:200], "key int, r int")

@@ -104,7 +104,7 @@ def test_copies_of_one_cell_are_not_mistaken_for_work(spark):
     copies = spark.range(300_000).selectExpr(
         "if(id % 3 = 0, 5, id) AS row_idx", "if(id % 3 = 0, 5, id % 1000) AS col_idx", "1D AS val"
     )
-    assert Operands(copies, transpose(copies)).workload.n_pairs == 1000 * 200**2
+    assert Operands(copies, transpose(copies)).load.n_pairs == 1000 * 200**2
 
 
 def test_either_side_can_be_the_broadcast_one(spark):

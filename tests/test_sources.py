@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from matweave import Dialect, random_matrix, random_pair, read_text, stage, write_text
-from matweave.plans import skew
+from matweave.plans import load
 from matweave.queries import generators
 from matweave.session import small_frame, work_folder
 from matweave.sources.folders import MatrixSource, find_matrices, read_lines, write_lines
@@ -160,7 +160,7 @@ def test_row_lengths_of_exact_cells_vary_like_a_random_draw(spark):
 
 def test_cells_depend_on_the_seed_but_not_on_the_partitioning(spark, monkeypatch):
     first = set(rows_of(random_matrix(spark, 500, 500, 0.2)))
-    monkeypatch.setattr(skew, "SMALLEST_SHARE", 5)
+    monkeypatch.setattr(load, "SMALLEST_SHARE", 5)
     assert set(rows_of(random_matrix(spark, 500, 500, 0.2))) == first
     assert not first & set(rows_of(random_matrix(spark, 500, 500, 0.2, seed=1)))
 
