@@ -23,7 +23,7 @@ from matweave.session import build_session, stage
 from matweave.sources.folders import find_matrices
 from matweave.sources.generate import DEFAULT_SEED, catalog_specs, random_matrix, standard_catalog
 from matweave.sources.numbering import read_numbered_lines
-from matweave.sources.text import Dialect, read_text, write_text
+from matweave.sources.text import EXISTING_MODES, Dialect, read_text, write_text
 
 _ROWS_SHOWN = 100
 
@@ -185,7 +185,7 @@ def _parser() -> _Parser:
     for subparser in (generate, inputs):
         subparser.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for subparser in (generate, product):
-        subparser.add_argument("--existing", choices=("fail", "keep", "replace"), default="fail")
+        subparser.add_argument("--existing", choices=EXISTING_MODES, default="fail")
     return parser
 
 

@@ -17,7 +17,8 @@ _LEAST_SPAN = 1e-9
 
 
 def duration_micros() -> Column:
-    return F.timestamp_diff("MICROSECOND", "started_at", "ended_at")
+    """By subtraction, since ``timestampdiff`` would read both in the session's time zone."""
+    return F.expr("bigint(CAST(ended_at - started_at AS decimal(18, 6)) * 1000000)")
 
 
 def successful(launches: DataFrame) -> DataFrame:

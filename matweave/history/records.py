@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matweave.functions.text import DECIMAL, INTEGER, matches, trimmed
 from matweave.operators.quantiles import exact_medians
+from matweave.session import stage
 from matweave.sources.files import Files
 
 LINE_KEY = ["file_name", "line_no"]
@@ -79,7 +80,7 @@ def best_times(records: DataFrame) -> DataFrame:
 
 def speedups(records: DataFrame) -> DataFrame:
     """The best and median time of each scenario and method, and its gain over the baseline."""
-    timed = records.where("time_sec > 0").select("scenario", "method", "time_sec")
+    timed = stage(records.where("time_sec > 0").select("scenario", "method", "time_sec"))
     times = exact_medians(timed, ["scenario", "method"], "time_sec").toDF(
         "scenario", "method", "n_runs", "best_sec", "median_sec"
     )

@@ -7,10 +7,9 @@ from matweave.session import small_frame, stage
 from matweave.sources.files import Files
 from matweave.sources.folders import MatrixSource, folder_name, read_lines, write_lines
 from matweave.sources.generate import DEFAULT_SEED, REQUEST_KEY, generate_cells, matrix_requests
+from matweave.sources.publish import WHOLE
 from matweave.sources.text import cell_line
 
-_WHOLE = "_SUCCESS"
-
 
 def generate_inputs(specs: DataFrame, store: str, inputs: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Make both matrices of every valid request in ``specs`` as text, and publish them.
@@ -31,12 +30,12 @@ def generate_inputs(specs: DataFrame, store: str, inputs: str, seed: int = DEFAU
         return [MatrixSource(*key, f"{root}/{folder_name(*key)}") for key in sorted(regimes)]
 
     files = Files(spark)
-    missing = [source[:2] for source in sources_in(store) if not files.exists(f"{source.path}/{_WHOLE}")]
+    missing = [source[:2] for source in sources_in(store) if not files.exists(f"{source.path}/{WHOLE}")]
     if missing:
         due = requests.join(small_frame(spark, missing, "spec_name string, side string"), REQUEST_KEY)
         cells = generate_cells(due, seed, sorted({regimes[key] for key in missing}))
         lines = cells.select(F.col("spec_name").alias("scenario"), "side", cell_line())
-        write_lines(lines, store, missing, _WHOLE)
+        write_lines(lines, store, missing, WHOLE)
     write_lines(read_lines(spark, sources_in(store)), inputs, list(regimes))
 
     published = read_lines(spark, sources_in(inputs))

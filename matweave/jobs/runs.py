@@ -126,12 +126,16 @@ class RunGroup:
         self._spark, self._scenarios, self._block_size = spark, scenarios, block_size
         self._cells: dict[Dialect, DataFrame] = {}
 
+    def _title(self) -> str:
+        first, *others = self._scenarios
+        return f"{first.name} and {len(others)} more" if others else first.name
+
     def _measure(self, method: RunMethod) -> list[RunRecord]:
         if method.dialect not in self._cells:
             self._cells[method.dialect] = load_cells(self._spark, self._scenarios, method.dialect)
         left, right = sides(self._cells[method.dialect])
         started = time.perf_counter()
-        with labelled_run(self._spark, "+".join(name for name, *_ in self._scenarios), method.label):
+        with labelled_run(self._spark, self._title(), method.label):
             counts = dict(method.count(left, right, self._block_size).collect())
         seconds = time.perf_counter() - started
 
@@ -156,7 +160,7 @@ class RunGroup:
         try:
             return self._measure(method)
         except Exception:
-            _log.exception("%s failed on %d scenarios", method_name, len(self._scenarios))
+            _log.exception("%s failed on %s", method_name, self._title())
         if len(self._scenarios) == 1:
             return [RunRecord(self._scenarios[0].name, method.label, FAILED_TIME, 0)]
         middle = len(self._scenarios) // 2

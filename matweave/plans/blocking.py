@@ -20,7 +20,7 @@ def occupancy(
     """The coordinates, used rows, used columns and ``fill`` of every non-empty block."""
     blocks = {name: block_of(axis, block_size) for name, axis in zip(BLOCK_KEY, COORDINATES, strict=True)}
     return (
-        line_lengths(cells.withColumns(blocks), [*by, *BLOCK_KEY])
+        line_lengths(pattern(cells, by).withColumns(blocks), [*by, *BLOCK_KEY])
         .groupBy(*by, *BLOCK_KEY)
         .agg(
             F.sum(along("row_idx")).alias("n_cells"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matweave.functions.numeric import size_from, sum_or_zero
-from matweave.operators.cells import COORDINATES
+from matweave.operators.cells import COORDINATES, pattern
 from matweave.session import stage
 
 
@@ -21,9 +21,8 @@ def dimensions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def line_lengths(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n`` distinct coordinates for every row and every column; the other index is null."""
-    coordinates = cells.select(*by, *COORDINATES).distinct()
-    lines = coordinates.groupingSets([[*by, axis] for axis in COORDINATES], *by, *COORDINATES)
+    """The ``n`` cells of every row and every column of canonical matrices; the other index is null."""
+    lines = cells.groupingSets([[*by, axis] for axis in COORDINATES], *by, *COORDINATES)
     return lines.agg(F.count("*").alias("n"))
 
 
@@ -37,7 +36,7 @@ def profile(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     last_row, last_col, nnz = F.max("row_idx"), F.max("col_idx"), sum_or_zero(along("row_idx"))
     density = F.when((last_row >= 0) & (last_col >= 0), nnz / (last_row + 1.0) / (last_col + 1.0))
     return (
-        line_lengths(cells, by)
+        line_lengths(pattern(cells, by), by)
         .groupBy(*by)
         .agg(
             size_from(last_row).alias("n_rows"),

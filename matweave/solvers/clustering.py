@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from matweave.operators.cells import CELL_COLUMNS, canonical, magnitudes, transpose
 from matweave.plans.load import task_count
 from matweave.plans.skew import lookup
-from matweave.session import stage
-from matweave.solvers.iteration import Checkpoints, NotConverged
+from matweave.session import Checkpoints, stage
+from matweave.solvers.iteration import NotConverged
 
 # A row has settled when its largest value exceeds the sum of its squares by less than this.
 _SETTLED = 1e-3

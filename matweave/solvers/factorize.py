@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from matweave.functions.draws import normal, uniform
 from matweave.operators.cells import canonical, magnitudes
 from matweave.plans.skew import PinnedRows, lookup
-from matweave.session import stage
-from matweave.solvers.iteration import Checkpoints
+from matweave.session import Checkpoints, stage
 
 _COORDINATE_SWEEPS = 30
 # A squared error below this share of the squared norm counts as an exact fit.

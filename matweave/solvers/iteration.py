@@ -1,35 +1,15 @@
-"""What all iterative methods share: saved state, and a matrix ready for repeated products."""
+"""What the iterative methods share."""
 
-from collections import deque
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.plans.skew import PinnedRows
-from matweave.session import stage, work_folder
-from matweave.sources.files import Files, OwnFolder
 
 
 class NotConverged(RuntimeError):
     """An iterative method used up its iterations before it reached its tolerance."""
 
 
-class Checkpoints:
-    """Saves the state of each iteration to the shared folder and removes those it has outlived."""
-
-    def __init__(self, spark: SparkSession):
-        self._files, self._parent = Files(spark), work_folder(spark)
-        self._saved: deque[OwnFolder] = deque()
-
-    def save(self, state: DataFrame) -> DataFrame:
-        """``state`` without lineage. It stays readable until the next but one is saved."""
-        self._saved.append(self._files.own_folder(self._parent, "iteration"))
-        saved = stage(state, self._saved[-1].path)
-        if len(self._saved) > 2:
-            self._saved.popleft().remove()
-        return saved
-
-
 class LinearMap(PinnedRows):
     """A staged, canonical matrix that stays in place while vectors, keyed by ``idx``, come to it."""
 

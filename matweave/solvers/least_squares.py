@@ -11,8 +11,8 @@ from matweave.operators.cells import canonical, transpose, unused_index
 from matweave.operators.chains import times_vector
 from matweave.operators.gram import used_shape
 from matweave.plans.skew import lookup
-from matweave.session import small_frame, stage
-from matweave.solvers.iteration import Checkpoints, LinearMap, NotConverged
+from matweave.session import Checkpoints, small_frame, stage
+from matweave.solvers.iteration import LinearMap, NotConverged
 from matweave.solvers.narrow import MAX_WIDTH, collect_moments
 
 _FIT_SCHEMA = "col_idx bigint, weight double, intercept double, n_rows bigint, rmse double"

@@ -12,8 +12,8 @@ from matweave.functions.draws import normal
 from matweave.operators.cells import canonical, scale, transpose, unused_index
 from matweave.operators.gram import used_shape
 from matweave.plans.skew import lookup
-from matweave.session import small_frame, stage
-from matweave.solvers.iteration import Checkpoints, LinearMap, NotConverged
+from matweave.session import Checkpoints, small_frame, stage
+from matweave.solvers.iteration import LinearMap, NotConverged
 from matweave.solvers.narrow import MAX_WIDTH, collect_moments
 
 # Vectors iterated beyond those wanted; they speed up the last wanted one.

@@ -12,8 +12,8 @@ from matweave.functions.numeric import sum_or_zero
 from matweave.operators.cells import indices, magnitudes, pattern, transpose
 from matweave.operators.operands import Operands
 from matweave.plans.skew import lookup
-from matweave.session import small_frame, stage
-from matweave.solvers.iteration import Checkpoints, LinearMap
+from matweave.session import Checkpoints, small_frame, stage
+from matweave.solvers.iteration import LinearMap
 
 # A search that lasts this many iterations tries to double its stride. It does so as long as
 # squaring the steps takes no more than this many terms for each cell of the original matrix.

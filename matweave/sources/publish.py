@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from matweave.sources.files import Files
 
 REPLACED = "_replaced"
+# The usual marker of a folder that was written to the end.
+WHOLE = "_SUCCESS"
 
 
 def publish_folders(

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from matweave.functions.text import DECIMAL, HEXADECIMAL, INTEGER, matches
 from matweave.operators.cells import complete
+from matweave.sources.files import Files
+from matweave.sources.publish import WHOLE, publish_folders
+
+EXISTING_MODES = ("fail", "keep", "replace")
 
 _PLAIN_VALUE = rf"(?:{DECIMAL}|[+-]?(?i:nan|inf|infinity))"
 _JAVA_VALUE = rf"(?:(?:{DECIMAL}|{HEXADECIMAL})[dDfF]?|[+-]?(?:NaN|Infinity))"
@@ -97,12 +101,16 @@ def write_text(cells: DataFrame, path: str, existing: str = "fail") -> None:
     """Write the complete cells as a folder of text files.
 
     ``existing`` says what happens to a folder that is already there: ``fail``, ``keep`` it
-    untouched, or ``replace`` it.
+    untouched, or ``replace`` it once the new one is whole, in the way of ``publish_folders``.
     """
-    modes = {"fail": "errorifexists", "keep": "ignore", "replace": "overwrite"}
-    if existing not in modes:
-        raise ValueError(f"existing must be one of {', '.join(modes)}, not {existing!r}")
-    complete(cells).select(cell_line()).write.mode(modes[existing]).text(path)
+    if existing not in EXISTING_MODES:
+        raise ValueError(f"existing must be one of {', '.join(EXISTING_MODES)}, not {existing!r}")
+    if existing == "replace" or not Files(cells.sparkSession).exists(path):
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        lines = complete(cells).select(cell_line())
+        publish_folders(lines, [], lambda: name, parent if slash else ".", "text", [name], WHOLE)
+    elif existing == "fail":
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str, dialect: Dialect = Dialect.STRICT) -> DataFrame:

@@ -9,15 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from matweave.operators.cells import CELL_SCHEMA, COORDINATES, canonical, finite, sides
 from matweave.operators.product import multiply
 from matweave.plans.skew import lookup
-from matweave.session import stage
+from matweave.session import Checkpoints
 from matweave.sources.merge_table import summed
 from matweave.streaming.base import StreamJob
 
 
-def _at(cells: DataFrame, axis: str, indices: DataFrame) -> DataFrame:
-    return stage(lookup(cells, indices.toDF(axis).distinct(), [axis], COORDINATES, "left_semi"))
-
-
 class _RunningProduct(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -48,6 +44,11 @@ class TwoSidedProduct(_RunningProduct):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._inputs = self._table("inputs", f"side string, {CELL_SCHEMA}", summed(["side", *COORDINATES]))
+        self._scratch = Checkpoints(spark)
+
+    def _at(self, cells: DataFrame, axis: str, indices: DataFrame) -> DataFrame:
+        met = lookup(cells, indices.toDF(axis).distinct(), [axis], COORDINATES, "left_semi")
+        return self._scratch.save(met)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         """Add new * new, new * old and old * new, in which every pair of cells occurs once."""
@@ -58,7 +59,7 @@ class TwoSidedProduct(_RunningProduct):
         added = multiply(new_left, new_right, is_canonical=True)
         if not earlier.isEmpty():
             # Of the earlier cells, only those at an inner index of this batch go any further.
-            met_right = _at(old_right, "row_idx", new_left.select("col_idx"))
-            met_left = _at(old_left, "col_idx", new_right.select("row_idx"))
+            met_right = self._at(old_right, "row_idx", new_left.select("col_idx"))
+            met_left = self._at(old_left, "col_idx", new_right.select("row_idx"))
             added = added.union(multiply(new_left, met_right)).union(multiply(met_left, new_right))
         self._product.merge(batch, added)

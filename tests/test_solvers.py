@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from matweave.queries import solvers
+from matweave.session import Checkpoints
 from matweave.solvers.clustering import markov_clusters
 from matweave.solvers.factorize import complete_low_rank, factor_entries, nonnegative_low_rank, predict_cells
-from matweave.solvers.iteration import Checkpoints, NotConverged
+from matweave.solvers.iteration import NotConverged
 from matweave.solvers.least_squares import fit_linear, ridge_solve
 from matweave.solvers.spectral import principal_scores, singular_vectors
 from matweave.solvers.walks import dominant_vector, hops_to, pagerank

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from matweave import Dialect, random_matrix, random_pair, read_text, stage, write_text
@@ -41,12 +40,14 @@ def test_text_round_trip_keeps_every_bit(spark, tmp_path, dialect):
 def test_existing_folder_is_refused_kept_or_replaced(spark, tmp_path):
     folder, old, new = str(tmp_path / "m"), [(0, 0, 1.0)], [(5, 5, 2.0)]
     write_text(matrix(spark, old), folder, "keep")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         write_text(matrix(spark, new), folder)
     write_text(matrix(spark, new), folder, "keep")
     assert rows_of(read_text(spark, folder)) == old
     write_text(matrix(spark, new), folder, "replace")
     assert rows_of(read_text(spark, folder)) == new
+    write_text(read_text(spark, folder), folder, "replace")
+    assert rows_of(read_text(spark, folder)) == new
 
 
 def test_any_name_survives_as_a_folder(spark, tmp_path):
