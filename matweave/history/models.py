@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matweave.history.launches import successful, with_scenario
-from matweave.history.records import SUM_METHOD, TIME_COLUMNS
+from matweave.history.records import PRODUCT_METHODS, TIME_COLUMNS
+from matweave.session import stage
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -26,10 +27,21 @@ _TYPICAL = {
     "memory_mb": 4096,
     "block_size": 1000,
 }
-# Values of ln(work) where a curve may bend: small runs are all overhead, large ones all work.
-_BENDS = (14, 17, 20, 23)
+# The terms of a curve, over logarithms. Small runs are all overhead and large ones all work, so the
+# curve may bend, and resources matter with the ``load``. The best block size depends on the size.
+_TERMS = [
+    "1D",
+    "work",
+    *(f"greatest(work - {bend}, 0)" for bend in (14, 17, 20, 23)),
+    "area",
+    "greatest(least(work, area) - 14, 0)",
+    *("more_cores", "more_cores * load", "more_memory"),
+    *("larger_blocks", "larger_blocks * larger_blocks * load", "larger_blocks * size * load"),
+]
 # Bounds on the logarithm of a predicted time, which keep it positive and finite.
 _LOG_SECONDS_LIMIT = 50.0
+# Further decimals of a score depend on the order in which the tasks of the training finished.
+_DECIMALS = 6
 _SETTINGS = ["method_name", "cores", "memory_mb", "block_size"]
 
 
@@ -38,28 +50,22 @@ def _with_features(launches: DataFrame) -> DataFrame:
         name: f"ln(if({name} > 0 AND {name} < double('inf'), {name}, {typical}))"
         for name, typical in _TYPICAL.items()
     }
-    work = f"{ln['n_rows']} + 2 * {ln['n_cols']} + 2 * {ln['density']}"
-    cores, memory, block = (f"({ln[name]} - ln({_TYPICAL[name]}))" for name in _SETTINGS[1:])
-    shared = [
-        "1D",
-        work,
-        *(f"greatest({work} - {bend}, 0)" for bend in _BENDS),
-        f"{ln['n_rows']} + {ln['n_cols']}",
-        cores,
-        f"{cores} * greatest({work} - {_BENDS[0]}, 0)",
-        memory,
-        block,
-        f"{block} * {block}",
-    ]
-    own = (
-        f"if(method_name = '{method}', shared, array_repeat(0D, {len(shared)}))"
-        for method in TIME_COLUMNS
-    )
-    return (
-        launches.withColumn("shared", F.expr(f"array({', '.join(shared)})"))
-        .withColumn("features", array_to_vector(F.expr(f"concat(shared, {', '.join(own)})")))
-        .drop("shared")
+    own_terms = (
+        f"if(method_name = '{method}', terms, array_repeat(0D, {len(_TERMS)}))" for method in TIME_COLUMNS
     )
+    described = launches.selectExpr(
+        "*",
+        f"{ln['n_rows']} + {ln['n_cols']} AS area",
+        f"{ln['n_rows']} + 2 * {ln['n_cols']} + 2 * {ln['density']} AS work",
+        "least(greatest((work - 14) / 6, 0), 1) AS load",
+        f"least(greatest({ln['n_cols']} - 8.5, -3), 3) AS size",
+        f"{ln['cores']} - ln({_TYPICAL['cores']}) AS more_cores",
+        f"{ln['memory_mb']} - ln({_TYPICAL['memory_mb']}) AS more_memory",
+        f"{ln['block_size']} - ln({_TYPICAL['block_size']}) AS larger_blocks",
+    ).withColumn("terms", F.expr(f"array({', '.join(_TERMS)})"))
+    # The first copy of the terms is shared, so a method without history gets the common curve.
+    features = array_to_vector(F.expr(f"concat(terms, {', '.join(own_terms)})"))
+    return described.select(*launches.columns, features.alias("features"))
 
 
 def fit_run_time(launches: DataFrame) -> Scorer:
@@ -72,7 +78,7 @@ def fit_run_time(launches: DataFrame) -> Scorer:
 
     def score(planned: DataFrame) -> DataFrame:
         scored = model.transform(_with_features(planned))
-        return scored.select(*planned.columns, F.exp(bounded).alias("predicted_sec"))
+        return scored.select(*planned.columns, F.exp(F.round(bounded, _DECIMALS)).alias("predicted_sec"))
 
     return score
 
@@ -92,7 +98,8 @@ def fit_failure_risk(launches: DataFrame) -> Scorer:
 
     def score(planned: DataFrame) -> DataFrame:
         scored = model.transform(_with_features(planned))
-        return scored.select(*planned.columns, vector_to_array("probability")[1].alias("risk"))
+        risk = F.round(vector_to_array("probability")[1], _DECIMALS)
+        return scored.select(*planned.columns, risk.alias("risk"))
 
     return score
 
@@ -104,13 +111,12 @@ def recommend(launches: DataFrame, catalog: DataFrame, max_risk: float = 0.1) ->
     sums one and does not compete. The fastest candidate within ``max_risk`` wins. If none
     ``is_safe``, the least risky one does. ``n_past_launches`` is 0 for an untried scenario.
     """
-    history = with_scenario(launches, catalog)
+    history = stage(with_scenario(launches, catalog))
     proven = (
         successful(history)
-        .where((F.col("method_name") != SUM_METHOD) & F.expr("cores > 0 AND memory_mb > 0"))
+        .where(F.col("method_name").isin(PRODUCT_METHODS) & F.expr("cores > 0 AND memory_mb > 0"))
         .groupBy("method_name", *(F.floor(F.log2(name)) for name in _SETTINGS[1:]))
         .agg(F.max(F.struct(*_SETTINGS)).alias("setup"))
-        .where(F.col("method_name").isin(list(TIME_COLUMNS)))
     )
     # One setup per known method and doubling of each setting: a short list at any history size.
     setups = proven.agg(F.collect_list("setup")).scalar()

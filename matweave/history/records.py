@@ -21,6 +21,7 @@ TIME_COLUMNS = {
 }
 BASELINE_METHOD = "naive"
 SUM_METHOD = "declarative"
+PRODUCT_METHODS = [name for name in TIME_COLUMNS if name != SUM_METHOD]
 
 _RECORD = rf"\s*+[^#,][^,]*+,[^,]++,{DECIMAL}(?:,{INTEGER})?\s*+"
 
@@ -88,15 +89,14 @@ def speedups(records: DataFrame) -> DataFrame:
 
 
 def count_agreement(records: DataFrame) -> DataFrame:
-    """Per scenario, how far the successful runs of the counting methods agree on ``nnz``."""
-    counting = [name for name in TIME_COLUMNS if name != SUM_METHOD]
+    """Per scenario, how far the successful runs of the methods that form the product agree on ``nnz``."""
     votes = (
         records.where("time_sec > 0 AND nnz IS NOT NULL")
-        .where(F.col("method").isin(counting))
+        .where(F.col("method").isin(PRODUCT_METHODS))
         .groupBy("scenario", "nnz")
         .agg(F.count("*").alias("n"), F.collect_set("method").alias("methods"))
     )
-    used = (F.max(F.array_contains("methods", name).cast("long")) for name in counting)
+    used = (F.max(F.array_contains("methods", name).cast("long")) for name in PRODUCT_METHODS)
     return votes.groupBy("scenario").agg(
         F.sum("n").alias("n_records"),
         sum(used).alias("n_methods"),

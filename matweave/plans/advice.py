@@ -52,8 +52,9 @@ class Tiling(NamedTuple):
         return max(1, math.ceil((self.n_left / rows + self.n_right / cols) / tile_cells))
 
     def fits(self, tile_cells: int) -> bool:
-        """Whether a task can hold a typical pair of blocks, the least that it is ever given."""
-        return self.block_size * self.n_shipped <= tile_cells * self.n_strip_pairs
+        """Whether a block is not needlessly larger than the product, and a task can hold two of them."""
+        is_needed = self.block_size < 2 * max(self.height, self.width)
+        return is_needed and self.block_size * self.n_shipped <= tile_cells * self.n_strip_pairs
 
     def pairing_work(self) -> float:
         """The cost of joining the strips and sending the pairs to their tiles."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matweave.operators.cells import canonical
 from matweave.queries.dataset import finite_matrix, finite_vector, matrices
-from matweave.solvers import clustering, factorize, least_squares, spectral, walks
+from matweave.solvers import clustering, completion, least_squares, nonnegative, spectral, walks
 
 
 def power_iteration(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,12 +56,12 @@ def matrix_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hold out every tenth diagonal of X, learn rank 3 from the rest, and predict what was held."""
     cells = finite_matrix(spark, sf_dir, "tall_cells")
     is_held_out = F.pmod("row_idx", 10) == F.pmod("col_idx", 10)
-    model = factorize.complete_low_rank(cells.where(~is_held_out), rank=3)
-    predictions = factorize.predict_cells(model, canonical(cells.where(is_held_out)))
+    model = completion.fit_low_rank(cells.where(~is_held_out), rank=3)
+    predictions = completion.predict_cells(model, canonical(cells.where(is_held_out)))
     return predictions.withColumnRenamed("val", "actual")
 
 
 def nonnegative_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The magnitudes of X as a product of two non-negative matrices of rank 3."""
     cells = finite_matrix(spark, sf_dir, "tall_cells")
-    return factorize.factor_entries(factorize.nonnegative_low_rank(cells, rank=3))
+    return nonnegative.fit_nonnegative(cells, rank=3).entries()

@@ -66,7 +66,7 @@ def fullest_column(cells: DataFrame) -> int | None:
     """The column with the most coordinates, ties to the smaller index; None without cells."""
     lengths = pattern(cells).groupBy("col_idx").count()
     fullest = lengths.orderBy(F.desc("count"), "col_idx").first()
-    return fullest and fullest.col_idx
+    return None if fullest is None else fullest.col_idx
 
 
 def _doubled(steps: DataFrame, reached: DataFrame, budget: int) -> DataFrame | None:
@@ -98,7 +98,8 @@ def hops_to(cells: DataFrame, target: int | None) -> DataFrame:
             if frontier.where(F.col("hops") == depth).isEmpty():
                 break
             if len(levels) == _MAX_LEVEL_TABLES:
-                levels = [reached := stage(reached)]
+                reached = stage(reached)
+                levels = [reached]
             longer = None if iteration % _ITERATIONS_PER_STRIDE else _doubled(steps, reached, budget)
             if longer is not None:
                 pinned.close()

@@ -85,7 +85,7 @@ def test_run_time_model_beats_the_median_of_each_method(spark):
     def error(predicted):
         return np.abs(np.log(predicted / scored.actual_sec)).mean()
 
-    assert error(scored.predicted_sec) < 0.5 * error(medians)
+    assert error(scored.predicted_sec) < 0.25 * error(medians)
 
 
 def test_failure_model_ranks_failures_above_successes_and_repeats_itself(spark):

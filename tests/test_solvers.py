@@ -9,9 +9,10 @@ import pytest
 from matweave.queries import solvers
 from matweave.session import Checkpoints
 from matweave.solvers.clustering import markov_clusters
-from matweave.solvers.factorize import complete_low_rank, factor_entries, nonnegative_low_rank, predict_cells
+from matweave.solvers.completion import fit_low_rank, predict_cells
 from matweave.solvers.iteration import NotConverged
 from matweave.solvers.least_squares import fit_linear, ridge_solve
+from matweave.solvers.nonnegative import fit_nonnegative
 from matweave.solvers.spectral import principal_scores, singular_vectors
 from matweave.solvers.walks import dominant_vector, hops_to, pagerank
 from tests.support import (
@@ -231,7 +232,7 @@ def test_completion_beats_column_means_on_held_out_cells(spark):
 
 def test_completion_predicts_unseen_rows_and_columns(spark, either_scale):
     array = np.outer(np.arange(-10.0, 11), [1, 2, -1, 3]) + [5, 0, 1, 2]
-    model = complete_low_rank(matrix(spark, cells_of(array)[1:]), rank=1, max_iterations=4)
+    model = fit_low_rank(matrix(spark, cells_of(array)[1:]), rank=1, max_iterations=4)
     wanted = matrix(spark, [(0, 0, 0.0), (0, 9, 0.0), (99, 0, 0.0)])
     predicted = {row[:2]: row[3] for row in rows_of(predict_cells(model, wanted))}
     assert predicted == pytest.approx({(0, 0): array[0, 0], (0, 9): 0.0, (99, 0): 5.0}, abs=0.3)
@@ -246,4 +247,4 @@ def test_nonnegative_factors_are_near_the_best_of_their_rank(spark):
 def test_nonnegative_factors_of_an_exactly_low_rank_matrix(spark, rank):
     rng = np.random.default_rng(4)
     cells = cells_of(rng.random((40, rank)) @ rng.random((rank, 8)))
-    assert_good_factors(rows_of(factor_entries(nonnegative_low_rank(matrix(spark, cells), 3))), cells)
+    assert_good_factors(rows_of(fit_nonnegative(matrix(spark, cells), 3).entries()), cells)
