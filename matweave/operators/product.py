@@ -15,6 +15,9 @@ from matweave.operators.operands import Operands
 from matweave.operators.tiled import TiledProduct
 from matweave.plans.advice import BROADCAST_CELLS
 
+# No row of a matrix with this few cells can overload a task.
+_SHORT_MATRIX = 500_000
+
 
 class Product(NamedTuple):
     """The cells of a product and the method that computes them."""
@@ -29,17 +32,17 @@ def _naive(operands: Operands) -> DataFrame:
 
 def _times_small(operands: Operands, large: DataFrame, small: DataFrame) -> DataFrame:
     """Gather each row of ``large`` in one task, which then sums its terms without a shuffle."""
-    by, keys = operands.by, [*operands.by, "col_idx"]
-    factors = operands.merged(small).selectExpr(
-        *by, "row_idx AS col_idx", "col_idx AS target", "val AS factor"
-    )
-    # Only cells with a partner move, so no row is longer than the small matrix.
-    met = operands.merged(large.join(F.broadcast(factors), keys, "left_semi"))
-    terms = (
-        met.repartition(operands.load.tasks(), *by, "row_idx")
-        .join(F.broadcast(factors), keys)
-        .selectExpr(*by, "row_idx", "target AS col_idx", "val * factor AS val")
+    by, keys, load = operands.by, [*operands.by, "col_idx"], operands.load
+    factors = F.broadcast(
+        operands.merged(small).selectExpr(*by, "row_idx AS col_idx", "col_idx AS target", "val AS factor")
     )
+    if max(load.n_left, load.n_right) > _SHORT_MATRIX:
+        # Only merged cells with a partner move, so no row is longer than the small matrix.
+        met = operands.merged(large.join(factors, keys, "left_semi"))
+        rows = met.repartition(load.tasks(), *by, "row_idx")
+    else:
+        rows = operands.merged(large.repartition(load.tasks(), *by, "row_idx"))
+    terms = rows.join(factors, keys).selectExpr(*by, "row_idx", "target AS col_idx", "val * factor AS val")
     return canonical(terms, by)
 
 

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from matweave.functions.draws import choice
 from matweave.operators.cells import COORDINATES, pattern, sides, transpose
 from matweave.operators.product import multiply
+from matweave.plans.load import SMALLEST_SHARE
 from matweave.plans.profiles import line_lengths
-from matweave.plans.skew import balanced_join, lookup
+from matweave.plans.skew import lookup
 from matweave.session import stage
 
 # The least number of result cells that an estimate rests on, for a standard error of 1.6%.
 _SAMPLED_CELLS = 4000
 
 
-def _lane_counts(cells: DataFrame, by: list[str]) -> DataFrame:
-    """How thinly each product can be sampled, from two lower bounds on its number of cells.
+def _inner_figures(cells: DataFrame, by: list[str]) -> DataFrame:
+    """Per pair: its ``terms``, the ``most_terms`` of an inner index, and a bound on a cell's terms.
 
-    The terms of one inner index all fall on different cells. And no cell has more terms than the
-    longest row of A or the longest column of B.
+    A long inner index that occurs on one side only gets a row of its own, as ``unmatched``.
     """
     lines = line_lengths(cells, [*by, "side"]).selectExpr(
         *by,
@@ -28,13 +28,15 @@ def _lane_counts(cells: DataFrame, by: list[str]) -> DataFrame:
         "if(side = 'A', n, 0) AS n_a",
         "if(side = 'B', n, 0) AS n_b",
     )
-    # The outer lines of a pair have no inner index and so share one row, which holds their maxima.
+    # Rows of A and columns of B have no inner index and so share one row, which gets the longest.
     longest = lines.groupBy(*by, "inner_idx").agg(F.max("n_a").alias("a"), F.max("n_b").alias("b"))
     terms = F.expr("if(inner_idx IS NULL, 0, double(a) * b)")
-    deepest = F.max(F.expr("if(inner_idx IS NULL, least(a, b), 1)"))
-    at_least = F.greatest(F.max(terms), F.try_divide(F.sum(terms), deepest))
-    lanes = F.greatest(F.floor(at_least / _SAMPLED_CELLS), F.lit(1))
-    return longest.groupBy(*by).agg(lanes.alias("lanes"))
+    unmatched = F.expr(f"if(least(a, b) = 0 AND a + b > {SMALLEST_SHARE}, inner_idx, NULL) AS unmatched")
+    return longest.groupBy(*by, unmatched).agg(
+        F.sum(terms).alias("terms"),
+        F.max(terms).alias("most_terms"),
+        F.expr("max(if(inner_idx IS NULL, least(a, b), 0)) AS terms_per_cell"),
+    )
 
 
 def estimate_nnz(cells: DataFrame, by: Sequence[str], seed: int = 0) -> DataFrame:
@@ -42,28 +44,32 @@ def estimate_nnz(cells: DataFrame, by: Sequence[str], seed: int = 0) -> DataFram
 
     Rows of A and columns of B are hashed into lanes, and only those of the same lane are joined.
     That finds each result cell with probability 1 / lanes, pairwise independently, at that
-    fraction of the terms (after Amossen, Campagna and Pagh, 2010). Small products have one lane
-    and are counted exactly. Rows without indices only keep their group in the result.
+    fraction of the terms (after Amossen, Campagna and Pagh, 2010). The number of lanes follows from
+    lower bounds on the answer, so a small product has one lane and is counted exactly.
+
+    Rows without indices only keep their group in the result.
     """
     by = list(by)
-    every_row = stage(cells.select(*by, "side", *COORDINATES).distinct())
-    cells = every_row.dropna(subset=COORDINATES)
-    left, right = sides(lookup(cells, stage(_lane_counts(cells, by)), by, COORDINATES))
+    cells = stage(cells.select(*by, "side", *COORDINATES).distinct())
+    figures = stage(_inner_figures(cells, by))
+    n_figures = figures.count()
+    at_least = F.expr("greatest(max(most_terms), try_divide(sum(terms), max(terms_per_cell)))")
+    lanes = figures.groupBy(*by).agg(F.greatest(F.floor(at_least / _SAMPLED_CELLS), F.lit(1)).alias("lanes"))
+    # Lanes spread every inner index that has terms. Long ones without any are kept out of the join.
+    unmatched = figures.selectExpr(*by, "unmatched AS inner_idx")
 
     def laned(matrix: DataFrame, inner: str, outer: str) -> DataFrame:
-        lane = choice(F.col("lanes"), F.lit(seed), F.lit(outer), outer)
-        return matrix.withColumnRenamed(inner, "inner_idx").withColumn("lane", lane)
-
-    sampled = balanced_join(
-        laned(left, "col_idx", "row_idx"),
-        laned(right, "row_idx", "col_idx").drop("lanes"),
-        ["inner_idx", "lane", *by],
-        "row_idx",
-        "col_idx",
+        keyed = lookup(matrix.withColumnRenamed(inner, "inner_idx"), lanes, by, [outer], "inner", n_figures)
+        keyed = lookup(keyed, unmatched, [*by, "inner_idx"], [outer], "left_anti", n_figures)
+        return keyed.withColumn("lane", choice(F.col("lanes"), F.lit(seed), F.lit(outer), outer))
+
+    left, right = sides(cells)
+    sampled = laned(left, "col_idx", "row_idx").join(
+        laned(right, "row_idx", "col_idx").drop("lanes").hint("merge"), ["inner_idx", "lane", *by]
     )
     found = sampled.select(*by, "lanes", *COORDINATES).distinct().drop(*COORDINATES)
-    nothing = every_row.select(*by, F.lit(0).alias("lanes"))
-    return found.unionByName(nothing).groupBy(*by).agg(F.sum("lanes").alias("nnz_estimate"))
+    every_group = lanes.withColumn("lanes", F.lit(0))
+    return found.unionByName(every_group).groupBy(*by).agg(F.sum("lanes").alias("nnz_estimate"))
 
 
 def _left_first_cost(label: str, first: DataFrame, second: DataFrame, third: DataFrame):

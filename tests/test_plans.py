@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matweave import random_pair, stage
+from matweave import random_pair, stage, transpose
 from matweave.operators.cells import as_sides
 from matweave.plans.advice import BLOCK_SIZES
 from matweave.plans.estimates import estimate_nnz
@@ -72,6 +72,13 @@ def test_sampled_estimate_is_close(spark, size, density):
     assert estimate.nnz_estimate == pytest.approx(truth, rel=0.08)
 
 
+def test_estimate_of_a_huge_product_with_a_long_unmatched_column(spark):
+    n = 100_000
+    columns = spark.range(2 * n).selectExpr("id div 2 AS row_idx", "id % 2 AS col_idx", "1D AS val")
+    pair = as_sides(columns, transpose(columns.where("col_idx = 0"))).withColumn("name", F.lit("x"))
+    assert estimate_nnz(pair, ["name"]).first().nnz_estimate == pytest.approx(n * n, rel=0.08)
+
+
 def test_estimates_of_all_scenarios_are_close(spark):
     folder = dataset("sf0.1")
     truth = {row["scenario"]: row["nnz"] for row in run_sql(folder, runs.NAIVE_PRODUCT_RUN_SQL).to_pylist()}
