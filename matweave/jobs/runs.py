@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +78,9 @@ def _nonzero_cells(left: DataFrame, right: DataFrame, block_size: int) -> DataFr
     return _counted(drop_zeros(multiply(left, right, "broadcast", by=BY_SCENARIO)))
 
 
-def _cells_nonzero_in_a_block(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
-    return TiledProduct(Operands(left, right, BY_SCENARIO, block_size), drop_zero_blocks=True).count()
-
-
-def _stored_block_cells(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
-    return TiledProduct(Operands(left, right, BY_SCENARIO, block_size)).count()
+def _block_cells(left: DataFrame, right: DataFrame, block_size: int, drop_zero_blocks=False) -> DataFrame:
+    operands = Operands(left, right, BY_SCENARIO, block_size)
+    return operands.named(TiledProduct(operands, drop_zero_blocks).count())
 
 
 class RunMethod(NamedTuple):
@@ -97,8 +95,8 @@ class RunMethod(NamedTuple):
 RUN_METHODS = {
     "naive": RunMethod(Dialect.STRICT, _stored_cells, "naive"),
     "broadcast": RunMethod(Dialect.STRICT, _nonzero_cells, "broadcast_csr", "broadcast_opt"),
-    "block": RunMethod(Dialect.STRICT, _cells_nonzero_in_a_block, "block_sparse"),
-    "lenient_block": RunMethod(Dialect.LENIENT, _stored_block_cells, "block_best_v6"),
+    "block": RunMethod(Dialect.STRICT, partial(_block_cells, drop_zero_blocks=True), "block_sparse"),
+    "lenient_block": RunMethod(Dialect.LENIENT, _block_cells, "block_best_v6"),
 }
 
 

@@ -31,16 +31,25 @@ class Operands:
         block_size: int | None = None,
         is_canonical: bool = False,
     ):
-        self.spark, self.by, self._is_canonical = left.sparkSession, list(by), is_canonical
-        self.left = complete(left).selectExpr(*by, *CELL_COLUMNS)
-        self.right = complete(right).selectExpr(*by, *CELL_COLUMNS)
-        workload = measure_product(self.left, self.right, by, block_size)
+        self.spark, self._is_canonical = left.sparkSession, is_canonical
+        # Under neutral names the caller's columns cannot clash with those that a method adds.
+        self._names = {f"_pair_{at}": name for at, name in enumerate(by)}
+        self.by = list(self._names)
+        self.left, self.right = (
+            complete(cells).select(*by, *CELL_COLUMNS).toDF(*self.by, *CELL_COLUMNS)
+            for cells in (left, right)
+        )
+        workload = measure_product(self.left, self.right, self.by, block_size)
         if workload.is_inflated and not is_canonical:
             self.left, self.right = stage(self.merged(self.left)), stage(self.merged(self.right))
             self._is_canonical = True
-            workload = measure_product(self.left, self.right, by, block_size)
+            workload = measure_product(self.left, self.right, self.by, block_size)
         self.load, _, self.best_method, self.tiling = workload
 
+    def named(self, result: DataFrame) -> DataFrame:
+        """A result with its ``by`` columns under the caller's names again."""
+        return result.withColumnsRenamed(self._names)
+
     def merged(self, cells: DataFrame) -> DataFrame:
         """Cells of either matrix in canonical form."""
         return cells if self._is_canonical else canonical(cells, self.by)
@@ -72,6 +81,5 @@ class Operands:
         """One row per multiplication A(row, inner) * B(inner, col), with both factors."""
         left, right, layout = self.aligned(self.load.tasks())
         pairs = layout.join(left.withColumnRenamed("val", "a_val"), right.withColumnRenamed("val", "b_val"))
-        return pairs.selectExpr(
-            *self.by, "row_idx", "inner_idx", "col_idx", "a_val", "b_val", "a_val * b_val AS val"
-        )
+        factors = "a_val", "b_val", "a_val * b_val AS val"
+        return pairs.selectExpr(*self.by, "row_idx", "inner_idx", "col_idx", *factors)

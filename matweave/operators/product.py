@@ -71,7 +71,8 @@ def multiply_measured(
         method = operands.best_method
     if method == "broadcast" and min(operands.load.n_left, operands.load.n_right) > broadcast_cells:
         method = "block" if operands.best_method == "block" else "naive"
-    return Product(method, _METHODS[method](operands).select(*operands.by, *CELL_COLUMNS))
+    cells = _METHODS[method](operands).select(*operands.by, *CELL_COLUMNS)
+    return Product(method, operands.named(cells))
 
 
 def plan_product(

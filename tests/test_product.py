@@ -50,6 +50,18 @@ def test_empty_side_gives_no_cells(spark, method):
     assert multiply(matrix(spark, [(0, 0, 1.0)]), matrix(spark, []), method).count() == 0
 
 
+@pytest.mark.parametrize("method", METHODS)
+def test_pairs_stay_apart_whatever_their_key_is_called(spark, method):
+    by = ["layer", "block_inner", "factor", "my key"]
+    pairs = {number: random_cells(number, 30, range(6), range(6)) for number in (1, 2)}
+    first, second = (matrix(spark, pairs[n]).withColumns(dict.fromkeys(by, F.lit(n))) for n in pairs)
+    both = first.union(second)
+    product = multiply(both, both, method, by=by)
+    assert product.columns == [*by, "row_idx", "col_idx", "val"]
+    expected = [(n, n, n, n, *cell) for n in pairs for cell in as_list(product_of(pairs[n], pairs[n]))]
+    assert sorted(rows_of(product)) == sorted(expected)
+
+
 def test_cancelled_sum_stays_until_zeros_are_dropped(spark):
     left, right = matrix(spark, [(0, 0, 1.0), (0, 1, 1.0)]), matrix(spark, [(0, 0, 1.0), (1, 0, -1.0)])
     product = multiply(left, right)
