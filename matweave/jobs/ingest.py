@@ -16,7 +16,7 @@ from matweave.sources.folders import (
     text_reader,
 )
 from matweave.sources.numbering import number_lines, with_read_order
-from matweave.sources.publish import publish_folders
+from matweave.sources.publish import gathered, publish_folders
 from matweave.sources.text import is_blank_or_comment, kept_cells, with_cell
 
 _KEY_SCHEMA = "scenario string, side string"
@@ -37,7 +37,7 @@ class CellStore:
         root = f"{self._path}/{table}"
         reloaded = {folder_name(name, side) for name, side, _ in sources}
         outdated = reloaded.intersection(Files(self._spark).names(root))
-        keyed = rows.selectExpr("*", "scenario AS of_scenario", "side AS of_side")
+        keyed = gathered(rows, MATRIX_KEY).selectExpr("*", "scenario AS of_scenario", "side AS of_side")
         publish_folders(keyed, ["of_scenario", "of_side"], folder_name, root, "parquet", outdated)
 
     def cells(self) -> DataFrame:

@@ -10,6 +10,7 @@ from matweave.operators.cells import sides
 from matweave.operators.product import multiply
 from matweave.sources.files import Files
 from matweave.sources.folders import MatrixSource, folder_name, read_lines, write_lines
+from matweave.sources.publish import gathered
 from matweave.sources.text import cell_line, parse_cells
 
 PRODUCT_SIDE = "C"
@@ -31,7 +32,7 @@ def publish_products(
     for group in batched(due, group_size):
         product = multiply(*sides(load_cells(spark, group)), by=BY_SCENARIO)
         names = [scenario.name for scenario in group]
-        lines = product.select(
+        lines = gathered(product, BY_SCENARIO).select(
             F.get(F.lit(names), "scenario").alias("scenario"),
             F.lit(PRODUCT_SIDE).alias("side"),
             cell_line(),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.blocks import DEFAULT_BLOCK_SIZE, block_of, index_at, offset_of
-from matweave.operators.cells import canonical, complete
+from matweave.operators.cells import canonical
 
 BLOCK_KEY = ["block_row", "block_col"]
 # A full block of this size is a record of 256 MB.
@@ -30,7 +30,7 @@ def pack_blocks(cells: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
         raise ValueError(f"block size {block_size} is not in 1..{MAX_PACKED_BLOCK_SIZE}")
     in_order = F.sort_array(F.collect_list(F.struct("local_row", "local_col", "val")))
     return (
-        assign_blocks(canonical(complete(cells)), block_size)
+        assign_blocks(canonical(cells), block_size)
         .groupBy(*BLOCK_KEY)
         .agg(F.count("*").alias("n_cells"), in_order.alias("cells"))
         .selectExpr(

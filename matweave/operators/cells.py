@@ -37,15 +37,13 @@ def finite(cells: DataFrame) -> DataFrame:
 
 
 def canonical(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One cell per coordinate, holding the sum of its values."""
-    return cells.groupBy(*by, *COORDINATES).agg(F.sum("val").alias("val"))
+    """One cell per coordinate, holding the sum of its complete entries."""
+    return complete(cells).groupBy(*by, *COORDINATES).agg(F.sum("val").alias("val"))
 
 
-def canonical_with_counts(cells: DataFrame, count_name: str) -> DataFrame:
-    """Like ``canonical``, with the number of values behind each sum."""
-    return cells.groupBy(*COORDINATES).agg(
-        F.sum("val").alias("val"), F.count("*").alias(count_name)
-    )
+def canonical_with_counts(cells: DataFrame, name: str) -> DataFrame:
+    """Like ``canonical``, with the number of values behind each sum in the column ``name``."""
+    return complete(cells).groupBy(*COORDINATES).agg(F.sum("val").alias("val"), F.count("*").alias(name))
 
 
 def pattern(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

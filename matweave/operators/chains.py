@@ -4,7 +4,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from matweave.operators.cells import canonical, complete
+from matweave.operators.cells import canonical
 from matweave.operators.operands import Operands
 from matweave.operators.product import multiply, multiply_measured
 from matweave.session import stage
@@ -31,7 +31,7 @@ def power(cells: DataFrame, exponent: int) -> DataFrame:
     if exponent < 1:
         raise ValueError("the exponent must be at least 1")
     if exponent == 1:
-        return canonical(complete(cells))
+        return canonical(cells)
 
     def operand(lower: int) -> DataFrame:
         return cells if lower == 1 else stage(power(cells, lower))

@@ -102,7 +102,8 @@ def multiply_masked(
 def triangles(cells: DataFrame) -> DataFrame:
     """``degree`` and ``n_triangles`` of every ``idx`` in the undirected graph of a matrix."""
     links = stage(
-        cells.where("row_idx != col_idx")
+        complete(cells)
+        .where("row_idx != col_idx")
         .select(F.least(*COORDINATES).alias("row_idx"), F.greatest(*COORDINATES).alias("col_idx"))
         .distinct()
     )

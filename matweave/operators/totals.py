@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.numeric import sum_or_zero
-from matweave.operators.cells import canonical, transpose
+from matweave.operators.cells import canonical, complete, transpose
 from matweave.plans.skew import lookup
 from matweave.session import stage
 
@@ -38,7 +38,7 @@ def total_from_inner_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def product_total(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sum of all cells of side A times side B, in one pass and without forming the product."""
-    return total_from_inner_sums(inner_sums(cells, by), by)
+    return total_from_inner_sums(inner_sums(complete(cells), by), by)
 
 
 def _row_margins(left: DataFrame, right: DataFrame, axis: str) -> DataFrame:

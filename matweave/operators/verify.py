@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matweave.functions.draws import uniform
 from matweave.functions.numeric import is_finite
-from matweave.operators.cells import canonical, scale
+from matweave.operators.cells import canonical, complete, scale
 from matweave.plans.skew import lookup
 from matweave.session import stage
 
@@ -20,7 +20,7 @@ _ROUNDING_MARGIN = 64
 def _probed(cells: DataFrame, seed: int) -> DataFrame:
     """Each cell times the random vectors, whose entries lie between 1 and 2."""
     val = F.col("val")
-    return cells.select(
+    return complete(cells).select(
         "row_idx",
         *((val * (1 + uniform(F.lit(seed), F.lit(name), "col_idx"))).alias(name) for name in _PROBES),
         F.abs(val).alias("magnitude"),

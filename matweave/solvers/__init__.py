@@ -1 +1,4 @@
-"""Methods that repeat products until they reach an answer: walks, fits and factorisations."""
+"""Methods that repeat products until they reach an answer: walks, fits and factorisations.
+
+They expect finite values; ``operators.cells.finite`` drops the others.
+"""

@@ -82,7 +82,10 @@ def nominal_cells() -> Column:
 
 
 def _count_up(requests: DataFrame, count: Column) -> DataFrame:
-    """Each request ``count`` times, with ``ordinal`` from 0 to ``n - 1``, spread over the cluster."""
+    """Each request ``count`` times, with ``ordinal`` from 0 to ``n - 1``.
+
+    Only the starts of chunks are shuffled, in ranges, so that a task makes few different matrices.
+    """
     rows = requests.withColumn("n", count).where("n > 0")
     total = rows.agg(F.sum(F.col("n").cast("double"))).first()[0] or 0
 
@@ -93,7 +96,7 @@ def _count_up(requests: DataFrame, count: Column) -> DataFrame:
     return (
         rows.withColumn("ordinal", steps(F.lit(0), F.col("n"), _CHUNK**2))
         .withColumn("ordinal", steps(F.col("ordinal"), _CHUNK**2, _CHUNK))
-        .repartition(task_count(rows.sparkSession, total))
+        .repartitionByRange(task_count(rows.sparkSession, total), "key", "ordinal")
         .withColumn("ordinal", steps(F.col("ordinal"), _CHUNK, 1))
     )
 

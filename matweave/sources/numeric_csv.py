@@ -4,21 +4,20 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.numeric import is_finite
-from matweave.functions.text import DECIMAL, INTEGER, number
-from matweave.operators.cells import CELL_COLUMNS
+from matweave.functions.text import DECIMAL, INTEGER, matches
+from matweave.operators.cells import CELL_COLUMNS, CELL_SCHEMA
 from matweave.plans.skew import lookup
 from matweave.session import small_frame, stage
-from matweave.sources.folders import MATRIX_KEY, MatrixSource, scan_matrices
+from matweave.sources.folders import MATRIX_KEY, MatrixSource, read_lines
 
 _log = logging.getLogger(__name__)
 
-# Fields are read as text and typed afterwards: Spark's own conversion would let through NaN,
-# suffixed values such as 3d, and digits of other scripts.
-_SCHEMA = "row_idx string, col_idx string, val string, _corrupt_record string"
+_NUMERIC_LINE = ",".join(rf"\s*+{field}\s*+" for field in (INTEGER, INTEGER, DECIMAL))
+_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
 
 class CsvMatrices(NamedTuple):
@@ -28,33 +27,23 @@ class CsvMatrices(NamedTuple):
     refused: DataFrame
 
 
-def _field(name: str, pattern: str, data_type: str) -> Column:
-    return number(F.col(name), rf"\s*+{pattern}\s*+", data_type).alias(name)
-
-
 def read_csv_matrices(spark: SparkSession, sources: Sequence[MatrixSource]) -> CsvMatrices:
     """Read matrices whose lines are two 64-bit integers and a finite decimal number.
 
     Blank lines are ignored. Any other line, a header or a comment too, refuses its whole matrix;
     each refusal is logged as a warning.
     """
-    reader = spark.read.format("csv").schema(_SCHEMA).options(header=False, quote="", lineSep="\n")
-    rows = stage(
-        scan_matrices(spark, reader, sources).select(
-            *MATRIX_KEY,
-            _field("row_idx", INTEGER, "long"),
-            _field("col_idx", INTEGER, "long"),
-            _field("val", DECIMAL, "double"),
-            F.col("_corrupt_record").isNull().alias("has_three_fields"),
-        )
-    )
-    well_formed = F.expr("has_three_fields AND row_idx IS NOT NULL AND col_idx IS NOT NULL")
-    well_formed &= F.coalesce(is_finite(F.col("val")), F.lit(False))
-    counts = rows.where(~well_formed).groupBy(*MATRIX_KEY).count()
+    text = F.col("line_text")
+    # Spark's CSV parser sees only lines of the right form. It would accept values such as 3d and
+    # digits of other scripts, and end the whole job at a line with thousands of fields.
+    cell = F.from_csv(F.when(matches(text, _NUMERIC_LINE), text), CELL_SCHEMA, _OPTIONS)
+    lines = read_lines(spark, sources).where(text.rlike(r"\S"))
+    rows = stage(lines.select(*MATRIX_KEY, F.inline(F.array(cell))))
+
+    is_malformed = F.expr("row_idx IS NULL OR col_idx IS NULL OR val IS NULL") | ~is_finite(F.col("val"))
     # At most one row for each of the sources.
-    refusals = sorted(counts.collect())
+    refusals = sorted(rows.where(is_malformed).groupBy(*MATRIX_KEY).count().collect())
     for scenario, side, n_malformed in refusals:
         _log.warning("refused matrix %s of %s: %d malformed lines", side, scenario, n_malformed)
     refused = small_frame(spark, refusals, "scenario string, side string, n_malformed bigint")
-    cells = lookup(rows, refused, MATRIX_KEY, CELL_COLUMNS, "left_anti", len(refusals))
-    return CsvMatrices(cells.select(*MATRIX_KEY, *CELL_COLUMNS), refused)
+    return CsvMatrices(lookup(rows, refused, MATRIX_KEY, CELL_COLUMNS, "left_anti", len(refusals)), refused)

@@ -13,6 +13,18 @@ REPLACED = "_replaced"
 # The usual marker of a folder that was written to the end.
 WHOLE = "_SUCCESS"
 
+_WRITERS_PER_FOLDER = 8
+
+
+def gathered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring together the rows of each folder after a shuffle has mixed them.
+
+    Otherwise every task would write a small file into every folder. Spark splits a large folder
+    further, into files of its advisory partition size.
+    """
+    dealt = rows.withColumn("writer", F.spark_partition_id() % _WRITERS_PER_FOLDER)
+    return dealt.hint("rebalance", *key, "writer").drop("writer")
+
 
 def publish_folders(
     rows: DataFrame,

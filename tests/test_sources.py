@@ -96,7 +96,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
 
 def test_refused_csv_matrix_is_reported(spark, tmp_path, caplog):
     good = MatrixSource("s", "A", write_file(tmp_path / "a", "1,2,3", "", "1,2,3"))
-    bad = MatrixSource("s", "B", write_file(tmp_path / "b", "row,col,value", "1,2,3", "1,2,3,4"))
+    bad = MatrixSource("s", "B", write_file(tmp_path / "b", "row,col,value", "1,2,3", "1," * 50_000))
     cells, refused = read_csv_matrices(spark, [good, bad])
     assert rows_of(cells) == [("s", "A", 1, 2, 3.0)] * 2
     assert rows_of(refused) == [("s", "B", 2)]
