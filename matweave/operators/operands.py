@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.functions.blocks import block_of
-from matweave.operators.cells import CELL_COLUMNS, canonical, complete
+from matweave.operators.cells import CELL_COLUMNS, complete
 from matweave.plans.skew import JoinLayout
 from matweave.plans.workload import measure_product
 from matweave.session import stage
 
 
-def _repeats_summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(cells.drop("val").columns).agg(F.expr("sum(val) AS val"))
-
-
 class Operands:
     """The complete cells of a left and a right matrix, with what a ``Workload`` says of their product.
 
@@ -44,15 +40,18 @@ class Operands:
             self.left, self.right = stage(self.merged(self.left)), stage(self.merged(self.right))
             self._is_canonical = True
             workload = measure_product(self.left, self.right, self.by, block_size)
-        self.load, _, self.best_method, self.tiling = workload
+        self.load = workload.load
+        self.best_method, self.suits_tiles, self.tiling = workload.advice
 
     def named(self, result: DataFrame) -> DataFrame:
         """A result with its ``by`` columns under the caller's names again."""
         return result.withColumnsRenamed(self._names)
 
     def merged(self, cells: DataFrame) -> DataFrame:
-        """Cells of either matrix in canonical form."""
-        return cells if self._is_canonical else canonical(cells, self.by)
+        """Cells of either matrix with repeats, which agree in all but ``val``, summed."""
+        if self._is_canonical:
+            return cells
+        return cells.groupBy(cells.drop("val").columns).agg(F.expr("sum(val) AS val"))
 
     def aligned(self, tasks: int, block_size: int = 1) -> tuple[DataFrame, DataFrame, JoinLayout]:
         """Both sides in canonical form, placed by a layout for joining on their ``inner_idx``.
@@ -70,9 +69,8 @@ class Operands:
             cells = cells.selectExpr(f"stack(1, {inner}) AS inner_idx", *self.by, outer, "val")
             if has_long_index and not self._is_canonical:
                 hot, other = layout.hot_and_other(cells)
-                cells = other.unionByName(_repeats_summed(hot))
-            cells = place(cells, [block_of(outer, block_size)])
-            return cells if self._is_canonical else _repeats_summed(cells)
+                cells = other.unionByName(self.merged(hot))
+            return self.merged(place(cells, [block_of(outer, block_size)]))
 
         left = placed(self.left, "col_idx", "row_idx", layout.left)
         return left, placed(self.right, "row_idx", "col_idx", layout.right), layout

@@ -47,6 +47,10 @@ def _times_small(operands: Operands, large: DataFrame, small: DataFrame) -> Data
 
 
 def _broadcast(operands: Operands) -> DataFrame:
+    """Only for operands of which the smaller has been found small enough."""
+    if operands.suits_tiles:
+        smaller = min(operands.load.n_left, operands.load.n_right)
+        return TiledProduct(operands, broadcast_cells=smaller).cells()
     if operands.load.n_right <= operands.load.n_left:
         return _times_small(operands, operands.left, operands.right)
     return transpose(_times_small(operands, transpose(operands.right), transpose(operands.left)))
@@ -68,7 +72,7 @@ def multiply_measured(
     if method == "auto":
         method = operands.best_method
     if method == "broadcast" and min(operands.load.n_left, operands.load.n_right) > broadcast_cells:
-        method = "block" if operands.best_method == "block" else "naive"
+        method = "block" if operands.suits_tiles else "naive"
     cells = _METHODS[method](operands).select(*operands.by, *CELL_COLUMNS)
     return Product(method, operands.named(cells))
 

@@ -8,6 +8,7 @@ index are never paired, which would cost far more than the product on very spars
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,23 +31,58 @@ _TOLERATED_LOAD = 1.25
 _GRID_SIZE = 2**31 - 1
 
 
-def _strip_pairs(operands: Operands) -> DataFrame:
-    """Every column strip of A beside every row strip of B that has the same inner index."""
-    tiling = operands.tiling
-    tasks = task_count(operands.spark, tiling.n_left + tiling.n_right + tiling.pairing_work())
-    left, right, layout = operands.aligned(tasks, tiling.block_size)
+class _Side(NamedTuple):
+    """The names that belong to one operand: its own, its two indices, and its blocks along ``outer``."""
+
+    name: str
+    inner: str
+    outer: str
+    block: str
 
-    def strips(cells: DataFrame, side: str, axis: str, block: str) -> DataFrame:
-        return cells.groupBy(*layout.keys, block_of(axis, tiling.block_size).alias(block)).agg(
-            F.collect_list(offset_of(axis, tiling.block_size).cast("short")).alias(f"{side}_offsets"),
-            F.collect_list("val").alias(f"{side}_vals"),
+    def strips(self, cells: DataFrame, keys: list[str], size: int) -> DataFrame:
+        return cells.groupBy(*keys, block_of(self.outer, size).alias(self.block)).agg(
+            F.collect_list(offset_of(self.outer, size).cast("short")).alias(f"{self.name}_offsets"),
+            F.collect_list("val").alias(f"{self.name}_vals"),
         )
 
-    return layout.join(
-        strips(left, "left", "row_idx", "block_row"), strips(right, "right", "col_idx", "block_col")
+
+_LEFT = _Side("left", "col_idx", "row_idx", "block_row")
+_RIGHT = _Side("right", "row_idx", "col_idx", "block_col")
+
+
+def _shuffled_pairs(operands: Operands, layer: Column) -> DataFrame:
+    """Join the strips of both matrices on their inner index, and send each pair to its tile's task."""
+    tiling, size = operands.tiling, operands.tiling.block_size
+    join_tasks = task_count(operands.spark, tiling.n_left + tiling.n_right + tiling.pairing_work())
+    left, right, layout = operands.aligned(join_tasks, size)
+    pairs = layout.join(_LEFT.strips(left, layout.keys, size), _RIGHT.strips(right, layout.keys, size))
+
+    tasks = task_count(operands.spark, tiling.pairing_work() + tiling.tile_work())
+    row, col = (F.pmod(side.block, F.lit(_GRID_SIZE)) for side in (_LEFT, _RIGHT))
+    tile_number = row * min(tiling.bands()[1], _GRID_SIZE) + col
+    return (
+        pairs.withColumn("layer", layer)
+        .withColumn("task", in_turn(tasks, tile_number, "layer", *operands.by).cast("int"))
+        .repartitionById(tasks, "task")
     )
 
 
+def _broadcast_pairs(operands: Operands) -> DataFrame:
+    """Give each task whole bands of the larger matrix, and all strips of the smaller one."""
+    tiling, size, keys = operands.tiling, operands.tiling.block_size, ["inner_idx", *operands.by]
+    large, small = (_LEFT, _RIGHT) if tiling.n_right <= tiling.n_left else (_RIGHT, _LEFT)
+    cells = {
+        side: matrix.withColumnRenamed(side.inner, "inner_idx")
+        for side, matrix in ((_LEFT, operands.left), (_RIGHT, operands.right))
+    }
+    tasks = task_count(operands.spark, tiling.n_left + tiling.n_right + tiling.tile_work())
+    task = in_turn(tasks, block_of(large.outer, size), *operands.by).cast("int")
+    bands = operands.merged(cells[large].withColumn("task", task).repartitionById(tasks, "task"))
+    lines = cells[small].repartition(task_count(operands.spark, min(tiling.n_left, tiling.n_right)), *keys)
+    everywhere = F.broadcast(small.strips(operands.merged(lines), keys, size))
+    return large.strips(bands, [*keys, "task"], size).join(everywhere, keys).withColumn("layer", F.lit(0))
+
+
 def _count_layers(operands: Operands, tile_cells: int) -> int:
     """A tile receives at most one band of rows of A and one band of columns of B."""
     tiling = operands.tiling
@@ -65,33 +101,31 @@ class TiledProduct:
 
     A tile that would receive more than ``tile_cells`` cells, as in a flat matrix times a tall one,
     is summed in several layers along the inner index, and Spark adds the layers up.
-    ``drop_zero_blocks`` leaves out the cells whose sum is zero in every inner block.
+    ``drop_zero_blocks`` leaves out the cells whose sum is zero in every inner block. A matrix of
+    at most ``broadcast_cells`` cells is broadcast, which saves a shuffle, unless there are layers.
     """
 
-    def __init__(self, operands: Operands, drop_zero_blocks: bool = False, tile_cells: int = TILE_CELLS):
+    def __init__(
+        self,
+        operands: Operands,
+        drop_zero_blocks: bool = False,
+        tile_cells: int = TILE_CELLS,
+        broadcast_cells: int = 0,
+    ):
         self._by, self._drop_zero_blocks = operands.by, drop_zero_blocks
         self._size = operands.tiling.block_size
         if self._size > MAX_BLOCK_SIZE:
             raise ValueError(f"block size {self._size} exceeds {MAX_BLOCK_SIZE}")
         self._labels = ["block_row", "block_col", *self._by]
         self._layers = _count_layers(operands, tile_cells)
-        self._pairs = self._routed(operands, tile_cells)
-
-    def _routed(self, operands: Operands, tile_cells: int) -> DataFrame:
-        tiling = operands.tiling
-        tasks = task_count(operands.spark, tiling.pairing_work() + tiling.tile_work())
-        # Layers are dealt in stretches of inner indices that fit a task even if all strips are full.
-        stretch = self._size if self._drop_zero_blocks else max(1, tile_cells // (2 * self._size))
-        row, col = (F.pmod(block, F.lit(_GRID_SIZE)) for block in ("block_row", "block_col"))
-        tile_number = row * min(tiling.bands()[1], _GRID_SIZE) + col
-        return (
-            _strip_pairs(operands)
-            .withColumn("block_inner", block_of("inner_idx", self._size))
-            .withColumn("layer", in_turn(self._layers, block_of("inner_idx", stretch)))
-            .withColumn("task", in_turn(tasks, tile_number, "layer", *self._by).cast("int"))
-            .drop("inner_idx")
-            .repartitionById(tasks, "task")
-        )
+
+        if self._layers == 1 and 0 < min(operands.load.n_left, operands.load.n_right) <= broadcast_cells:
+            pairs = _broadcast_pairs(operands)
+        else:
+            # Layers are dealt in stretches of inner indices that fit a task even with full strips.
+            stretch = self._size if drop_zero_blocks else max(1, tile_cells // (2 * self._size))
+            pairs = _shuffled_pairs(operands, in_turn(self._layers, block_of("inner_idx", stretch)))
+        self._pairs = pairs.withColumn("block_inner", block_of("inner_idx", self._size)).drop("inner_idx")
 
     def _result_strips(self) -> DataFrame:
         tile_key = [*self._labels, "layer"]

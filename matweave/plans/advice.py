@@ -76,21 +76,28 @@ class Tiling(NamedTuple):
         return packing + self.pairing_work() + multiplying
 
 
-def advise(tilings: Sequence[Tiling], cores: int, tile_cells: int = TILE_CELLS) -> tuple[str, Tiling]:
+class Advice(NamedTuple):
+    """The best ``method``, whether packed tiles beat single terms, and the best ``tiling``."""
+
+    method: str
+    suits_tiles: bool
+    tiling: Tiling
+
+
+def advise(tilings: Sequence[Tiling], cores: int, tile_cells: int = TILE_CELLS) -> Advice:
     """The method for a product on ``cores`` cores, and the best of its ``tilings``.
 
-    Larger blocks copy fewer cells; smaller ones fill more cores and need no final shuffle. The
-    other methods handle every term in the JVM, and the naive one also shuffles those that do not
+    Larger blocks copy fewer cells; smaller ones fill more cores and need no final shuffle. Without
+    tiles every term is handled in the JVM, and the naive method also shuffles those that do not
     combine within a task.
     """
     fitting = [tiling for tiling in sorted(tilings) if tiling.fits(tile_cells)] or [min(tilings)]
     best = min(fitting, key=lambda tiling: tiling.cost(cores, tile_cells))
 
     smaller, larger = sorted((best.n_left, best.n_right))
-    if smaller <= BROADCAST_CELLS and smaller * _LOPSIDED <= larger:
-        method, shuffled = "broadcast", larger
-    else:
-        method, shuffled = "naive", min(best.n_terms, best.height * best.width * cores)
-    if best.cost(cores, tile_cells) < _COMBINED_TERM * best.n_terms + shuffled:
-        method = "block"
-    return method, best
+    can_broadcast = smaller <= BROADCAST_CELLS and smaller * _LOPSIDED <= larger
+    shuffled = larger if can_broadcast else min(best.n_terms, best.height * best.width * cores)
+    suits_tiles = best.cost(cores, tile_cells) < _COMBINED_TERM * best.n_terms + shuffled
+    if can_broadcast:
+        return Advice("broadcast", suits_tiles, best)
+    return Advice("block" if suits_tiles else "naive", suits_tiles, best)

@@ -77,7 +77,7 @@ def tune_scenarios(cells: DataFrame, catalog: DataFrame, launches: DataFrame) ->
     def advice(tilings, cores, memory_mb):
         affordable = memory_mb * 2**20 // (_TASKS_PER_EXECUTOR * _BYTES_PER_TILE_CELL)
         tile_cells = min(TILE_CELLS, affordable)
-        method, best = advise([Tiling(*tiling) for tiling in tilings], cores, tile_cells)
+        method, _, best = advise([Tiling(*tiling) for tiling in tilings], cores, tile_cells)
         return method, best.block_size
 
     return (

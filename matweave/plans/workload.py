@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matweave.plans.advice import BLOCK_SIZES, Tiling, advise
+from matweave.plans.advice import BLOCK_SIZES, Advice, Tiling, advise
 from matweave.plans.load import KEY_PAIRS, JoinLoad, summarise
 
 _SIDES = "left", "right"
@@ -22,8 +22,7 @@ class Workload(NamedTuple):
 
     load: JoinLoad
     is_inflated: bool
-    method: str
-    tiling: Tiling
+    advice: Advice
 
 
 def _inner_extents(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,6 +88,6 @@ def measure_product(
     keys = ["inner_idx", *by]
     load, rows = summarise(_inner_extents(left, right, by), keys, sizes, [_is_inflated(), _tiling("variant")])
     if not rows:
-        return Workload(load, False, "naive", Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0))
+        return Workload(load, False, Advice("naive", False, Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0)))
     cores = left.sparkSession.sparkContext.defaultParallelism
-    return Workload(load, rows[0].is_inflated, *advise([Tiling(*row.tiling) for row in rows], cores))
+    return Workload(load, rows[0].is_inflated, advise([Tiling(*row.tiling) for row in rows], cores))

@@ -126,6 +126,18 @@ def test_either_side_can_be_the_broadcast_one(spark):
     assert_cells(chosen.cells, product_of(small, large))
 
 
+@pytest.mark.parametrize("shape", [(900, 50), (50, 900)], ids=["small right", "small left"])
+def test_broadcast_of_much_used_cells_multiplies_tiles_without_moving_them(spark, shape):
+    rng = np.random.default_rng(17)
+    a, b = rng.integers(-2, 3, (shape[0], 400)) * 1.0, rng.integers(-2, 3, (400, shape[1])) * 1.0
+    repeats = [(0, 0, 5.0), (0, 0, -5.0)]
+    chosen = plan_product(matrix(spark, cells_of(a) + repeats), matrix(spark, cells_of(b) + repeats))
+    plan = plan_of(chosen.cells)
+    assert chosen.method == "broadcast"
+    assert "MapInArrow" in plan and "BroadcastHashJoin" in plan and plan.count("- Exchange") == 2
+    assert_cells(chosen.cells, summed(cells_of(a @ b)))
+
+
 def test_matrix_beyond_the_limit_is_not_broadcast(spark):
     cells = random_cells(13, 50, range(9), range(9))
     chosen = plan_product(matrix(spark, cells), matrix(spark, cells), "broadcast", broadcast_cells=49)
