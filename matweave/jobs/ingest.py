@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from matweave.operators.cells import CELL_SCHEMA, canonical
 from matweave.session import stage
 from matweave.sources.files import Files
-from matweave.sources.folders import (
-    MATRIX_KEY,
-    MatrixSource,
-    folder_name,
-    scan_matrices,
-    text_reader,
-)
+from matweave.sources.folders import MATRIX_KEY, MatrixSource, folder_name, scan_matrices
 from matweave.sources.numbering import number_lines, with_read_order
 from matweave.sources.publish import gathered, publish_folders
 from matweave.sources.text import is_blank_or_comment, kept_cells, with_cell
@@ -54,7 +48,7 @@ class CellStore:
         Returns per matrix its ``n_lines``, split into ``n_ignored`` blank lines and comments,
         ``n_parsed`` cells and ``n_rejected`` others, and the ``n_cells`` stored.
         """
-        scan = scan_matrices(self._spark, text_reader(self._spark), sources)
+        scan = scan_matrices(self._spark, sources)
         text = F.col("line_text")
         rejected_text = F.when(F.col("val").isNull() & ~is_blank_or_comment(text), text)
         lines = stage(with_cell(with_read_order(scan)).withColumn("line_text", rejected_text))

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 from matweave.operators.cells import CELL_COLUMNS, canonical, transpose
 from matweave.operators.operands import Operands
 from matweave.operators.tiled import TiledProduct
-from matweave.plans.advice import BROADCAST_CELLS
-
-# No row of a matrix with this few cells can overload a task.
-_SHORT_MATRIX = 500_000
+from matweave.plans.advice import BROADCAST_CELLS, FEW_CELLS
 
 
 class Product(NamedTuple):
@@ -36,7 +33,7 @@ def _times_small(operands: Operands, large: DataFrame, small: DataFrame) -> Data
     factors = F.broadcast(
         operands.merged(small).selectExpr(*by, "row_idx AS col_idx", "col_idx AS target", "val AS factor")
     )
-    if max(load.n_left, load.n_right) > _SHORT_MATRIX:
+    if max(load.n_left, load.n_right) > FEW_CELLS:
         # Only merged cells with a partner move, so no row is longer than the small matrix.
         met = operands.merged(large.join(factors, keys, "left_semi"))
         rows = met.repartition(load.tasks(), *by, "row_idx")

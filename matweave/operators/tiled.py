@@ -19,7 +19,7 @@ from matweave.functions.numeric import sum_or_zero
 from matweave.operators.cells import CELL_COLUMNS, canonical
 from matweave.operators.operands import Operands
 from matweave.operators.tile_kernel import multiply_tiles
-from matweave.plans.advice import TILE_CELLS
+from matweave.plans.advice import FEW_CELLS, TILE_CELLS
 from matweave.plans.load import task_count
 
 # Offsets within a block travel as 16-bit integers.
@@ -39,6 +39,9 @@ class _Side(NamedTuple):
     outer: str
     block: str
 
+    def cells(self, operands: Operands) -> DataFrame:
+        return getattr(operands, self.name).withColumnRenamed(self.inner, "inner_idx")
+
     def strips(self, cells: DataFrame, keys: list[str], size: int) -> DataFrame:
         return cells.groupBy(*keys, block_of(self.outer, size).alias(self.block)).agg(
             F.collect_list(offset_of(self.outer, size).cast("short")).alias(f"{self.name}_offsets"),
@@ -67,33 +70,34 @@ def _shuffled_pairs(operands: Operands, layer: Column) -> DataFrame:
     )
 
 
-def _broadcast_pairs(operands: Operands) -> DataFrame:
+def _broadcast_pairs(operands: Operands, fullest_bands: tuple[int, int]) -> DataFrame:
     """Give each task whole bands of the larger matrix, and all strips of the smaller one."""
     tiling, size, keys = operands.tiling, operands.tiling.block_size, ["inner_idx", *operands.by]
-    large, small = (_LEFT, _RIGHT) if tiling.n_right <= tiling.n_left else (_RIGHT, _LEFT)
-    cells = {
-        side: matrix.withColumnRenamed(side.inner, "inner_idx")
-        for side, matrix in ((_LEFT, operands.left), (_RIGHT, operands.right))
-    }
+    is_left_larger = tiling.n_left >= tiling.n_right
+    large, small = (_LEFT, _RIGHT) if is_left_larger else (_RIGHT, _LEFT)
+    moved, copied = large.cells(operands), small.cells(operands)
     tasks = task_count(operands.spark, tiling.n_left + tiling.n_right + tiling.tile_work())
+    if fullest_bands[0 if is_left_larger else 1] > operands.load.shares(tasks)[0]:
+        # Copies of one cell, and cells without a partner, must not crowd into the task of a band.
+        moved = operands.merged(moved.join(F.broadcast(copied), keys, "left_semi"))
+
     task = in_turn(tasks, block_of(large.outer, size), *operands.by).cast("int")
-    bands = operands.merged(cells[large].withColumn("task", task).repartitionById(tasks, "task"))
-    lines = cells[small].repartition(task_count(operands.spark, min(tiling.n_left, tiling.n_right)), *keys)
+    bands = operands.merged(moved.withColumn("task", task).repartitionById(tasks, "task"))
+    lines = copied.repartition(task_count(operands.spark, min(tiling.n_left, tiling.n_right)), *keys)
     everywhere = F.broadcast(small.strips(operands.merged(lines), keys, size))
     return large.strips(bands, [*keys, "task"], size).join(everywhere, keys).withColumn("layer", F.lit(0))
 
 
-def _count_layers(operands: Operands, tile_cells: int) -> int:
-    """A tile receives at most one band of rows of A and one band of columns of B."""
-    tiling = operands.tiling
-    if tiling.n_left + tiling.n_right <= tile_cells:
-        return 1
+def _fullest_bands(operands: Operands) -> tuple[int, int]:
+    """The most cells in a band of rows of A, and in a band of columns of B."""
     rows, cols = (
-        cells.groupBy(*operands.by, block_of(axis, tiling.block_size)).count().agg(F.max("count"))
-        for cells, axis in ((operands.left, "row_idx"), (operands.right, "col_idx"))
+        cells.groupBy(*operands.by, block_of(side.outer, operands.tiling.block_size))
+        .count()
+        .selectExpr(f"count AS n_{side.name}")
+        for side, cells in ((_LEFT, operands.left), (_RIGHT, operands.right))
     )
-    load = sum(fullest or 0 for (fullest,) in rows.union(cols).collect()) / tile_cells
-    return 1 if load <= _TOLERATED_LOAD else math.ceil(load)
+    both = rows.unionByName(cols, allowMissingColumns=True).fillna(0)
+    return tuple(both.agg(F.max("n_left"), F.max("n_right")).first())
 
 
 class TiledProduct:
@@ -117,10 +121,16 @@ class TiledProduct:
         if self._size > MAX_BLOCK_SIZE:
             raise ValueError(f"block size {self._size} exceeds {MAX_BLOCK_SIZE}")
         self._labels = ["block_row", "block_col", *self._by]
-        self._layers = _count_layers(operands, tile_cells)
 
-        if self._layers == 1 and 0 < min(operands.load.n_left, operands.load.n_right) <= broadcast_cells:
-            pairs = _broadcast_pairs(operands)
+        n_cells = operands.load.n_left, operands.load.n_right
+        may_broadcast = 0 < min(n_cells) <= broadcast_cells
+        harmless = min(FEW_CELLS, tile_cells) if may_broadcast else tile_cells
+        bands = _fullest_bands(operands) if sum(n_cells) > harmless else (0, 0)
+        load = operands.tiling.tile_load(*bands) / tile_cells
+        self._layers = 1 if load <= _TOLERATED_LOAD else math.ceil(load)
+
+        if may_broadcast and self._layers == 1:
+            pairs = _broadcast_pairs(operands, bands)
         else:
             # Layers are dealt in stretches of inner indices that fit a task even with full strips.
             stretch = self._size if drop_zero_blocks else max(1, tile_cells // (2 * self._size))

@@ -14,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BROADCAST_CELLS = 1_000_000
 # The most input cells that the block method gives one task at a time.
 TILE_CELLS = 8_000_000
+# However its cells are spread, a matrix of this few cannot overload a task.
+FEW_CELLS = 500_000
 BLOCK_SIZES = (250, 500, 1000, 2000, 4000, 8000, 16000)
 
 # Broadcasting pays when one matrix is this many times smaller than the other.
@@ -31,25 +33,35 @@ _PYTHON_START_PER_CORE = 200_000
 
 
 class Tiling(NamedTuple):
-    """A product of ``height`` x ``width``, and the strip pairs and cells that one block size moves."""
+    """A product of ``height`` x ``width``, and the strip pairs and cells that one block size moves.
+
+    ``longest_left`` and ``longest_right`` are the most cells that a side has at one inner index.
+    """
 
     block_size: int
-    n_left: int
-    n_right: int
-    n_terms: float
-    height: float
-    width: float
-    n_strip_pairs: float
-    n_shipped: float
+    n_left: int = 0
+    n_right: int = 0
+    n_terms: float = 0.0
+    height: float = 1.0
+    width: float = 1.0
+    n_strip_pairs: float = 0.0
+    n_shipped: float = 0.0
+    longest_left: float = 0.0
+    longest_right: float = 0.0
 
     def bands(self) -> tuple[int, int]:
         """The tiles down and across the product."""
         return math.ceil(self.height / self.block_size), math.ceil(self.width / self.block_size)
 
+    def tile_load(self, left_band: float, right_band: float) -> float:
+        """The most cells that a tile receives from bands of these sizes; each needs a partner."""
+        from_left = min(left_band, right_band * min(self.longest_left, self.block_size))
+        return from_left + min(right_band, left_band * min(self.longest_right, self.block_size))
+
     def layers(self, tile_cells: int) -> int:
         """The layers of a tile if the cells are spread evenly over the rows and columns."""
         rows, cols = (max(1.0, extent / self.block_size) for extent in (self.height, self.width))
-        return max(1, math.ceil((self.n_left / rows + self.n_right / cols) / tile_cells))
+        return max(1, math.ceil(self.tile_load(self.n_left / rows, self.n_right / cols) / tile_cells))
 
     def fits(self, tile_cells: int) -> bool:
         """Whether a block is not needlessly larger than the product, and a task can hold two of them."""

@@ -36,7 +36,9 @@ def _declared_tilings(catalog: DataFrame) -> DataFrame:
                 double(n_rows) AS height,
                 double(n_cols) AS width,
                 n_cols * column_strips * row_strips AS n_strip_pairs,
-                n_cols * (column_cells * row_strips + row_cells * column_strips) AS n_shipped
+                n_cols * (column_cells * row_strips + row_cells * column_strips) AS n_shipped,
+                column_cells AS longest_left,
+                row_cells AS longest_right
             ) AS tiling""",
         )
     )

@@ -46,17 +46,24 @@ def _inner_extents(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Data
     return columns.union(rows).groupBy(*by, "inner_idx").agg(*measures)
 
 
+def _at_most(sketch: str) -> str:
+    """A generous estimate of the distinct indices behind a sketch."""
+    return f"shiftleft({_SKETCH_ERROR}L, bit_count({sketch}))"
+
+
 def _is_inflated() -> Column:
-    left, right = (
-        f"least(n_{side}, shiftleft({_SKETCH_ERROR}L, bit_count(sketch_{side})))" for side in _SIDES
-    )
+    left, right = (f"least(n_{side}, {_at_most(f'sketch_{side}')})" for side in _SIDES)
     return F.expr(f"sum({KEY_PAIRS}) > {_SKETCH_ERROR} * sum(double({left}) * {right}) AS is_inflated")
 
 
 def _tiling(block_size: str) -> Column:
     """The fields of ``Tiling``, for the size in the grouping column ``block_size``."""
     left, right = (f"least(n_{side}, (last_{side} - first_{side}) / {block_size} + 1)" for side in _SIDES)
-    height, width = (f"nvl(max(last_{side}) - min(first_{side}), 0) + 1" for side in _SIDES)
+    # A stray index would stretch the range, so the rough count of indices in use limits it.
+    height, width = (
+        f"least(nvl(max(last_{side}) - min(first_{side}), 0) + 1, {_at_most(f'bit_or(sketch_{side})')})"
+        for side in _SIDES
+    )
     return F.expr(
         f"""struct(
             {block_size} AS block_size,
@@ -66,7 +73,9 @@ def _tiling(block_size: str) -> Column:
             {height} AS height,
             {width} AS width,
             sum({left} * {right}) AS n_strip_pairs,
-            sum(n_left * {right} + n_right * {left}) AS n_shipped
+            sum(n_left * {right} + n_right * {left}) AS n_shipped,
+            double(max(n_left)) AS longest_left,
+            double(max(n_right)) AS longest_right
         ) AS tiling"""
     )
 
@@ -88,6 +97,6 @@ def measure_product(
     keys = ["inner_idx", *by]
     load, rows = summarise(_inner_extents(left, right, by), keys, sizes, [_is_inflated(), _tiling("variant")])
     if not rows:
-        return Workload(load, False, Advice("naive", False, Tiling(sizes[0], 0, 0, 0.0, 1.0, 1.0, 0.0, 0.0)))
+        return Workload(load, False, Advice("naive", False, Tiling(sizes[0])))
     cores = left.sparkSession.sparkContext.defaultParallelism
     return Workload(load, rows[0].is_inflated, advise([Tiling(*row.tiling) for row in rows], cores))

@@ -64,17 +64,15 @@ def _folder_of(uri: str) -> str:
     return uri.rpartition("/")[0]
 
 
-def scan_matrices(
-    spark: SparkSession, reader: DataFrameReader, sources: Sequence[MatrixSource]
-) -> DataFrame:
-    """Load all ``sources`` with ``reader``, adding their key, ``file_path`` and ``split_start``.
+def scan_matrices(spark: SparkSession, sources: Sequence[MatrixSource]) -> DataFrame:
+    """The ``line_text`` of all ``sources``, with their key, ``file_path`` and ``split_start``.
 
     A file that belongs to several sources is read once and its rows are given to each of them.
     """
     files, owners = Files(spark), defaultdict(list)
     for source in sources:
         owners[files.uri(source.path)].append(source)
-    scan = reader.load(
+    scan = text_reader(spark).load(
         [literal_path(found[0].path) for uri, found in owners.items() if _folder_of(uri) not in owners]
     )
 
@@ -85,13 +83,17 @@ def scan_matrices(
         if not found:
             raise ValueError(f"{uri} does not lie directly in the folder of a matrix")
         labels += [(uri, source.scenario, source.side) for source in found]
-    return lookup(
+    lines = lookup(
         scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS split_start"),
         small_frame(spark, labels, "file_path string, scenario string, side string"),
         ["file_path"],
         ["split_start"],
-        n_records=len(labels),
+        "left",
+        len(labels),
     )
+    # Should a file system spell a path in two ways, fail rather than lose the file's lines.
+    unlisted = F.raise_error(F.concat(F.lit("no matrix owns "), "file_path"))
+    return lines.withColumn("scenario", F.coalesce("scenario", unlisted))
 
 
 def text_reader(spark: SparkSession) -> DataFrameReader:
@@ -101,7 +103,7 @@ def text_reader(spark: SparkSession) -> DataFrameReader:
 
 def read_lines(spark: SparkSession, sources: Sequence[MatrixSource]) -> DataFrame:
     """``scenario``, ``side`` and ``line_text`` of every line of every file of ``sources``."""
-    return scan_matrices(spark, text_reader(spark), sources).select(*MATRIX_KEY, "line_text")
+    return scan_matrices(spark, sources).select(*MATRIX_KEY, "line_text")
 
 
 def write_lines(

@@ -28,7 +28,7 @@ def crowded(monkeypatch):
     """Makes a few rows count as many, so that the plans meant for large inputs are the ones run."""
     monkeypatch.setattr(load, "SMALLEST_SHARE", 5)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(product, "_SHORT_MATRIX", 0)
+    monkeypatch.setattr(product, "FEW_CELLS", 0)
 
 
 @pytest.fixture(params=["roomy", "crowded"])

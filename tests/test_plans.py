@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from matweave import random_pair, stage, transpose
-from matweave.operators.cells import as_sides
+from matweave.operators.cells import CELL_SCHEMA, as_sides
 from matweave.plans.advice import BLOCK_SIZES
 from matweave.plans.estimates import estimate_nnz
 from matweave.plans.load import MAX_TASKS, measure_lookup, task_count
 from matweave.plans.skew import PinnedRows, balanced_join, lookup
+from matweave.plans.workload import measure_product
 from matweave.queries import blocks, runs, shapes
 from matweave.session import small_frame
 from tests.support import dataset, dense, plan_of, rows_of, run_sql, write_dataset
@@ -87,6 +88,12 @@ def test_estimates_of_all_scenarios_are_close(spark):
     assert estimates == pytest.approx({name: truth.get(name, 0) for name in estimates}, rel=0.15)
 
 
+def test_stray_index_does_not_pass_for_a_vast_matrix(spark):
+    cells = spark.range(10_000).selectExpr("id div 100 AS row_idx", "id % 100 AS col_idx", "1D AS val")
+    stray = cells.union(small_frame(spark, [(2**40, 0, 1.0)], CELL_SCHEMA))
+    assert 100 <= measure_product(stray, cells).advice.tiling.height <= 4096
+
+
 def test_tuning_follows_shape_and_cluster(spark, tmp_path):
     catalog = [
         ("full", "Dense", 4000, 4000, 1.0),

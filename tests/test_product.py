@@ -138,6 +138,23 @@ def test_broadcast_of_much_used_cells_multiplies_tiles_without_moving_them(spark
     assert_cells(chosen.cells, summed(cells_of(a @ b)))
 
 
+def test_copies_in_a_tall_matrix_are_summed_before_their_band_moves(spark):
+    tall = spark.range(900_000).selectExpr(
+        "if(id < 600000, id div 10, 0) AS row_idx", "if(id < 600000, id % 10, 0) AS col_idx", "1D AS val"
+    )
+    product = multiply(tall, matrix(spark, cells_of(np.ones((10, 40)))))
+    assert "MapInArrow" in plan_of(product) and "LeftSemi" in plan_of(product)
+    assert sorted(rows_of(product.groupBy("val").count())) == [(10.0, 59_999 * 40), (300_010.0, 40)]
+
+
+def test_sparse_times_narrow_needs_no_layers_however_tall(spark):
+    sparse = spark.range(50_000).selectExpr("id AS row_idx", "id * 7 % 50000 AS col_idx", "1D AS val")
+    narrow = spark.range(200_000).selectExpr("id div 4 AS row_idx", "id % 4 AS col_idx", "1D AS val")
+    cells = TiledProduct(Operands(sparse, narrow, block_size=1000), tile_cells=5000).cells()
+    assert plan_of(cells).count("Exchange") == 3
+    assert cells.count() == 200_000
+
+
 def test_matrix_beyond_the_limit_is_not_broadcast(spark):
     cells = random_cells(13, 50, range(9), range(9))
     chosen = plan_product(matrix(spark, cells), matrix(spark, cells), "broadcast", broadcast_cells=49)
