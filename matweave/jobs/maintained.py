@@ -3,14 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.jobs.corrections import CorrectedPair
-from matweave.operators.cells import CELL_COLUMNS, CELL_SCHEMA, COORDINATES, canonical, scale, sides
+from matweave.jobs.corrections import CorrectedPair, newest_versions
+from matweave.operators.cells import (
+    CELL_COLUMNS,
+    CELL_SCHEMA,
+    COORDINATES,
+    as_sides,
+    canonical,
+    pattern,
+    scale,
+    sides,
+)
 from matweave.operators.masked import multiply_masked
 from matweave.operators.product import multiply
 from matweave.operators.totals import ROUNDING
+from matweave.plans.skew import lookup
 from matweave.session import stage
 from matweave.sources.merge_table import MergeTable, latest
 
+_newest_cells = latest(COORDINATES, ["version"])
+
+
+def _at(cells: DataFrame, indices: DataFrame, n_indices: int) -> DataFrame:
+    """The cells that match one of at most ``n_indices`` rows, columns or coordinates."""
+    return lookup(cells, indices.distinct(), indices.columns, COORDINATES, "left_semi", n_indices)
+
 
 class Accumulator:
     """A stored matrix C for the step C = alpha * A * B + beta * C."""
@@ -40,7 +57,7 @@ class MaintainedProduct:
     def __init__(self, spark: SparkSession, path: str):
         self.inputs = CorrectedPair(spark, f"{path}/inputs")
         schema = f"{CELL_SCHEMA}, old_val double, version bigint"
-        self._table = MergeTable(spark, f"{path}/product", schema, latest(COORDINATES, ["version"]))
+        self._table = MergeTable(spark, f"{path}/product", schema, _newest_cells)
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
         self._table.merge(batch, rows.withColumn("version", F.lit(self._table.next_version)))
@@ -54,19 +71,32 @@ class MaintainedProduct:
     def cells(self) -> DataFrame:
         return self._table.read().where("val IS NOT NULL").select(*CELL_COLUMNS)
 
-    def _recomputed(self, touched: DataFrame) -> DataFrame:
-        """Every result cell that a ``touched`` input enters or entered; ``val`` is null if it is gone.
+    def _affected(self, touched: DataFrame) -> DataFrame:
+        """Every result cell that a ``touched`` input enters, or entered in an earlier version."""
+        ever_left, ever_right = sides(self.inputs.versions.unmerged().withColumn("val", F.lit(1.0)))
+        touched_left, touched_right = sides(touched.withColumn("val", F.lit(1.0)))
+        n = touched.count()
+        met_right = _at(ever_right, touched_left.selectExpr("col_idx AS row_idx"), n)
+        met_left = _at(ever_left, touched_right.selectExpr("row_idx AS col_idx"), n)
+        return pattern(multiply(touched_left, met_right).union(multiply(met_left, touched_right)))
 
-        The cells are summed afresh rather than adjusted, so rounding errors do not pile up.
+    def _changed(self, touched: DataFrame) -> DataFrame:
+        """The result cells whose ``val`` is no longer their ``old_val``; null stands for absent.
+
+        The affected cells are summed afresh rather than adjusted, so rounding errors do not pile
+        up. The tables are scanned, but only what those cells need goes any further.
         """
-        versions = stage(self.inputs.versions.read().select("side", *CELL_COLUMNS))
-        ever_left, ever_right = sides(versions.withColumn("val", F.lit(1.0)))
-        touched_left, touched_right = sides(touched.withColumn("val", F.lit(1.0)))
-        affected = multiply(touched_left, ever_right, is_canonical=True).unionByName(
-            multiply(ever_left, touched_right, is_canonical=True)
+        affected = stage(self._affected(touched))
+        n = affected.count()
+        left, right = sides(self.inputs.versions.unmerged())
+        needed = as_sides(_at(left, affected.select("row_idx"), n), _at(right, affected.select("col_idx"), n))
+        fresh = multiply_masked(*sides(stage(newest_versions(needed))), affected, is_canonical=True)
+        stored = _newest_cells(_at(self._table.unmerged(), affected.select(*COORDINATES), n))
+        return (
+            fresh.selectExpr(*COORDINATES, "if(n_terms > 0, val, NULL) AS val")
+            .join(stored.selectExpr(*COORDINATES, "val AS old_val"), COORDINATES, "left")
+            .where("val IS DISTINCT FROM old_val")
         )
-        fresh = multiply_masked(*sides(versions), affected, is_canonical=True)
-        return fresh.selectExpr(*COORDINATES, "if(n_terms > 0, val, NULL) AS val")
 
     def refresh(self, changes: DataFrame, feed: str) -> DataFrame:
         """Apply the delivery named ``feed`` and report the ``action`` on each result cell it changed.
@@ -75,9 +105,7 @@ class MaintainedProduct:
         """
         batch = f"feed.{feed}"
         if not self._table.has(batch):
-            fresh = self._recomputed(self.inputs.apply(changes, feed))
-            compared = fresh.join(self.cells().withColumnRenamed("val", "old_val"), COORDINATES, "left")
-            self._merge(batch, compared.where("val IS DISTINCT FROM old_val"))
+            self._merge(batch, self._changed(self.inputs.apply(changes, feed)))
         action = (
             F.when(F.col("old_val").isNull(), "insert")
             .when(F.col("val").isNull(), "delete")

@@ -255,6 +255,8 @@ def test_maintained_product_equals_the_product_of_its_corrected_inputs(spark, tm
     assert sorted(rows_of(stored.refresh(feed, "1"))) == report
     assert snapshot(tmp_path) == refreshed
     assert rows_of(stored.refresh(feed, "again")) == []
+    revived = changes(spark, (5, "A", 9, 9, 2.0, 2), (6, "B", 9, 9, 3.0, 2))
+    assert rows_of(stored.refresh(revived, "2")) == [(9, 9, "insert", None, 6.0)]
 
 
 def test_generate_multiply_and_query_from_the_command_line(spark, tmp_path):

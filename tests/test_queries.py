@@ -31,7 +31,7 @@ def results(spark, folders, request):
     def run(name: str, kind: str):
         return all_queries()[name](spark, folders[kind]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     wanted = dict.fromkeys((params["name"], params["kind"]) for params in selected)
     with ThreadPoolExecutor(4) as pool:
         yield {key: pool.submit(run, *key) for key in wanted}
