@@ -135,7 +135,8 @@ def _exact(requests: DataFrame) -> DataFrame:
         for moved, size, fixed in (("row_idx", "n_rows", "col_idx"), ("col_idx", "n_cols", "row_idx")):
             shift = choice(F.col(size), "key", F.lit(f"{moved} {number}"), fixed)
             cells = cells.withColumn(moved, F.pmod(F.col(moved) - shift, size))
-    return cells
+    # A later filter must not be pushed through these steps, each of which would double its size.
+    return cells.selectExpr(*REQUEST_KEY, "key", "stack(1, row_idx, col_idx) AS (row_idx, col_idx)")
 
 
 _REGIMES: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -19,7 +19,7 @@ from matweave.sources.generate import catalog_specs, matrix_requests, nominal_ce
 from matweave.sources.merge_table import MergeTable, summed
 from matweave.sources.numbering import read_numbered_lines
 from matweave.sources.numeric_csv import read_csv_matrices
-from tests.support import INF, NAN, dataset, matrix, rows_of, run_sql, setting, write_file
+from tests.support import INF, NAN, dataset, matrix, plan_of, rows_of, run_sql, setting, write_file
 
 LINES = "scenario string, side string, line_text string"
 
@@ -166,6 +166,11 @@ def test_cells_depend_on_the_seed_but_not_on_the_partitioning(spark, monkeypatch
     assert not first & set(rows_of(random_matrix(spark, 500, 500, 0.2, seed=1)))
 
 
+def test_filter_on_generated_cells_does_not_repeat_their_computation(spark):
+    cells = random_matrix(spark, 200, 200, 0.01)
+    assert plan_of(cells.where("row_idx < col_idx")).count("xxhash64") == plan_of(cells).count("xxhash64")
+
+
 def test_standard_experiments_ask_for_their_known_sizes(spark):
     requests = matrix_requests(catalog_specs(standard_catalog(spark)))
     sizes = dict(rows_of(requests.select("spec_name", nominal_cells()).distinct()))
