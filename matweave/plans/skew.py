@@ -38,20 +38,26 @@ class JoinLayout:
             even = "least(pieces, ceil(sqrt(pieces * (n_left + 1) / (n_right + 1))))"
             down = even if copy_left else "pieces"
             shapes = f"{down} AS {_LEFT_PIECE}", f"ceil(pieces / {down}) AS {_RIGHT_PIECE}"
-            self._grids = F.broadcast(hot.selectExpr(*self._on, *shapes))
+            renamed = [f"{key} AS _hot_{key}" for key in self._on]
+            self._grids = F.broadcast(hot.selectExpr(*renamed, *shapes))
             self.keys = [*self._on, *_PIECES]
 
+    def _with_grids(self, rows: DataFrame, how: str) -> DataFrame:
+        """Null counts as a key here: it matches nothing, but outer and anti joins still move its rows."""
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._on]
+        return rows.join(self._grids, same_key, how).drop(*(f"_hot_{key}" for key in self._on))
+
     def hot_and_other(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the keys that are cut into pieces, and the remaining rows."""
         if self._grids is None:
             return rows.where("false"), rows
-        return rows.join(self._grids, self._on, "left_semi"), rows.join(self._grids, self._on, "left_anti")
+        return self._with_grids(rows, "left_semi"), self._with_grids(rows, "left_anti")
 
     def _place(self, rows: DataFrame, row_id: RowId, own: str, other: str) -> DataFrame:
         """Send each row to one piece of its ``own`` side and every piece of the ``other`` side."""
         if self._grids is not None:
             rows = (
-                rows.join(self._grids, self._on, "left")
+                self._with_grids(rows, "left")
                 .withColumn(own, choice(F.expr(f"nvl({own}, 1)"), *row_id))
                 .withColumn(other, F.expr(f"explode(sequence(0, nvl({other}, 1) - 1))"))
             )

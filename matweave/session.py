@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections import deque
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -77,6 +78,22 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class Scratch(AbstractContextManager):
+    """Staged tables that are needed only inside a ``with`` block, and are removed at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Files(spark).own_folder(work_folder(spark), "scratch")
+
+    def path(self, label: str = "stage") -> str:
+        return f"{self._folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        return stage(frame, self.path())
+
+    def __exit__(self, *failure) -> None:
+        self._folder.remove()
+
+
 class Checkpoints:
     """Saves the state of each iteration to the shared folder and removes those it has outlived."""
 
