@@ -1,0 +1,24 @@
+"""Running totals that never sort a whole group in one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_running_totals(
+    rows: DataFrame, by: Sequence[str], band: Column, order: Sequence[Column | str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Add, for each ``name: column`` of ``totals``, the column's sum over a row and those before it.
+
+    Rows are grouped ``by`` some columns, nulls included, and ordered by ``band`` and then by
+    ``order``. One window runs over the bands' sums and another within each band, so a task sees
+    one band or one row per band. ``rows`` is read twice.
+    """
+    banded = rows.withColumn("_band", F.struct(F.struct(*by, F.lit(0)).alias("group"), band.alias("rank")))
+    earlier = Window.partitionBy("_band.group").orderBy("_band.rank").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = banded.groupBy("_band").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    carried = sums.select("_band", *(F.sum(name).over(earlier).alias(name) for name in totals))
+    running = {name: F.zeroifnull(name) + F.sum(column).over(within) for name, column in totals.items()}
+    return banded.join(carried, "_band").withColumns(running).drop("_band")
