@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.llm import bpe, mixing, quality, simhash, substrings, token_counts
+from matweave.llm.documents import held_out
+from matweave.llm.embedding_dedup import Search, near_duplicate_vectors
+from matweave.llm.html_text import extract_main_text
+from matweave.llm.language_model import LanguageModel
 from matweave.llm.tables import read_corpus_table
+from matweave.llm.toxicity import train_toxicity
 
 # The weights that sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -48,6 +53,23 @@ def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_counts.length_histogram(_documents(spark, sf_dir), bpe.vocabulary_path())
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a hidden Markov model of nine tenths of them."""
+    return LanguageModel(_documents(spark, sf_dir), held_out(10)).scores()
+
+
+def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.95, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"), Search(min_cosine=0.95))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw no label of the held-out fifth."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out(5)))
+    return model.apply(docs).select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's base counts, its distances from its language, and whether it is kept."""
     return quality.quality_report(_documents(spark, sf_dir))
@@ -61,3 +83,9 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint of four-word shingles, and its group at four differing bits."""
     return simhash.near_duplicate_groups(_documents(spark, sf_dir), shingle_words=4, radius=4)
+
+
+def html_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's article as plain text."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
