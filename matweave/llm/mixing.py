@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matweave.functions.draws import uniform
 from matweave.functions.numeric import sum_or_zero
 from matweave.llm.documents import attach, text_or_empty, words_of
-from matweave.llm.running import with_running_totals
+from matweave.plans.running import with_running_totals
 from matweave.plans.skew import lookup
 from matweave.session import stage
 

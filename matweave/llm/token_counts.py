@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.llm.bpe import token_count
-from matweave.llm.running import with_running_totals
+from matweave.plans.running import with_running_totals
 from matweave.session import stage
 
 _LENGTHS_PER_BAND = 1024
