@@ -9,8 +9,8 @@ table. Both directions work row by row and shuffle nothing.
 import json
 import os
 import re
-import struct
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +25,15 @@ from matweave.llm.batches import as_bytes, as_lists, flat, offsets_of, owners, s
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # Packed ids are little-endian unsigned 32-bit integers, as training loaders map them into memory.
-_PACKED = np.dtype("<u4")
+_PACKED, _pack = np.dtype("<u4"), partial(int.to_bytes, length=4, byteorder="little")
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # A letter that ends a word is another letter to the merges. It is moved up by this much.
 _WORD_END_SHIFT = 0x200
 # White space after visible ASCII always starts a new word, whatever else is around.
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?=\s)")
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 400_000, 64
+_CLAUSE_ENDS = b".,;:!?"
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 690_000, 64
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> Path:
@@ -62,7 +63,7 @@ def _read_definition(path: str | Path) -> dict:
         and (last_step.get("type"), last_step.get("add_prefix_space")) == ("ByteLevel", False)
         and (definition["decoder"] is None or definition["decoder"]["type"] == "ByteLevel")
         and not any(token[option] for token in definition["added_tokens"] for option in token_options)
-        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
+        and not any(re.search(r"\s|[.,;:!?]$|^[A-Za-z]+$", token["content"]) for token in definition["added_tokens"])
     )
     if not supported:
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
@@ -92,7 +93,11 @@ class Encoder:
         model, library = definition["model"], Tokenizer.from_file(str(path))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._pieces = _BEFORE_SPACE.split if self._splitter.pre_tokenize_str(" ") else bytes.split
-        self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        probe = self._words("aBc,")
+        if probe not in (["abc", ","], ["aBc", ","]):
+            raise ValueError(f"{path} does not split texts into runs of letters")
+        self._lowers = probe[0].islower()
+        self._special_ids = {token["content"]: _pack(token["id"]) for token in definition["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -107,20 +112,25 @@ class Encoder:
         if len(rank) < len(names):
             raise ValueError(f"{path} makes a token by more than one merge")
         self._merger = BacktrackingEncoder(alphabet, [(rank[left], rank[right]) for left, right in pairs])
-        self._id_of_rank = [model["vocab"][name] for name in names]
+        self._id_of_rank = [_pack(model["vocab"][name]) for name in names]
         self._memo = _Memo(self._encode_piece)
 
+    def _words(self, text: str) -> list[str]:
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+
+    def _merged(self, word: str) -> bytes:
+        ranks = self._merger.encode(_ending_a_word(word) if self._suffix else word)
+        return b"".join(map(self._id_of_rank.__getitem__, ranks))
+
     def _encode_piece(self, piece: bytes) -> bytes:
-        ids = []
-        for part in self._specials.split(piece.decode(errors="replace")):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                ranks = self._merger.encode(_ending_a_word(word) if self._suffix else word)
-                ids.extend(map(self._id_of_rank.__getitem__, ranks))
-        return struct.pack(f"<{len(ids)}I", *ids)
+        """Plain words need no Unicode tables, and share their merges with their forms in a sentence."""
+        if piece.isalpha():
+            return self._memo[piece.lower()] if self._lowers and not piece.islower() else self._merged(piece.decode())
+        if (word := piece.rstrip(_CLAUSE_ENDS)) != piece and word[-1:].isalpha():
+            return self._memo[word] + self._memo[piece[len(word) :]]
+        parts = self._specials.split(piece.decode(errors="replace"))
+        return b"".join([self._special_ids.get(part) or b"".join(map(self._merged, self._words(part))) for part in parts])
 
     def packed(self, texts: pa.Array) -> pa.Array:
         encoded = (b"".join(map(self._memo.__getitem__, self._pieces(text))) for text in as_bytes(texts))
