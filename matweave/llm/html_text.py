@@ -11,8 +11,11 @@ such is removed first. Pages are handled row by row, in time linear in their siz
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -150,47 +153,40 @@ def _gap(removed: Element) -> Element | str:
     return Element("hr", {}, removed.parent) if removed.tag in BLOCKS else ""
 
 
-def _continues(sibling: Element, part: Element, own: Measure) -> bool:
-    """Whether an element beside a part of the article is running text, its title or another such part."""
-    is_alike = sibling.tag == part.tag and sibling.attributes.get("class") == part.attributes.get("class")
-    is_named = "class" in part.attributes or part.tag in ("section", "td")
-    return sibling.tag in PARAGRAPHS | STRUCTURES or own.has_title or (is_alike and is_named)
+def _continues(sibling: Element, part: Element, measures: dict[Element, Measure], threshold: float) -> bool:
+    """Whether an element beside a part of the article is another such part, its title or running text."""
+    own = measures[sibling]
+    is_dense = own.density >= threshold or (not own.links and part.parent.tag != "body")
+    if (sibling.tag, sibling.attributes.get("class")) == (part.tag, part.attributes.get("class")):
+        if is_dense and ("class" in part.attributes or part.tag in ("section", "td")):
+            return True
+    # A part that has its title is the whole article, apart from others just like it.
+    is_text = is_dense and sibling.tag in PARAGRAPHS | STRUCTURES
+    return not measures[part].has_title and (is_text or (own.has_title and own.link_chars < own.chars / 2))
 
 
-def _article_parts(body: Element, measures: dict[Element, Measure]) -> tuple[list[Element], float]:
+def _article_parts(measures: dict[Element, Measure]) -> tuple[list[Element], float]:
     """The subtrees that make up the article, in page order, and the density threshold."""
-    containers = [element for element in measures if element.tag in CONTAINERS]
-    titled = [element for element in containers if element.tag == "article" and measures[element].has_title]
-    if titled:
-        containers = max(titled, key=lambda element: measures[element].chars).subtree()
-    candidates = (element for element in containers if element.tag in CONTAINERS)
+    titled = [element for element, own in measures.items() if element.tag == "article" and own.has_title]
+    scope = max(titled, key=lambda element: measures[element].chars).subtree() if titled else measures
+    candidates = (element for element in scope if element.tag in CONTAINERS)
     path = list(max(candidates, key=lambda element: measures[element].density_sum).path_to_root())
     threshold = min(measures[element].density for element in path)
     if enclosing := next((element for element in path if element.tag == "article"), None):
         return [enclosing], threshold
 
-    parts = [path[0]]
-    for part in path[:-1]:
-        if measures[part].has_main or (measures[part].has_title and part.parent is body):
-            break
+    parts = deque(path[:1])
+    for part in takewhile(lambda element: not measures[element].has_main, path[:-1]):
         siblings = part.parent.elements()
-        wanted = (
-            [
-                sibling
-                for sibling in side
-                if _continues(sibling, part, own := measures[sibling])
-                and (own.density >= threshold or (not own.links and part.parent is not body) or own.has_title)
-            ]
-            for side in (siblings[: siblings.index(part)], siblings[siblings.index(part) + 1 :])
-        )
-        before, after = wanted
-        parts = before + parts + after
-    return parts, threshold
-
-
-def _blocks(parts: Iterable[Element], measures: dict[Element, Measure], threshold: float) -> Iterator[str]:
+        continues = partial(_continues, part=part, measures=measures, threshold=threshold)
+        parts.extendleft(filter(continues, reversed(siblings[: siblings.index(part)])))
+        parts.extend(filter(continues, siblings[siblings.index(part) + 1 :]))
+    return list(parts), threshold
+
+
+def _blocks(parts: list[Element], measures: dict[Element, Measure], threshold: float) -> Iterator[str]:
     """The text of each block, in page order. None on the stack marks the edge of a block."""
-    pending: list[Element | str | None] = [None, *reversed(list(parts))]
+    pending: list[Element | str | None] = [None, *reversed(parts)]
     pieces: list[str] = []
     while pending:
         node = pending.pop()
@@ -214,7 +210,7 @@ def main_text(html: str) -> str:
     body = parse(html)
     _remove_furniture(body)
     measures = _measured(body)
-    parts, threshold = _article_parts(body, measures)
+    parts, threshold = _article_parts(measures)
     return "\n\n".join(filter(None, _blocks(parts, measures, threshold)))
 
 
