@@ -8,16 +8,16 @@ from matweave.operators.product import multiply
 from matweave.plans import blocking
 from matweave.plans.tuning import tune_scenarios
 from matweave.queries import sql
-from matweave.queries.dataset import pair, scenario_cells
+from matweave.queries.dataset import finite_pair, pair, scenario_cells
 from matweave.sources.tables import read_table
 
 _BLOCK = f"{sql.block('row_idx')} AS block_row, {sql.block('col_idx')} AS block_col"
 _BOTH_SIDES = "(SELECT 'A' AS side, * FROM a UNION ALL SELECT 'B', * FROM b)"
 
 
-def _packed(matrix: str) -> str:
+def _packed(tables: str, matrix: str) -> str:
     return f"""
-        WITH {sql.PAIR}
+        WITH {tables}
         SELECT {_BLOCK}, count(*) AS n_cells,
                list({sql.offset("row_idx")}::INT ORDER BY row_idx, col_idx) AS local_rows,
                list({sql.offset("col_idx")}::INT ORDER BY row_idx, col_idx) AS local_cols,
@@ -30,15 +30,15 @@ def block_pack(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_blocks(read_table(spark, sf_dir, "cells_a"))
 
 
-BLOCK_PACK_SQL = _packed("a")
+BLOCK_PACK_SQL = _packed(sql.PAIR, "a")
 
 
 def packed_block_product(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A * B as one record per non-empty block."""
-    return pack_blocks(multiply(*pair(spark, sf_dir)))
+    """The product of the finite cells of A and B, as one record per non-empty block."""
+    return pack_blocks(multiply(*finite_pair(spark, sf_dir)))
 
 
-PACKED_BLOCK_PRODUCT_SQL = _packed("ab")
+PACKED_BLOCK_PRODUCT_SQL = _packed(sql.FINITE_PAIR, "ab")
 
 
 def block_nnz(spark: SparkSession, sf_dir: str) -> DataFrame:
