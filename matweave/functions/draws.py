@@ -19,7 +19,7 @@ def choice(n: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(n))
 
 
-def in_turn(n: int, number: Column, *key: Column | str) -> Column:
+def in_turn(n: Column | int, number: Column, *key: Column | str) -> Column:
     """Deal consecutive numbers to ``n`` hands, starting each full turn at a random hand.
 
     Unlike ``choice`` this is even for a few numbers, and unlike a remainder for strided ones.

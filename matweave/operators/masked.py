@@ -40,12 +40,12 @@ def _intersect_lines(mask: DataFrame, left: DataFrame, right: DataFrame, n_cells
     )
 
 
-def _walk_rows(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def walk_rows(mask: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """For each (i, j), walk row i of ``left`` and look up (k, j) in ``right``."""
     steps = left.selectExpr("row_idx", "col_idx AS inner_idx", "val")
     factors = right.selectExpr("row_idx AS inner_idx", "col_idx", "val AS factor")
     walked = balanced_join(mask, steps, ["row_idx"], "col_idx", "inner_idx")
-    found = lookup(walked, factors, ["inner_idx", "col_idx"], ["row_idx"])
+    found = lookup(walked, factors, ["inner_idx", "col_idx"], ["row_idx"], is_costly=True)
     return found.withColumn("val", F.col("val") * F.col("factor")).select(*_TERM_COLUMNS)
 
 
@@ -57,7 +57,8 @@ def masked_terms(operands: Operands, mask: DataFrame) -> DataFrame:
     """
     mask = mask.select(*COORDINATES)
     if is_cheap(operands):
-        return lookup(operands.terms(), mask, COORDINATES, ["inner_idx"]).select(*_TERM_COLUMNS)
+        terms = operands.terms().select(*_TERM_COLUMNS)
+        return lookup(terms, mask, COORDINATES, ["inner_idx"], is_costly=True).select(*_TERM_COLUMNS)
 
     left, right = operands.merged(operands.left), operands.merged(operands.right)
     row_lengths = operands.left.groupBy("row_idx").agg(F.count("*").alias("n_row"))
@@ -66,10 +67,10 @@ def masked_terms(operands: Operands, mask: DataFrame) -> DataFrame:
         return _intersect_lines(mask, left, right, operands.load.n_left + operands.load.n_right)
 
     mask = lookup(mask, row_lengths, ["row_idx"], ["col_idx"])
-    mask = lookup(mask, col_lengths, ["col_idx"], ["row_idx"])
+    mask = lookup(mask, col_lengths, ["col_idx"], ["row_idx"], is_costly=True)
     mask = stage(mask.selectExpr(*COORDINATES, "n_row <= n_col AS by_row"))
-    by_row = _walk_rows(mask.where("by_row"), left, right)
-    by_col = _walk_rows(transpose(mask.where("NOT by_row")), transpose(right), transpose(left))
+    by_row = walk_rows(mask.where("by_row"), left, right)
+    by_col = walk_rows(transpose(mask.where("NOT by_row")), transpose(right), transpose(left))
     return by_row.unionByName(transpose(by_col))
 
 

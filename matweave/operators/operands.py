@@ -17,6 +17,7 @@ class Operands:
 
     Creating it runs one job over the indices of both, so stage inputs that are costly to compute.
     ``is_canonical`` promises that neither repeats a coordinate, which saves summing repeats.
+    Without ``with_tiles`` only what the naive method needs is measured.
     """
 
     def __init__(
@@ -26,6 +27,7 @@ class Operands:
         by: Sequence[str] = (),
         block_size: int | None = None,
         is_canonical: bool = False,
+        with_tiles: bool = True,
     ):
         self.spark, self._is_canonical = left.sparkSession, is_canonical
         # Under neutral names the caller's columns cannot clash with those that a method adds.
@@ -35,13 +37,14 @@ class Operands:
             complete(cells).select(*by, *CELL_COLUMNS).toDF(*self.by, *CELL_COLUMNS)
             for cells in (left, right)
         )
-        workload = measure_product(self.left, self.right, self.by, block_size)
+        workload = measure_product(self.left, self.right, self.by, block_size, with_tiles)
         if workload.is_inflated and not is_canonical:
             self.left, self.right = stage(self.merged(self.left)), stage(self.merged(self.right))
             self._is_canonical = True
-            workload = measure_product(self.left, self.right, self.by, block_size)
+            workload = measure_product(self.left, self.right, self.by, block_size, with_tiles)
         self.load = workload.load
         self.best_method, self.suits_tiles, self.tiling = workload.advice
+        self.inner_block_size = block_size or self.tiling.block_size
 
     def named(self, result: DataFrame) -> DataFrame:
         """A result with its ``by`` columns under the caller's names again."""

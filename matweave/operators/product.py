@@ -4,16 +4,22 @@ Cell (i, j) exists if some k has stored cells A(i, k) and B(k, j), even where it
 and infinities follow IEEE arithmetic and reach only the cells whose sums they enter.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matweave.operators.cells import CELL_COLUMNS, canonical, transpose
+from matweave.functions.draws import choice
+from matweave.operators.cells import CELL_COLUMNS, COORDINATES, canonical, transpose
 from matweave.operators.operands import Operands
 from matweave.operators.tiled import TiledProduct
 from matweave.plans.advice import BROADCAST_CELLS, FEW_CELLS
+from matweave.session import Scratch, scratch_path, stage
+
+# Slices are planned this full, which leaves room for uneven columns.
+_SLICE_FILL = 0.75
 
 
 class Product(NamedTuple):
@@ -53,6 +59,35 @@ def _broadcast(operands: Operands) -> DataFrame:
     return transpose(_times_small(operands, transpose(operands.right), transpose(operands.left)))
 
 
+def _sliced(cells: DataFrame, keys: Sequence[str], n_slices: int) -> tuple[DataFrame, dict[int, int]]:
+    """The cells dealt to slices by ``keys``, and the size of each slice."""
+    dealt = cells.withColumn("slice", choice(n_slices, *keys))
+    return dealt, dict(dealt.groupBy("slice").count().collect())
+
+
+def _broadcast_in_slices(operands: Operands, limit: int) -> DataFrame:
+    """Send a large right matrix to the executors in slices of at most ``limit`` cells, one at a time.
+
+    A slice is a set of columns, so its product is final. Only if long columns overfill a slice are
+    single cells dealt instead, and the slices' products added up.
+    """
+    spark, by = operands.spark, operands.by
+    with Scratch(spark) as scratch:
+        right = scratch.stage(operands.merged(operands.right))
+        n_slices, whole_columns = math.ceil(right.count() / (_SLICE_FILL * limit)), True
+        dealt, sizes = _sliced(right, [*by, "col_idx"], n_slices)
+        while max(sizes.values()) > limit:
+            dealt, sizes = _sliced(right, [*by, *COORDINATES], n_slices)
+            n_slices, whole_columns = 2 * n_slices, False
+        dealt.write.partitionBy("slice").parquet(slices := scratch.path())
+        products = scratch_path(spark, "product")
+        for number in sizes:
+            part = spark.read.schema(right.schema).parquet(f"{slices}/slice={number}")
+            _broadcast(Operands(operands.left, part, by)).write.parquet(products, mode="append")
+    cells = spark.read.schema(right.schema).parquet(products)
+    return cells if whole_columns else canonical(cells, by)
+
+
 _METHODS: dict[str, Callable[[Operands], DataFrame]] = {
     "naive": _naive,
     "broadcast": _broadcast,
@@ -69,9 +104,10 @@ def multiply_measured(
     if method == "auto":
         method = operands.best_method
     if method == "broadcast" and min(operands.load.n_left, operands.load.n_right) > broadcast_cells:
-        method = "block" if operands.suits_tiles else "naive"
-    cells = _METHODS[method](operands).select(*operands.by, *CELL_COLUMNS)
-    return Product(method, operands.named(cells))
+        cells = _broadcast_in_slices(operands, max(1, broadcast_cells))
+    else:
+        cells = _METHODS[method](operands)
+    return Product(method, operands.named(cells.select(*operands.by, *CELL_COLUMNS)))
 
 
 def plan_product(
@@ -84,21 +120,35 @@ def plan_product(
     broadcast_cells: int = BROADCAST_CELLS,
     is_canonical: bool = False,
 ) -> Product:
-    """Measure both matrices, settle on a method and return it with the still lazy product.
+    """Measure both matrices, settle on a method and return it with the product.
 
     ``naive`` joins cells and shuffles the terms; it suits very sparse matrices. ``broadcast``
-    copies the smaller matrix to every executor, and gives way to another method if that has more
-    than ``broadcast_cells`` cells. ``block`` and ``block_sql`` sum tiles of ``block_size`` in
-    place and suit matrices whose cells are each used many times. ``auto`` chooses among them.
+    copies the smaller matrix to every executor; if both have more than ``broadcast_cells`` cells,
+    it copies the right one in slices and stores the product. ``block`` and ``block_sql`` sum tiles
+    of at most ``block_size`` in place and suit matrices whose cells are each used many times.
+    ``auto`` chooses among them. A method that is named is the one that runs.
 
     ``by`` names columns that tell several pairs apart, which are then multiplied in one job.
     ``is_canonical`` promises that neither matrix repeats a coordinate.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
-    return multiply_measured(Operands(left, right, by, block_size, is_canonical), method, broadcast_cells)
+    operands = Operands(left, right, by, block_size, is_canonical, with_tiles=method != "naive")
+    return multiply_measured(operands, method, broadcast_cells)
 
 
 def multiply(left: DataFrame, right: DataFrame, method: str = "auto", **options) -> DataFrame:
     """The cells of ``left`` times ``right``. The options are those of ``plan_product``."""
     return plan_product(left, right, method, **options).cells
+
+
+def times_own_transpose(cells: DataFrame) -> DataFrame:
+    """X * transpose(X). X is read and summed once, and only the upper half is computed and then mirrored."""
+    cells = stage(canonical(cells))
+    operands = Operands(cells, transpose(cells), is_canonical=True)
+    if operands.suits_tiles:
+        upper = TiledProduct(operands, upper_tiles=True).cells().where("row_idx <= col_idx")
+    else:
+        upper = canonical(operands.terms().where("row_idx <= col_idx"))
+    both = upper.selectExpr("stack(2, row_idx, col_idx, false, col_idx, row_idx, true) AS (i, j, is_mirror)", "val")
+    return both.where("NOT is_mirror OR i != j").select("i", "j", "val").toDF(*CELL_COLUMNS)

@@ -6,7 +6,7 @@ packed inputs rather than terms, no record exceeds the block size, and blocks th
 index are never paired, which would cost far more than the product on very sparse matrices.
 """
 
-import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -21,11 +21,10 @@ from matweave.operators.operands import Operands
 from matweave.operators.tile_kernel import multiply_tiles
 from matweave.plans.advice import FEW_CELLS, TILE_CELLS
 from matweave.plans.load import task_count
+from matweave.plans.skew import lookup
+from matweave.session import stage
 
-# Offsets within a block travel as 16-bit integers.
-MAX_BLOCK_SIZE = 2**15 - 1
-
-# A second layer costs a shuffle of the whole result, which a slightly full tile is not worth.
+# A second layer costs a shuffle of the tile's result, which a slightly full tile is not worth.
 _TOLERATED_LOAD = 1.25
 # Tiles are numbered on a grid that wraps around at this size, so that the numbers fit 64 bits.
 _GRID_SIZE = 2**31 - 1
@@ -42,6 +41,10 @@ class _Side(NamedTuple):
     def cells(self, operands: Operands) -> DataFrame:
         return getattr(operands, self.name).withColumnRenamed(self.inner, "inner_idx")
 
+    def band_sizes(self, operands: Operands) -> DataFrame:
+        block = block_of(self.outer, operands.tiling.block_size).alias(self.block)
+        return self.cells(operands).groupBy(*operands.by, block).agg(F.count("*").alias(f"{self.name}_band"))
+
     def strips(self, cells: DataFrame, keys: list[str], size: int) -> DataFrame:
         return cells.groupBy(*keys, block_of(self.outer, size).alias(self.block)).agg(
             F.collect_list(offset_of(self.outer, size).cast("short")).alias(f"{self.name}_offsets"),
@@ -53,13 +56,17 @@ _LEFT = _Side("left", "col_idx", "row_idx", "block_row")
 _RIGHT = _Side("right", "row_idx", "col_idx", "block_col")
 
 
-def _shuffled_pairs(operands: Operands, layer: Column) -> DataFrame:
-    """Join the strips of both matrices on their inner index, and send each pair to its tile's task."""
+def _joined_pairs(operands: Operands) -> DataFrame:
+    """The strips of both matrices, joined on their inner index."""
     tiling, size = operands.tiling, operands.tiling.block_size
     join_tasks = task_count(operands.spark, tiling.n_left + tiling.n_right + tiling.pairing_work())
     left, right, layout = operands.aligned(join_tasks, size)
-    pairs = layout.join(_LEFT.strips(left, layout.keys, size), _RIGHT.strips(right, layout.keys, size))
+    return layout.join(_LEFT.strips(left, layout.keys, size), _RIGHT.strips(right, layout.keys, size))
+
 
+def _routed(operands: Operands, pairs: DataFrame, layer: Column) -> DataFrame:
+    """Send each pair to the task of its tile and layer."""
+    tiling = operands.tiling
     tasks = task_count(operands.spark, tiling.pairing_work() + tiling.tile_work())
     row, col = (F.pmod(side.block, F.lit(_GRID_SIZE)) for side in (_LEFT, _RIGHT))
     tile_number = row * min(tiling.bands()[1], _GRID_SIZE) + col
@@ -90,23 +97,30 @@ def _broadcast_pairs(operands: Operands, fullest_bands: tuple[int, int]) -> Data
 
 def _fullest_bands(operands: Operands) -> tuple[int, int]:
     """The most cells in a band of rows of A, and in a band of columns of B."""
-    rows, cols = (
-        cells.groupBy(*operands.by, block_of(side.outer, operands.tiling.block_size))
-        .count()
-        .selectExpr(f"count AS n_{side.name}")
-        for side, cells in ((_LEFT, operands.left), (_RIGHT, operands.right))
-    )
-    both = rows.unionByName(cols, allowMissingColumns=True).fillna(0)
-    return tuple(both.agg(F.max("n_left"), F.max("n_right")).first())
+    both = _LEFT.band_sizes(operands).unionByName(_RIGHT.band_sizes(operands), allowMissingColumns=True)
+    return tuple(both.agg(*(F.zeroifnull(F.max(name)) for name in ("left_band", "right_band"))).first())
+
+
+def _with_layers(operands: Operands, pairs: DataFrame, tile_cells: int) -> DataFrame:
+    """Add the ``n_layers`` that each pair's own tile needs, from the sizes of its two bands."""
+    # Only the few bands above this size are looked up. Two smaller ones cannot overload a tile.
+    light = tile_cells // 4
+    for side in (_LEFT, _RIGHT):
+        heavy = stage(side.band_sizes(operands).where(f"{side.name}_band > {light}"))
+        pairs = lookup(pairs, heavy, [*operands.by, side.block], ["inner_idx"], "left", is_costly=True)
+    load = operands.tiling.tile_load(*(F.nvl(name, F.lit(light)) for name in ("left_band", "right_band")))
+    n_layers = F.when(load > _TOLERATED_LOAD * tile_cells, F.ceil(load / tile_cells)).otherwise(1)
+    return pairs.withColumn("n_layers", n_layers).drop("left_band", "right_band")
 
 
 class TiledProduct:
     """The strips of two matrices, paired up and routed to the tiles of their product.
 
     A tile that would receive more than ``tile_cells`` cells, as in a flat matrix times a tall one,
-    is summed in several layers along the inner index, and Spark adds the layers up.
-    ``drop_zero_blocks`` leaves out the cells whose sum is zero in every inner block. A matrix of
-    at most ``broadcast_cells`` cells is broadcast, which saves a shuffle, unless there are layers.
+    is summed in several layers along the inner index, and Spark adds up the layers of those tiles
+    alone. ``drop_zero_blocks`` leaves out the cells whose sum is zero in every inner block. A matrix
+    of at most ``broadcast_cells`` cells is broadcast, which saves a shuffle, unless there are layers.
+    ``upper_tiles`` leaves out the tiles below the diagonal.
     """
 
     def __init__(
@@ -115,77 +129,91 @@ class TiledProduct:
         drop_zero_blocks: bool = False,
         tile_cells: int = TILE_CELLS,
         broadcast_cells: int = 0,
+        upper_tiles: bool = False,
     ):
         self._by, self._drop_zero_blocks = operands.by, drop_zero_blocks
-        self._size = operands.tiling.block_size
-        if self._size > MAX_BLOCK_SIZE:
-            raise ValueError(f"block size {self._size} exceeds {MAX_BLOCK_SIZE}")
+        self._size, inner_size = operands.tiling.block_size, operands.inner_block_size
         self._labels = ["block_row", "block_col", *self._by]
 
+        def wanted(pairs: DataFrame) -> DataFrame:
+            pairs = pairs.where("block_row <= block_col") if upper_tiles else pairs
+            return pairs.withColumn("block_inner", block_of("inner_idx", inner_size)).drop("inner_idx", "n_layers")
+
         n_cells = operands.load.n_left, operands.load.n_right
         may_broadcast = 0 < min(n_cells) <= broadcast_cells
         harmless = min(FEW_CELLS, tile_cells) if may_broadcast else tile_cells
         bands = _fullest_bands(operands) if sum(n_cells) > harmless else (0, 0)
-        load = operands.tiling.tile_load(*bands) / tile_cells
-        self._layers = 1 if load <= _TOLERATED_LOAD else math.ceil(load)
-
-        if may_broadcast and self._layers == 1:
-            pairs = _broadcast_pairs(operands, bands)
-        else:
+        self._layered = None
+        if operands.tiling.tile_load(*bands) > _TOLERATED_LOAD * tile_cells:
+            pairs = _with_layers(operands, _joined_pairs(operands), tile_cells)
             # Layers are dealt in stretches of inner indices that fit a task even with full strips.
-            stretch = self._size if drop_zero_blocks else max(1, tile_cells // (2 * self._size))
-            pairs = _shuffled_pairs(operands, in_turn(self._layers, block_of("inner_idx", stretch)))
-        self._pairs = pairs.withColumn("block_inner", block_of("inner_idx", self._size)).drop("inner_idx")
+            stretch = inner_size if drop_zero_blocks else max(1, tile_cells // (2 * self._size))
+            layer = in_turn(F.col("n_layers"), block_of("inner_idx", stretch))
+            self._layered = wanted(_routed(operands, pairs.where("n_layers > 1"), layer))
+            self._whole = wanted(_routed(operands, pairs.where("n_layers = 1"), F.lit(0)))
+        elif may_broadcast:
+            self._whole = wanted(_broadcast_pairs(operands, bands))
+        else:
+            self._whole = wanted(_routed(operands, _joined_pairs(operands), F.lit(0)))
 
-    def _result_strips(self) -> DataFrame:
+    def _result_strips(self, pairs: DataFrame) -> DataFrame:
         tile_key = [*self._labels, "layer"]
         kernel = partial(
             multiply_tiles, tile_key=tile_key, labels=self._labels, drop_zero_blocks=self._drop_zero_blocks
         )
-        schema = self._pairs.selectExpr(
+        schema = pairs.selectExpr(
             *self._labels,
             "CAST(NULL AS smallint) AS row_offset",
             "CAST(NULL AS array<smallint>) AS offsets",
             "CAST(NULL AS array<double>) AS vals",
         ).schema
-        in_order = self._pairs.drop("task").sortWithinPartitions(*tile_key, "block_inner")
+        in_order = pairs.drop("task").sortWithinPartitions(*tile_key, "block_inner")
         return in_order.mapInArrow(kernel, schema)
 
     def _index(self, block: str, offset: Column) -> Column:
         return index_at(F.col(block), offset, self._size)
 
-    def _layers_added(self, cells: DataFrame) -> DataFrame:
-        cells = cells.select(*self._by, *CELL_COLUMNS)
-        return cells if self._layers == 1 else canonical(cells, self._by)
-
-    def cells(self) -> DataFrame:
-        """The product, with tiles multiplied by numpy."""
-        return self._layers_added(
-            self._result_strips()
+    def _by_numpy(self, pairs: DataFrame) -> DataFrame:
+        return (
+            self._result_strips(pairs)
             .withColumn("row_idx", self._index("block_row", F.col("row_offset")))
             .select("*", F.posexplode("vals").alias("at", "val"))
             .withColumn("col_idx", self._index("block_col", F.get("offsets", "at")))
+            .select(*self._by, *CELL_COLUMNS)
         )
 
-    def cells_without_python(self) -> DataFrame:
-        """The product, with tiles multiplied in the JVM: slower, but needs no Python workers."""
+    def _in_the_jvm(self, pairs: DataFrame) -> DataFrame:
         place = ["task", *self._labels, "row_offset", "col_offset"]
         terms = (
-            self._pairs.select("*", F.posexplode("left_offsets").alias("i", "row_offset"))
+            pairs.select("*", F.posexplode("left_offsets").alias("i", "row_offset"))
             .select("*", F.posexplode("right_offsets").alias("j", "col_offset"))
             .withColumn("val", F.expr("left_vals[i] * right_vals[j]"))
         )
         if self._drop_zero_blocks:
             terms = terms.groupBy(*place, "block_inner").agg(F.expr("sum(val) AS val")).where("val != 0")
-        return self._layers_added(
+        return (
             terms.groupBy(*place)
             .agg(F.expr("sum(val) AS val"))
             .withColumn("row_idx", self._index("block_row", F.col("row_offset")))
             .withColumn("col_idx", self._index("block_col", F.col("col_offset")))
+            .select(*self._by, *CELL_COLUMNS)
         )
 
+    def _all_tiles(self, cells_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        cells = cells_of(self._whole)
+        return cells if self._layered is None else cells.union(canonical(cells_of(self._layered), self._by))
+
+    def cells(self) -> DataFrame:
+        """The product, with tiles multiplied by numpy."""
+        return self._all_tiles(self._by_numpy)
+
+    def cells_without_python(self) -> DataFrame:
+        """The product, with tiles multiplied in the JVM: slower, but needs no Python workers."""
+        return self._all_tiles(self._in_the_jvm)
+
     def count(self) -> DataFrame:
-        """``nnz``, the number of ``cells``, without unpacking them where that can be."""
-        if self._layers > 1:
-            return self.cells().groupBy(*self._by).agg(F.count("val").alias("nnz"))
-        return self._result_strips().groupBy(*self._by).agg(sum_or_zero(F.size("vals")).alias("nnz"))
+        """``nnz``, the number of ``cells``, without unpacking those of whole tiles."""
+        parts = self._result_strips(self._whole).select(*self._by, F.size("vals").alias("n"))
+        if self._layered is not None:
+            parts = parts.union(canonical(self._by_numpy(self._layered), self._by).select(*self._by, F.lit(1)))
+        return parts.groupBy(*self._by).agg(sum_or_zero("n").alias("nnz"))

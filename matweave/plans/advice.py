@@ -1,16 +1,16 @@
-"""The rules that turn the measured shape of a product into a method and a block size."""
+"""The rules that turn the measured shape of a product into a method and a block size.
+
+They are plain arithmetic, and work alike on the numbers of one product and on the columns of many.
+"""
 
 import math
-import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark import cloudpickle
-
-# The tuning report applies these rules on executors, which need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The most cells ever sent to every executor: about 60 MB as a hash table.
+# The most cells ever sent to every executor at once: about 60 MB as a hash table.
 BROADCAST_CELLS = 1_000_000
 # The most input cells that the block method gives one task at a time.
 TILE_CELLS = 8_000_000
@@ -29,7 +29,20 @@ _SHIPPED_CELL = 0.1
 _SPARSE_TERM = 0.04
 _DENSE_TERM = 0.0001
 _UNPACKED_CELL = 0.03
-_PYTHON_START_PER_CORE = 200_000
+_PYTHON_START_PER_CORE = 200_000.0
+
+
+def _either(on_numbers: Callable, on_columns: Callable) -> Callable:
+    def apply(*values):
+        has_column = any(isinstance(value, Column) for value in values)
+        return on_columns(*map(F.lit, values)) if has_column else on_numbers(*values)
+
+    return apply
+
+
+_least, _greatest = _either(min, F.least), _either(max, F.greatest)
+_ceil = _either(math.ceil, lambda value: F.ceil(value).cast("double"))
+_if = _either(lambda test, yes, no: yes if test else no, lambda test, yes, no: F.when(test, yes).otherwise(no))
 
 
 class Tiling(NamedTuple):
@@ -51,22 +64,22 @@ class Tiling(NamedTuple):
 
     def bands(self) -> tuple[int, int]:
         """The tiles down and across the product."""
-        return math.ceil(self.height / self.block_size), math.ceil(self.width / self.block_size)
+        return _ceil(self.height / self.block_size), _ceil(self.width / self.block_size)
 
     def tile_load(self, left_band: float, right_band: float) -> float:
         """The most cells that a tile receives from bands of these sizes; each needs a partner."""
-        from_left = min(left_band, right_band * min(self.longest_left, self.block_size))
-        return from_left + min(right_band, left_band * min(self.longest_right, self.block_size))
+        from_left = _least(left_band, right_band * _least(self.longest_left, self.block_size))
+        return from_left + _least(right_band, left_band * _least(self.longest_right, self.block_size))
 
     def layers(self, tile_cells: int) -> int:
         """The layers of a tile if the cells are spread evenly over the rows and columns."""
-        rows, cols = (max(1.0, extent / self.block_size) for extent in (self.height, self.width))
-        return max(1, math.ceil(self.tile_load(self.n_left / rows, self.n_right / cols) / tile_cells))
+        rows, cols = (_greatest(1.0, extent / self.block_size) for extent in (self.height, self.width))
+        return _greatest(1, _ceil(self.tile_load(self.n_left / rows, self.n_right / cols) / tile_cells))
 
     def fits(self, tile_cells: int) -> bool:
         """Whether a block is not needlessly larger than the product, and a task can hold two of them."""
-        is_needed = self.block_size < 2 * max(self.height, self.width)
-        return is_needed and self.block_size * self.n_shipped <= tile_cells * self.n_strip_pairs
+        is_needed = self.block_size < 2 * _greatest(self.height, self.width)
+        return is_needed & (self.block_size * self.n_shipped <= tile_cells * self.n_strip_pairs)
 
     def pairing_work(self) -> float:
         """The cost of joining the strips and sending the pairs to their tiles."""
@@ -74,19 +87,39 @@ class Tiling(NamedTuple):
 
     def tile_work(self, tile_cells: int = TILE_CELLS) -> float:
         """The cost of the arithmetic and of the results, which are shuffled if there are layers."""
-        tile_area = min(self.block_size, self.height) * min(self.block_size, self.width)
-        arithmetic = min(_SPARSE_TERM * self.n_terms, _DENSE_TERM * self.n_strip_pairs * tile_area)
+        tile_area = _least(self.block_size, self.height) * _least(self.block_size, self.width)
+        arithmetic = _least(_SPARSE_TERM * self.n_terms, _DENSE_TERM * self.n_strip_pairs * tile_area)
         layers = self.layers(tile_cells)
-        results = min(self.n_terms, self.height * self.width * layers)
-        return arithmetic + results * (1 if layers > 1 else _UNPACKED_CELL)
+        results = _least(self.n_terms, self.height * self.width * layers)
+        return arithmetic + results * _if(layers > 1, 1.0, _UNPACKED_CELL)
 
     def cost(self, cores: int, tile_cells: int) -> float:
         """The work of the block method, counting the cores that too few tiles leave idle."""
         tiles = math.prod(self.bands()) * self.layers(tile_cells)
-        multiplying = self.tile_work(tile_cells) * max(1, _TILES_PER_CORE * cores / tiles)
-        packing = _PACKED_CELL * (self.n_left + self.n_right) + _PYTHON_START_PER_CORE * cores
+        multiplying = self.tile_work(tile_cells) * _greatest(1, _TILES_PER_CORE / tiles * cores)
+        packing = _PACKED_CELL * self.n_left + _PACKED_CELL * self.n_right + _PYTHON_START_PER_CORE * cores
         return packing + self.pairing_work() + multiplying
 
+    def preference(self, cores: int, tile_cells: int) -> tuple[float, int]:
+        """Least for the cheapest tiling that fits, or for the smallest if none does.
+
+        Larger blocks copy fewer cells; smaller ones fill more cores and need no final shuffle.
+        """
+        return _if(self.fits(tile_cells), self.cost(cores, tile_cells), math.inf), self.block_size
+
+    def _can_broadcast(self) -> bool:
+        smaller, larger = _least(self.n_left, self.n_right), _greatest(self.n_left, self.n_right)
+        return (smaller <= BROADCAST_CELLS) & (smaller <= larger / _LOPSIDED)
+
+    def suits_tiles(self, cores: int, tile_cells: int) -> bool:
+        """Whether packed tiles beat single terms in the JVM, which are shuffled unless they combine."""
+        uncombined = _least(self.n_terms, self.height * self.width * cores)
+        shuffled = _if(self._can_broadcast(), _greatest(self.n_left, self.n_right), uncombined)
+        return self.cost(cores, tile_cells) < _COMBINED_TERM * self.n_terms + shuffled
+
+    def best_method(self, cores: int, tile_cells: int) -> str:
+        return _if(self._can_broadcast(), "broadcast", _if(self.suits_tiles(cores, tile_cells), "block", "naive"))
+
 
 class Advice(NamedTuple):
     """The best ``method``, whether packed tiles beat single terms, and the best ``tiling``."""
@@ -97,19 +130,6 @@ class Advice(NamedTuple):
 
 
 def advise(tilings: Sequence[Tiling], cores: int, tile_cells: int = TILE_CELLS) -> Advice:
-    """The method for a product on ``cores`` cores, and the best of its ``tilings``.
-
-    Larger blocks copy fewer cells; smaller ones fill more cores and need no final shuffle. Without
-    tiles every term is handled in the JVM, and the naive method also shuffles those that do not
-    combine within a task.
-    """
-    fitting = [tiling for tiling in sorted(tilings) if tiling.fits(tile_cells)] or [min(tilings)]
-    best = min(fitting, key=lambda tiling: tiling.cost(cores, tile_cells))
-
-    smaller, larger = sorted((best.n_left, best.n_right))
-    can_broadcast = smaller <= BROADCAST_CELLS and smaller * _LOPSIDED <= larger
-    shuffled = larger if can_broadcast else min(best.n_terms, best.height * best.width * cores)
-    suits_tiles = best.cost(cores, tile_cells) < _COMBINED_TERM * best.n_terms + shuffled
-    if can_broadcast:
-        return Advice("broadcast", suits_tiles, best)
-    return Advice("block" if suits_tiles else "naive", suits_tiles, best)
+    """The method for a product on ``cores`` cores, and the best of its ``tilings``."""
+    best = min(tilings, key=lambda tiling: tiling.preference(cores, tile_cells))
+    return Advice(best.best_method(cores, tile_cells), best.suits_tiles(cores, tile_cells), best)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matweave.functions.draws import choice
 from matweave.plans.load import JoinLoad, measure_join, measure_lookup
+from matweave.session import stage
 
 # The longest lookup table that is sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -89,16 +90,19 @@ def lookup(
     row_id: RowId,
     how: str = "inner",
     n_records: int | None = None,
+    is_costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of narrow records with at most one for each key.
 
     The table is counted, unless ``n_records`` bounds its length, and broadcast if it is short.
     Otherwise both sides are shuffled, with hot keys spread by the columns ``row_id``. ``how`` is
-    inner, left, left_semi or left_anti.
+    inner, left, left_semi or left_anti. Finding hot keys reads ``rows`` once more, so rows that are
+    costly to compute are staged for that.
     """
     n_records = table.count() if n_records is None else n_records
     if n_records <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
+    rows = stage(rows) if is_costly else rows
     layout = JoinLayout(measure_lookup(rows, on, n_records), copy_left=False)
     return layout.join(layout.left(rows, row_id), layout.right(table, on), how)
 

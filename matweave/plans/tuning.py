@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import sides
-from matweave.plans.advice import BLOCK_SIZES, TILE_CELLS, Tiling, advise
+from matweave.plans.advice import BLOCK_SIZES, TILE_CELLS, Tiling
 from matweave.plans.workload import product_tilings
 
 # What a task of the block method needs per input cell, working copies included.
@@ -74,26 +74,19 @@ def tune_scenarios(cells: DataFrame, catalog: DataFrame, launches: DataFrame) ->
         )
     )
     clusters, overall = _usual_clusters(launches)
+    candidates = known.join(clusters, "scenario", "left").fillna(overall).select("*", F.inline("tilings"))
 
-    @F.udf("method string, block_size int")
-    def advice(tilings, cores, memory_mb):
-        affordable = memory_mb * 2**20 // (_TASKS_PER_EXECUTOR * _BYTES_PER_TILE_CELL)
-        tile_cells = min(TILE_CELLS, affordable)
-        method, _, best = advise([Tiling(*tiling) for tiling in tilings], cores, tile_cells)
-        return method, best.block_size
-
-    return (
-        known.join(clusters, "scenario", "left")
-        .fillna(overall)
-        .withColumn("advice", advice("tilings", "cores", "memory_mb"))
-        .selectExpr(
-            "scenario",
-            "basis",
-            "tilings[0].n_left AS n_cells_a",
-            "tilings[0].n_right AS n_cells_b",
-            "tilings[0].n_terms AS n_terms",
-            "cores",
-            "memory_mb",
-            "advice.*",
-        )
+    tiling = Tiling(*map(F.col, Tiling._fields))
+    affordable = F.floor(F.col("memory_mb") * (2**20 / (_TASKS_PER_EXECUTOR * _BYTES_PER_TILE_CELL)))
+    resources = F.col("cores"), F.least(F.lit(TILE_CELLS), affordable)
+    advice = F.struct(
+        tiling.n_left.alias("n_cells_a"),
+        tiling.n_right.alias("n_cells_b"),
+        "n_terms",
+        "cores",
+        "memory_mb",
+        tiling.best_method(*resources).alias("method"),
+        "block_size",
     )
+    best = F.min_by(advice, F.struct(*tiling.preference(*resources))).alias("best")
+    return candidates.groupBy("scenario", "basis").agg(best).select("scenario", "basis", "best.*")

@@ -1,5 +1,6 @@
 """One pass over the indices of two matrices tells what their product will cost."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from matweave.plans.advice import BLOCK_SIZES, Advice, Tiling, advise
 from matweave.plans.load import KEY_PAIRS, JoinLoad, summarise
 
+# Offsets within a block travel as 16-bit integers.
+MAX_BLOCK_SIZE = 2**15 - 1
+
 _SIDES = "left", "right"
 # The rough count of distinct cells is trusted to within this factor.
 _SKETCH_ERROR = 4
@@ -87,16 +91,29 @@ def product_tilings(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Dat
 
 
 def measure_product(
-    left: DataFrame, right: DataFrame, by: Sequence[str] = (), block_size: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str] = (),
+    block_size: int | None = None,
+    with_tiles: bool = True,
 ) -> Workload:
-    """Run one job over the indices of both matrices."""
-    sizes = BLOCK_SIZES if block_size is None else [block_size]
-    if sizes[0] < 1:
-        raise ValueError("the block size must be positive")
+    """Run one job over the indices of both matrices, which weighs tilings only ``with_tiles``.
+
+    A given ``block_size`` is kept, unless its tiles are fewer than the cores and a part of it pays.
+    """
+    if block_size is not None and not 0 < block_size <= MAX_BLOCK_SIZE:
+        raise ValueError(f"the block size must be from 1 to {MAX_BLOCK_SIZE}")
+    sizes = BLOCK_SIZES if block_size is None else [block_size, *(n for n in BLOCK_SIZES if 2 * n <= block_size)]
     # Spark sorts fastest when the first key is the one that varies most.
-    keys = ["inner_idx", *by]
-    load, rows = summarise(_inner_extents(left, right, by), keys, sizes, [_is_inflated(), _tiling("variant")])
-    if not rows:
-        return Workload(load, False, Advice("naive", False, Tiling(sizes[0])))
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    return Workload(load, rows[0].is_inflated, advise([Tiling(*row.tiling) for row in rows], cores))
+    extents, keys = _inner_extents(left, right, by), ["inner_idx", *by]
+    if with_tiles:
+        load, rows = summarise(extents, keys, sizes, [_is_inflated(), _tiling("variant")])
+    else:
+        load, rows = summarise(extents, keys, extra=[_is_inflated()])
+    is_inflated = bool(rows and rows[0].is_inflated)
+    if not (rows and with_tiles):
+        return Workload(load, is_inflated, Advice("naive", False, Tiling(sizes[0])))
+    cores, tilings = left.sparkSession.sparkContext.defaultParallelism, [Tiling(*row.tiling) for row in rows]
+    if block_size is not None and math.prod(max(tilings).bands()) >= cores:
+        tilings = [max(tilings)]
+    return Workload(load, is_inflated, advise(tilings, cores))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from matweave.operators import totals
 from matweave.operators.approximate import multiply_pruned
-from matweave.operators.cells import as_cells, as_sides, drop_zeros, finite, transpose
+from matweave.operators.cells import as_cells, as_sides, drop_zeros, finite
 from matweave.operators.operands import Operands
-from matweave.operators.product import multiply, plan_product
+from matweave.operators.product import multiply, plan_product, times_own_transpose
 from matweave.operators.quantiles import value_quantiles
 from matweave.operators.top_k import top_k_per_row
 from matweave.queries import sql
@@ -32,7 +32,7 @@ SPARSE_PRODUCT_SQL = f"WITH {sql.PAIR} SELECT row_idx, col_idx, val FROM ab"
 
 
 def product_broadcast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A * B with the smaller matrix sent to every executor, provided that it is small enough."""
+    """A * B with one matrix sent to every executor, in slices if it is large."""
     return multiply(*pair(spark, sf_dir), "broadcast")
 
 
@@ -81,7 +81,7 @@ def supplier_part_gram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantities by supplier and part times their transpose: sparse in, nearly dense out."""
     items = read_table(spark, sf_dir, "lineitem")
     quantities = finite(as_cells(items, "l_suppkey", "l_partkey", "l_quantity"))
-    return multiply(quantities, transpose(quantities))
+    return times_own_transpose(quantities)
 
 
 SUPPLIER_PART_GRAM_SQL = f"""

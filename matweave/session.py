@@ -66,15 +66,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{work_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
+def stage(frame: DataFrame, path: str | None = None, by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and return that table.
 
     The result has no lineage, survives the loss of any executor, is read column by column and
-    tells the optimizer its true size.
+    tells the optimizer its true size. A filter on the column ``by`` reads only its own folders.
     """
     spark = frame.sparkSession
     path = path or scratch_path(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -87,8 +87,8 @@ class Scratch(AbstractContextManager):
     def path(self, label: str = "stage") -> str:
         return f"{self._folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
-    def stage(self, frame: DataFrame) -> DataFrame:
-        return stage(frame, self.path())
+    def stage(self, frame: DataFrame, by: str | None = None) -> DataFrame:
+        return stage(frame, self.path(), by)
 
     def __exit__(self, *failure) -> None:
         self._folder.remove()

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from matweave import random_pair, stage, transpose
 from matweave.operators.cells import CELL_SCHEMA, as_sides
-from matweave.plans.advice import BLOCK_SIZES
+from matweave.plans.advice import BLOCK_SIZES, Tiling, advise
 from matweave.plans.estimates import estimate_nnz
 from matweave.plans.load import MAX_TASKS, measure_lookup, task_count
 from matweave.plans.skew import PinnedRows, balanced_join, lookup
+from matweave.plans.tuning import _declared_tilings
 from matweave.plans.workload import measure_product
 from matweave.queries import blocks, runs, shapes
 from matweave.session import small_frame
+from matweave.sources.tables import read_table
 from tests.support import dataset, dense, plan_of, rows_of, run_sql, write_dataset
 
 HOT_ROWS = [(0 if number % 3 == 0 else number % 50, number) for number in range(900)] + [(None, 900)]
@@ -121,3 +123,22 @@ def test_tuning_follows_shape_and_cluster(spark, tmp_path):
     }
     assert advice["many_cores"].block_size < advice["few_cores"].block_size
     assert {row.block_size for row in advice.values()} <= set(BLOCK_SIZES)
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_hot_null_key_is_spread_too(spark, crowded, how):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    nulls = lookup(rows, spark.range(50).toDF("key"), ["key"], ["id"], how).select("key", F.spark_partition_id())
+    tasks = Counter(task for key, task in rows_of(nulls) if key is None)
+    assert tasks.total() == 300 and len(tasks) > 2
+
+
+def test_tuning_report_applies_the_rules_of_the_product_without_python(spark):
+    report = blocks.adaptive_block_tuning(spark, dataset("sf0.001"))
+    declared = _declared_tilings(read_table(spark, dataset("sf0.001"), "scenarios")).collect()
+    assert "Python" not in plan_of(report)
+    rows = report.where("basis = 'declared' AND memory_mb >= 4096").collect()
+    for row in rows:
+        advice = advise([Tiling(*tiling) for name, tiling in declared if name == row.scenario], row.cores)
+        assert (row.method, row.block_size) == (advice.method, advice.tiling.block_size)
+    assert len({row.method for row in rows}) > 1

@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matweave import drop_zeros, multiply, plan_product, transpose
+from matweave.operators import product as methods
+from matweave.operators import tiled as tiles
+from matweave.operators.cells import canonical
 from matweave.operators.chains import multiply_chain, power
 from matweave.operators.operands import Operands
 from matweave.operators.product import METHODS
@@ -155,12 +158,46 @@ def test_sparse_times_narrow_needs_no_layers_however_tall(spark):
     assert cells.count() == 200_000
 
 
-def test_matrix_beyond_the_limit_is_not_broadcast(spark):
-    cells = random_cells(13, 50, range(9), range(9))
-    chosen = plan_product(matrix(spark, cells), matrix(spark, cells), "broadcast", broadcast_cells=49)
-    assert chosen.method == "naive"
-    assert "Broadcast" not in plan_of(chosen.cells)
-    assert_cells(chosen.cells, product_of(cells, cells))
+@pytest.mark.parametrize("columns", [range(40), [3]], ids=["short columns", "one long column"])
+def test_matrix_beyond_the_limit_is_broadcast_in_slices_within_it(spark, monkeypatch, columns):
+    sent, broadcast = [], methods._broadcast
+
+    def watching(operands):
+        cells = broadcast(operands)
+        sent.append(operands.load.n_right)
+        assert "BroadcastHashJoin" in plan_of(cells) and "SortMergeJoin" not in plan_of(cells)
+        return cells
+
+    monkeypatch.setattr(methods, "_broadcast", watching)
+    left, right = random_cells(13, 90, range(9), range(70)), random_cells(14, 70, range(70), columns)
+    chosen = plan_product(matrix(spark, left), matrix(spark, right), "broadcast", broadcast_cells=35)
+    assert chosen.method == "broadcast"
+    assert max(sent) <= 35 < sum(sent) == len(summed(right))
+    assert_cells(chosen.cells, product_of(left, right))
+
+
+def test_single_tile_is_divided_among_idle_cores(spark):
+    full = spark.range(1000**2).selectExpr("id div 1000 AS row_idx", "id % 1000 AS col_idx", "1D AS val")
+    per_task = rows_of(multiply(full, full, "block", block_size=1000).groupBy(F.spark_partition_id()).sum("val"))
+    assert len(per_task) > 1 and sum(total for _, total in per_task) == 1000**3
+
+
+def test_one_long_row_puts_only_its_own_tiles_in_layers(spark, monkeypatch):
+    added_up = []
+    monkeypatch.setattr(tiles, "canonical", lambda cells, by: added_up.append(cells) or canonical(cells, by))
+    left = [(0, k, 1.0) for k in range(400)] + [(i, i, 1.0) for i in range(10, 400)]
+    right = [(k, k, 2.0) for k in range(400)]
+    operands = Operands(matrix(spark, left), matrix(spark, right), block_size=10)
+    assert_cells(TiledProduct(operands, tile_cells=20).cells(), product_of(left, right))
+    assert {row for row, *_ in rows_of(*added_up)} == {0}
+
+
+@pytest.mark.parametrize("shape", [(30, 4), (700, 300)], ids=["by terms", "by tiles"])
+def test_matrix_times_its_transpose_is_mirrored_from_one_half(spark, shape):
+    x = np.random.default_rng(15).integers(-2, 3, shape) * 1.0
+    result = methods.times_own_transpose(matrix(spark, cells_of(x)))
+    assert ("MapInArrow" in plan_of(result)) == (shape[0] > 30)
+    assert sorted(rows_of(result)) == cells_of(x @ x.T)
 
 
 @pytest.mark.parametrize("method", ["naive", "block", "block_sql"])
