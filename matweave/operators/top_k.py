@@ -4,16 +4,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matweave.functions.draws import choice
 from matweave.operators.cells import CELL_SCHEMA
 from matweave.plans.load import MAX_TASKS
+from matweave.plans.skew import balanced_join, lookup
+from matweave.session import Scratch, small_frame, stage
 
-# The most numbers in one band of vectors, and in the scores that a task holds at a time.
+# The most numbers in one band of vectors, and the rows and columns of the scores held at a time.
 _BAND_NUMBERS = 8_000_000
-_SCORES = 2_000_000
+_PANEL = 1500
+# By this share a computed product may exceed the product of the computed norms.
+_ROUNDING = 1e-9
 
 
 def top_k_per_row(cells: DataFrame, k: int) -> DataFrame:
@@ -27,49 +31,84 @@ def top_k_per_row(cells: DataFrame, k: int) -> DataFrame:
 
 
 def _best_in_tile(k: int):
-    """A function that scores two bands of vectors and keeps the ``k`` best cells of each row."""
+    """A function that scores two bands once, and keeps the ``k`` best cells of each vector of both."""
 
     def unpack(band: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         band = band.sort_by("idx")
         numbers = band["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
         return band["idx"].to_numpy(), numbers.reshape(len(band), -1)
 
-    def best(rows: pa.Table, cols: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(rows) and len(cols):
-            (row_ids, left), (col_ids, right) = unpack(rows), unpack(cols)
-            step = max(1, _SCORES // len(cols))
-            for top in range(0, len(rows), step):
-                scores = left[top : top + step] @ right.T
-                row = np.arange(len(scores))
-                # One more than k, since a vector's product with itself may be among them.
-                for _ in range(min(k + 1, len(cols))):
-                    col = scores.argmax(axis=1)
-                    found.append((row_ids[top + row], col_ids[col], scores[row, col]))
-                    scores[row, col] = -np.inf
-        columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-        return pa.table(columns, names=["row_idx", "col_idx", "val"])
+    def best_per_row(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray):
+        row = np.arange(len(scores))
+        # One more than k, since a vector's product with itself may be among them.
+        for _ in range(min(k + 1, len(col_ids))):
+            col = scores.argmax(axis=1)
+            yield row_ids, col_ids[col], scores[row, col]
+            scores[row, col] = -np.inf
+
+    def best_of_all(found: list) -> list[np.ndarray]:
+        rows, cols, vals = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        order = np.lexsort((cols, -vals, rows))
+        order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) <= k]
+        return [rows[order], cols[order], vals[order]]
+
+    def best(key: tuple, tile: pa.Table) -> pa.Table:
+        (row_ids, left), (col_ids, right) = (unpack(tile.filter(pc.equal(tile["band"], band))) for band in key)
+        found = []
+        for rows in (slice(top, top + _PANEL) for top in range(0, len(left), _PANEL)):
+            for cols in (slice(first, first + _PANEL) for first in range(0, len(right), _PANEL)):
+                scores = left[rows] @ right[cols].T
+                if key[0] != key[1]:
+                    found += best_per_row(scores.T.copy(), col_ids[cols], row_ids[rows])
+                found += best_per_row(scores, row_ids[rows], col_ids[cols])
+            found = [best_of_all(found)]
+        return pa.table(found[0], names=["row_idx", "col_idx", "val"])
 
     return best
 
 
+def _scored(banded: DataFrame, tiles: DataFrame, k: int) -> DataFrame:
+    """The best off-diagonal cells from each of the tiles of bands ``low`` <= ``high``."""
+    uses = tiles.selectExpr("*", "explode(array_distinct(array(low, high))) AS band")
+    placed = balanced_join(banded.drop("norm"), uses.withColumn("use", F.expr("low + high")), ["band"], "idx", "use")
+    dealt = placed.repartition(min(max(tiles.count(), 1), MAX_TASKS), "low", "high")
+    return dealt.groupBy("low", "high").applyInArrow(_best_in_tile(k), CELL_SCHEMA).where("row_idx != col_idx")
+
+
+def open_tiles(banded: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The tiles off the first band and the diagonal that may still beat some row's k-th ``found`` cell.
+
+    A product is at most the product of the norms. So a band needs partners of some least norm, and
+    as bands are ordered by norm, those are the first few bands.
+    """
+    floors = found.where(F.col("rank_no") == k).selectExpr("row_idx AS idx", "val AS floor")
+    least_norm = F.expr(f"min(nvl(try_divide(floor, norm), 0)) * {1 - _ROUNDING} AS least_norm")
+    per_band = lookup(banded.drop("vector"), floors, ["idx"], ["idx"], "left").groupBy("band")
+    # One row for each band.
+    bands = per_band.agg(F.max("norm").alias("norm"), least_norm).toArrow().sort_by("band")
+    numbers, norms, least_norms = (column.to_numpy() for column in bands.columns)
+    last = numbers[np.searchsorted(-norms, -least_norms, side="right").clip(1) - 1]
+    reaches = small_frame(banded.sparkSession, zip(numbers.tolist(), last.tolist(), strict=True), "band int, last int")
+    pairs = reaches.selectExpr("band", "explode(sequence(0, last)) AS other").where("band != other")
+    return pairs.selectExpr("least(band, other) AS low", "greatest(band, other) AS high").where("low > 0").distinct()
+
+
 def top_inner_products(vectors: DataFrame, k: int) -> DataFrame:
-    """The ``k`` largest off-diagonal cells of every row of E * transpose(E).
+    """The ``k`` largest off-diagonal cells of every row of E * transpose(E), exactly.
 
     ``vectors`` has a distinct ``idx`` and a ``vector`` of one length for each row of E. The rows
-    are dealt into bands of bounded size; each task multiplies two bands with BLAS and emits only
-    its own best cells, so the full result is never stored or shuffled.
+    are cut into bands of bounded size, longest vectors first. Each band first meets itself and the
+    first band, and then only the bands whose norms could still matter. A task multiplies two bands
+    once with BLAS and emits the best cells of both, so the full result is never stored or shuffled.
     """
+    spark = vectors.sparkSession
     n_numbers = vectors.agg(F.sum(F.size("vector"))).first()[0] or 0
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    bands = math.ceil(max(math.sqrt(cores), n_numbers / _BAND_NUMBERS))
-    tasks = min(bands**2, MAX_TASKS)
-
-    def tiled(own: str, other: str):
-        dealt = vectors.withColumn(own, choice(bands, "idx"))
-        copied = dealt.withColumn(other, F.explode(F.expr(f"sequence(0L, {bands - 1}L)")))
-        return copied.repartition(tasks, "row_band", "col_band").groupBy("row_band", "col_band")
-
-    tiles = tiled("row_band", "col_band").cogroup(tiled("col_band", "row_band"))
-    candidates = tiles.applyInArrow(_best_in_tile(k), CELL_SCHEMA)
-    return top_k_per_row(candidates.where("row_idx != col_idx"), k)
+    n_bands = math.ceil(max(math.sqrt(2 * spark.sparkContext.defaultParallelism), n_numbers / _BAND_NUMBERS))
+    measured = vectors.selectExpr("idx", "vector", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS norm")
+    ranged = measured.repartitionByRange(n_bands, F.desc("norm"), "idx")
+    with Scratch(spark) as scratch:
+        banded = scratch.stage(ranged.withColumn("band", F.spark_partition_id()))
+        first_tiles = banded.selectExpr("explode(array(0, band)) AS low", "band AS high").distinct()
+        found = scratch.stage(top_k_per_row(_scored(banded, scratch.stage(first_tiles), k), k))
+        later = _scored(banded, scratch.stage(open_tiles(banded, found, k)), k)
+        return stage(top_k_per_row(found.drop("rank_no").unionByName(later), k))

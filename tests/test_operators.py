@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matweave import transpose
+from matweave.operators import top_k
 from matweave.operators.approximate import multiply_pruned
 from matweave.operators.blocks import pack_blocks, unpack_blocks
 from matweave.operators.cells import unused_index
@@ -28,6 +29,7 @@ from tests.support import (
     dense,
     finite_cells,
     matrix,
+    plan_of,
     product_of,
     random_cells,
     rows_of,
@@ -171,3 +173,28 @@ def test_check_names_exactly_the_rows_that_were_damaged(spark, either_scale):
 @pytest.mark.parametrize("used", [[], [3, -1], [2**63 - 1], [-(2**63), 2**63 - 1, 2**63 - 2]])
 def test_unused_index(spark, used):
     assert unused_index(matrix(spark, [(0, col, 1.0) for col in used]), "col_idx") not in used
+
+
+@pytest.mark.parametrize(("growth", "n_tiles"), [(1.0, 78), (1.1, 33)], ids=["even", "graded"])
+def test_top_inner_products_score_a_tile_once_and_skip_those_of_short_vectors(
+    spark, monkeypatch, growth, n_tiles
+):
+    # Twelve bands make 78 tiles. Graded vectors need their own band and the two longest only.
+    vectors = np.random.default_rng(3).normal(size=(360, 8))
+    vectors *= (growth ** np.arange(360) / np.linalg.norm(vectors, axis=1))[:, None]
+    tiles, scored = [], top_k._scored
+    monkeypatch.setattr(top_k, "_scored", lambda *args: tiles.extend(rows_of(args[1])) or scored(*args))
+    monkeypatch.setattr(top_k, "_BAND_NUMBERS", 240)
+    monkeypatch.setattr(top_k, "_PANEL", 7)
+    frame = small_frame(spark, enumerate(vectors.tolist()), "idx bigint, vector array<double>")
+    found = sorted(rows_of(top_k.top_inner_products(frame, 5)))
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert [row[2] for row in found] == np.argsort(-scores)[:, :5].ravel().tolist()
+    assert len(tiles) == len(set(map(frozenset, tiles))) == n_tiles
+
+
+def test_terms_are_formed_once_where_the_mask_is_too_long_to_broadcast(spark, crowded):
+    result = triangles(matrix(spark, [(0, 1, 1.0), (1, 2, 1.0), (0, 2, 1.0)]))
+    assert plan_of(result).count("SortMergeJoin") == 1
+    assert sorted(rows_of(result)) == [(0, 2, 1), (1, 2, 1), (2, 2, 1)]
