@@ -30,6 +30,7 @@ SCHEMAS = {
     ),
     "run_lines": "file_name string, line_no bigint, line_text string, written_at timestamp_ntz",
     "log_lines": "launch_id bigint, line_no bigint, line_text string",
+    "event_lines": "launch_id bigint, line_no bigint, line_text string",
     "lineitem": "l_suppkey bigint, l_partkey bigint, l_quantity double",
     "embeddings": "vec_id bigint, embedding array<float>",
 }

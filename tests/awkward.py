@@ -1,5 +1,6 @@
 """A small dataset in which nearly every row is a special case. All of it is made up for the tests."""
 
+import json
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -39,6 +40,8 @@ def _matrix_lines() -> list[tuple]:
         ("größe 1/2 *[x]~41%20+=", "B"): ["0,0,3"],
         ("no_cells", "A"): ["0,0,1"],
         ("no_cells", "B"): [None],
+        ("marked", "A"): ["\ufeff0,0,1", "1,0,1"],
+        ("marked", "B"): ["0,0,1", "0,1,1", "\ufeff0,2,1"],
         ("left_only", "A"): ["0,0,1"],
         ("right_only", "B"): ["-3,-4,1"],
     }
@@ -46,7 +49,7 @@ def _matrix_lines() -> list[tuple]:
     for number, line in enumerate(["1,2,3,", "1,2,nan", "1,2,1e999", "1,2,3d", ",,", "1,2", "#"]):
         matrices[f"csv_{number}", "A"] = ["1,2,3", line]
     return [
-        (scenario, side, f"part-{number % 2}", number + 1, line)
+        (scenario, side, f"part\t+%{number % 2}", number + 1, line)
         for (scenario, side), lines in matrices.items()
         for number, line in enumerate(lines)
     ]
@@ -89,6 +92,29 @@ def _log_lines() -> list[tuple]:
     return lines + lines[:20]
 
 
+def task_end(started, finished, stage=0, reason="Success", **metrics) -> str:
+    event = {
+        "Event": "SparkListenerTaskEnd",
+        "Stage ID": stage,
+        "Stage Attempt ID": 0,
+        "Task End Reason": {"Reason": reason},
+        "Task Info": {"Launch Time": started, "Finish Time": finished},
+        "Task Metrics": {name.replace("_", " "): figure for name, figure in metrics.items()} or None,
+    }
+    return json.dumps(event)
+
+
+def _event_lines() -> list[tuple]:
+    whole = task_end(5, 30_000, Executor_Run_Time=2**40, Shuffle_Read_Metrics={"Local Bytes Read": 3})
+    texts = [None, "", "no JSON", "7", "{}", whole, f" {whole}\r", whole[:-1], whole + "x", whole * 2, f"[{whole}]"]
+    texts += [f"{whole},{whole}", whole.replace('"', "'"), whole.replace("TaskEnd", "Task\\u0045nd"), json.dumps(whole)]
+    texts += [whole.replace("TaskEnd", "TaskEnded"), '{"Event": "SparkListenerTaskEnd"}', task_end(0, 9), task_end(9, 9)]
+    texts += [task_end(30_000, 30_001, None, None), task_end("1", 2.5, 1, "Killed", Executor_Run_Time="9", JVM_GC_Time=4)]
+    texts += [task_end(7000 * n, 7000 * n + 3000 * (n % 5), n % 2, Executor_Run_Time=n) for n in range(40)]
+    lines = [(launch, at + 1, text) for launch in (1, 2, 999) for at, text in enumerate(texts[: 31 * launch])]
+    return [*lines, *lines[:9], (3, 1, None)]
+
+
 def _run_lines() -> list[tuple]:
     texts = [
         *("# scenario,method,time_sec,nnz", "scenario,method,time_sec", None, "", "s,naive", ",naive,1,1"),
@@ -137,6 +163,7 @@ def tables() -> dict[str, list[tuple]]:
         "cell_changes": _cell_changes(),
         "launches": _launches(),
         "log_lines": _log_lines(),
+        "event_lines": _event_lines(),
         "run_lines": _run_lines(),
         "embeddings": _embeddings(),
     }
