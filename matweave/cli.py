@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job."""
 
 import argparse
+import csv
 import sys
 from collections.abc import Sequence
 
@@ -12,11 +13,13 @@ from matweave.history.logs import logged_times, read_log_files, write_time_recor
 from matweave.history.records import append_records
 from matweave.jobs.banded import BandedProduct
 from matweave.jobs.declared_sum import sum_product
+from matweave.jobs.experiment import run_experiment
 from matweave.jobs.ingest import CellStore
 from matweave.jobs.inputs import generate_inputs
 from matweave.jobs.products import publish_products
-from matweave.jobs.runs import RUN_METHODS, run_scenario, warm_up
-from matweave.jobs.sweep import SWEEP_METHODS, sweep
+from matweave.jobs.runs import METHOD_NAMES, run_scenario, warm_up
+from matweave.jobs.scenarios import Scenario
+from matweave.jobs.sweep import LARGE_SIZE, SWEEP_METHODS, plan_by_size, sweep, sweep_sums
 from matweave.operators.product import METHODS, multiply
 from matweave.queries.catalog import all_queries
 from matweave.session import build_session, stage
@@ -25,8 +28,6 @@ from matweave.sources.generate import DEFAULT_SEED, catalog_specs, random_matrix
 from matweave.sources.numbering import read_numbered_lines
 from matweave.sources.text import EXISTING_MODES, Dialect, read_text, write_text
 
-_ROWS_SHOWN = 100
-
 
 class _Parser(argparse.ArgumentParser):
     def error(self, message: str):
@@ -35,23 +36,27 @@ class _Parser(argparse.ArgumentParser):
         self.exit(1, f"{self.prog}: {message}\n")
 
 
-def _show(frame: DataFrame) -> None:
-    frame.show(_ROWS_SHOWN, truncate=False)
+def _report(rows: DataFrame, args) -> None:
+    """Write all rows: as a Parquet table to ``--output``, or else as CSV to the console, part by part."""
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        console = csv.writer(sys.stdout, lineterminator="\n")
+        console.writerow(rows.columns)
+        console.writerows(rows.toLocalIterator())
 
 
 def _run(spark: SparkSession, args) -> None:
     """Multiply two text matrices, count the result's cells and append a run record."""
     if args.warm_up:
         warm_up(spark, [args.method])
-    record = run_scenario(
-        spark, args.scenario, args.a, args.b, args.results_file, args.method, args.block_size
-    )
-    print(record.line())
+    inputs, size = (args.scenario, args.a, args.b), (args.rows, args.cols)
+    print(run_scenario(spark, *inputs, args.results_file, args.method, args.block_size, size).line())
 
 
 def _sum(spark: SparkSession, args) -> None:
     """Print the sum of all cells of the product of two CSV matrices of a declared size."""
-    print(sum_product(spark, args.a, args.b, args.rows, args.cols))
+    print(sum_product(spark, Scenario("sum", args.a, args.b, args.rows, args.cols)))
 
 
 def _multiply(spark: SparkSession, args) -> None:
@@ -78,18 +83,34 @@ def _catalog(spark: SparkSession, args) -> DataFrame:
     return spark.read.parquet(args.catalog) if args.catalog else standard_catalog(spark)
 
 
+def _specs(spark: SparkSession, args) -> DataFrame:
+    return spark.read.parquet(args.specs) if args.specs else catalog_specs(_catalog(spark, args))
+
+
 def _inputs(spark: SparkSession, args) -> None:
     """Make the pairs of a catalog, or of a table of requests, and publish them as input folders."""
-    specs = spark.read.parquet(args.specs) if args.specs else catalog_specs(_catalog(spark, args))
-    _show(generate_inputs(specs, args.store, args.inputs, args.seed))
+    _report(generate_inputs(_specs(spark, args), args.store, args.inputs, args.seed), args)
+
+
+def _experiment(spark: SparkSession, args) -> None:
+    """Make the pairs of a catalog, or of a table of requests, multiply each and record its run."""
+    _report(run_experiment(_specs(spark, args), args.folder, args.seed), args)
 
 
 def _sweep(spark: SparkSession, args) -> None:
-    """Run every scenario of a catalog with every method; run it again to resume."""
-    catalog = _catalog(spark, args)
+    """Run every scenario of a catalog with the methods that it can bear; run it again to resume."""
+    if args.plan:
+        plan = spark.read.parquet(args.plan)
+    else:
+        plan = plan_by_size(_catalog(spark, args), args.methods, args.large_size)
     if args.warm_up:
         warm_up(spark, args.methods)
-    _show(sweep(catalog, args.inputs, args.folder, args.methods, args.block_size, args.group_size))
+    _report(sweep(plan, args.inputs, args.folder, args.block_size), args)
+
+
+def _sums(spark: SparkSession, args) -> None:
+    """Run the declarative sum for every scenario of a catalog; run it again to resume."""
+    _report(sweep_sums(_catalog(spark, args), args.inputs, args.folder), args)
 
 
 def _publish(spark: SparkSession, args) -> None:
@@ -99,7 +120,7 @@ def _publish(spark: SparkSession, args) -> None:
 
 def _ingest(spark: SparkSession, args) -> None:
     """Load matrix folders into a cell table and a quarantine."""
-    _show(CellStore(spark, args.store).ingest(find_matrices(spark, args.inputs)))
+    _report(CellStore(spark, args.store).ingest(find_matrices(spark, args.inputs)), args)
 
 
 def _records(spark: SparkSession, args) -> None:
@@ -115,16 +136,12 @@ def _times(spark: SparkSession, args) -> None:
 
 def _traffic(spark: SparkSession, args) -> None:
     """Show the shuffle traffic and task time of every run in a folder of Spark event logs."""
-    _show(run_traffic(read_event_logs(spark, args.event_logs)).orderBy("scenario", "method"))
+    _report(run_traffic(read_event_logs(spark, args.event_logs)).orderBy("scenario", "method"), args)
 
 
 def _query(spark: SparkSession, args) -> None:
     """Run a ready-made query on a dataset folder, and show or store its result."""
-    result = all_queries()[args.name](spark, args.dataset)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _report(all_queries()[args.name](spark, args.dataset), args)
 
 
 def _parser() -> _Parser:
@@ -139,12 +156,18 @@ def _parser() -> _Parser:
             subparser.add_argument(positional)
         return subparser
 
+    def report(action, *positionals: str) -> _Parser:
+        subparser = command(action, *positionals)
+        subparser.add_argument("--output", help="a Parquet table to write instead of printing the report")
+        return subparser
+
     run = command(_run, "scenario", "a", "b", "results_file")
-    run.add_argument("method", help=", ".join(RUN_METHODS))
+    run.add_argument("method", help=", ".join(METHOD_NAMES))
 
     total = command(_sum, "a", "b")
-    total.add_argument("--rows", type=int)
-    total.add_argument("--cols", type=int)
+    for subparser in (run, total):
+        subparser.add_argument("--rows", type=int, help="the declared rows of A, for the declarative sum")
+        subparser.add_argument("--cols", type=int, help="its declared columns, and the size of B")
 
     product = command(_multiply, "a", "b", "output")
     product.add_argument("--method", choices=METHODS, default="auto")
@@ -159,30 +182,31 @@ def _parser() -> _Parser:
     for name, kind in (("rows", int), ("cols", int), ("density", float), ("output", str)):
         generate.add_argument(name, type=kind)
 
-    inputs = command(_inputs, "store", "inputs")
-    inputs.add_argument("--specs", help="a Parquet table of requests, used instead of a catalog")
+    inputs, experiment = report(_inputs, "store", "inputs"), report(_experiment, "folder")
+    for subparser in (inputs, experiment):
+        subparser.add_argument("--specs", help="a Parquet table of requests, used instead of a catalog")
 
-    every = command(_sweep, "inputs", "folder")
-    every.add_argument("--methods", nargs="+", choices=RUN_METHODS, default=SWEEP_METHODS)
-    every.add_argument("--group-size", type=int, default=1)
+    every, sums = report(_sweep, "inputs", "folder"), report(_sums, "inputs", "folder")
+    every.add_argument("--methods", nargs="+", choices=METHOD_NAMES, default=SWEEP_METHODS)
+    every.add_argument("--large-size", type=int, default=LARGE_SIZE, help="from here, no naive or broadcast")
+    every.add_argument("--plan", help="a Parquet table of scenario and method_arg, used instead of a catalog")
 
     command(_publish, "inputs", "outputs", "edition")
-    command(_ingest, "inputs", "store")
+    report(_ingest, "inputs", "store")
     command(_records, "results", "table")
-    command(_traffic, "event_logs")
+    report(_traffic, "event_logs")
     command(_times, "launches", "logs", "output")
 
-    query = command(_query)
+    query = report(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("dataset")
-    query.add_argument("--output")
 
-    for subparser in (inputs, every):
+    for subparser in (inputs, experiment, every, sums):
         subparser.add_argument("--catalog", help="a Parquet table; the standard experiments by default")
     for subparser in (run, every):
         subparser.add_argument("--block-size", type=int, default=DEFAULT_BLOCK_SIZE)
         subparser.add_argument("--warm-up", action="store_true", help="keep start-up out of the first time")
-    for subparser in (generate, inputs):
+    for subparser in (generate, inputs, experiment):
         subparser.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for subparser in (generate, product):
         subparser.add_argument("--existing", choices=EXISTING_MODES, default="fail")

@@ -28,5 +28,9 @@ def number(text: Column, pattern: str, data_type: str) -> Column:
 
 
 def single_line(text: Column) -> Column:
-    """``text`` fit to be one line of a file: null is blank, a line feed a carriage return."""
-    return F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit("\r"))
+    """``text`` fit to be any line of a file: null is blank, and a line feed a carriage return.
+
+    Readers drop a byte-order mark at the start of a file, so a carriage return goes before one.
+    """
+    line = F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit("\r"))
+    return F.when(text.startswith("\ufeff"), F.concat(F.lit("\r"), line)).otherwise(line)

@@ -9,12 +9,9 @@ from matweave.history.launches import duration_micros
 from matweave.history.records import SUM_METHOD
 from matweave.sources.folders import text_reader
 from matweave.sources.numbering import read_numbered_lines
+from matweave.sources.run_logs import SYMPTOMS, TIME_MARKER
 
-# The line in which a declarative run logs its time; the seconds are its fourth word.
-_TIME_MARKER = "Total execution time"
 _FOURTH_WORD = r"\A\s*+(?:\S++\s++){3}(\S++)"
-# What a log says of each cause of failure, in any ASCII case. The first cause that shows wins.
-_SYMPTOMS = {"memory": "memoryerror", "timeout": "timeout|timed out"}
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +47,7 @@ def logged_times(launches: DataFrame, logs: DataFrame) -> DataFrame:
     """``time_sec`` of every declarative launch: the last one it logged, else the wall clock's."""
     word = F.replace(F.regexp_extract("line_text", _FOURTH_WORD, 1), F.lit("sec"), F.lit(""))
     logged = (
-        logs.where(F.col("line_text").contains(_TIME_MARKER))
+        logs.where(F.col("line_text").contains(TIME_MARKER))
         .withColumn("logged", number(word, UNSIGNED_DECIMAL, "double"))
         .where("logged IS NOT NULL")
         .groupBy("launch_id")
@@ -85,10 +82,10 @@ def explain_failures(launches: DataFrame, logs: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("line_text").rlike(f"(?i){symptom}"), F.col("line_no")))
 
     evidence = logs.groupBy("launch_id").agg(
-        *(first_line(symptom).alias(cause) for cause, symptom in _SYMPTOMS.items()),
+        *(first_line(symptom).alias(cause) for cause, symptom in SYMPTOMS.items()),
         F.count("*").alias("other"),
     )
-    causes = (F.when(F.col(cause).isNotNull(), cause) for cause in (*_SYMPTOMS, "other"))
+    causes = (F.when(F.col(cause).isNotNull(), cause) for cause in (*SYMPTOMS, "other"))
     return (
         launches.where("exit_code != 0")
         .join(evidence, "launch_id", "left")
@@ -97,6 +94,6 @@ def explain_failures(launches: DataFrame, logs: DataFrame) -> DataFrame:
             "scenario",
             "method_name",
             F.coalesce(*causes, F.lit("no_log")).alias("cause"),
-            F.coalesce(*_SYMPTOMS).alias("evidence_line"),
+            F.coalesce(*SYMPTOMS).alias("evidence_line"),
         )
     )

@@ -11,12 +11,19 @@ from matweave.operators.cells import CELL_SCHEMA, COORDINATES, complete
 from matweave.operators.product import multiply
 from matweave.operators.totals import moments
 from matweave.plans.skew import lookup
-from matweave.session import stage
+from matweave.session import Scratch
 from matweave.sources.files import Files, literal_path
 
 BAND_ROWS = 1000
 
 
+def _met_by(rows: DataFrame, right: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each cell of ``right`` once for every ``wave`` of ``rows`` that has its inner index."""
+    waves = rows.groupBy(F.col("col_idx").alias("row_idx")).agg(F.collect_set("wave").alias("waves"))
+    met = lookup(right, scratch.stage(waves), ["row_idx"], ["col_idx"])
+    return met.withColumn("wave", F.explode("waves")).drop("waves")
+
+
 class BandedProduct:
     """A product table that is filled in waves of bands.
 
@@ -49,17 +56,20 @@ class BandedProduct:
     ) -> int:
         """Compute the unfinished bands of ``left`` times ``right``; return how many waves that took.
 
-        More ``waves`` lose less to a stop but read the inputs more often. ``stop_after`` ends the
-        run after that many, for work that has to fit into a time window.
+        The inputs are dealt to the waves once, and a wave reads only the cells that it multiplies.
+        ``stop_after`` ends the run after that many, for work that has to fit into a time window.
         """
         left = complete(left).withColumn("band", block_of("row_idx", BAND_ROWS))
         open_bands = left.select("band").distinct().join(self.finished_bands(), "band", "left_anti")
-        open_bands = stage(open_bands.withColumn("wave", choice(waves, "band")))
-        due = sorted(wave for (wave,) in open_bands.select("wave").distinct().collect())[:stop_after]
-        for wave in due:
-            bands = open_bands.where(F.col("wave") == wave).select("band")
-            rows = lookup(left, bands, ["band"], COORDINATES, "left_semi")
-            folder = f"{self._path}/wave-{uuid.uuid4().hex}"
-            multiply(rows, right).write.parquet(f"{folder}/cells")
-            bands.write.parquet(f"{folder}/bands")
+        with Scratch(self._spark) as scratch:
+            bands = scratch.stage(open_bands.withColumn("wave", choice(waves, "band")))
+            due = sorted(wave for (wave,) in bands.select("wave").distinct().collect())[:stop_after]
+            if due:
+                bands = bands.where(F.col("wave") <= due[-1])
+                rows = scratch.stage(lookup(left, bands, ["band"], COORDINATES), by="wave")
+                factors = scratch.stage(_met_by(rows, complete(right), scratch), by="wave")
+            for wave in due:
+                is_own, folder = F.col("wave") == wave, f"{self._path}/wave-{uuid.uuid4().hex}"
+                multiply(rows.where(is_own), factors.where(is_own)).write.parquet(f"{folder}/cells")
+                bands.where(is_own).select("band").write.parquet(f"{folder}/bands")
         return len(due)

@@ -5,22 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.jobs.runs import BY_SCENARIO, Scenario, sources_of
-from matweave.operators.declared import inside_declared, with_declared_size
+from matweave.jobs.scenarios import BY_SCENARIO, Scenario, sources_of
+from matweave.operators.declared import DEFAULT_SIZE, inside_declared, is_inside, with_declared_size
 from matweave.operators.totals import product_total
-from matweave.session import small_frame
+from matweave.session import Scratch, small_frame
+from matweave.sources.folders import MalformedInput
 from matweave.sources.numeric_csv import read_csv_matrices
 
 
 def sum_products(catalog: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
-    """The declared size, ``status`` and ``total`` of each scenario.
+    """The declared size, ``status`` and ``total`` of each scenario, all in one job.
 
     Cells outside the size in ``catalog`` are ignored. A malformed line fails its own scenario only.
     """
     spark = catalog.sparkSession
     cells, refused = read_csv_matrices(spark, sources_of(scenarios))
     names = small_frame(spark, [[scenario.name] for scenario in scenarios], "scenario string")
-    failures = refused.select("scenario", F.lit("failed").alias("status")).distinct()
+    failures = small_frame(spark, {(name, "failed") for name, *_ in refused}, "scenario string, status string")
     return (
         with_declared_size(names, catalog, BY_SCENARIO)
         .join(failures, BY_SCENARIO, "left")
@@ -35,13 +36,11 @@ def sum_products(catalog: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame
     )
 
 
-def sum_product(
-    spark: SparkSession, left: str, right: str, n_rows: int | None = None, n_cols: int | None = None
-) -> float:
-    """The sum for one pair of CSV folders or files. Raises ValueError for a malformed line."""
-    name = f"{left} * {right}"
-    size = small_frame(spark, [(name, n_rows, n_cols)], "scenario string, n_rows bigint, n_cols bigint")
-    outcome = sum_products(size, [Scenario(name, left, right)]).first()
-    if outcome.status != "done":
-        raise ValueError(f"{left} or {right} is not numeric CSV with three columns")
-    return outcome.total
+def sum_product(spark: SparkSession, scenario: Scenario) -> float:
+    """The sum for one pair of CSV folders or files. Raises ``MalformedInput`` for a line that is no cell."""
+    n_rows, n_cols = (DEFAULT_SIZE if size is None else size for size in (scenario.n_rows, scenario.n_cols))
+    with Scratch(spark) as scratch:
+        cells, refused = read_csv_matrices(spark, sources_of([scenario]), scratch.path())
+        if refused:
+            raise MalformedInput(", ".join(f"{side} has {n} malformed lines" for _, side, n in refused))
+        return product_total(cells.where(is_inside(n_rows, n_cols))).first().total

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import CELL_SCHEMA, canonical
-from matweave.session import stage
+from matweave.session import Scratch, stage
 from matweave.sources.files import Files
-from matweave.sources.folders import MATRIX_KEY, MatrixSource, folder_name, scan_matrices
+from matweave.sources.folders import MATRIX_KEY, MatrixSource, folder_name, scan_matrices, unbundled
 from matweave.sources.numbering import number_lines, with_read_order
 from matweave.sources.publish import gathered, publish_folders
 from matweave.sources.text import is_blank_or_comment, kept_cells, with_cell
@@ -42,21 +42,7 @@ class CellStore:
         """The rejected lines with their file, line number and text."""
         return self._read("quarantine", "file_name string, line_no bigint, line_text string")
 
-    def ingest(self, sources: Sequence[MatrixSource]) -> DataFrame:
-        """Load ``sources``, replacing what the store holds of these matrices and no others.
-
-        Returns per matrix its ``n_lines``, split into ``n_ignored`` blank lines and comments,
-        ``n_parsed`` cells and ``n_rejected`` others, and the ``n_cells`` stored.
-        """
-        scan = scan_matrices(self._spark, sources)
-        text = F.col("line_text")
-        rejected_text = F.when(F.col("val").isNull() & ~is_blank_or_comment(text), text)
-        lines = stage(with_cell(with_read_order(scan)).withColumn("line_text", rejected_text))
-
-        self._replace("cells", canonical(kept_cells(lines), MATRIX_KEY), sources)
-        rejected = number_lines(lines, text.isNotNull()).select(*_REJECTED_COLUMNS)
-        self._replace("quarantine", rejected, sources)
-
+    def _accounts(self, lines: DataFrame) -> DataFrame:
         accounts = lines.groupBy(*MATRIX_KEY).agg(
             F.expr("count(*) AS n_lines"),
             F.expr("count_if(val IS NULL AND line_text IS NULL) AS n_ignored"),
@@ -64,4 +50,22 @@ class CellStore:
             F.expr("count(line_text) AS n_rejected"),
         )
         stored = self.cells().groupBy(*MATRIX_KEY).agg(F.count("*").alias("n_cells"))
-        return stage(accounts.join(stored, MATRIX_KEY, "left").fillna(0, ["n_cells"]))
+        return accounts.join(stored, MATRIX_KEY, "left").fillna(0, ["n_cells"])
+
+    def ingest(self, sources: Sequence[MatrixSource], is_bundled: bool = False) -> DataFrame:
+        """Load ``sources``, replacing what the store holds of these matrices and no others.
+
+        Returns per matrix its ``n_lines``, split into ``n_ignored`` blank lines and comments,
+        ``n_parsed`` cells and ``n_rejected`` others, and the ``n_cells`` stored. A rejected line is
+        quarantined under its place in its file, or under the place that a ``bundled`` line names.
+        """
+        scan = scan_matrices(self._spark, sources)
+        placed = unbundled(scan) if is_bundled else with_read_order(scan)
+        text = F.col("line_text")
+        rejected_text = F.when(F.col("val").isNull() & ~is_blank_or_comment(text), text)
+        with Scratch(self._spark) as scratch:
+            lines = scratch.stage(with_cell(placed).withColumn("line_text", rejected_text))
+            self._replace("cells", canonical(kept_cells(lines), MATRIX_KEY), sources)
+            rejected = lines.where(text.isNotNull()) if is_bundled else number_lines(lines, text.isNotNull())
+            self._replace("quarantine", rejected.select(*_REJECTED_COLUMNS), sources)
+            return stage(self._accounts(lines))

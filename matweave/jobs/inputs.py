@@ -1,6 +1,9 @@
 """Make the random inputs of scenarios and publish them where the runs look for them."""
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.session import small_frame, stage
@@ -11,36 +14,55 @@ from matweave.sources.publish import WHOLE
 from matweave.sources.text import cell_line
 
 
-def generate_inputs(specs: DataFrame, store: str, inputs: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make both matrices of every valid request in ``specs`` as text, and publish them.
+def _placed(root: str, name: str, side: str) -> MatrixSource:
+    return MatrixSource(name, side, f"{root}/{folder_name(name, side)}")
 
-    Matrices are made into ``store``, where a whole one of the same name is not made again.
-    They are then copied to ``inputs`` as ``A_<name>`` and ``B_<name>``, replacing what is there. A
-    folder appears in either place only when it is whole, so a stopped job is simply run again.
 
-    Returns the ``status`` and ``regime`` of every side, and the ``n_lines`` read back.
-    """
-    spark = specs.sparkSession
-    requests = matrix_requests(specs)
-    # One row for each folder to publish.
+def make_matrices(specs: DataFrame, store: str, seed: int = DEFAULT_SEED) -> list[MatrixSource]:
+    """Both matrices of every valid request as text in ``store``, in order. A whole one is not made again."""
+    spark, requests = specs.sparkSession, matrix_requests(specs)
+    # One row for each folder.
     valid = requests.where("regime IS NOT NULL").select(*REQUEST_KEY, "regime").collect()
     regimes = {(name, side): regime for name, side, regime in valid}
-
-    def sources_in(root: str) -> list[MatrixSource]:
-        return [MatrixSource(*key, f"{root}/{folder_name(*key)}") for key in sorted(regimes)]
-
-    files = Files(spark)
-    missing = [source[:2] for source in sources_in(store) if not files.exists(f"{source.path}/{WHOLE}")]
-    if missing:
+    sources, files = [_placed(store, *key) for key in sorted(regimes)], Files(spark)
+    if missing := [source[:2] for source in sources if not files.exists(f"{source.path}/{WHOLE}")]:
         due = requests.join(small_frame(spark, missing, "spec_name string, side string"), REQUEST_KEY)
         cells = generate_cells(due, seed, sorted({regimes[key] for key in missing}))
         lines = cells.select(F.col("spec_name").alias("scenario"), "side", cell_line())
         write_lines(lines, store, missing, WHOLE)
-    write_lines(read_lines(spark, sources_in(store)), inputs, list(regimes))
+    return sources
+
+
+def _publish(spark: SparkSession, stored: Sequence[MatrixSource], inputs: str) -> list[MatrixSource]:
+    """Copy matrices to ``inputs``. A copy gets a marker that holds for as long as neither folder changes."""
+    files, copies = Files(spark), {source: _placed(inputs, *source[:2]) for source in stored}
 
-    published = read_lines(spark, sources_in(inputs))
+    def marker(source: MatrixSource) -> str:
+        folders = source.path, copies[source].path
+        names = [name for folder in folders for name in files.names(folder) if not name.startswith("_")]
+        digest = hashlib.sha256(repr([names, *map(files.size, folders)]).encode()).hexdigest()
+        return f"{copies[source].path}/_COPY_{digest[:16]}"
+
+    if due := [one for one in stored if not (files.exists(copies[one].path) and files.exists(marker(one)))]:
+        write_lines(read_lines(spark, due), inputs, [source[:2] for source in due])
+    for source in due:
+        files.append_text(marker(source), "")
+    return list(copies.values())
+
+
+def generate_inputs(specs: DataFrame, store: str, inputs: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Make both matrices of every valid request in ``specs`` as text, and publish them.
+
+    Matrices are made into ``store`` and copied to ``inputs`` as ``A_<name>`` and ``B_<name>``,
+    replacing anything but such a copy. A folder appears in either place only when it is whole, so a
+    stopped job is simply run again, and then does only what is left.
+
+    Returns the ``status`` and ``regime`` of every side, and the ``n_lines`` read back.
+    """
+    spark = specs.sparkSession
+    published = read_lines(spark, _publish(spark, make_matrices(specs, store, seed), inputs))
     counts = published.groupBy(F.col("scenario").alias("spec_name"), "side").count()
-    return requests.join(stage(counts), REQUEST_KEY, "left").selectExpr(
+    return matrix_requests(specs).join(stage(counts), REQUEST_KEY, "left").selectExpr(
         *REQUEST_KEY,
         "if(regime IS NULL, 'rejected', 'published') AS status",
         "regime",

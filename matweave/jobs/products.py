@@ -5,9 +5,10 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.jobs.runs import BY_SCENARIO, find_scenarios, load_cells
+from matweave.jobs.scenarios import BY_SCENARIO, find_scenarios, numbered_cells
 from matweave.operators.cells import sides
 from matweave.operators.product import multiply
+from matweave.session import Scratch
 from matweave.sources.files import Files
 from matweave.sources.folders import MatrixSource, folder_name, read_lines, write_lines
 from matweave.sources.publish import gathered
@@ -30,13 +31,14 @@ def publish_products(
     folders = {name: f"{outputs}/{folder_name(name, PRODUCT_SIDE)}" for name, *_ in scenarios}
     due = [one for one in scenarios if not files.exists(f"{folders[one.name]}/{marker}")]
     for group in batched(due, group_size):
-        product = multiply(*sides(load_cells(spark, group)), by=BY_SCENARIO)
         names = [scenario.name for scenario in group]
-        lines = gathered(product, BY_SCENARIO).select(
-            F.get(F.lit(names), "scenario").alias("scenario"),
-            F.lit(PRODUCT_SIDE).alias("side"),
-            cell_line(),
-        )
-        write_lines(lines, outputs, [(name, PRODUCT_SIDE) for name in names], marker)
+        with Scratch(spark) as scratch:
+            product = multiply(*sides(scratch.stage(numbered_cells(spark, group))), by=BY_SCENARIO)
+            lines = gathered(product, BY_SCENARIO).select(
+                F.get(F.lit(names), "scenario").alias("scenario"),
+                F.lit(PRODUCT_SIDE).alias("side"),
+                cell_line(),
+            )
+            write_lines(lines, outputs, [(name, PRODUCT_SIDE) for name in names], marker)
     published = [MatrixSource(name, PRODUCT_SIDE, path) for name, path in folders.items()]
     return parse_cells(read_lines(spark, published)).drop("side")

@@ -3,91 +3,61 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.blocks import DEFAULT_BLOCK_SIZE
 from matweave.history.event_logs import labelled_run
-from matweave.operators.cells import drop_zeros, sides
+from matweave.history.records import SUM_METHOD
+from matweave.jobs.declared_sum import sum_product
+from matweave.jobs.scenarios import Scenario, stage_pairs
+from matweave.operators.cells import drop_zeros
 from matweave.operators.operands import Operands
 from matweave.operators.product import multiply
 from matweave.operators.tiled import TiledProduct
-from matweave.session import stage
-from matweave.sources.folders import MatrixSource, find_matrices, read_lines
+from matweave.session import Scratch
+from matweave.sources.files import Files
+from matweave.sources.folders import MalformedInput
 from matweave.sources.generate import random_pair
 from matweave.sources.results import FAILED_TIME, ResultsFile, RunRecord
-from matweave.sources.text import Dialect, parse_cells
+from matweave.sources.run_logs import RunLog
+from matweave.sources.text import Dialect
 
 _log = logging.getLogger(__name__)
 
-BY_SCENARIO = ["scenario"]
 UNKNOWN_METHOD = "unknown"
+# What bad input or a failed Spark job raises. Anything else is a fault of the set-up, not of a run.
+RUN_FAILURES = FileNotFoundError, MalformedInput, Py4JJavaError, PySparkException
 
 
-class Scenario(NamedTuple):
-    """A named pair of matrices, each a folder of text files or a single file."""
-
-    name: str
-    left: str
-    right: str
-
-
-def find_scenarios(spark: SparkSession, root: str) -> list[Scenario]:
-    """The scenarios that have both ``A_<name>`` and ``B_<name>`` in ``root``."""
-    paths = {(name, side): path for name, side, path in find_matrices(spark, root)}
-    return [
-        Scenario(name, path, paths[name, "B"])
-        for (name, side), path in paths.items()
-        if side == "A" and (name, "B") in paths
-    ]
-
-
-def sources_of(scenarios: Sequence[Scenario]) -> list[MatrixSource]:
-    return [
-        MatrixSource(name, side, path)
-        for name, left, right in scenarios
-        for side, path in (("A", left), ("B", right))
-    ]
-
-
-def load_cells(
-    spark: SparkSession, scenarios: Sequence[Scenario], dialect: Dialect = Dialect.STRICT
-) -> DataFrame:
-    """Parse the matrices of ``scenarios`` once, into a staged table with ``scenario`` and ``side``.
-
-    ``scenario`` is the position in the list, which is much cheaper to shuffle than the name.
-    """
-    numbered = [scenario._replace(name=str(at)) for at, scenario in enumerate(scenarios)]
-    cells = parse_cells(read_lines(spark, sources_of(numbered)), dialect)
-    return stage(cells.withColumn("scenario", F.col("scenario").cast("int")))
-
-
-def _counted(cells: DataFrame) -> DataFrame:
+def _counted(cells: DataFrame) -> int:
     # Counting values rather than rows keeps the optimizer from skipping the arithmetic.
-    return cells.groupBy(*BY_SCENARIO).agg(F.count("val").alias("nnz"))
+    return cells.agg(F.count("val")).first()[0]
 
 
-def _stored_cells(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
-    return _counted(multiply(left, right, "naive", by=BY_SCENARIO))
+def _stored_cells(left: DataFrame, right: DataFrame, block_size: int) -> int:
+    return _counted(multiply(left, right, "naive"))
 
 
-def _nonzero_cells(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
-    return _counted(drop_zeros(multiply(left, right, "broadcast", by=BY_SCENARIO)))
+def _nonzero_cells(left: DataFrame, right: DataFrame, block_size: int) -> int:
+    return _counted(drop_zeros(multiply(left, right, "broadcast")))
 
 
-def _block_cells(left: DataFrame, right: DataFrame, block_size: int, drop_zero_blocks=False) -> DataFrame:
-    operands = Operands(left, right, BY_SCENARIO, block_size)
-    return operands.named(TiledProduct(operands, drop_zero_blocks).count())
+def _block_cells(left: DataFrame, right: DataFrame, block_size: int, drop_zero_blocks=False) -> int:
+    return TiledProduct(Operands(left, right, block_size=block_size), drop_zero_blocks).count().first().nnz
 
 
 class RunMethod(NamedTuple):
     """How a method reads, what it counts, and the names under which it is recorded."""
 
     dialect: Dialect
-    count: Callable[[DataFrame, DataFrame, int], DataFrame]
+    count: Callable[[DataFrame, DataFrame, int], int]
     label: str
     label_without_b: str | None = None
 
@@ -98,75 +68,80 @@ RUN_METHODS = {
     "block": RunMethod(Dialect.STRICT, partial(_block_cells, drop_zero_blocks=True), "block_sparse"),
     "lenient_block": RunMethod(Dialect.LENIENT, _block_cells, "block_best_v6"),
 }
+METHOD_NAMES = (*RUN_METHODS, SUM_METHOD)
 
 
 def warm_up(spark: SparkSession, methods: Sequence[str]) -> None:
     """Multiply a small pair unrecorded, so that the first timed run does not pay for starting up."""
     shape = 1000, 1000, 0.05
-    pair = [stage(cells.withColumn("scenario", F.lit(0))) for cells in random_pair(spark, shape, shape)]
-    for name in RUN_METHODS.keys() & methods:
-        RUN_METHODS[name].count(*pair, DEFAULT_BLOCK_SIZE // 10).collect()
+    with Scratch(spark) as scratch:
+        pair = [scratch.stage(cells) for cells in random_pair(spark, shape, shape)]
+        for name in RUN_METHODS.keys() & methods:
+            RUN_METHODS[name].count(*pair, DEFAULT_BLOCK_SIZE // 10)
 
 
-class RunGroup:
-    """Scenarios that are multiplied together, as one Spark job per method.
+class Runner(Scratch):
+    """Runs some scenarios one at a time, each under a clock of its own.
 
-    Their text is parsed once, before the clock starts. Every record carries the time of the shared
-    job, so use groups of one to time scenarios and large groups to get through many of them.
+    Their text is parsed together, before any clock starts, and kept until the ``with`` block ends.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        scenarios: Sequence[Scenario],
-        block_size: int = DEFAULT_BLOCK_SIZE,
-    ):
+    def __init__(self, spark: SparkSession, scenarios: Sequence[Scenario], block_size: int = DEFAULT_BLOCK_SIZE):
+        super().__init__(spark)
         self._spark, self._scenarios, self._block_size = spark, scenarios, block_size
-        self._cells: dict[Dialect, DataFrame] = {}
-
-    def _title(self) -> str:
-        first, *others = self._scenarios
-        return f"{first.name} and {len(others)} more" if others else first.name
-
-    def _measure(self, method: RunMethod) -> list[RunRecord]:
-        if method.dialect not in self._cells:
-            self._cells[method.dialect] = load_cells(self._spark, self._scenarios, method.dialect)
-        left, right = sides(self._cells[method.dialect])
+        self._files = Files(spark)
+        self._pairs: dict[Dialect, dict[Scenario, list[DataFrame]]] = {}
+
+    def pair(self, scenario: Scenario, dialect: Dialect = Dialect.STRICT) -> list[DataFrame]:
+        """A scenario's staged matrices. If one spoils the common parse, each is parsed alone."""
+        if dialect not in self._pairs:
+            self._pairs[dialect] = {}
+            present = [one for one in self._scenarios if not one.missing_inputs(self._files)]
+            with suppress(*RUN_FAILURES):
+                self._pairs[dialect] = stage_pairs(self._spark, present, self.path(), dialect)
+        if scenario not in self._pairs[dialect]:
+            self._pairs[dialect] |= stage_pairs(self._spark, [scenario], self.path(), dialect)
+        return self._pairs[dialect][scenario]
+
+    def timed[T](self, scenario: Scenario, label: str, work: Callable[..., T], *args) -> tuple[T, float]:
+        """The result and the seconds of some work, whose stages the event log attributes to this run."""
         started = time.perf_counter()
-        with labelled_run(self._spark, self._title(), method.label):
-            counts = dict(method.count(left, right, self._block_size).collect())
-        seconds = time.perf_counter() - started
-
-        with_b = range(len(self._scenarios))
-        if method.label_without_b:
-            with_b = {at for (at,) in right.select("scenario").distinct().collect()}
-        return [
-            RunRecord(
-                scenario.name,
-                method.label if at in with_b else method.label_without_b,
-                seconds,
-                counts.get(at, 0),
-            )
-            for at, scenario in enumerate(self._scenarios)
-        ]
-
-    def run(self, method_name: str) -> list[RunRecord]:
-        """One record per scenario. A failure is narrowed down to the scenarios that cause it."""
-        method = RUN_METHODS.get(method_name)
-        if method is None or not self._scenarios:
-            return [RunRecord(name, UNKNOWN_METHOD, 0.0, 0) for name, *_ in self._scenarios]
+        with labelled_run(self._spark, scenario.name, label):
+            return work(*args), time.perf_counter() - started
+
+    def _measure(self, scenario: Scenario, method_name: str) -> tuple[RunRecord, str, float]:
+        """A run's record, and the name and value of the figure that it found."""
+        if missing := scenario.missing_inputs(self._files):
+            raise FileNotFoundError(", ".join(missing))
+        if method_name == SUM_METHOD:
+            total, seconds = self.timed(scenario, SUM_METHOD, sum_product, self._spark, scenario)
+            return RunRecord(scenario.name, SUM_METHOD, seconds), "Sum", total
+        method = RUN_METHODS[method_name]
+        left, right = self.pair(scenario, method.dialect)
+        label = method.label_without_b if method.label_without_b and not right.inputFiles() else method.label
+        nnz, seconds = self.timed(scenario, label, method.count, left, right, self._block_size)
+        return RunRecord(scenario.name, label, seconds, nnz), "Cells", nnz
+
+    def run(self, scenario: Scenario, method_name: str, log: RunLog | None = None) -> RunRecord:
+        """The record of one run: with time 0 for an unknown method, and -1 if its input or job fails."""
+        if method_name not in METHOD_NAMES:
+            return RunRecord(scenario.name, UNKNOWN_METHOD, 0.0, 0)
+        if log:
+            log.started(scenario.name, method_name, scenario.left, scenario.right)
         try:
-            return self._measure(method)
-        except Exception:
-            _log.exception("%s failed on %s", method_name, self._title())
-        if len(self._scenarios) == 1:
-            return [RunRecord(self._scenarios[0].name, method.label, FAILED_TIME, 0)]
-        middle = len(self._scenarios) // 2
-        return [
-            record
-            for half in (self._scenarios[:middle], self._scenarios[middle:])
-            for record in RunGroup(self._spark, half, self._block_size).run(method_name)
-        ]
+            record, figure, value = self._measure(scenario, method_name)
+        except RUN_FAILURES as error:
+            # Raises in turn if the session or the shared folder is at fault, and then nothing is recorded.
+            self.stage(self._spark.range(1, numPartitions=1))
+            _log.error("%s failed on %s: %s", method_name, scenario.name, error)
+            if log:
+                log.failed(error)
+            if method_name == SUM_METHOD:
+                return RunRecord(scenario.name, SUM_METHOD, FAILED_TIME)
+            return RunRecord(scenario.name, RUN_METHODS[method_name].label, FAILED_TIME, 0)
+        if log:
+            log.finished(figure, value, record.time_sec)
+        return record
 
 
 def run_scenarios(
@@ -176,9 +151,12 @@ def run_scenarios(
     method: str,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> list[RunRecord]:
-    """Run ``scenarios`` as one ``RunGroup`` and append their records to ``results_file``."""
-    records = RunGroup(spark, scenarios, block_size).run(method)
-    ResultsFile(spark, results_file).append(records)
+    """Run ``scenarios`` in turn, appending each record to ``results_file`` as soon as it is known."""
+    results, records = ResultsFile(spark, results_file), []
+    with Runner(spark, scenarios, block_size) as runner:
+        for scenario in scenarios:
+            records.append(runner.run(scenario, method))
+            results.append(records[-1:])
     return records
 
 
@@ -190,11 +168,14 @@ def run_scenario(
     results_file: str,
     method: str,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    size: tuple[int | None, int | None] = (None, None),
 ) -> RunRecord:
     """Multiply the text matrices ``left`` and ``right`` and append one record to ``results_file``.
 
     The methods differ in what they count. ``naive`` and ``lenient_block`` count every stored cell,
     ``broadcast`` those with a nonzero sum, and ``block`` those with a nonzero sum in at least one
-    inner block. An unknown method is recorded with time 0 and a failed product with time -1.
+    inner block. ``declarative`` only sums the product of CSV matrices of the declared ``size``, and
+    its time includes reading them. An unknown method is recorded with time 0 and a failed product
+    with time -1.
     """
-    return run_scenarios(spark, [Scenario(name, left, right)], results_file, method, block_size)[0]
+    return run_scenarios(spark, [Scenario(name, left, right, *size)], results_file, method, block_size)[0]

@@ -1,6 +1,12 @@
-"""Run every catalogued scenario with every method into one results file."""
+"""Run the scenarios of a catalog with several methods, into one results file and a log per run.
 
-from collections.abc import Sequence
+A *plan* is a table with a row for each run: ``scenario``, ``method_arg``, and the declared
+``n_rows`` and ``n_cols`` if a declarative run needs other than the default.
+"""
+
+import time
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import batched
 
@@ -8,98 +14,133 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.blocks import DEFAULT_BLOCK_SIZE
-from matweave.jobs.runs import RUN_METHODS, RunGroup, Scenario
+from matweave.history.records import SUM_METHOD
+from matweave.jobs.runs import METHOD_NAMES, RUN_METHODS, Runner
+from matweave.jobs.scenarios import Scenario
 from matweave.session import small_frame
 from matweave.sources.files import Files
-from matweave.sources.folders import find_matrices, folder_name
-from matweave.sources.results import FAILED_TIME, ResultsFile, RunRecord
+from matweave.sources.folders import find_matrices, folder_name, safe_name
+from matweave.sources.results import HEADER, SUM_HEADER, ResultsFile, RunRecord
+from matweave.sources.run_logs import RunLog
 
 SWEEP_METHODS = ("naive", "broadcast", "block")
+# From this many rows or columns, the methods that handle every term by itself are left out.
+LARGE_SIZE = 20_000
+TERMWISE_METHODS = ("naive", "broadcast")
 
 _RESULTS_PREFIX = "experiment_results_"
-_OUTCOME_SCHEMA = "scenario string, method_arg string, status string, nnz bigint"
+_PARSED_TOGETHER = 64
+_RUN_KEY = ["scenario", "method_arg"]
+_OUTCOME_SCHEMA = (
+    "scenario string, method_arg string, status string, cause string, nnz bigint, total double, n_records bigint"
+)
 _METHOD_OF_LABEL = {
-    label: name
-    for name, method in RUN_METHODS.items()
-    for label in (method.label, method.label_without_b)
-    if label
+    label: name for name, method in RUN_METHODS.items() for label in (method.label, method.label_without_b)
 }
 
 
-class _Progress:
-    """The sweep's results file, which is also its only record of what is finished."""
+def plan_for_all(catalog: DataFrame, methods: Sequence[str] = SWEEP_METHODS) -> DataFrame:
+    """Every scenario with every method."""
+    return catalog.withColumn("method_arg", F.explode(F.lit(list(methods))))
+
+
+def plan_by_size(
+    catalog: DataFrame, methods: Sequence[str] = SWEEP_METHODS, large_size: int = LARGE_SIZE
+) -> DataFrame:
+    """Every scenario with the methods that it can bear. One without a declared size counts as small."""
+    is_small = F.greatest("n_rows", "n_cols", F.lit(0)) < large_size
+    return plan_for_all(catalog, methods).where(is_small | ~F.col("method_arg").isin(*TERMWISE_METHODS))
+
+
+def _run_key(record: RunRecord) -> tuple[str, str]:
+    return record.scenario, _METHOD_OF_LABEL.get(record.method, record.method)
+
+
+class _Journal:
+    """A sweep's folder. Its results file is the only record of what is finished."""
+
+    header = HEADER
 
     def __init__(self, spark: SparkSession, folder: str):
         earlier = [name for name in Files(spark).names(folder) if name.startswith(_RESULTS_PREFIX)]
         name = max(earlier, default=f"{_RESULTS_PREFIX}{datetime.now(UTC):%Y%m%d_%H%M%S}.txt")
-        self._file = ResultsFile(spark, f"{folder}/{name}")
-        self._file.start()
-        self.finished: dict[tuple[str, str], RunRecord] = {}
-        self._note(self._file.records())
-
-    def _note(self, records: Sequence[RunRecord]) -> None:
-        self.finished |= {(r.scenario, _METHOD_OF_LABEL.get(r.method)): r for r in records}
-
-    def record(self, records: Sequence[RunRecord]) -> None:
-        self._file.append(records)
-        self._note(records)
-
-
-def _run_unfinished(
-    spark: SparkSession,
-    scenarios: Sequence[Scenario],
-    methods: Sequence[str],
-    block_size: int,
-    progress: _Progress,
-) -> None:
-    """Run one group of scenarios. Methods that are due for the same ones share their parsed text."""
-    files = Files(spark)
-    groups: dict[tuple[Scenario, ...], RunGroup] = {}
-    for method in methods:
-        due = [one for one in scenarios if (one.name, method) not in progress.finished]
-        started = [one for one in due if files.exists(one.left)]
-        ready = tuple(one for one in started if files.exists(one.right))
-        label = RUN_METHODS[method].label
-        progress.record([RunRecord(one.name, label, FAILED_TIME, 0) for one in started if one not in ready])
-        progress.record(groups.setdefault(ready, RunGroup(spark, ready, block_size)).run(method))
-
-
-def sweep(
-    catalog: DataFrame,
-    inputs: str,
-    folder: str,
-    methods: Sequence[str] = SWEEP_METHODS,
-    block_size: int = DEFAULT_BLOCK_SIZE,
-    group_size: int = 1,
-) -> DataFrame:
-    """Run the scenarios of ``catalog`` on the matrix folders in ``inputs``, ``group_size`` at a time.
-
-    Returns the ``status`` and ``nnz`` of every scenario and method. A scenario without its A is
-    ``skipped``; one without its B, or whose product fails, has ``failed``. The results file lies
-    in ``folder``, and a sweep that is started again there runs only what has no record yet.
-    """
-    if unknown := set(methods) - set(RUN_METHODS):
-        raise ValueError(f"unknown methods: {', '.join(sorted(unknown))}")
-    spark = catalog.sparkSession
-    progress = _Progress(spark, folder)
+        self._spark, self._folder = spark, folder
+        self._stamp = name.removeprefix(_RESULTS_PREFIX).removesuffix(".txt")
+        self.results = ResultsFile(spark, f"{folder}/{name}")
+        self.results.start(self.header)
+
+    def _log(self, scenario: str, method: str) -> RunLog:
+        return RunLog(self._spark, f"{self._folder}/logs/{safe_name(scenario)}_{method}_{self._stamp}.log")
+
+    def run(self, runner: Runner, scenario: Scenario, method: str) -> RunRecord:
+        return runner.run(scenario, method, self._log(scenario.name, method))
+
+    def outcomes(self) -> Iterator[tuple]:
+        """What the results file and the logs say of each recorded run."""
+        records = self.results.records()
+        n_records = Counter(map(_run_key, records))
+        for key, record in {_run_key(record): record for record in records}.items():
+            facts = self._log(*key).facts()
+            if record.failed or "Failed" in facts:
+                yield *key, "failed", facts.get("Failed", "no_log"), None, None, n_records[key]
+            else:
+                total = float(facts["Sum"]) if "Sum" in facts else None
+                yield *key, "done", None, record.nnz, total, n_records[key]
+
+
+class _SumJournal(_Journal):
+    """Has three columns, and gives a run that logged no time the time that it took to fail."""
+
+    header = SUM_HEADER
+
+    def run(self, runner: Runner, scenario: Scenario, method: str) -> RunRecord:
+        started = time.perf_counter()
+        record = super().run(runner, scenario, method)
+        return record._replace(time_sec=time.perf_counter() - started) if record.failed else record
+
+
+def _due_runs(plan: DataFrame, inputs: str, finished: set[tuple[str, str]]) -> dict[Scenario, list[str]]:
+    """The planned methods without a record, for the scenarios that have a folder for A."""
+    spark = plan.sparkSession
+    if unknown := plan.where(~F.col("method_arg").isin(*METHOD_NAMES)).first():
+        raise ValueError(f"unknown method {unknown.method_arg!r}; choose from {', '.join(METHOD_NAMES)}")
     paths = {(name, side): path for name, side, path in find_matrices(spark, inputs)}
+    with_left = small_frame(spark, [[name] for name, side in paths if side == "A"], "scenario string")
+    # At most one row for each input folder and method.
+    runs = plan.dropna(subset=_RUN_KEY).dropDuplicates(_RUN_KEY).join(with_left, "scenario", "left_semi").collect()
+    due = defaultdict(list)
+    for run in sorted(runs, key=lambda run: (run.scenario, METHOD_NAMES.index(run.method_arg))):
+        if (run.scenario, run.method_arg) not in finished:
+            pair = (paths.get((run.scenario, side), f"{inputs}/{folder_name(run.scenario, side)}") for side in "AB")
+            size = map(run.asDict().get, ("n_rows", "n_cols"))
+            due[Scenario(run.scenario, *pair, *size)].append(run.method_arg)
+    return due
+
+
+def _carry_out(plan: DataFrame, inputs: str, journal: _Journal, block_size: int) -> DataFrame:
+    spark = plan.sparkSession
+    due = _due_runs(plan, inputs, set(map(_run_key, journal.results.records())))
+    for scenarios in batched(due, _PARSED_TOGETHER):
+        with Runner(spark, scenarios, block_size) as runner:
+            for scenario in scenarios:
+                for method in due[scenario]:
+                    journal.results.append([journal.run(runner, scenario, method)])
+    outcomes = small_frame(spark, journal.outcomes(), _OUTCOME_SCHEMA)
+    return plan.select(*_RUN_KEY).join(outcomes, _RUN_KEY, "left").fillna({"status": "skipped", "n_records": 0})
+
+
+def sweep(plan: DataFrame, inputs: str, folder: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Carry out the runs of ``plan``, and no others, on the matrix folders in ``inputs``.
+
+    Returns each run's ``status`` with its ``nnz`` or ``total``, and its ``n_records``. A scenario
+    without its A is ``skipped``. A run that has ``failed`` stops no other, and its ``cause`` is read
+    from its log. The results file and the logs lie in ``folder``. Each record is appended when its
+    run ends, so a sweep that is stopped and started again there repeats one run at most.
+    """
+    return _carry_out(plan, inputs, _Journal(plan.sparkSession, folder), block_size)
 
-    def path_of(name: str, side: str) -> str:
-        return paths.get((name, side), f"{inputs}/{folder_name(name, side)}")
 
-    with_left = small_frame(spark, [[name] for name, side in paths if side == "A"], "scenario string")
-    runnable = sorted(name for (name,) in with_left.join(catalog, "scenario", "left_semi").collect())
-
-    for names in batched(runnable, group_size):
-        scenarios = [Scenario(name, path_of(name, "A"), path_of(name, "B")) for name in names]
-        _run_unfinished(spark, scenarios, methods, block_size, progress)
-
-    outcomes = [
-        (*key, "failed", None) if record.failed else (*key, "done", record.nnz)
-        for key, record in progress.finished.items()
-    ]
-    return (
-        catalog.select("scenario", F.explode(F.lit(list(methods))).alias("method_arg"))
-        .join(small_frame(spark, outcomes, _OUTCOME_SCHEMA), ["scenario", "method_arg"], "left")
-        .fillna("skipped", ["status"])
-    )
+def sweep_sums(catalog: DataFrame, inputs: str, folder: str) -> DataFrame:
+    """Like ``sweep`` for the declarative method alone, into a results file ``scenario,method,time_sec``."""
+    plan = plan_for_all(catalog, [SUM_METHOD])
+    return _carry_out(plan, inputs, _SumJournal(catalog.sparkSession, folder), DEFAULT_BLOCK_SIZE)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import COORDINATES, canonical, is_within, rebase
@@ -18,11 +18,15 @@ def with_declared_size(rows: DataFrame, catalog: DataFrame, row_id: Sequence[str
     return lookup(rows, sizes, ["scenario"], row_id, "left").fillna(DEFAULT_SIZE, ["n_rows", "n_cols"])
 
 
+def is_inside(n_rows: Column | int, n_cols: Column | int) -> Column:
+    """Whether a cell of ``side`` A or B has 0-based indices within that declared size."""
+    return is_within(F.when(F.col("side") == "A", n_rows).otherwise(n_cols), n_cols)
+
+
 def inside_declared(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """The cells of sides A and B whose 0-based indices lie within their declared size."""
     sized = with_declared_size(cells.where("side IN ('A', 'B')"), catalog, COORDINATES)
-    height = F.when(F.col("side") == "A", F.col("n_rows")).otherwise(F.col("n_cols"))
-    return sized.where(is_within(height, F.col("n_cols"))).drop("n_rows", "n_cols")
+    return sized.where(is_inside(F.col("n_rows"), F.col("n_cols"))).drop("n_rows", "n_cols")
 
 
 def reshape(cells: DataFrame, catalog: DataFrame) -> DataFrame:

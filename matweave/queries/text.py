@@ -6,7 +6,7 @@ from matweave.jobs.ingest import CellStore
 from matweave.queries import sql
 from matweave.queries.dataset import input_folders
 from matweave.session import scratch_path
-from matweave.sources.folders import MATRIX_KEY, find_matrices
+from matweave.sources.folders import MATRIX_KEY, bundled, find_matrices, write_lines
 from matweave.sources.numeric_csv import read_csv_matrices
 from matweave.sources.tables import read_table
 from matweave.sources.text import Dialect, compare_dialects, parse_cells, read_text, write_text
@@ -62,8 +62,9 @@ PARSE_DIALECT_COUNTS_SQL = f"""
 
 def ingest_matrix_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all matrix files into a cell table and a quarantine, and account for every line."""
-    sources = find_matrices(spark, input_folders(spark, sf_dir))
-    return CellStore(spark, scratch_path(spark, "store")).ingest(sources)
+    root = scratch_path(spark, "inputs")
+    write_lines(bundled(read_table(spark, sf_dir, "matrix_lines")), root)
+    return CellStore(spark, scratch_path(spark, "store")).ingest(find_matrices(spark, root), is_bundled=True)
 
 
 INGEST_MATRIX_FILES_SQL = f"""

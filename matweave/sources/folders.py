@@ -22,6 +22,10 @@ MATRIX_KEY = ["scenario", "side"]
 _NO_SIDE = "~"
 
 
+class MalformedInput(ValueError):
+    """A matrix's files or lines are not what its reader accepts."""
+
+
 class MatrixSource(NamedTuple):
     """The text of one matrix: ``path`` is a folder of files or a single file."""
 
@@ -43,6 +47,11 @@ def _unescape(name: str) -> str:
     return re.sub(r"(?:~[0-9A-F]{2})+", decode, name)
 
 
+def safe_name(name: str) -> str:
+    """``name`` fit to start the name of a file. Spark skips those that start with a point or an underscore."""
+    return _escape(name[:1], "._") + _escape(name[1:])
+
+
 def folder_name(scenario: str, side: str) -> str:
     """The folder of a matrix, such as ``A_Dense_500``."""
     # Spark skips folders that start with a point or an underscore.
@@ -81,7 +90,7 @@ def scan_matrices(spark: SparkSession, sources: Sequence[MatrixSource]) -> DataF
         uri = listed.replace(":///", ":/", 1)
         found = owners.get(uri, []) + owners.get(_folder_of(uri), [])
         if not found:
-            raise ValueError(f"{uri} does not lie directly in the folder of a matrix")
+            raise MalformedInput(f"{uri} does not lie directly in the folder of a matrix")
         labels += [(uri, source.scenario, source.side) for source in found]
     lines = lookup(
         scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS split_start"),
@@ -119,3 +128,17 @@ def write_lines(
     text = lines.select(*MATRIX_KEY, single_line(F.col("line_text")).alias("line_text"))
     names = [folder_name(*key) for key in expected]
     publish_folders(text, MATRIX_KEY, folder_name, root, "text", names, marker)
+
+
+def bundled(lines: DataFrame) -> DataFrame:
+    """Put ``file_name<TAB>line_no<TAB>`` before each ``line_text``, with the name URL-encoded.
+
+    Such lines remember where they came from, whichever files they are written to and in any order.
+    """
+    return lines.withColumn("line_text", F.concat_ws("\t", F.url_encode("file_name"), "line_no", "line_text"))
+
+
+def unbundled(lines: DataFrame) -> DataFrame:
+    """The reverse of ``bundled``."""
+    name, number, text = (F.get(F.split("line_text", "\t", 3), at) for at in range(3))
+    return lines.withColumns({"file_name": F.url_decode(name), "line_no": number.cast("long"), "line_text": text})

@@ -8,6 +8,7 @@ time.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,19 +61,21 @@ class MergeTable:
         self._files = Files(spark)
         found = [match for name in self._files.names(path) if (match := _FOLDER.fullmatch(name))]
         self.next_version = 1 + max((int(match[1]) for match in found), default=0)
-        self._folders = [
-            _Folder(match[2], match[3], f"{path}/{match[0]}")
-            for match in found
-            if self._files.exists(f"{path}/{match[0]}/_SUCCESS")
-        ]
+        self._folders = [_Folder(match[2], match[3], f"{path}/{match[0]}") for match in found]
+        # Markers are looked for on demand, so folders from before the latest snapshot cost nothing.
+        self._is_whole = cache(lambda folder: self._files.exists(f"{folder.path}/_SUCCESS"))
 
     def _position(self, batch: str | None) -> int | None:
-        return next((at for at, folder in enumerate(self._folders) if folder.name == batch), None)
+        named = (at for at, folder in enumerate(self._folders) if folder.name == batch)
+        return next((at for at in named if self._is_whole(self._folders[at])), None)
 
     def _current(self, before: str | None = None) -> list[_Folder]:
-        folders = self._folders[: self._position(before)]
-        snapshots = [at for at, folder in enumerate(folders) if folder.kind == "snapshot"]
-        return folders[max(snapshots, default=0) :]
+        current = []
+        for folder in filter(self._is_whole, reversed(self._folders[: self._position(before)])):
+            current.append(folder)
+            if folder.kind == "snapshot":
+                break
+        return current[::-1]
 
     def _load(self, folders: Sequence[_Folder]) -> DataFrame:
         paths = [literal_path(folder.path) for folder in folders]

@@ -21,24 +21,26 @@ _OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true
 
 
 class CsvMatrices(NamedTuple):
-    """The ``cells`` of the well-formed matrices, and ``n_malformed`` for each ``refused`` one."""
+    """The ``cells`` of the well-formed matrices, and scenario, side and bad lines of each ``refused`` one."""
 
     cells: DataFrame
-    refused: DataFrame
+    refused: list[tuple[str, str, int]]
 
 
-def read_csv_matrices(spark: SparkSession, sources: Sequence[MatrixSource]) -> CsvMatrices:
+def read_csv_matrices(
+    spark: SparkSession, sources: Sequence[MatrixSource], staging: str | None = None
+) -> CsvMatrices:
     """Read matrices whose lines are two 64-bit integers and a finite decimal number.
 
     Blank lines are ignored. Any other line, a header or a comment too, refuses its whole matrix;
-    each refusal is logged as a warning.
+    each refusal is logged as a warning. The parsed lines are staged, at the path ``staging`` if given.
     """
     text = F.col("line_text")
     # Spark's CSV parser sees only lines of the right form. It would accept values such as 3d and
     # digits of other scripts, and end the whole job at a line with thousands of fields.
     cell = F.from_csv(F.when(matches(text, _NUMERIC_LINE), text), CELL_SCHEMA, _OPTIONS)
     lines = read_lines(spark, sources).where(text.rlike(r"\S"))
-    rows = stage(lines.select(*MATRIX_KEY, F.inline(F.array(cell))))
+    rows = stage(lines.select(*MATRIX_KEY, F.inline(F.array(cell))), staging)
 
     is_malformed = F.expr("row_idx IS NULL OR col_idx IS NULL OR val IS NULL") | ~is_finite(F.col("val"))
     # At most one row for each of the sources.
@@ -46,4 +48,4 @@ def read_csv_matrices(spark: SparkSession, sources: Sequence[MatrixSource]) -> C
     for scenario, side, n_malformed in refusals:
         _log.warning("refused matrix %s of %s: %d malformed lines", side, scenario, n_malformed)
     refused = small_frame(spark, refusals, "scenario string, side string, n_malformed bigint")
-    return CsvMatrices(lookup(rows, refused, MATRIX_KEY, CELL_COLUMNS, "left_anti", len(refusals)), refused)
+    return CsvMatrices(lookup(rows, refused, MATRIX_KEY, CELL_COLUMNS, "left_anti", len(refusals)), refusals)

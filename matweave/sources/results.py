@@ -1,4 +1,7 @@
-"""The results file of the runs: one line ``scenario,method,time_sec,nnz`` for each."""
+"""The results file of the runs: one line ``scenario,method,time_sec,nnz`` for each.
+
+A declarative run forms no product, so its line ends after the time.
+"""
 
 import re
 from collections.abc import Iterable
@@ -9,23 +12,25 @@ from pyspark.sql import SparkSession
 from matweave.sources.files import Files
 
 HEADER = "# scenario,method,time_sec,nnz"
+SUM_HEADER = "scenario,method,time_sec"
 FAILED_TIME = -1.0
 
-_RECORD = re.compile(r"^(.*),([^,\n]+),(-?\d+\.\d{4}),(\d+)\n", re.MULTILINE)
+_RECORD = re.compile(r"^(.*),([^,\n]+),(-?\d+\.\d{4})(?:,(\d+))?\n", re.MULTILINE)
 
 
 class RunRecord(NamedTuple):
     scenario: str
     method: str
     time_sec: float
-    nnz: int
+    nnz: int | None = None
 
     @property
     def failed(self) -> bool:
         return self.time_sec < 0
 
     def line(self) -> str:
-        return f"{self.scenario},{self.method},{self.time_sec:.4f},{self.nnz}"
+        timed = f"{self.scenario},{self.method},{self.time_sec:.4f}"
+        return timed if self.nnz is None else f"{timed},{self.nnz}"
 
 
 class ResultsFile:
@@ -35,10 +40,10 @@ class ResultsFile:
         self.path = path
         self._files = Files(spark)
 
-    def start(self) -> None:
+    def start(self, header: str = HEADER) -> None:
         """Create the file with its header, unless it exists."""
         if not self._files.exists(self.path):
-            self._files.append_text(self.path, HEADER + "\n")
+            self._files.append_text(self.path, header + "\n")
 
     def append(self, records: Iterable[RunRecord]) -> None:
         self._files.append_text(self.path, "".join(record.line() + "\n" for record in records))
@@ -46,6 +51,6 @@ class ResultsFile:
     def records(self) -> list[RunRecord]:
         """The complete records that were appended so far."""
         return [
-            RunRecord(scenario, method, float(time_sec), int(nnz))
+            RunRecord(scenario, method, float(time_sec), int(nnz) if nnz else None)
             for scenario, method, time_sec, nnz in _RECORD.findall(self._files.read_text(self.path))
         ]

@@ -2,23 +2,30 @@
 
 import re
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
-from matweave import read_text
+from matweave import multiply, read_text, session
 from matweave.cli import main
-from matweave.jobs import inputs, products
+from matweave.history.records import best_times, parse_records
+from matweave.jobs import banded, inputs, products, runs
 from matweave.jobs.banded import BandedProduct
 from matweave.jobs.corrections import CorrectedPair
+from matweave.jobs.experiment import run_experiment
 from matweave.jobs.ingest import CellStore
 from matweave.jobs.maintained import Accumulator, MaintainedProduct
-from matweave.jobs.runs import RunGroup, Scenario, run_scenario, run_scenarios
-from matweave.jobs.sweep import sweep
+from matweave.jobs.runs import Runner, run_scenario, run_scenarios
+from matweave.jobs.scenarios import Scenario, find_scenarios
+from matweave.jobs.sweep import plan_by_size, plan_for_all, sweep, sweep_sums
+from matweave.queries import text
 from matweave.session import small_frame
 from matweave.sources.files import Files
 from matweave.sources.folders import find_matrices
 from matweave.sources.merge_table import MergeTable
+from matweave.sources.numbering import read_numbered_lines
 from matweave.sources.tables import SCHEMAS
+from tests import awkward
 from tests.support import (
     assert_cells,
     dataset,
@@ -29,6 +36,7 @@ from tests.support import (
     snapshot,
     stopped_at,
     summed,
+    write_dataset,
     write_file,
     write_rows,
 )
@@ -95,6 +103,29 @@ def test_failure_is_recorded_for_its_own_scenario_only(spark, root, tmp_path):
     assert without_times(results) == ["good,naive,t,1", "bad,naive,-1.0000,0"]
 
 
+def test_each_scenario_is_timed_by_itself(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "time", SimpleNamespace(perf_counter=iter([10, 11, 20, 25]).__next__))
+    run_scenarios(spark, find_scenarios(spark, str(root)), str(tmp_path / "results.txt"), "naive")
+    assert (tmp_path / "results.txt").read_text() == "one,naive,1.0000,3\ntwo,naive,5.0000,1\n"
+
+
+def test_unreadable_scenario_does_not_spoil_those_parsed_with_it(spark, root, tmp_path):
+    # A deliberately corrupted archive.
+    write_file(root / "A_one/part-2.gz", "not compressed")
+    run_scenarios(spark, find_scenarios(spark, str(root)), str(tmp_path / "results.txt"), "naive")
+    assert without_times(tmp_path / "results.txt") == ["one,naive,-1.0000,0", "two,naive,t,1"]
+
+
+def test_fault_of_the_set_up_is_raised_and_not_recorded(spark, root, tmp_path, monkeypatch):
+    arguments = spark, find_scenarios(spark, str(root)), str(tmp_path / "results.txt"), "block"
+    with pytest.raises(ValueError):
+        run_scenarios(*arguments, block_size=0)
+    monkeypatch.setattr(session, "work_folder", lambda _: write_file(tmp_path / "not a folder"))
+    with pytest.raises(runs.RUN_FAILURES):
+        run_scenarios(*arguments)
+    assert not (tmp_path / "results.txt").exists()
+
+
 def test_sum_keeps_to_the_declared_size(spark, tmp_path, capsys):
     left = write_file(tmp_path / "a", "0,0,2", "0,0,1", "1,1,10", "2000,0,100")
     right = write_file(tmp_path / "b", "0,0,1", "0,1,1", "1,1,1")
@@ -109,15 +140,16 @@ def test_sweep_resumes_without_repeating_or_doubling(spark, root, tmp_path):
     catalog = small_frame(spark, [["one"], ["two"], ["half"], ["absent"]], "scenario string")
 
     def run():
-        return sweep(catalog, str(root), str(tmp_path / "sweep"), methods=["naive", "broadcast"])
+        return sweep(plan_for_all(catalog, ["naive", "broadcast"]), str(root), str(tmp_path / "sweep"))
 
-    with stopped_at(RunGroup, "_measure", call=2):
+    with stopped_at(Runner, "timed", call=2):
         run()
-    (results,) = (tmp_path / "sweep").iterdir()
+    (results,) = (tmp_path / "sweep").glob("*.txt")
     assert re.fullmatch(r"experiment_results_\d{8}_\d{6}\.txt", results.name)
     before = results.read_text()
+    assert without_times(results)[-1] == "one,naive,t,3"
 
-    outcomes = {row[:2]: row[2:] for row in rows_of(run())}
+    outcomes = {row[:2]: (row.status, row.nnz) for row in run().collect()}
     assert results.read_text().startswith(before)
     assert without_times(results) == [
         "# scenario,method,time_sec,nnz",
@@ -131,6 +163,42 @@ def test_sweep_resumes_without_repeating_or_doubling(spark, root, tmp_path):
     ]
 
 
+def test_sweep_keeps_to_its_plan_and_logs_every_run(spark, root, tmp_path):
+    sizes = [("one", 20_000, 1), ("two", 19_999, None), ("half", None, 20_000)]
+    catalog = small_frame(spark, sizes, "scenario string, n_rows bigint, n_cols bigint")
+    outcomes = sweep(plan_by_size(catalog, ["naive", "declarative"]), str(root), str(tmp_path))
+    assert sorted(rows_of(outcomes)) == [
+        ("half", "declarative", "failed", "missing_input", None, None, 1),
+        ("one", "declarative", "failed", "malformed_input", None, None, 1),
+        ("two", "declarative", "done", None, None, 6.0, 1),
+        ("two", "naive", "done", None, 1, None, 1),
+    ]
+    logs = {re.sub(r"_\d{8}_\d{6}\.log", "", path.name): path.read_text() for path in tmp_path.glob("logs/*")}
+    assert sorted(logs) == ["half_declarative", "one_declarative", "two_declarative", "two_naive"]
+    assert "B_half" in logs["half_declarative"] and "A has 1 malformed" in logs["one_declarative"]
+
+    times = best_times(parse_records(read_numbered_lines(spark, f"{tmp_path}/*.txt"))).collect()
+    (seconds,) = [row.declarative_sec for row in times if row.declarative_sec]
+    assert f"Sum: 6.0\nTotal execution time: {seconds:.4f} sec." in logs["two_declarative"]
+
+
+def test_sweep_of_sums_has_three_columns_and_times_its_failures(spark, root, tmp_path):
+    catalog = small_frame(spark, [["half"], ["two"]], "scenario string")
+    first, again = (sorted(rows_of(sweep_sums(catalog, str(root), str(tmp_path)))) for _ in range(2))
+    assert first == again and [row[2] for row in first] == ["failed", "done"]
+    (results,) = tmp_path.glob("*.txt")
+    lines = r"scenario,method,time_sec\nhalf,declarative,[\d.]+\ntwo,declarative,[\d.]+\n"
+    assert re.fullmatch(lines, results.read_text())
+
+
+def test_reports_are_printed_or_written_in_full(spark, root, tmp_path, capsys):
+    write_rows(tmp_path / "catalog", [(f"s{n}", None, 1, 1, 1.0) for n in range(75)], SCHEMAS["scenarios"])
+    arguments = ["sweep", str(root), str(tmp_path / "sweep"), "--catalog", str(tmp_path / "catalog")]
+    main(arguments)
+    main([*arguments, "--output", str(tmp_path / "report")])
+    assert capsys.readouterr().out.count(",skipped,") == spark.read.parquet(f"{tmp_path}/report").count() == 225
+
+
 def test_inputs_are_made_once_and_published_whole(spark, tmp_path):
     rows = [("p", 4, 5, 5, 6, 1.0, 0.1), ("q", 3, 3, 3, 3, 0.0, 1.0), ("bad", 1, 2, 3, 4, 1.0, 1.0)]
     specs = small_frame(spark, rows, SCHEMAS["matrix_specs"])
@@ -153,6 +221,27 @@ def test_inputs_are_made_once_and_published_whole(spark, tmp_path):
     assert made.items() <= snapshot(store).items()
     assert {path.name for path in published.glob("[AB]_*")} == {"A_p", "B_p", "A_q", "B_q"}
 
+    whole = snapshot(published)
+    inputs.generate_inputs(specs, str(store), str(published))
+    assert snapshot(published) == whole
+    write_file(published / "B_q/stale", "99,99,1")
+    inputs.generate_inputs(specs, str(store), str(published))
+    assert {path.parent.name for path in whole.keys() - snapshot(published).keys()} == {"B_q"}
+
+
+def test_experiment_multiplies_what_it_wrote(spark, tmp_path):
+    rows = [("p", 4, 5, 5, 6, 1.0, 0.2), ("hollow", 3, 3, 3, 3, 0.0, 1.0), ("bad", 1, 2, 3, 4, 1.0, 1.0)]
+    specs = small_frame(spark, rows, SCHEMAS["matrix_specs"])
+    hollow, full = rows_of(run_experiment(specs, str(tmp_path)))
+    product = product_of(*(rows_of(read_text(spark, f"{tmp_path}/inputs/{side}_p")) for side in "AB"))
+    assert hollow == ("hollow", 0, 9, 0, 0, 0.0)
+    assert full == ("p", 20, 6, 24, len(product), pytest.approx(sum(val**2 for val in product.values())))
+    assert without_times(tmp_path / "results.txt")[2:] == [f"p,naive,t,{len(product)}"]
+
+    made = snapshot(tmp_path / "inputs")
+    assert rows_of(run_experiment(specs, str(tmp_path))) == [hollow, full]
+    assert snapshot(tmp_path / "inputs") == made and not any("bad" in path.parent.name for path in made)
+
 
 def test_published_products_resume_and_feed_another_run(spark, root, tmp_path):
     outputs = tmp_path / "products"
@@ -190,6 +279,27 @@ def test_reloaded_matrix_replaces_only_its_own_cells_and_rejects(spark, root, tm
     assert rows_of(store.quarantine()) == rejected[:1]
 
 
+def test_archived_lines_are_quarantined_under_their_own_file_and_number(spark, tmp_path, monkeypatch):
+    lines = awkward.tables()["matrix_lines"]
+    monkeypatch.setattr(text, "scratch_path", lambda _, label: str(tmp_path / label))
+    report = text.ingest_matrix_files(spark, write_dataset(tmp_path / "tables", matrix_lines=lines)).collect()
+    quarantined = rows_of(CellStore(spark, str(tmp_path / "store")).quarantine())
+    assert set(quarantined) <= set(lines) and len(set(quarantined)) == sum(row.n_rejected for row in report) > 30
+
+
+def test_a_wave_gets_only_the_rows_of_b_that_it_meets(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counting(left, right):
+        sizes.append(right.count())
+        return multiply(left, right)
+
+    monkeypatch.setattr(banded, "multiply", counting)
+    diagonal = matrix(spark, [(1000 * n, 1000 * n, 1.0) for n in range(12)])
+    assert BandedProduct(spark, str(tmp_path)).write(diagonal, diagonal, waves=3) == len(sizes) == 3
+    assert sum(sizes) == 12
+
+
 def test_banded_product_redoes_only_unfinished_bands(spark, tmp_path):
     left = random_cells(1, 90, range(-6000, 6000, 500), range(9))
     right = random_cells(2, 40, range(9), range(9))
