@@ -1,91 +1,132 @@
-"""Markov clustering (van Dongen, 2000): square, sharpen and prune a walk until it falls apart."""
+"""Markov clustering (van Dongen, 2000): square, sharpen and prune a walk until it falls apart.
+
+Every link enters the walk. A cell is pruned only after sharpening, and only against the largest
+cell of its own row, so a row of equal cells stays whole however wide it is.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matweave.operators.cells import CELL_COLUMNS, canonical, magnitudes, transpose
+from matweave.operators.cells import CELL_COLUMNS, COORDINATES, canonical, magnitudes, transpose
+from matweave.operators.masked import walk_rows
+from matweave.operators.product import multiply
 from matweave.plans.load import task_count
 from matweave.plans.skew import lookup
-from matweave.session import Checkpoints, stage
+from matweave.session import Checkpoints, Scratch, stage
 from matweave.solvers.iteration import NotConverged
 
-# A row has settled when its largest value exceeds the sum of its squares by less than this.
+# Rows of up to this many cells travel as single records.
+SHORT_ROW = 256
+
+# A row has settled when its largest value exceeds the sum of its squares by less than this share.
 _SETTLED = 1e-3
 
 
-def _packed(flow: DataFrame) -> DataFrame:
-    """One record per row: its ``targets``, their ``total`` and the row's ``unrest``."""
-    return flow.groupBy("row_idx").agg(
-        F.expr("collect_list(struct(col_idx, val)) AS targets"),
-        F.expr("sum(val) AS total"),
-        F.expr("max(val) / sum(val) - sum(val * val) / sum(val) / sum(val) AS unrest"),
-    )
+def _with_row(cells: DataFrame, per_row: DataFrame, scratch: Scratch) -> DataFrame:
+    return lookup(cells, scratch.stage(per_row), ["row_idx"], ["col_idx"])
+
+
+def _normalised(cells: DataFrame, scratch: Scratch) -> DataFrame:
+    totals = cells.groupBy("row_idx").agg(F.sum("val").alias("total"))
+    return _with_row(cells, totals, scratch).selectExpr(*COORDINATES, "val / total AS val")
 
 
-def _first_flow(cells: DataFrame, least_flow: float) -> DataFrame:
-    """The pruned walk on the undirected graph, each index with a loop as heavy as its best link."""
+def _first_flow(cells: DataFrame, scratch: Scratch) -> DataFrame:
+    """The walk on the undirected graph, each index with a loop as heavy as its best link."""
     weights = magnitudes(cells).withColumn("val", F.expr("if(row_idx = col_idx, 0, val)"))
-    links = stage(canonical(weights.unionByName(transpose(weights))))
-    loop = F.expr("if(max(val) > 0, max(val), 1)")
-    rows = stage(links.groupBy("row_idx").agg(loop.alias("loop"), (F.sum("val") + loop).alias("total")))
-    strong = lookup(links, rows, ["row_idx"], ["col_idx"]).where(F.col("val") >= least_flow * F.col("total"))
-    loops = rows.selectExpr("row_idx", "row_idx AS col_idx", "loop AS val")
-    return strong.select(*CELL_COLUMNS).unionByName(loops)
-
-
-def _squared(rows: DataFrame, n_cells: int, n_terms: float) -> DataFrame:
-    """Each row fetches the rows that it leads to and sums them in place, so no term is shuffled."""
-    steps = rows.selectExpr("row_idx", "total", "inline(targets) AS (via, weight)").selectExpr(
-        "row_idx", "via", "weight / total AS share"
-    )
-    onward = rows.selectExpr("row_idx AS via", "targets", "total")
-    return (
-        lookup(steps, onward, ["via"], ["row_idx"], n_records=n_cells)
-        .repartition(task_count(rows.sparkSession, n_terms), "row_idx")
-        .selectExpr("row_idx", "share / total AS share", "inline(targets)")
-        .groupBy("row_idx", "col_idx")
-        .agg(F.expr("sum(share * val) AS val"))
-    )
+    links = scratch.stage(canonical(weights.unionByName(transpose(weights))))
+    loops = links.groupBy("row_idx").agg(F.expr("row_idx AS col_idx"), F.expr("if(max(val) > 0, max(val), 1) AS val"))
+    return _normalised(links.where("val > 0").unionByName(loops), scratch)
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One squaring with its sharpening and pruning, by two plans that give the same cells."""
+
+    inflation: float
+    least_share: float
 
+    def _cut(self) -> float:
+        """The share of its row's largest cell that a cell needs before it is sharpened."""
+        return self.least_share ** (1 / self.inflation)
 
-def _sharpened(flow: DataFrame, inflation: float, least_flow: float) -> DataFrame:
-    row = Window.partitionBy("row_idx")
-    cut = F.least(least_flow * F.sum("val").over(row), F.max("val").over(row))
-    return flow.withColumn("val", F.pow("val", inflation)).withColumn("cut", cut).where("val >= cut")
+    def in_place(self, flow: DataFrame, n_cells: int, n_terms: float) -> DataFrame:
+        """For short rows: each fetches the rows that it leads to and sums them, so no term is shuffled."""
+        steps = flow.selectExpr("row_idx", "col_idx AS via", "val AS share")
+        onward = flow.groupBy(F.expr("row_idx AS via")).agg(F.expr("collect_list(struct(col_idx, val)) AS targets"))
+        squared = (
+            lookup(steps, onward, ["via"], ["row_idx"], n_records=n_cells)
+            .repartition(task_count(flow.sparkSession, n_terms), "row_idx")
+            .selectExpr("row_idx", "share", "inline(targets)")
+            .groupBy(*COORDINATES)
+            .agg(F.expr("sum(share * val) AS val"))
+        )
+        row = Window.partitionBy("row_idx")
+        kept = squared.withColumn("val", F.col("val") / F.max("val").over(row)).where(F.col("val") >= self._cut())
+        sharp = F.pow("val", self.inflation)
+        return kept.withColumn("val", sharp / F.sum(sharp).over(row))
+
+    def spread_out(self, flow: DataFrame, scratch: Scratch) -> DataFrame:
+        """For any rows, by skew-safe joins, and without the square of a hub's links.
+
+        A step through a wide row adds at most its share of that row's largest cell anywhere. Where
+        all such steps of a row together stay below the cut, they cannot make a cell that survives.
+        They are then added only to the cells that the row's other steps make.
+        """
+        onward = flow.groupBy(F.expr("row_idx AS col_idx")).agg(
+            F.max("val").alias("peak"), (F.count("*") > SHORT_ROW).alias("is_wide")
+        )
+        steps = lookup(flow, scratch.stage(onward), ["col_idx"], ["row_idx"])
+        are_faint = F.expr("sum(if(is_wide, val * peak, 0))") < self._cut() * F.expr("max(val * peak)")
+        steps = _with_row(steps, steps.groupBy("row_idx").agg(are_faint.alias("are_faint")), scratch)
+        steps = scratch.stage(steps.selectExpr(*CELL_COLUMNS, "is_wide AND are_faint AS is_faint"))
+
+        made = scratch.stage(multiply(steps.where("NOT is_faint"), flow, is_canonical=True))
+        added = walk_rows(made.select(*COORDINATES), steps.where("is_faint"), flow)
+        squared = scratch.stage(canonical(made.unionByName(added.select(*CELL_COLUMNS))))
+        peaks = squared.groupBy("row_idx").agg(F.max("val").alias("peak"))
+        kept = _with_row(squared, peaks, scratch).where(F.expr("val / peak") >= self._cut())
+        return _normalised(kept.withColumn("val", F.pow(F.expr("val / peak"), self.inflation)), scratch)
+
+
+def _clusters(flow: DataFrame) -> DataFrame:
+    """Where each index's flow ends up. Cells below half of their row's largest are still fading."""
+    peaks = stage(flow.groupBy("row_idx").agg(F.max("val").alias("peak")))
+    ends = lookup(flow, peaks, ["row_idx"], ["col_idx"]).where("val >= peak / 2")
+    members = stage(
+        ends.groupBy(F.expr("row_idx AS idx")).agg(
+            F.expr("min(col_idx) AS cluster_id"), F.expr("bool_or(col_idx = row_idx) AS is_attractor")
+        )
+    )
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return lookup(members, sizes, ["cluster_id"], ["idx"]).select(*members.columns, "cluster_size")
 
 
 def markov_clusters(
-    cells: DataFrame, inflation: float = 2.0, least_flow: float = 0.02, max_iterations: int = 100
+    cells: DataFrame, inflation: float = 2.0, least_share: float = 0.003, max_iterations: int = 100
 ) -> DataFrame:
     """The ``cluster_id`` of every ``idx``, whether it ``is_attractor``, and the ``cluster_size``.
 
-    A higher ``inflation`` gives smaller clusters. Flows below ``least_flow`` are pruned, which
-    bounds every row by 1 / least_flow cells and so keeps each squaring linear in the number of
-    indices, hubs included. A cluster is named after its smallest attractor.
+    A higher ``inflation`` gives smaller clusters. A sharpened flow below ``least_share`` of the
+    largest in its row is pruned. A cluster is named after its smallest attractor.
     """
-    if inflation <= 1 or not 0 < least_flow < 1:
-        raise ValueError("inflation must exceed 1 and least_flow must lie between 0 and 1")
-    checkpoints, flow = Checkpoints(cells.sparkSession), _first_flow(cells, least_flow)
-    figures = [
-        F.expr(f"nvl({figure}, 0)")
-        for figure in ("max(unrest)", "sum(size(targets))", "sum(pow(size(targets), 2))")
-    ]
-    was_settled = False
+    if inflation <= 1 or not 0 < least_share < 1:
+        raise ValueError("inflation must exceed 1 and least_share must lie between 0 and 1")
+    spark, step = cells.sparkSession, _Step(inflation, least_share)
+    checkpoints, was_settled = Checkpoints(spark), False
+    with Scratch(spark) as scratch:
+        flow = checkpoints.save(_first_flow(cells, scratch))
+    figures = [F.expr(f"nvl({figure}, 0)") for figure in ("max(unrest)", "max(n)", "sum(n)", "sum(pow(n, 2))")]
     for _ in range(max_iterations):
-        rows = checkpoints.save(_packed(flow))
-        unrest, n_cells, n_terms = rows.agg(*figures).first()
+        rows = flow.groupBy("row_idx").agg(F.expr("count(*) AS n"), F.expr("max(val) / sum(val * val) - 1 AS unrest"))
+        unrest, widest, n_cells, n_terms = rows.agg(*figures).first()
         # Equal weights look settled from the start, so the rows must stay so through a squaring.
         if was_settled and unrest < _SETTLED:
-            break
+            return _clusters(flow)
         was_settled = unrest < _SETTLED
-        flow = _sharpened(_squared(rows, n_cells, n_terms), inflation, least_flow)
-    else:
-        raise NotConverged(f"the flow still changes after {max_iterations} iterations")
-
-    members = rows.selectExpr(
-        "row_idx AS idx",
-        "array_min(targets.col_idx) AS cluster_id",
-        "array_contains(targets.col_idx, row_idx) AS is_attractor",
-    )
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup(members, sizes, ["cluster_id"], ["idx"]).select(*members.columns, "cluster_size")
+        with Scratch(spark) as scratch:
+            stepped = step.in_place(flow, n_cells, n_terms) if widest <= SHORT_ROW else step.spread_out(flow, scratch)
+            flow = checkpoints.save(stepped)
+    raise NotConverged(f"the flow still changes after {max_iterations} iterations")
