@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from matweave.history.launches import successful, with_scenario
 from matweave.history.records import PRODUCT_METHODS, TIME_COLUMNS
+from matweave.plans.skew import balanced_join
 from matweave.session import stage
+from matweave.solvers.iteration import NotConverged
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -88,13 +90,15 @@ def with_outcome(launches: DataFrame) -> DataFrame:
     return launches.where("exit_code IS NOT NULL").withColumn("failed", F.col("exit_code") != 0)
 
 
-def fit_failure_risk(launches: DataFrame) -> Scorer:
+def fit_failure_risk(launches: DataFrame, max_iterations: int = 1000) -> Scorer:
     """Learn from launches with their scenario's size; the result adds ``risk`` from 0 to 1."""
     examples = with_outcome(launches).withColumn("label", F.col("failed").cast("double"))
     n, n_failed = examples.agg(F.count("*"), F.count_if("failed")).first()
     if n_failed in (0, n):
         return lambda planned: planned.withColumn("risk", F.lit((n_failed + 1) / (n + 2)))
-    model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4).fit(_with_features(examples))
+    model = LogisticRegression(regParam=0.002, maxIter=max_iterations, tol=1e-4).fit(_with_features(examples))
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConverged(f"the loss still falls after {max_iterations} iterations")
 
     def score(planned: DataFrame) -> DataFrame:
         scored = model.transform(_with_features(planned))
@@ -107,20 +111,15 @@ def fit_failure_risk(launches: DataFrame) -> Scorer:
 def recommend(launches: DataFrame, catalog: DataFrame, max_risk: float = 0.1) -> DataFrame:
     """For every catalogued scenario, tried or not, the setup expected to finish soonest.
 
-    The candidates are the setups that have formed a product before; the declarative method only
+    The candidates are all setups that have formed a product before; the declarative method only
     sums one and does not compete. The fastest candidate within ``max_risk`` wins. If none
     ``is_safe``, the least risky one does. ``n_past_launches`` is 0 for an untried scenario.
     """
     history = stage(with_scenario(launches, catalog))
-    proven = (
-        successful(history)
-        .where(F.col("method_name").isin(PRODUCT_METHODS) & F.expr("cores > 0 AND memory_mb > 0"))
-        .groupBy("method_name", *(F.floor(F.log2(name)) for name in _SETTINGS[1:]))
-        .agg(F.max(F.struct(*_SETTINGS)).alias("setup"))
-    )
-    # One setup per known method and doubling of each setting: a short list at any history size.
-    setups = proven.agg(F.collect_list("setup")).scalar()
-    candidates = catalog.withColumn("setups", setups).select(*catalog.columns, F.inline("setups"))
+    proven = stage(successful(history).where("cores > 0 AND memory_mb > 0").select(*_SETTINGS).distinct())
+    choices = catalog.withColumn("method_name", F.explode(F.lit(PRODUCT_METHODS)))
+    setups = proven.withColumn("setup", F.xxhash64(*_SETTINGS))
+    candidates = balanced_join(choices, setups, ["method_name"], "scenario", "setup")
     scored = fit_failure_risk(history)(fit_run_time(history)(candidates))
 
     is_safe = F.col("risk") <= max_risk

@@ -10,6 +10,7 @@ from matweave.operators.cells import canonical
 from matweave.plans.skew import lookup
 from matweave.session import Checkpoints, stage
 from matweave.solvers.alternating import Descent, Factors, FittedCells, dot, solved_by, sums
+from matweave.solvers.iteration import NotConverged
 
 
 def _ridge(gram: Column, moments: Column, size: int, rank: int, noise: float) -> Column:
@@ -45,11 +46,11 @@ def _fit_columns(cells: FittedCells, rows: DataFrame, rank: int, noise: float) -
     return fits.select("col_idx", "v", (F.col("squares") - dot("v", "moments", size)).alias("error"))
 
 
-def fit_low_rank(cells: DataFrame, rank: int, tolerance: float = 0.01, max_iterations: int = 30) -> Factors:
+def fit_low_rank(cells: DataFrame, rank: int, tolerance: float = 0.01, max_iterations: int = 200) -> Factors:
     """Fit u . v + offset to the stored cells by alternating least squares; absent ones are unknown.
 
     A column's offset is the last element of its ``v``. The fit ends when an iteration lowers the
-    squared error by less than the share ``tolerance``.
+    squared error by less than the share ``tolerance``, and raises ``NotConverged`` if none does.
     """
     checkpoints, cells = Checkpoints(cells.sparkSession), stage(canonical(cells))
     start = F.array(*(normal(F.lit(at), "col_idx") for at in range(rank)), F.avg("val"))
@@ -65,9 +66,9 @@ def fit_low_rank(cells: DataFrame, rank: int, tolerance: float = 0.01, max_itera
             columns = checkpoints.save(_fit_columns(fitted, rows, rank, noise))
             descent.errors.append(columns.agg(sum_or_zero("error")).first()[0])
             if descent.is_exact or descent.has_stalled:
-                break
+                return Factors(stage(_fit_rows(fitted, columns, rank, noise)), columns.drop("error"))
             noise = descent.errors[-1] / variance
-        return Factors(stage(_fit_rows(fitted, columns, rank, noise)), columns.drop("error"))
+    raise NotConverged(f"the error still falls after {max_iterations} iterations")
 
 
 def predict_cells(model: Factors, cells: DataFrame) -> DataFrame:

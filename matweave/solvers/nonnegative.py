@@ -12,6 +12,7 @@ from matweave.functions.numeric import sum_or_zero
 from matweave.operators.cells import magnitudes
 from matweave.session import Checkpoints, stage
 from matweave.solvers.alternating import Descent, Factors, FittedCells, dot, solved_by, sums
+from matweave.solvers.iteration import NotConverged
 
 _COORDINATE_SWEEPS = 30
 # A descent that lasts longer than this is sped up by carrying V on along its last move.
@@ -56,12 +57,12 @@ def _column_sums(cells: FittedCells, rows: DataFrame, rank: int) -> DataFrame:
 
 
 def fit_nonnegative(
-    cells: DataFrame, rank: int, tolerance: float = 0.005, max_iterations: int = 200
+    cells: DataFrame, rank: int, tolerance: float = 0.005, max_iterations: int = 1000
 ) -> Factors:
     """Factors whose product is close to the magnitudes of a matrix; absent cells are 0.
 
     The fit ends when it is as good as exact, or when a plain iteration lowers the squared error by
-    less than the share ``tolerance``.
+    less than the share ``tolerance``. Otherwise it raises ``NotConverged``.
     """
     checkpoints, cells = Checkpoints(cells.sparkSession), stage(magnitudes(cells))
     columns, gram_of_v = _anchored_start(cells, rank), sums("v[{0}] * v[{1}]", rank, rank)
@@ -69,9 +70,11 @@ def fit_nonnegative(
     descent, is_carried = Descent(squares, tolerance), False
 
     with FittedCells(cells, n_columns) as fitted:
-        for iteration in range(max_iterations):
+        for iteration in itertools.count():
             if descent.is_exact or (descent.has_stalled and not is_carried):
                 break
+            if iteration == max_iterations:
+                raise NotConverged(f"the error still falls after {max_iterations} iterations")
             is_carried = iteration > _PLAIN_ITERATIONS and not descent.has_stalled
             guess = columns.withColumn("v", F.expr(_CARRIED_ON)) if is_carried else columns
             guess_gram = guess.agg(gram_of_v).first()[0] if is_carried else v_gram

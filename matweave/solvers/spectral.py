@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from matweave.functions.draws import normal
 from matweave.operators.cells import canonical, scale, transpose, unused_index
 from matweave.operators.gram import used_shape
+from matweave.operators.operands import Operands
+from matweave.operators.product import multiply_measured
 from matweave.plans.skew import lookup
-from matweave.session import Checkpoints, small_frame, stage
+from matweave.session import Checkpoints, Scratch, small_frame, stage
+from matweave.solvers.chebyshev import SparseScatter
 from matweave.solvers.iteration import LinearMap, NotConverged
 from matweave.solvers.narrow import MAX_WIDTH, collect_moments
 
@@ -23,6 +26,8 @@ _DEPENDENT = 1e-12
 # Below this share of the largest eigenvalue a residual is rounding noise.
 _ROUNDING = 1e-12
 _AXIS_TOLERANCE = 2e-7
+# A wide matrix's Gram matrix is formed if that takes at most this many terms per cell.
+_GRAM_TERMS_PER_CELL = 256
 
 
 class Eigenpairs(NamedTuple):
@@ -173,25 +178,47 @@ def singular_vectors(cells: DataFrame, k: int, tolerance: float = 2e-3) -> DataF
     )
 
 
+def _as_axes(cells: DataFrame, columns: np.ndarray, values: np.ndarray, vectors: np.ndarray) -> Eigenpairs:
+    rows = zip(columns.tolist(), *vectors.T.tolist(), strict=True)
+    return Eigenpairs(values, small_frame(cells.sparkSession, rows, _schema(len(values))))
+
+
 def _narrow_axes(cells: DataFrame, shape: tuple[int, int], k: int) -> Eigenpairs:
     moments = collect_moments(cells, shape)
     values, vectors = np.linalg.eigh(moments.scatter)
-    values, vectors = values[::-1][:k].clip(0), vectors[:, ::-1][:, :k]
-    rows = zip(moments.columns.tolist(), *vectors.T.tolist(), strict=True)
-    return Eigenpairs(values, small_frame(cells.sparkSession, rows, _schema(len(values))))
+    return _as_axes(cells, moments.columns, values[::-1][:k].clip(0), vectors[:, ::-1][:, :k])
+
+
+def _sparse_axes(cells: DataFrame, sums: DataFrame, n_rows: int, k: int, max_cells: int) -> Eigenpairs | None:
+    """The axes from the Gram matrix, if that is cheap to form and is counted at ``max_cells`` or fewer."""
+    operands = Operands(transpose(cells), cells, is_canonical=True)
+    if operands.load.n_pairs > _GRAM_TERMS_PER_CELL * operands.load.n_left or operands.load.most_pairs > max_cells:
+        return None
+    with Scratch(cells.sparkSession) as scratch:
+        gram = scratch.stage(multiply_measured(operands).cells)
+        if gram.count() > max_cells:
+            return None
+        rows, cols, vals = (column.to_numpy() for column in gram.toArrow().sort_by("row_idx").columns)
+    columns, totals = (column.to_numpy() for column in sums.toArrow().sort_by("col_idx").columns)
+    scatter = SparseScatter(*np.searchsorted(columns, [rows, cols]), vals, totals / np.sqrt(n_rows))
+    return _as_axes(cells, columns, *scatter.leading_eigenpairs(k))
 
 
-def _wide_axes(cells: DataFrame, sums: DataFrame, n_rows: int, k: int) -> Eigenpairs:
+def _wide_axes(cells: DataFrame, sums: DataFrame, shape: tuple[int, int], k: int) -> Eigenpairs:
     """Centring subtracts sums * sums' / n from X'X, which one more row in each factor does."""
+    n_rows, n_cols = shape
     extra = sums.withColumn("row_idx", F.lit(unused_index(cells, "row_idx")))
     second = transpose(cells.unionByName(scale(extra, -1 / n_rows)))
-    return leading_eigenpairs(cells.unionByName(extra), second, k, _AXIS_TOLERANCE)
+    # Close eigenvalues can take about as many steps as there are columns.
+    return leading_eigenpairs(cells.unionByName(extra), second, k, _AXIS_TOLERANCE, 200 + 2 * n_cols)
 
 
 def principal_scores(cells: DataFrame, k: int, max_width: int = MAX_WIDTH) -> DataFrame:
     """Every centred row's ``score`` on each of the ``k`` main axes, and the axis's ``variance``.
 
     Absent cells are 0. Each axis is signed so that its entry of largest magnitude is positive.
+    A Gram matrix of bounded size, dense up to ``max_width`` columns or else sparse, is reduced on
+    the cluster and solved locally. Any other is iterated on the cluster until it converges.
     """
     cells = stage(canonical(cells))
     n_rows, n_cols = used_shape(cells)
@@ -202,7 +229,9 @@ def principal_scores(cells: DataFrame, k: int, max_width: int = MAX_WIDTH) -> Da
     if n_cols <= max_width:
         values, axes = _narrow_axes(cells, (n_rows, n_cols), k)
     else:
-        values, axes = _wide_axes(cells, sums, n_rows, k)
+        max_cells = 4 * max_width**2
+        found = _sparse_axes(cells, sums, n_rows, k, max_cells) if n_cols <= max_cells // 16 else None
+        values, axes = found or _wide_axes(cells, sums, (n_rows, n_cols), k)
 
     def sign_and_centre(name: str) -> Column:
         sign = f"sign(min_by({name}, struct(-round(abs({name}), 12), idx)))"

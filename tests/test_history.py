@@ -9,8 +9,11 @@ import pytest
 
 from matweave.cli import main
 from matweave.history.event_logs import labelled_run, read_event_logs, run_traffic
+from matweave.history.launches import with_scenario
+from matweave.history.models import fit_failure_risk
 from matweave.queries import history
-from matweave.sources.tables import SCHEMAS
+from matweave.solvers.iteration import NotConverged
+from matweave.sources.tables import SCHEMAS, read_table
 from tests.support import dataset, rows_of, write_dataset, write_file, write_rows
 
 EARLY, LATE = datetime(2025, 3, 1), datetime(2025, 11, 1)
@@ -123,3 +126,15 @@ def test_recommender_avoids_the_fast_method_where_it_fails(spark, tmp_path):
     assert (small.method_name, small.cores, small.n_past_launches) == ("naive", 16, 0)
     assert (large.method_name, large.cores, large.is_safe) == ("block_sparse", 16, True)
     assert large.predicted_sec == pytest.approx(3 * 9000 / 16, rel=0.2)
+
+
+def test_recommender_scores_setups_that_differ_only_a_little(spark, tmp_path):
+    launches = [launch(number, "s", "naive", EARLY, 10 * cores, cores=cores) for number, cores in enumerate([8, 12] * 9)]
+    folder = write_dataset(tmp_path, launches=launches, scenarios=[("s", "Dense", 100, 100, 1.0)])
+    assert history.method_recommender(spark, folder).first().cores == 8
+
+
+def test_failure_model_says_when_it_has_not_converged(spark):
+    tables = (read_table(spark, dataset("sf0.01"), name) for name in ("launches", "scenarios"))
+    with pytest.raises(NotConverged):
+        fit_failure_risk(with_scenario(*tables), max_iterations=2)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from matweave.queries import solvers
-from matweave.session import Checkpoints
+from matweave.session import Checkpoints, Scratch
+from matweave.solvers import clustering
 from matweave.solvers.clustering import markov_clusters
 from matweave.solvers.completion import fit_low_rank, predict_cells
 from matweave.solvers.iteration import NotConverged
@@ -16,6 +17,7 @@ from matweave.solvers.nonnegative import fit_nonnegative
 from matweave.solvers.spectral import principal_scores, singular_vectors
 from matweave.solvers.walks import dominant_vector, hops_to, pagerank
 from tests.support import (
+    assert_cells,
     cells_of,
     dataset,
     dense,
@@ -154,6 +156,34 @@ def test_equal_weights_are_clustered_too(spark):
     assert clusters == [2, 2, 2, 3, 3, 3]
 
 
+def clusters_of(spark, cells) -> list[list[int]]:
+    clusters = defaultdict(list)
+    for index, cluster, *_ in sorted(rows_of(markov_clusters(matrix(spark, cells)))):
+        clusters[cluster].append(index)
+    return sorted(clusters.values())
+
+
+def test_large_cliques_and_the_leaves_of_a_large_hub_stay_together(spark):
+    cliques, star = [range(5), range(100, 160), range(200, 500)], range(1000, 31_000)
+    cells = [(i, j, 1.0) for clique in cliques for i in clique for j in clique if i < j]
+    cells += [(4, 100, 0.2), (159, 200, 0.2), *((star[0], leaf, 1.0) for leaf in star[1:])]
+    assert clusters_of(spark, cells) == [*map(list, cliques), list(star)]
+
+
+def test_step_that_avoids_the_square_of_a_hub_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SHORT_ROW", 20)
+    walk = np.eye(90) + np.eye(90, k=1) / 2
+    walk[0], walk[:, 0] = np.linspace(1, 2, 90), np.linspace(0.01, 9, 90)
+    walk /= walk.sum(axis=1, keepdims=True)
+    sharp = (walk @ walk) ** 2
+    sharp[sharp < 0.003 * sharp.max(axis=1, keepdims=True)] = 0
+    expected = summed(cell for cell in cells_of(sharp / sharp.sum(axis=1, keepdims=True)) if cell[2])
+    flow, step = matrix(spark, [cell for cell in cells_of(walk) if cell[2]]), clustering._Step(2.0, 0.003)
+    with Scratch(spark) as scratch:
+        assert_cells(step.spread_out(flow, scratch), expected)
+    assert_cells(step.in_place(flow, 400, 9000), expected)
+
+
 def test_ridge_solution_meets_its_residual(spark):
     rows, cols, array = dense(sample("cells_a"))
     target = array.T @ vector_of(sample("vector_cells"), rows)
@@ -186,6 +216,16 @@ def test_linear_fit(spark, max_width):
     np.testing.assert_allclose(found, expected, rtol=1e-8)
 
 
+def test_linear_fit_beyond_the_narrow_width(spark):
+    cells = [(i, j, 1.0 + j % 3) for i in range(1100) for j in (i % 1001, i * 7 % 1001)]
+    labels = random_cells(3, 5000, range(1100), [0]) + [(i, 0, 0.0) for i in range(1100)]
+    design = np.column_stack([dense(cells)[2], np.ones(1100)])
+    y = vector_of([cell[::2] for cell in labels], range(1100))
+    solution = np.linalg.solve(design.T @ design + np.diag([1] * 1001 + [0]), design.T @ y)
+    found = np.array(sorted(rows_of(fit_linear(matrix(spark, cells), matrix(spark, labels)))))
+    np.testing.assert_allclose([*found[:, 1], found[0, 2]], solution, atol=1e-6)
+
+
 def test_singular_vectors_of_the_sample(spark):
     assert_singular_vectors(rows_of(solvers.truncated_svd(spark, dataset("sf0.001"))), sample("cells_a"))
 
@@ -204,9 +244,12 @@ def test_singular_vectors_of_degenerate_matrices(spark, cells):
     assert_singular_vectors(rows_of(singular_vectors(matrix(spark, cells), 3)), cells)
 
 
-@pytest.mark.parametrize("max_width", [1000, 1], ids=["direct", "iterative"])
-def test_principal_scores(spark, max_width):
-    cells = sample("tall_cells")
+@pytest.mark.parametrize(
+    ("diagonal", "max_width"), [(0, 1000), (0, 1), (1001, 1000)], ids=["direct", "iterative", "two diagonals"]
+)
+def test_principal_scores(spark, diagonal, max_width):
+    # The leading eigenvalues of two diagonals differ by a few parts in a million.
+    cells = [(j + step, j, 1.0 + j / 1e9) for j in range(diagonal) for step in (0, 1)] or sample("tall_cells")
     rows, _, array = dense(cells)
     values, axes = (part[..., ::-1][..., :3] for part in np.linalg.eigh(np.cov(array.T)))
     axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), range(3)])
@@ -232,12 +275,18 @@ def test_completion_beats_column_means_on_held_out_cells(spark):
 
 def test_completion_predicts_unseen_rows_and_columns(spark, either_scale):
     array = np.outer(np.arange(-10.0, 11), [1, 2, -1, 3]) + [5, 0, 1, 2]
-    model = fit_low_rank(matrix(spark, cells_of(array)[1:]), rank=1, max_iterations=4)
+    model = fit_low_rank(matrix(spark, cells_of(array)[1:]), rank=1)
     wanted = matrix(spark, [(0, 0, 0.0), (0, 9, 0.0), (99, 0, 0.0)])
     predicted = {row[:2]: row[3] for row in rows_of(predict_cells(model, wanted))}
     assert predicted == pytest.approx({(0, 0): array[0, 0], (0, 9): 0.0, (99, 0): 5.0}, abs=0.3)
 
 
+@pytest.mark.parametrize("fit", [fit_low_rank, fit_nonnegative])
+def test_factorisation_says_when_it_has_not_converged(spark, fit):
+    with pytest.raises(NotConverged):
+        fit(matrix(spark, sample("tall_cells")), rank=3, max_iterations=1)
+
+
 def test_nonnegative_factors_are_near_the_best_of_their_rank(spark):
     rows = rows_of(solvers.nonnegative_factors(spark, dataset("sf0.001")))
     assert_good_factors(rows, sample("tall_cells"))
