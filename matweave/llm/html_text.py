@@ -12,7 +12,7 @@ such is removed first. Pages are handled row by row, in time linear in their siz
 import math
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
@@ -39,11 +39,13 @@ _FURNITURE_WORDS = frozenset(
     comment comments reply replies respond discussion
     """.split()
 )
-# A class such as has-comments or tag-social describes an article and does not name a part of the page.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# A class such as has-comments, tag-social or post-header describes an article and names no furniture.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|(?:post|entry|article)[-_]+header)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\t-\r]\s*| \s+", re.ASCII)
+# More text than a byline and a summary, and how much a density sum counts for standing at the title.
+_ARTICLE_CHARS, _TITLE_BONUS = 400, 6
 
 
 @dataclass(slots=True)
@@ -59,6 +61,10 @@ class Measure:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
     def add(self, part: "Measure") -> None:
         self.chars += part.chars
         self.tags += part.tags + 1
@@ -72,7 +78,7 @@ def composite_density(own: Measure, body: Measure) -> float:
     """Characters per tag, times a logarithm that is large for plain text and zero for nothing but links."""
     if not own.chars:
         return 0.0
-    tags, plain_chars = max(own.tags, 1), max(own.chars - own.link_chars, 1)
+    tags, plain_chars = max(own.tags, 1), max(own.plain_chars, 1)
     linkedness = own.chars / plain_chars * own.link_chars + max(body.link_chars, 1) / body.chars * own.chars
     plainness = own.chars / max(own.link_chars, 1) * tags / max(own.links, 1)
     return own.chars / tags * math.log(max(plainness, 1), math.log(linkedness + math.e))
@@ -88,6 +94,7 @@ def _counted(elements: list[Element]) -> dict[Element, Measure]:
                 own.chars += len(child.strip())
             else:
                 own.add(measures[child])
+        own.has_main |= element.tag == "article" and own.has_title
         if element.tag == "a" and "href" in element.attributes:
             own.link_chars, own.links = own.chars, own.links + 1
     return measures
@@ -162,15 +169,43 @@ def _continues(sibling: Element, part: Element, measures: dict[Element, Measure]
             return True
     # A part that has its title is the whole article, apart from others just like it.
     is_text = is_dense and sibling.tag in PARAGRAPHS | STRUCTURES
-    return not measures[part].has_title and (is_text or (own.has_title and own.link_chars < own.chars / 2))
+    return not measures[part].has_title and (is_text or (own.has_title and own.link_chars < own.plain_chars))
+
+
+def _around_title(measures: dict[Element, Measure]) -> Element | None:
+    """The innermost element around the longest title that is an article or has the text of one."""
+    titles = (element for element in measures if element.tag == "h1")
+    if title := max(titles, key=lambda element: measures[element].plain_chars, default=None):
+        enough = measures[title].chars + _ARTICLE_CHARS
+        around = (e for e in title.path_to_root() if e.tag == "article" or measures[e].plain_chars > enough)
+        return next((element for element in around if element.tag in CONTAINERS), None)
+    return None
+
+
+def _core(measures: dict[Element, Measure]) -> Element:
+    """The container with the greatest density sum. One at the title wins unless it is far behind."""
+
+    def densest(elements: Iterable[Element]) -> Element:
+        return max((e for e in elements if e.tag in CONTAINERS), key=lambda e: measures[e].density_sum)
+
+    core = densest(measures)
+    if scope := _around_title(measures):
+        titled = densest(scope.subtree())
+        if scope.tag == "article" or _TITLE_BONUS * measures[titled].density_sum >= measures[core].density_sum:
+            core = titled
+    # Around a short article, a wrapper can win by its notices. It has no running text of its own.
+    while not any(child.tag in PARAGRAPHS for child in core.elements()) and core.elements():
+        largest = max(core.elements(), key=lambda child: measures[child].plain_chars)
+        is_most = 3 * measures[largest].plain_chars > measures[core].plain_chars
+        if not (largest.tag in CONTAINERS and measures[largest].has_title and is_most):
+            break
+        core = densest(largest.subtree())
+    return core
 
 
 def _article_parts(measures: dict[Element, Measure]) -> tuple[list[Element], float]:
     """The subtrees that make up the article, in page order, and the density threshold."""
-    titled = [element for element, own in measures.items() if element.tag == "article" and own.has_title]
-    scope = max(titled, key=lambda element: measures[element].chars).subtree() if titled else measures
-    candidates = (element for element in scope if element.tag in CONTAINERS)
-    path = list(max(candidates, key=lambda element: measures[element].density_sum).path_to_root())
+    path = list(_core(measures).path_to_root())
     threshold = min(measures[element].density for element in path)
     if enclosing := next((element for element in path if element.tag == "article"), None):
         return [enclosing], threshold
@@ -218,8 +253,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add or replace ``text``, the article of each row's whole ``html``, and ``n_chars``, its code points.
 
     Character references are decoded, and a run of white space or a line break within a block becomes
-    one space. Null, empty and textless pages give an empty text. Of equally good cores the innermost
-    wins. All rows and other columns stay.
+    one space. Null, empty and textless pages give an empty text. Of equally good cores the outermost,
+    then the first, wins. All rows and other columns stay.
     """
 
     def kernel(pages: pa.Array) -> pa.Array:

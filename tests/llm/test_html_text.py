@@ -20,6 +20,7 @@ TITLE, *PARAGRAPHS = "<h1>A title</h1>", *(f"<p>{block}</p>" for block in BLOCKS
 BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 CHATTER = f"<p>{prose(4, 150)}</p>" * 3
+SCRAPS = [*"<>/&#;=\"' ![-x1", "<a href=", "<p>", "</p>", "<td>", "<article>", "<h1>", "<nav>"]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{TITLE}</header>
@@ -32,6 +33,9 @@ LAYOUTS = {
         <div>We use cookies.</div>""",
     "unnamed comments": f"""<div class="a"><div class="b">{TITLE}{BODY}</div><div class="c"><h3>Replies</h3>
         {f'<div class="d"><a href="/u">Kim</a><p>{prose(5, 70)}</p><a href="/r">Reply</a></div>' * 9}</div></div>""",
+    "longer unnamed comments": f"<div><div>{TITLE}{BODY}</div><div>{CHATTER}</div></div>",
+    "title apart": f"""<div class="layout sidebar-left"><div><div class="post-header">{TITLE}</div>
+        <div>{BODY}</div></div><div>{LINKS}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td colspan=2>All rights reserved</table>",
     "split by an advert": f"""<div>{TITLE}<div class="part">{"".join(PARAGRAPHS[:2])}</div><div class="x">Buy now</div>
         <div class="part">{"".join(PARAGRAPHS[2:])}</div></div><div>{LINKS}</div>""",
@@ -62,6 +66,10 @@ def test_article_is_found_whole_and_alone(layout):
         ("<p>cut off <a hr", "cut off"),
         ("<p>a<![if x]>b<!-- c --></p><!-- never closed <p>d", "ab"),
         (f"<nav>{LINKS}</nav>", ""),
+        (
+            "<div>We use cookies.</div><div><h1>News</h1><p>It rained today.</div><div>All rights ours</div>",
+            "News\n\nIt rained today.",
+        ),
     ],
 )
 def test_text_of_blocks(page, text):
@@ -74,7 +82,7 @@ def test_deep_and_long_pages_lose_nothing():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;=\"' ![-x1", "<a href=", "<p>", "</p>", "<td>", "<article>", "<h1>", "<nav>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block == block.strip() and "\n" not in block for block in main_text("".join(pieces)).split("\n\n"))
 
