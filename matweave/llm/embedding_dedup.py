@@ -7,7 +7,7 @@ a tile reports link counts and a spanning forest, never pairs.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +52,7 @@ class _Decoder:
 
     def _code(self, dimension: int):
         if dimension not in self._codes:
-            search = self._search
-            self._codes[dimension] = design_code(dimension, self._n_vectors, search.min_cosine, search.recall, search.seed)
+            self._codes[dimension] = design_code(dimension, self._n_vectors, *astuple(self._search))
         return self._codes[dimension]
 
     def filters(self, vectors: pa.Array) -> pa.Array:
@@ -119,7 +118,8 @@ def _verified(nodes: DataFrame, min_cosine: float, scratch: Scratch) -> DataFram
     passes = nodes.select("node", F.explode("filters").alias("cap"))
     shared = scratch.stage(passes.groupBy("cap").count().where("count > 1"))
     bands = F.ceil(F.col("count") / BAND_SIZE).alias("n_bands")
-    wanted = lookup(passes, shared, ["cap"], ["node"]).groupBy("node").agg(F.collect_list(F.struct("cap", bands)).alias("caps"))
+    caps = F.collect_list(F.struct("cap", bands)).alias("caps")
+    wanted = lookup(passes, shared, ["cap"], ["node"]).groupBy("node").agg(caps)
     placed = (
         nodes.drop("filters")
         .join(wanted, "node")
@@ -157,11 +157,13 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         distinct = keyed.groupBy(*_VECTOR_KEY).agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
         n_vectors, dimension = rows.agg(F.count("*"), F.mode(F.array_size("vector"), True)).first()
         decoder = sliced_udf(_Decoder(search, n_vectors, dimension).filters, "array<bigint>", 1 << 18)
-        nodes = scratch.stage(distinct.withColumns({"node": F.monotonically_increasing_id(), "filters": decoder("vector")}))
+        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        nodes = scratch.stage(numbered.withColumn("filters", decoder("vector")))
         links = scratch.stage(_verified(nodes.drop(*_VECTOR_KEY), search.min_cosine, scratch))
 
         outside = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        counted = nodes.join(outside, "node", "left").select(*_VECTOR_KEY, "node", F.expr("copies - 1 + nvl(n_links, 0) AS n_links"))
+        n_links = F.expr("copies - 1 + nvl(n_links, 0) AS n_links")
+        counted = nodes.join(outside, "node", "left").select(*_VECTOR_KEY, "node", n_links)
         members = stage(lookup(keyed.drop("vector"), counted, _VECTOR_KEY, ["vec_id"], n_records=n_vectors))
         linked = with_components(members, links.select("node", "root"), "vec_id")
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")

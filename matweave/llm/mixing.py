@@ -129,5 +129,5 @@ class Mix:
         plan = self.plan.select(_source_key().alias("source_key"), "whole_epochs", "last_draw")
         planned = attach(self._corpus.docs, plan, {"source_key": _source_key()}, "inner")
         repeats = _repeats(_draw(self._corpus.seed)).cast("int")
-        copies = planned.select("*", "row.doc_id", "row.text").select("row", F.explode(F.array_repeat(F.lit(0), repeats)))
-        return copies.select("row.*")
+        copies = F.explode(F.array_repeat(F.lit(0), repeats))
+        return planned.select("*", "row.doc_id", "row.text").select("row", copies).select("row.*")

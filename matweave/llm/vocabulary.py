@@ -105,7 +105,8 @@ class Vocabulary:
         self._rare = counts.where(~is_carried).select("token", "n")
 
         self.masses = np.append(np.zeros(N_SHAPES), n[own]) + PSEUDO_COUNT
-        for shape, n_tokens, n_distinct in counts.where(~is_own).groupBy("shape").agg(F.sum("n"), F.count("*")).collect():
+        shapes = counts.where(~is_own).groupBy("shape").agg(F.sum("n"), F.count("*"))
+        for shape, n_tokens, n_distinct in shapes.collect():
             self.masses[shape] += n_tokens + PSEUDO_COUNT * n_distinct
 
     def encode(self, docs: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ MODEL = HiddenMarkovModel.from_counts(np.random.default_rng(1).gamma(1, 5, (4 +
 
 
 def path_chances(sequence) -> dict[tuple, float]:
-    return {
-        path: MODEL.initial[path[0]] * MODEL.transitions[path[:-1], path[1:]].prod() * MODEL.emissions[sequence, path].prod()
-        for path in product(range(3), repeat=len(sequence))
-    }
+    def chance(path: tuple) -> float:
+        moves = MODEL.initial[path[0]] * MODEL.transitions[path[:-1], path[1:]].prod()
+        return moves * MODEL.emissions[sequence, path].prod()
+
+    return {path: chance(path) for path in product(range(3), repeat=len(sequence))}
 
 
 def test_forward_recursion_sums_all_paths_and_does_not_underflow():
