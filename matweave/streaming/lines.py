@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matweave.functions.numeric import is_finite, size_from
 from matweave.operators.cells import CELL_SCHEMA
 from matweave.operators.totals import inner_sums, total_from_inner_sums
+from matweave.plans.skew import lookup
 from matweave.sources.folders import MATRIX_KEY
 from matweave.sources.merge_table import summed
 from matweave.sources.text import kept_cells, with_cell
@@ -65,7 +66,8 @@ class MatrixIngest(StreamJob):
 class RunningProductSum(StreamJob):
     """Publishes the sum of each scenario's product after every batch.
 
-    It keeps only a count and a sum per inner index and side, never a cell or a term.
+    It keeps only a count and a sum per inner index and side, never a cell or a term. A batch
+    adds its own terms, and those that it forms with earlier sums, to the stored totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,7 +85,13 @@ class RunningProductSum(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self._sums.merge(batch, inner_sums(rows, ["scenario"]))
-        self._totals.replace(batch, total_from_inner_sums(self._sums.read(), ["scenario"]))
+        key, arrived = ["scenario", "inner_idx"], self._sums.batch(batch)
+        news = arrived.select(*key, F.struct("n_a", "sum_a", "n_b", "sum_b").alias("new"))
+        # The change is linear in the earlier sums, so they need not be combined first.
+        met = lookup(self._sums.unmerged(before=batch), news, key, ["sum_a", "sum_b"])
+        crossed = met.selectExpr(*key, "stack(2, new.n_a, new.sum_a, n_b, sum_b, n_a, sum_a, new.n_b, new.sum_b)")
+        change = total_from_inner_sums(arrived.union(crossed), ["scenario"])
+        self._totals.replace(batch, summed(["scenario"])(self._totals.read(before=batch).union(change)))
 
     def result(self) -> DataFrame:
         """``n_terms`` and ``total`` of every scenario seen."""

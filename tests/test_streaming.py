@@ -8,6 +8,7 @@ from matweave.operators.cells import as_sides
 from matweave.queries.catalog import statement_of
 from matweave.sources.merge_table import MergeTable
 from matweave.sources.tables import SCHEMAS, read_table
+from matweave.streaming import lines
 from matweave.streaming.base import arriving_files
 from matweave.streaming.corrections import LatestCorrections
 from matweave.streaming.lines import MatrixIngest, RunningProductSum
@@ -79,3 +80,13 @@ def test_monitor_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark,
     query.awaitTermination()
     assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.getAll == before
+
+
+def test_running_sum_works_only_on_the_inner_indices_of_its_batch(spark, tmp_path, monkeypatch):
+    job, handled, total = RunningProductSum(spark, str(tmp_path)), [], lines.total_from_inner_sums
+    monkeypatch.setattr(lines, "total_from_inner_sums", lambda sums, by: handled.append(sums) or total(sums, by))
+    for batch, size in enumerate((500, 1)):
+        diagonal = spark.range(size).selectExpr("'s' AS scenario", "id AS row_idx", "id AS col_idx", "1D AS val")
+        job.store(as_sides(diagonal, diagonal), str(batch))
+    assert rows_of(job.result()) == [("s", 503, 503.0)]
+    assert [sums.count() for sums in handled] == [500, 3]
