@@ -110,9 +110,12 @@ def core_use(lines: DataFrame, launches: DataFrame) -> DataFrame:
     starts just as another finishes does not overlap it.
     """
     tasks = ended_tasks(lines, "started", "finished").where("started > 0 AND finished > started")
-    ends = tasks.selectExpr("launch_id", "stack(2, started, 1, finished - started, finished, -1, 0L) AS (at, change, ms)")
+    ends = tasks.selectExpr(
+        "launch_id", "stack(2, started, 1, finished - started, finished, -1, 0L) AS (at, change, ms)"
+    )
     instants = stage(ends.groupBy("launch_id", "at").agg(F.sum("change").alias("change"), F.sum("ms").alias("ms")))
-    timeline = with_running_totals(instants, ["launch_id"], quotient(F.col("at"), _BAND_MS), ["at"], {"running": "change"})
+    band = quotient(F.col("at"), _BAND_MS)
+    timeline = with_running_totals(instants, ["launch_id"], band, ["at"], {"running": "change"})
     # A busy stretch opens where the count leaves zero, and closes where it returns there.
     busy_ms = "sum(CAST(CASE WHEN running = 0 THEN at WHEN running = change THEN -at END AS decimal(20)))"
     spans = timeline.groupBy("launch_id").agg(

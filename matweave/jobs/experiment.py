@@ -36,7 +36,8 @@ def run_experiment(specs: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> D
     results.start()
     with Runner(spark, scenarios) as runner:
         for scenario in scenarios:
-            (method, *sizes, nnz, squares), seconds = runner.timed(scenario, "auto", _multiplied, *runner.pair(scenario))
+            figures, seconds = runner.timed(scenario, "auto", _multiplied, *runner.pair(scenario))
+            method, *sizes, nnz, squares = figures
             results.append([RunRecord(scenario.name, RUN_METHODS[method].label, seconds, nnz)])
             # Further digits depend on the order in which tasks finish.
             rows.append((scenario.name, *sizes, nnz, float(f"{squares:.10g}")))

@@ -104,8 +104,8 @@ def top_inner_products(vectors: DataFrame, k: int) -> DataFrame:
     spark = vectors.sparkSession
     n_numbers = vectors.agg(F.sum(F.size("vector"))).first()[0] or 0
     n_bands = math.ceil(max(math.sqrt(2 * spark.sparkContext.defaultParallelism), n_numbers / _BAND_NUMBERS))
-    measured = vectors.selectExpr("idx", "vector", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS norm")
-    ranged = measured.repartitionByRange(n_bands, F.desc("norm"), "idx")
+    norm = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS norm")
+    ranged = vectors.select("idx", "vector", norm).repartitionByRange(n_bands, F.desc("norm"), "idx")
     with Scratch(spark) as scratch:
         banded = scratch.stage(ranged.withColumn("band", F.spark_partition_id()))
         first_tiles = banded.selectExpr("explode(array(0, band)) AS low", "band AS high").distinct()

@@ -108,8 +108,9 @@ def _event_lines() -> list[tuple]:
     whole = task_end(5, 30_000, Executor_Run_Time=2**40, Shuffle_Read_Metrics={"Local Bytes Read": 3})
     texts = [None, "", "no JSON", "7", "{}", whole, f" {whole}\r", whole[:-1], whole + "x", whole * 2, f"[{whole}]"]
     texts += [f"{whole},{whole}", whole.replace('"', "'"), whole.replace("TaskEnd", "Task\\u0045nd"), json.dumps(whole)]
-    texts += [whole.replace("TaskEnd", "TaskEnded"), '{"Event": "SparkListenerTaskEnd"}', task_end(0, 9), task_end(9, 9)]
-    texts += [task_end(30_000, 30_001, None, None), task_end("1", 2.5, 1, "Killed", Executor_Run_Time="9", JVM_GC_Time=4)]
+    texts += [whole.replace("TaskEnd", "TaskEnded"), '{"Event": "SparkListenerTaskEnd"}']
+    texts += [task_end(0, 9), task_end(9, 9), task_end(30_000, 30_001, None, None)]
+    texts += [task_end("1", 2.5, 1, "Killed", Executor_Run_Time="9", JVM_GC_Time=4)]
     texts += [task_end(7000 * n, 7000 * n + 3000 * (n % 5), n % 2, Executor_Run_Time=n) for n in range(40)]
     lines = [(launch, at + 1, text) for launch in (1, 2, 999) for at, text in enumerate(texts[: 31 * launch])]
     return [*lines, *lines[:9], (3, 1, None)]

@@ -129,7 +129,7 @@ def test_recommender_avoids_the_fast_method_where_it_fails(spark, tmp_path):
 
 
 def test_recommender_scores_setups_that_differ_only_a_little(spark, tmp_path):
-    launches = [launch(number, "s", "naive", EARLY, 10 * cores, cores=cores) for number, cores in enumerate([8, 12] * 9)]
+    launches = [launch(n, "s", "naive", EARLY, 10 * cores, cores=cores) for n, cores in enumerate([8, 12] * 9)]
     folder = write_dataset(tmp_path, launches=launches, scenarios=[("s", "Dense", 100, 100, 1.0)])
     assert history.method_recommender(spark, folder).first().cores == 8
 
