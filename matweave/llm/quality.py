@@ -22,15 +22,10 @@ from matweave.llm.documents import ROW_KEY, attach, named, row_key, text_or_empt
 from matweave.plans.skew import lookup
 from matweave.session import stage
 
-# Each character counts in the first class that holds it, or else in one more bin for the rest.
-CHARACTER_CLASSES = {
-    "letter": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "space": r"\x20\x09-\x0D",
-    "capital": r"\p{Lu}\p{Lt}",
-    "symbol": r"#*$%&|<>",
-    "punctuation": r"\p{P}",
-    "digit": r"\p{N}",
-}
+# The bins of characters are white space, small letters, each first class here that holds one, and the rest.
+_SPACES_AND_SMALL_LETTERS = r"\x20\x09-\x0Da-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_RARE_CLASSES = {"capital": r"\p{Lu}\p{Lt}", "symbol": r"#*$%&|<>", "punctuation": r"\p{P}", "digit": r"\p{N}"}
+CHARACTER_BINS = ["space", "letter", *_RARE_CLASSES, "other"]
 
 _REPEAT_WINDOW = 3
 _PLAIN_WORD = r"^[\p{L}\p{M}]{1,30}$"
@@ -73,13 +68,22 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
-def _character_counts(text: Column, classes: list[str]) -> Column:
+def _class_counts(text: Column, classes: list[str]) -> Column:
     """Counts by class. Each class is deleted in turn, so the later ones scan what little is left."""
     if not classes:
         return F.array(F.length(text))
     return _let(
         F.regexp_replace(text, f"[{classes[0]}]++", ""),
-        lambda rest: F.array_prepend(_character_counts(rest, classes[1:]), F.length(text) - F.length(rest)),
+        lambda rest: F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest)),
+    )
+
+
+def _character_counts(text: Column, words: Column) -> Column:
+    """Counts for the ``CHARACTER_BINS``."""
+    n_spaces = F.length(text) - F.length(F.array_join(words, ""))
+    return _let(
+        F.array_prepend(_class_counts(text, [_SPACES_AND_SMALL_LETTERS, *_RARE_CLASSES.values()]), n_spaces),
+        lambda n: F.array(n[0], n[1] - n[0], *(n[at] for at in range(2, len(CHARACTER_BINS)))),
     )
 
 
@@ -100,24 +104,37 @@ def _n_repeated_lines(text: Column) -> Column:
     return _let(lines, lambda ordered: F.size(F.filter(ordered, lambda line, at: line == F.get(ordered, at - 1))))
 
 
-def _sharing_a_key(keys: Column, starts: Column) -> Column:
-    """Those of ``starts`` whose key is also that of another, found by sorting."""
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of the values whose ``key``, by which they sort first, is also that of another."""
 
-    def with_equal_neighbour(ordered: Column) -> Column:
+    def shared(ordered: Column) -> Column:
         def is_shared(own: Column, at: Column) -> Column:
-            return (own.key == F.get(ordered, at - 1).key) | (own.key == F.get(ordered, at + 1).key)
+            return key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        return F.filter(ordered, is_shared).start
+        return F.filter(ordered, is_shared)
 
-    return _let(F.sort_array(F.arrays_zip(keys.alias("key"), starts.alias("start"))), with_equal_neighbour)
+    return _let(F.sort_array(values), shared)
 
 
 def _n_repeated_words(words: Column) -> Column:
-    """The words inside windows of three that occur twice or more, in O(n log n) for any text."""
+    """The words inside windows of three that occur twice or more, in O(n log n) for any text.
+
+    Numbers sort much faster than words. So each window is first a hash above its start in one
+    number, and only the windows that share a hash are compared by their words.
+    """
+
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
+
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(window(start).alias("window"), start.alias("start"))
+
     starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    steps = range(_REPEAT_WINDOW)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + step] for step in steps)))
-    covered = F.transform(_sharing_a_key(windows, starts), lambda start: F.array(*(start + step for step in steps)))
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.crc32(window(start)), 31).bitwiseOR(start))
+    suspects = F.transform(_with_equal_neighbour(hashed, lambda packed: F.shiftright(packed, 31)), spelled_out)
+    repeated = _with_equal_neighbour(suspects, lambda suspect: suspect.window)
+    covered = F.transform(repeated.start, lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))))
     return F.when(F.size(words) > _REPEAT_WINDOW, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
@@ -151,12 +168,12 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
             F.length(text).cast("bigint").alias("n_characters"),
             _n_repeated_lines(text).cast("bigint").alias("n_dup_lines"),
             _n_repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            _character_counts(text, list(CHARACTER_CLASSES.values())).alias("character_counts"),
+            _character_counts(text, words).alias("character_counts"),
             _word_counts(words, common, rules).alias("word_counts"),
         )
 
     def n_of(name: str) -> Column:
-        return F.col("character_counts")[list(CHARACTER_CLASSES).index(name)].cast("bigint")
+        return F.col("character_counts")[CHARACTER_BINS.index(name)].cast("bigint")
 
     n_common = rules.n_word_bins * rules.words_per_bin
     known = _per_language(texts, _common_words(texts, n_common), n_common)
@@ -207,7 +224,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
         return F.median(F.rint(share * 1000))
 
     characters = _Comparison(
-        "character", len(CHARACTER_CLASSES) + 1, median, rules.max_character_distance, rules.min_characters_to_judge
+        "character", len(CHARACTER_BINS), median, rules.max_character_distance, rules.min_characters_to_judge
     )
     words = _Comparison("word", rules.n_word_bins + 1, F.avg, rules.max_word_distance, rules.min_words_to_judge)
     judged = characters.apply(stage(_profiles(docs, rules)), F.expr("NOT base_failed"), rules)
