@@ -146,7 +146,8 @@ def _per_language(rows: DataFrame, table: DataFrame, width: int) -> DataFrame:
 
 def _common_words(texts: DataFrame, n_words: int) -> DataFrame:
     """Per language, the plain words that the most documents use, most used first."""
-    used = texts.select("language", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
+    known = texts.where("language.lang IS NOT NULL")
+    used = known.select("language", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
     counts = used.groupBy("language", "word").count()
     # Tied to the count, the pattern is tried on distinct words rather than pushed down to every word.
     plain = counts.where(F.col("count") * F.col("word").rlike(_PLAIN_WORD).cast("int") > 1)
@@ -240,9 +241,9 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``n_repeat_words`` are the words in three-word windows that occur twice or more.
     - ``base_failed`` marks too few words or too many repeated ones, and so null and empty texts.
 
-    Rows without a ``lang`` form a language of their own. Where a language has no reference, the
-    distance is null and rejects nothing. Ties between common words go by code point. Repeated rows
-    are each reported, no rows give no rows, and other columns are ignored.
+    Rows without a ``lang`` may be in any language, so only their characters are compared, among
+    themselves. Without a reference a distance is null and rejects nothing. Ties between common words
+    go by code point. Repeated rows are each reported, no rows give none, and other columns are ignored.
     """
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return _judged(docs, rules).select("doc_id", *counts, "base_failed", "kept", "character_distance", "word_distance")

@@ -56,6 +56,12 @@ def test_junk_that_fills_half_of_the_corpus_does_not_become_the_reference(spark)
     assert sorted(doc_id for doc_id, *_ in rows_of(kept)) == list(range(40))
 
 
+def test_prose_without_a_language_is_not_held_to_the_words_of_another(spark):
+    texts = [prose(seed, 400) for seed in range(20)] + [prose(20, 400)[::-1].replace("a", "ä")]
+    docs = documents(spark, [*texts, JUNK[0]]).withColumn("lang", F.lit(None).cast("string"))
+    assert [row.doc_id for row in quality_report(docs).collect() if not row.kept] == [21]
+
+
 def test_windows_with_equal_hashes_are_told_apart_and_limits_are_exact(spark):
     # The two words have the same CRC-32.
     texts = ["a b plumless c a b buckeroo", "a a a a", "a b c a b c"]
