@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matweave.llm.backtracking import BacktrackingEncoder
@@ -73,11 +74,11 @@ def _read_definition(path: str | Path) -> dict:
 class _Memo(dict):
     """The packed ids of short pieces that were seen lately."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
+    def __init__(self, encode: Callable[[bytes, "_Memo"], bytes]):
         self._encode = encode
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = self._encode(piece)
+        ids = self._encode(piece, self)
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_REMEMBERED:
@@ -85,14 +86,14 @@ class _Memo(dict):
         return ids
 
 
-class Encoder:
-    """Turns texts into ids. A text is cut at white space, and a piece that recurs is merged once."""
+class _Rules:
+    """How a vocabulary cuts a text into ``pieces`` at white space, and turns one piece into packed ids."""
 
     def __init__(self, path: str | Path):
         definition = _read_definition(path)
         model, library = definition["model"], Tokenizer.from_file(str(path))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._pieces = _BEFORE_SPACE.split if self._splitter.pre_tokenize_str(" ") else bytes.split
+        self.pieces = _BEFORE_SPACE.split if self._splitter.pre_tokenize_str(" ") else bytes.split
         probe = self._words("aBc,")
         if probe not in (["abc", ","], ["aBc", ","]):
             raise ValueError(f"{path} does not split texts into runs of letters")
@@ -113,7 +114,6 @@ class Encoder:
             raise ValueError(f"{path} makes a token by more than one merge")
         self._merger = BacktrackingEncoder(alphabet, [(rank[left], rank[right]) for left, right in pairs])
         self._id_of_rank = [_pack(model["vocab"][name]) for name in names]
-        self._memo = _Memo(self._encode_piece)
 
     def _words(self, text: str) -> list[str]:
         normal = self._normalizer.normalize_str(text) if self._normalizer else text
@@ -123,14 +123,24 @@ class Encoder:
         ranks = self._merger.encode(_ending_a_word(word) if self._suffix else word)
         return b"".join(map(self._id_of_rank.__getitem__, ranks))
 
-    def _encode_piece(self, piece: bytes) -> bytes:
+    def encode(self, piece: bytes, memo: _Memo) -> bytes:
         """Plain words need no Unicode tables, and share their merges with their forms in a sentence."""
         if piece.isalpha():
-            return self._memo[piece.lower()] if self._lowers and not piece.islower() else self._merged(piece.decode())
+            return memo[piece.lower()] if self._lowers and not piece.islower() else self._merged(piece.decode())
         if (word := piece.rstrip(_CLAUSE_ENDS)) != piece and word[-1:].isalpha():
-            return self._memo[word] + self._memo[piece[len(word) :]]
-        parts = self._specials.split(piece.decode(errors="replace"))
-        return b"".join([self._special_ids.get(part) or b"".join(map(self._merged, self._words(part))) for part in parts])
+            return memo[word] + memo[piece[len(word) :]]
+        ids = []
+        for part in self._specials.split(piece.decode(errors="replace")):
+            ids += [self._special_ids[part]] if part in self._special_ids else map(self._merged, self._words(part))
+        return b"".join(ids)
+
+
+class Encoder:
+    """Turns texts into ids. A piece that recurs is merged once, and is forgotten along with the encoder."""
+
+    def __init__(self, path: str | Path):
+        rules = _Rules(path)
+        self._pieces, self._memo = rules.pieces, _Memo(rules.encode)
 
     def packed(self, texts: pa.Array) -> pa.Array:
         encoded = (b"".join(map(self._memo.__getitem__, self._pieces(text))) for text in as_bytes(texts))
@@ -197,6 +207,18 @@ def decode(encoded: DataFrame, vocabulary: str | Path) -> DataFrame:
     return encoded.withColumn("decoded", sliced_udf(Decoder(vocabulary).texts, "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: str | Path) -> DataFrame:
+    """What ``decode`` makes of a packed ``encode``, in one Python worker per task instead of two."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        ids = encoder.packed(texts)
+        return pa.StructArray.from_arrays([ids, decoder.texts(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("token_ids", sliced_udf(kernel, "ids binary, decoded string")("text"))
+    return both.withColumns({"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")})
+
+
 def token_count(text: Column | str, vocabulary: str | Path) -> Column:
     """The number of ids that ``encode`` gives for a text. The ids never leave the Python worker."""
     return sliced_udf(Encoder(vocabulary).counted, "bigint")(text)

@@ -21,9 +21,7 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each document's packed ``token_ids``, their number, and digests of them and of their decoded text."""
-    vocabulary = bpe.vocabulary_path()
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, packed=True).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), bpe.vocabulary_path()).select(
         "doc_id",
         F.expr("length(token_ids) div 4 AS n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -76,7 +76,7 @@ def test_digests_of_the_sample(spark, library):
 
     result = queries.bpe_round_trip(spark, dataset("sf0.001"))
     texts = rows_of(sample(spark, scale="sf0.001").select("doc_id", "text"))
-    assert plan_of(result).count("ArrowEvalPython") == 2 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     assert sorted(rows_of(result)) == sorted(expected(*row) for row in texts)
 
 
@@ -106,7 +106,8 @@ def test_histogram_answers_totals_quantiles_and_any_context_limit(spark, library
 
     def expected(length: int) -> tuple:
         tail, share = [n for n in lengths if n >= length], sum(n <= length for n in lengths) / len(lengths)
-        return length, lengths.count(length), len(tail), sum(tail), len(lengths), sum(lengths), share, *truncated(length)
+        counts = lengths.count(length), len(tail), sum(tail), len(lengths), sum(lengths)
+        return length, *counts, share, *truncated(length)
 
     assert sorted(rows_of(histogram)) == [expected(length) for length in sorted(set(lengths))]
     limits = [0, 1, 100, 2048, 10**9]
