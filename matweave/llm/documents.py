@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matweave.functions.draws import uniform
 from matweave.plans.skew import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,6 +23,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text with U+FFFD for any bytes that are not UTF-8, which Arrow's string functions refuse."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
@@ -31,6 +37,12 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
+def seeded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of all their columns. Only about twice as many are sorted."""
+    draw = uniform(F.lit(seed), *rows.columns)
+    return rows.where(draw * rows.count() <= 2 * size + 50).orderBy(draw).limit(size)
+
+
 def row_key() -> dict[str, Column]:
     """The ``ROW_KEY`` columns. They are never null, and differ unless id and text are both equal.
 

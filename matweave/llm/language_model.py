@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.llm.batches import flat, owners, sliced_udf, slices
+from matweave.llm.documents import seeded_sample
 from matweave.llm.hmm import HiddenMarkovModel
 from matweave.llm.vocabulary import PSEUDO_COUNT, Vocabulary
 
@@ -68,7 +69,7 @@ def baum_welch_round(model: HiddenMarkovModel, sequences: DataFrame) -> HiddenMa
 def _starting_model(sequences: DataFrame, masses: np.ndarray, training: Training) -> HiddenMarkovModel:
     model = HiddenMarkovModel.random(masses, training.n_states, training.seed)
     excerpts = sequences.select(F.slice("symbols", 1, _START_TOKENS).alias("symbols"), "doc_id")
-    drawn = excerpts.orderBy(F.xxhash64(F.lit(training.seed), "doc_id", "symbols")).limit(_START_EXCERPTS)
+    drawn = seeded_sample(excerpts, _START_EXCERPTS, training.seed)
     symbols, lengths = flat(drawn.toArrow()["symbols"].combine_chunks())
     for _ in range(_START_ROUNDS if len(lengths) else 0):
         model = HiddenMarkovModel.from_counts(model.expected_counts(symbols, lengths))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.llm.batches import as_bytes, as_lists, flat, hash_all, owners, positions_in, sliced_udf, slices
-from matweave.llm.documents import text_or_empty
+from matweave.llm.documents import seeded_sample, valid_text
 from matweave.llm.factorization import MIN_BATCHES, Examples, FactorizationMachine, Fitting
 from matweave.session import Scratch
 
@@ -79,16 +79,15 @@ class ToxicityModel:
         Null and empty texts get the score of a text without known terms. Equal texts get equal
         scores. All rows and other columns stay.
         """
-        scored = docs.withColumn("score", sliced_udf(self.scores, "double")("text"))
+        scored = docs.withColumn("score", sliced_udf(self.scores, "double")(valid_text()))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The distinct texts of a seeded sample of the labelled documents, each with its mean ``label``."""
     usable = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = usable.select("doc_id", "toxic").orderBy(F.xxhash64(F.lit(training.fitting.seed), "doc_id"), "toxic")
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    labelled = texts.join(F.broadcast(drawn.limit(training.max_examples)), "doc_id")
+    drawn = seeded_sample(usable.select("doc_id", "toxic"), training.max_examples, training.fitting.seed)
+    labelled = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
     return labelled.groupBy("text").agg(F.avg("toxic").cast("float").alias("label"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.llm.batches import as_bytes, as_lists, hash_all, owners, positions_in, sliced_udf, slices
+from matweave.llm.documents import valid_text
 from matweave.plans.skew import lookup
 from matweave.session import stage
 
@@ -86,7 +87,7 @@ class Vocabulary:
     """
 
     def __init__(self, docs: DataFrame):
-        partial = docs.select("text").mapInArrow(_partial_counts, "token bigint, shape smallint, n bigint")
+        partial = docs.select(valid_text()).mapInArrow(_partial_counts, "token bigint, shape smallint, n bigint")
         counts = stage(partial.groupBy("token", "shape").agg(F.sum("n").alias("n")))
         counts = counts.withColumn("band", F.floor(F.log2("n") * _BANDS_PER_DOUBLING))
         bands = counts.groupBy("band").agg(F.count("*"), F.sum("n")).orderBy(F.desc("band")).collect()
@@ -111,7 +112,7 @@ class Vocabulary:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """The rows, staged and numbered by ``row_no``, with their ``symbols`` in place of the ``text``."""
-        encoded = docs.withColumn("text", sliced_udf(self._carried.encode, _ENCODED)("text"))
+        encoded = docs.withColumn("text", sliced_udf(self._carried.encode, _ENCODED)(valid_text()))
         return stage(encoded.select("*", "text.*", F.monotonically_increasing_id().alias("row_no")).drop("text"))
 
     def weights(self, encoded: DataFrame) -> DataFrame:

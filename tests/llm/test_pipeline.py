@@ -50,6 +50,15 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert {9, 50} <= {row.doc_id for row in rows} <= {9, 50, None}
 
 
+@pytest.mark.parametrize("query", [queries.language_model_scores, queries.toxicity_scores, queries.bpe_round_trip])
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path, query):
+    # Deliberately corrupted text.
+    broken = spark.range(9).selectExpr("id AS doc_id", "concat('word', id, string(x'20C320FFFE41')) AS text")
+    broken.write.parquet(str(tmp_path / "documents.parquet"))
+    write_rows(tmp_path / "labels.parquet", [(n, 1, n % 2) for n in range(9)], SCHEMAS["labels"])
+    assert len(query(spark, str(tmp_path)).collect()) == 9
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     for name, schema in SCHEMAS.items():
