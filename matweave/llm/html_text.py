@@ -144,7 +144,7 @@ def _remove_furniture(body: Element) -> None:
         unwanted = set()
         for child in element.elements():
             own, names = measures[child], _furniture_names(child)
-            share = own.chars / max(measures[body].chars, 1)
+            share = own.plain_chars / max(measures[body].plain_chars, 1)
             wraps_page = own.has_main or (own.has_title and share > 0.5) or (names == {"form"} and share > 0.9)
             heads_article = names == {"header"} and in_article
             if _is_hidden(child) or (names and not wraps_page and not heads_article):
@@ -219,6 +219,12 @@ def _article_parts(measures: dict[Element, Measure]) -> tuple[list[Element], flo
     return list(parts), threshold
 
 
+def _is_link_box(block: Element, own: Measure, threshold: float) -> bool:
+    """A list or box of little but links. A paragraph, item or cell that is just one link is article text."""
+    is_box = block.tag == "div" or (own.links > 1 and block.tag not in PARAGRAPHS)
+    return is_box and own.link_chars > 2 * own.plain_chars and own.density <= threshold
+
+
 def _blocks(parts: list[Element], measures: dict[Element, Measure], threshold: float) -> Iterator[str]:
     """The text of each block, in page order. None on the stack marks the edge of a block."""
     pending: list[Element | str | None] = [None, *reversed(parts)]
@@ -234,10 +240,10 @@ def _blocks(parts: list[Element], measures: dict[Element, Measure], threshold: f
             pieces.append(" ")
         elif node.tag not in BLOCKS:
             pending += reversed(node.children)
+        elif _is_link_box(node, measures[node], threshold):
+            pending.append(None)
         else:
-            own = measures[node]
-            is_menu = own.links > 1 and 3 * own.link_chars > 2 * own.chars and own.density <= threshold
-            pending += [None] if is_menu and node.tag not in PARAGRAPHS else [None, *reversed(node.children), None]
+            pending += [None, *reversed(node.children), None]
 
 
 def main_text(html: str) -> str:

@@ -40,7 +40,8 @@ LAYOUTS = {
     "split by an advert": f"""<div>{TITLE}<div class="part">{"".join(PARAGRAPHS[:2])}</div><div class="x">Buy now</div>
         <div class="part">{"".join(PARAGRAPHS[2:])}</div></div><div>{LINKS}</div>""",
     "furniture inside": f"""<article>{TITLE}{PARAGRAPHS[0]}<div class="ad-slot">Buy</div><script>a("</p>")</script>
-        {"".join(PARAGRAPHS[1:])}<form><p>Sign up<input></form><p hidden>x</p><div>{LINKS}</div></article>""",
+        {"".join(PARAGRAPHS[1:])}<form><p>Sign up<input></form><p hidden>x</p><div>{LINKS}</div>
+        <div><a href="/shop">Buy now</a></div></article>""",
     "all in a form": f"<form><div class='menu'>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "no end tags": f"<title>Tab</title><DIV>{TITLE}{BODY.replace('</p>', '').replace('<p>', '<P><b>')}",
 }
