@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matweave.jobs.scenarios import BY_SCENARIO, Scenario, sources_of
 from matweave.operators.declared import DEFAULT_SIZE, inside_declared, is_inside, with_declared_size

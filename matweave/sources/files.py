@@ -33,6 +33,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isFile()
+
     def uri(self, path: str) -> str:
         """``path`` as Spark spells it in a scan's ``_metadata.file_path``."""
         system, location = self._locate(path)

@@ -23,7 +23,7 @@ _NO_SIDE = "~"
 
 
 class MalformedInput(ValueError):
-    """A matrix's files or lines are not what its reader accepts."""
+    """A matrix's lines are not what its reader accepts."""
 
 
 class MatrixSource(NamedTuple):
@@ -85,24 +85,25 @@ def scan_matrices(spark: SparkSession, sources: Sequence[MatrixSource]) -> DataF
         [literal_path(found[0].path) for uri, found in owners.items() if _folder_of(uri) not in owners]
     )
 
-    labels = []
-    for listed in scan.inputFiles():
-        uri = listed.replace(":///", ":/", 1)
-        found = owners.get(uri, []) + owners.get(_folder_of(uri), [])
-        if not found:
-            raise MalformedInput(f"{uri} does not lie directly in the folder of a matrix")
-        labels += [(uri, source.scenario, source.side) for source in found]
+    # One label per source, however many files it has. A single file also belongs to its folder's matrix.
+    single_files = [uri for uri, found in owners.items() if files.is_file(found[0].path)]
+    labels = [(uri, *source[:2]) for uri, found in owners.items() for source in found]
+    labels += [(uri, *source[:2]) for uri in single_files for source in owners.get(_folder_of(uri), [])]
+    path = F.col("file_path")
+    folder_bytes = F.octet_length(path) - F.octet_length(F.substring_index(path, "/", -1)) - 1
+    folder = F.substring(path.cast("binary"), 1, folder_bytes).cast("string")
+    placed = scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS split_start")
     lines = lookup(
-        scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS split_start"),
-        small_frame(spark, labels, "file_path string, scenario string, side string"),
-        ["file_path"],
-        ["split_start"],
+        placed.withColumn("owner", F.when(path.isin(single_files), path).otherwise(folder)),
+        small_frame(spark, labels, "owner string, scenario string, side string"),
+        ["owner"],
+        ["file_path", "split_start"],
         "left",
         len(labels),
     )
-    # Should a file system spell a path in two ways, fail rather than lose the file's lines.
-    unlisted = F.raise_error(F.concat(F.lit("no matrix owns "), "file_path"))
-    return lines.withColumn("scenario", F.coalesce("scenario", unlisted))
+    # For a file in a subfolder, or a path that is spelled in two ways, fail rather than lose its lines.
+    unlisted = F.raise_error(F.concat(F.lit("no matrix owns "), path))
+    return lines.withColumn("scenario", F.coalesce("scenario", unlisted)).drop("owner")
 
 
 def text_reader(spark: SparkSession) -> DataFrameReader:

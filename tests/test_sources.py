@@ -99,7 +99,7 @@ def test_refused_csv_matrix_is_reported(spark, tmp_path, caplog):
     bad = MatrixSource("s", "B", write_file(tmp_path / "b", "row,col,value", "1,2,3", "1," * 50_000))
     cells, refused = read_csv_matrices(spark, [good, bad])
     assert rows_of(cells) == [("s", "A", 1, 2, 3.0)] * 2
-    assert rows_of(refused) == [("s", "B", 2)]
+    assert refused == [("s", "B", 2)]
     assert "refused matrix B of s" in caplog.text
 
 
