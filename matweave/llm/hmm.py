@@ -39,11 +39,10 @@ class HiddenMarkovModel:
     initial: np.ndarray
 
     @classmethod
-    def random(cls, frequencies: np.ndarray, n_states: int, seed: int) -> "HiddenMarkovModel":
-        """States that tend to persist and each emit a slight variation of the symbols' frequencies."""
-        noise = np.random.default_rng(seed).gamma(4, size=(len(frequencies), n_states))
-        emissions = frequencies[:, None] * noise
-        transitions = 0.9 * np.eye(n_states) + 0.1 / n_states
+    def random(cls, frequencies: np.ndarray, n_states: int, persistence: float, seed: int) -> "HiddenMarkovModel":
+        """States that last with chance ``persistence``, and each emit a variation of the symbols' frequencies."""
+        emissions = frequencies[:, None] * np.random.default_rng(seed).exponential(size=(len(frequencies), n_states))
+        transitions = persistence * np.eye(n_states) + (1 - persistence) / n_states
         return cls(emissions / emissions.sum(axis=0), transitions, np.full(n_states, 1 / n_states))
 
     @classmethod
@@ -69,16 +68,16 @@ class HiddenMarkovModel:
             predicted = forward.dot(self.transitions)
         return np.bincount(owners(lengths), np.log10(scales)[packed.places], len(lengths))
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expectation step: how often each emission, transition and start is used, by forward-backward."""
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, float]:
+        """The expectation step, by forward-backward: the table of counts, and the total log10 likelihood."""
         packed, n_states = _Packed(symbols, lengths), len(self.initial)
         transitions, ones = self.transitions.astype(np.float32), np.ones(n_states, np.float32)
         evidence = self.emissions.astype(np.float32).take(packed.symbols, axis=0)
-        posterior = np.empty_like(evidence)
+        posterior, scales = np.empty_like(evidence), np.empty(len(symbols), np.float32)
         predicted = np.broadcast_to(self.initial.astype(np.float32), (len(lengths), n_states))
         for step in packed.steps:
             predicted = predicted[: step.stop - step.start]
-            evidence[step] /= (predicted * evidence[step]).dot(ones)[:, None]
+            evidence[step] /= np.dot(predicted * evidence[step], ones, out=scales[step])[:, None]
             predicted = np.multiply(predicted, evidence[step], out=posterior[step]).dot(transitions)
 
         moves, ahead = np.zeros((n_states, n_states)), np.empty((0, n_states), np.float32)
@@ -93,4 +92,5 @@ class HiddenMarkovModel:
         used = packed.symbols.astype(np.intp)
         emitted = [np.bincount(used, state, len(self.emissions)) for state in posterior.T]
         starts = posterior[packed.steps[0]].sum(axis=0)
-        return np.vstack([np.stack(emitted, axis=1), moves * self.transitions, starts])
+        counts = np.vstack([np.stack(emitted, axis=1), moves * self.transitions, starts])
+        return counts, np.log10(scales).sum(dtype=np.float64)

@@ -4,8 +4,8 @@ Hidden states emit the symbols of a ``Vocabulary``, and a symbol emits its token
 their smoothed counts. That is a hidden Markov model over all tokens whose state tables have a
 fixed size, while what it knows about words grows with the corpus.
 
-Texts are encoded once into the shared folder. In each Baum-Welch round every partition adds up its
-expected counts, Spark sums those by table row, and the new tables travel with the next round.
+Texts are encoded once into the shared folder. In each Baum-Welch step every partition adds up its
+expected counts, Spark sums those by table row, and the new tables travel with the next step.
 """
 
 from collections.abc import Iterator
@@ -18,25 +18,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matweave.llm.batches import flat, owners, sliced_udf, slices
-from matweave.llm.documents import seeded_sample
 from matweave.llm.hmm import HiddenMarkovModel
 from matweave.llm.vocabulary import PSEUDO_COUNT, Vocabulary
 
 # Training sees long texts in pieces, as forward-backward keeps a row for every token. Scores do not.
 _PIECE_TOKENS = 256
-_TRAINED_AT_ONCE, _SCORED_AT_ONCE = 200_000, 2_000_000
-# Random states take many rounds to drift apart, so the starting point is found on a few excerpts.
-_START_EXCERPTS, _START_TOKENS, _START_ROUNDS = 1000, 64, 25
+_TRAINED_AT_ONCE, _SCORED_AT_ONCE = 200_000, 1_000_000
 
 
 @dataclass(frozen=True)
 class Training:
-    """``rounds`` of Baum-Welch each cover every training token. The model is a proper one after any."""
+    """Baum-Welch covers every training token in each step, and ends when steps stop paying.
+
+    After ``min_steps``, a step must raise the log10 likelihood by ``tolerance`` per token. States of
+    high ``persistence`` soon become languages and topics. Low values give word classes, more slowly.
+    """
 
     n_states: int = 8
-    rounds: int = 3
+    persistence: float = 0.999
+    min_steps: int = 4
+    tolerance: float = 0.02
     seed: int = 42
 
+    def __post_init__(self):
+        if not (self.tolerance > 0 and 0 <= self.persistence < 1):
+            raise ValueError("the tolerance must be positive and the persistence below 1")
+
 
 def _piece_lengths(lengths: np.ndarray) -> np.ndarray:
     n_pieces = -(-lengths // _PIECE_TOKENS)
@@ -46,33 +53,37 @@ def _piece_lengths(lengths: np.ndarray) -> np.ndarray:
 
 
 def _partition_counts(model: HiddenMarkovModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (flat(part) for batch in batches for part in slices(batch["symbols"], _TRAINED_AT_ONCE))
-    counts = sum(model.expected_counts(symbols, _piece_lengths(lengths)) for symbols, lengths in parts)
-    if np.any(counts):
-        entries = np.flatnonzero(counts.any(axis=1))
+    counts, likelihood = np.zeros((1, 1)), 0.0
+    for batch in batches:
+        for symbols, lengths in map(flat, slices(batch["symbols"], _TRAINED_AT_ONCE)):
+            more_counts, more_likelihood = model.expected_counts(symbols, _piece_lengths(lengths))
+            counts, likelihood = counts + more_counts, likelihood + more_likelihood
+    if len(entries := np.flatnonzero(counts.any(axis=1))):
         states = {f"state_{at}": column for at, column in enumerate(counts[entries].T.astype(np.float32))}
-        yield pa.record_batch({"entry": entries, **states})
+        # The partition's likelihood rides along with its last row.
+        yield pa.record_batch({"entry": entries, **states, "likelihood": likelihood * (entries == entries[-1])})
 
 
-def baum_welch_round(model: HiddenMarkovModel, sequences: DataFrame) -> HiddenMarkovModel:
-    """One step of expectation and maximisation over the ``symbols`` of all rows."""
+def baum_welch_step(model: HiddenMarkovModel, sequences: DataFrame) -> tuple[HiddenMarkovModel, float]:
+    """A better model of the ``symbols`` of all rows, and their log10 likelihood under the given one."""
     n_symbols, n_states = model.emissions.shape
     states = [f"state_{at}" for at in range(n_states)]
-    schema = ", ".join(["entry bigint", *(f"{state} float" for state in states)])
+    schema = ", ".join(["entry bigint", *(f"{state} float" for state in states), "likelihood double"])
     per_partition = sequences.select("symbols").mapInArrow(partial(_partition_counts, model), schema)
-    entries, *sums = (column.to_numpy() for column in per_partition.groupBy("entry").sum(*states).toArrow().columns)
+    # At most one row for each row of the model's own tables.
+    totals = per_partition.groupBy("entry").sum(*states, "likelihood").toArrow()
+    entries, *sums, likelihoods = (column.to_numpy() for column in totals.columns)
     counts = np.zeros((n_symbols + n_states + 1, n_states))
     counts[entries] = np.stack(sums, axis=1)
-    return HiddenMarkovModel.from_counts(counts)
+    return HiddenMarkovModel.from_counts(counts), likelihoods.sum()
 
 
-def _starting_model(sequences: DataFrame, masses: np.ndarray, training: Training) -> HiddenMarkovModel:
-    model = HiddenMarkovModel.random(masses, training.n_states, training.seed)
-    excerpts = sequences.select(F.slice("symbols", 1, _START_TOKENS).alias("symbols"), "doc_id")
-    drawn = seeded_sample(excerpts, _START_EXCERPTS, training.seed)
-    symbols, lengths = flat(drawn.toArrow()["symbols"].combine_chunks())
-    for _ in range(_START_ROUNDS if len(lengths) else 0):
-        model = HiddenMarkovModel.from_counts(model.expected_counts(symbols, lengths))
+def _trained(sequences: DataFrame, vocabulary: Vocabulary, training: Training) -> HiddenMarkovModel:
+    model = HiddenMarkovModel.random(vocabulary.masses, training.n_states, training.persistence, training.seed)
+    n_steps, likelihood, gain = 0, -np.inf, np.inf
+    while n_steps < training.min_steps or gain > training.tolerance * vocabulary.n_tokens:
+        model, latest = baum_welch_step(model, sequences)
+        n_steps, likelihood, gain = n_steps + 1, latest, latest - likelihood
     return model
 
 
@@ -93,10 +104,7 @@ class LanguageModel:
         marked = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
         self.vocabulary = Vocabulary(marked.where("NOT held_out"))
         self._encoded = self.vocabulary.encode(marked)
-        sequences = self._encoded.where("NOT held_out")
-        self.states = _starting_model(sequences, self.vocabulary.masses, training)
-        for _ in range(training.rounds):
-            self.states = baum_welch_round(self.states, sequences)
+        self.states = _trained(self._encoded.where("NOT held_out"), self.vocabulary, training)
 
     def scores(self, others: DataFrame | None = None) -> DataFrame:
         """One row for each of the model's own documents, or of ``others``, which count as held out.

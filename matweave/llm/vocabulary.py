@@ -28,6 +28,7 @@ MAX_CARRIED, MAX_OWN_SYMBOLS = 400_000, 12_000
 N_SHAPES = 4096
 
 _MIN_OWN_COUNT = 8
+_COUNTED_AT_ONCE = 4 << 20
 _BANDS_PER_DOUBLING = 8
 _ENCODED = "symbols array<smallint>, n_known bigint, log_weight double, rare array<bigint>"
 
@@ -47,7 +48,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in slices(batch["text"], 8 << 20):
+        for texts in slices(batch["text"], _COUNTED_AT_ONCE):
             tokens, _ = _tokenized(texts)
             words, counts = tokens.dictionary, np.bincount(tokens.indices.to_numpy())
             yield pa.record_batch({"token": hash_all(as_bytes(words)), "shape": _shapes(words), "n": counts})

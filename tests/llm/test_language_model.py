@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matweave.llm import queries, vocabulary
 from matweave.llm.hmm import HiddenMarkovModel
-from matweave.llm.language_model import LanguageModel, Training, baum_welch_round
+from matweave.llm.language_model import LanguageModel, Training, baum_welch_step
 from matweave.session import small_frame
 from tests.llm.corpus import ascii_lower, documents, in_any_order, odd_documents, prose, words
 from tests.support import dataset, rows_of
@@ -41,12 +41,14 @@ def test_expected_counts_weigh_all_paths():
         for path, chance in chances.items():
             for entry in (*zip(sequence, path, strict=True), *((4 + a, b) for a, b in pairwise(path)), (7, path[0])):
                 expected[entry] += chance / sum(chances.values())
-    np.testing.assert_allclose(MODEL.expected_counts(*PACKED), expected, rtol=1e-5)
+    np.testing.assert_allclose(MODEL.expected_counts(*PACKED)[0], expected, rtol=1e-5)
 
 
 def test_counts_from_many_partitions_give_the_step_of_one(spark):
     sequences = small_frame(spark, zip(SEQUENCES), "symbols array<smallint>").repartition(6)
-    found, expected = baum_welch_round(MODEL, sequences), HiddenMarkovModel.from_counts(MODEL.expected_counts(*PACKED))
+    found, likelihood = baum_welch_step(MODEL, sequences)
+    expected = HiddenMarkovModel.from_counts(MODEL.expected_counts(*PACKED)[0])
+    assert likelihood == pytest.approx(MODEL.log10_likelihoods(*PACKED).sum())
     np.testing.assert_allclose(found.emissions, expected.emissions, rtol=1e-5)
     np.testing.assert_allclose(found.transitions, expected.transitions, rtol=1e-5)
 
@@ -63,13 +65,14 @@ def test_counts_and_base_scores_of_odd_rows(spark, monkeypatch, n_carried):
         + (round(sum(math.log10((counts[t] + 0.1) / total) for t in tokens), 4),)
         for n, held_out, tokens in texts
     ]
-    rows = rows_of(LanguageModel(docs, F.col("doc_id").isin(5, 50), Training(rounds=1)).scores())
+    rows = rows_of(LanguageModel(docs, F.col("doc_id").isin(5, 50)).scores())
     assert in_any_order((*row[:5], round(row[5], 4)) for row in rows) == in_any_order(expected)
     assert all(-math.inf < row[6] < 0 for row in rows)
 
 
 def test_model_learns_order_and_its_texts_add_up_to_at_most_one(spark):
-    model = LanguageModel(documents(spark, ["a b " * n for n in (1, 2, 3)] * 2000), F.lit(False))
+    docs = documents(spark, ["a b " * n for n in (1, 2, 3)] * 2000).coalesce(2)
+    model = LanguageModel(docs, F.lit(False), Training(persistence=0, min_steps=10))
     texts = [" ".join(tokens) for n in range(7) for tokens in product("ab", repeat=n)] + [prose(1, 4)]
     scores = {texts[row.doc_id]: row.score for row in model.scores(documents(spark, texts)).collect()}
     assert 0.5 < sum(10**score for score in scores.values()) <= 1
