@@ -6,7 +6,7 @@ cell of its own row, so a row of equal cells stays whole however wide it is.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matweave.operators.cells import CELL_COLUMNS, COORDINATES, canonical, magnitudes, transpose
@@ -24,13 +24,13 @@ SHORT_ROW = 256
 _SETTLED = 1e-3
 
 
-def _with_row(cells: DataFrame, per_row: DataFrame, scratch: Scratch) -> DataFrame:
-    return lookup(cells, scratch.stage(per_row), ["row_idx"], ["col_idx"])
+def _with_row(cells: DataFrame, figure: Column, n_rows: int | None = None) -> DataFrame:
+    """Each cell beside an aggregate over its row. Unlike a window, this splits a long row."""
+    return lookup(cells, cells.groupBy("row_idx").agg(figure), ["row_idx"], ["col_idx"], n_records=n_rows)
 
 
-def _normalised(cells: DataFrame, scratch: Scratch) -> DataFrame:
-    totals = cells.groupBy("row_idx").agg(F.sum("val").alias("total"))
-    return _with_row(cells, totals, scratch).selectExpr(*COORDINATES, "val / total AS val")
+def _normalised(cells: DataFrame, n_rows: int | None = None) -> DataFrame:
+    return _with_row(cells, F.sum("val").alias("total"), n_rows).selectExpr(*COORDINATES, "val / total AS val")
 
 
 def _first_flow(cells: DataFrame, scratch: Scratch) -> DataFrame:
@@ -38,7 +38,7 @@ def _first_flow(cells: DataFrame, scratch: Scratch) -> DataFrame:
     weights = magnitudes(cells).withColumn("val", F.expr("if(row_idx = col_idx, 0, val)"))
     links = scratch.stage(canonical(weights.unionByName(transpose(weights))))
     loops = links.groupBy("row_idx").agg(F.expr("row_idx AS col_idx"), F.expr("if(max(val) > 0, max(val), 1) AS val"))
-    return _normalised(links.where("val > 0").unionByName(loops), scratch)
+    return _normalised(links.where("val > 0").unionByName(loops))
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class _Step:
         sharp = F.pow("val", self.inflation)
         return kept.withColumn("val", sharp / F.sum(sharp).over(row))
 
-    def spread_out(self, flow: DataFrame, scratch: Scratch) -> DataFrame:
+    def spread_out(self, flow: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
         """For any rows, by skew-safe joins, and without the square of a hub's links.
 
         A step through a wide row adds at most its share of that row's largest cell anywhere. Where
@@ -78,23 +78,23 @@ class _Step:
         onward = flow.groupBy(F.expr("row_idx AS col_idx")).agg(
             F.max("val").alias("peak"), (F.count("*") > SHORT_ROW).alias("is_wide")
         )
-        steps = lookup(flow, scratch.stage(onward), ["col_idx"], ["row_idx"])
+        steps = lookup(flow, onward, ["col_idx"], ["row_idx"], n_records=n_rows)
         are_faint = F.expr("sum(if(is_wide, val * peak, 0))") < self._cut() * F.expr("max(val * peak)")
-        steps = _with_row(steps, steps.groupBy("row_idx").agg(are_faint.alias("are_faint")), scratch)
+        steps = _with_row(scratch.stage(steps), are_faint.alias("are_faint"), n_rows)
         steps = scratch.stage(steps.selectExpr(*CELL_COLUMNS, "is_wide AND are_faint AS is_faint"))
 
-        made = scratch.stage(multiply(steps.where("NOT is_faint"), flow, is_canonical=True))
-        added = walk_rows(made.select(*COORDINATES), steps.where("is_faint"), flow)
-        squared = scratch.stage(canonical(made.unionByName(added.select(*CELL_COLUMNS))))
-        peaks = squared.groupBy("row_idx").agg(F.max("val").alias("peak"))
-        kept = _with_row(squared, peaks, scratch).where(F.expr("val / peak") >= self._cut())
-        return _normalised(kept.withColumn("val", F.pow(F.expr("val / peak"), self.inflation)), scratch)
+        squared = scratch.stage(multiply(steps.where("NOT is_faint"), flow, is_canonical=True))
+        if not (faint := steps.where("is_faint")).isEmpty():
+            added = walk_rows(squared.select(*COORDINATES), faint, flow)
+            squared = scratch.stage(canonical(squared.unionByName(added.select(*CELL_COLUMNS))))
+        shares = _with_row(squared, F.max("val").alias("peak"), n_rows).selectExpr(*COORDINATES, "val / peak AS val")
+        kept = shares.where(F.col("val") >= self._cut()).withColumn("val", F.pow("val", self.inflation))
+        return _normalised(scratch.stage(kept), n_rows)
 
 
 def _clusters(flow: DataFrame) -> DataFrame:
     """Where each index's flow ends up. Cells below half of their row's largest are still fading."""
-    peaks = stage(flow.groupBy("row_idx").agg(F.max("val").alias("peak")))
-    ends = lookup(flow, peaks, ["row_idx"], ["col_idx"]).where("val >= peak / 2")
+    ends = _with_row(flow, F.max("val").alias("peak")).where("val >= peak / 2")
     members = stage(
         ends.groupBy(F.expr("row_idx AS idx")).agg(
             F.expr("min(col_idx) AS cluster_id"), F.expr("bool_or(col_idx = row_idx) AS is_attractor")
@@ -121,12 +121,14 @@ def markov_clusters(
     figures = [F.expr(f"nvl({figure}, 0)") for figure in ("max(unrest)", "max(n)", "sum(n)", "sum(pow(n, 2))")]
     for _ in range(max_iterations):
         rows = flow.groupBy("row_idx").agg(F.expr("count(*) AS n"), F.expr("max(val) / sum(val * val) - 1 AS unrest"))
-        unrest, widest, n_cells, n_terms = rows.agg(*figures).first()
+        n_rows, unrest, widest, n_cells, n_terms = rows.agg(F.count("*"), *figures).first()
         # Equal weights look settled from the start, so the rows must stay so through a squaring.
         if was_settled and unrest < _SETTLED:
             return _clusters(flow)
         was_settled = unrest < _SETTLED
         with Scratch(spark) as scratch:
-            stepped = step.in_place(flow, n_cells, n_terms) if widest <= SHORT_ROW else step.spread_out(flow, scratch)
-            flow = checkpoints.save(stepped)
+            if widest <= SHORT_ROW:
+                flow = checkpoints.save(step.in_place(flow, n_cells, n_terms))
+            else:
+                flow = checkpoints.save(step.spread_out(flow, n_rows, scratch))
     raise NotConverged(f"the flow still changes after {max_iterations} iterations")

@@ -180,7 +180,7 @@ def test_step_that_avoids_the_square_of_a_hub_is_exact(spark, monkeypatch):
     expected = summed(cell for cell in cells_of(sharp / sharp.sum(axis=1, keepdims=True)) if cell[2])
     flow, step = matrix(spark, [cell for cell in cells_of(walk) if cell[2]]), clustering._Step(2.0, 0.003)
     with Scratch(spark) as scratch:
-        assert_cells(step.spread_out(flow, scratch), expected)
+        assert_cells(step.spread_out(flow, 90, scratch), expected)
     assert_cells(step.in_place(flow, 400, 9000), expected)
 
 
