@@ -3,7 +3,7 @@
 A filter is a direction, and a vector passes all directions in a spherical cap around it. Close
 vectors are likely to share a filter. The cap reaches down to ``margin`` below the vector's best
 direction. With one height for all, some vectors would pass no filter and others hundreds, and
-equal recall took five to twelve times the filters.
+equal recall took five to fourteen times the filters.
 
 Space is rotated at random and cut into blocks. Each block has its own random words, and a
 direction is one word from each block. So there are very many directions, yet all that a vector
