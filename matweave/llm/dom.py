@@ -94,5 +94,5 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> Element:
     """A page's body. A tag, comment or script that the page never finishes hides the rest, as in a browser."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿") + "</html>")
+    builder.feed(html.removeprefix("\ufeff") + "</html>")
     return builder.body

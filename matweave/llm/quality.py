@@ -198,6 +198,8 @@ class _Comparison:
     typical: Callable[[Column], Column]
     max_distance: float
     min_items: int
+    # Whether only a histogram with too much in its last bin can fail.
+    is_one_sided: bool = False
 
     def apply(self, profiles: DataFrame, trusted: Column, rules: QualityRules) -> DataFrame:
         n_items = F.col(f"n_{self.name}s")
@@ -211,6 +213,8 @@ class _Comparison:
         distance = F.col(f"{self.name}_distance")
         by_chance = F.try_divide(F.lit((self.n_bins - 1) / (8 * math.log(2))), n_items)
         strays = distance > F.sqrt(self.max_distance**2 + rules.chance_allowance * by_chance)
+        if self.is_one_sided:
+            strays &= F.element_at(shares, -1) > F.element_at("reference", -1)
         return (
             _per_language(profiles, references, self.n_bins)
             .withColumn(f"{self.name}_distance", jensen_shannon_distance(shares, F.col("reference")))
@@ -227,7 +231,10 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     characters = _Comparison(
         "character", len(CHARACTER_BINS), median, rules.max_character_distance, rules.min_characters_to_judge
     )
-    words = _Comparison("word", rules.n_word_bins + 1, F.avg, rules.max_word_distance, rules.min_words_to_judge)
+    # A much copied text makes its own words common, so only a lack of common words counts against one.
+    words = _Comparison(
+        "word", rules.n_word_bins + 1, F.avg, rules.max_word_distance, rules.min_words_to_judge, is_one_sided=True
+    )
     judged = characters.apply(stage(_profiles(docs, rules)), F.expr("NOT base_failed"), rules)
     judged = words.apply(judged, F.expr("NOT (base_failed OR character_failed)"), rules)
     return judged.withColumn("kept", F.expr("NOT (base_failed OR character_failed OR word_failed)"))

@@ -56,6 +56,11 @@ def test_junk_that_fills_half_of_the_corpus_does_not_become_the_reference(spark)
     assert sorted(doc_id for doc_id, *_ in rows_of(kept)) == list(range(40))
 
 
+def test_clean_text_is_kept_however_often_it_was_copied(spark):
+    texts = [prose(seed, 300) for seed in range(30)] + [prose(30, 70)] * 60
+    assert all(row.kept for row in quality_report(documents(spark, texts)).collect())
+
+
 def test_prose_without_a_language_is_not_held_to_the_words_of_another(spark):
     texts = [prose(seed, 400) for seed in range(20)] + [prose(20, 400)[::-1].replace("a", "ä")]
     docs = documents(spark, [*texts, JUNK[0]]).withColumn("lang", F.lit(None).cast("string"))
