@@ -17,13 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matweave.functions.numeric import quotient
 from matweave.llm.documents import ROW_KEY, attach, named, row_key, text_or_empty, words_of
 from matweave.plans.skew import lookup
 from matweave.session import stage
 
 # The bins of characters are white space, small letters, each first class here that holds one, and the rest.
-_SPACES_AND_SMALL_LETTERS = r"\x20\x09-\x0Da-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_SPACES_AND_SMALL_LETTERS = r"a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARE_CLASSES = {"capital": r"\p{Lu}\p{Lt}", "symbol": r"#*$%&|<>", "punctuation": r"\p{P}", "digit": r"\p{N}"}
 CHARACTER_BINS = ["space", "letter", *_RARE_CLASSES, "other"]
 
@@ -88,15 +87,22 @@ def _character_counts(text: Column, words: Column) -> Column:
 
 
 def _word_counts(words: Column, common: Column, rules: QualityRules) -> Column:
-    """How many words fall in each bin of the ranked ``common`` words, and last how many in none."""
+    """How many words fall in each bin of the ranked ``common`` words, and last how many in none.
 
-    def counts(bins: Column) -> Column:
-        binned = (F.size(bins) - F.size(F.array_remove(bins, at)) for at in range(rules.n_word_bins))
-        return F.array(*binned, F.size(words) - F.size(bins))
+    A pattern finds them at half the cost of a lambda per word. They are letters and need no escaping.
+    """
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    pattern = F.concat(F.lit(" ("), F.array_join(common, "|"), F.lit(")(?= )"))
+
+    def per_word(hits: Column) -> Column:
+        return F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+
+    def per_bin(counts: Column) -> Column:
+        width = rules.words_per_bin
+        bins = (_sum(F.slice(counts, 1 + at * width, width)) for at in range(rules.n_word_bins))
+        return F.array(*bins, F.size(words) - _sum(counts)).cast("array<int>")
 
-    ranks = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0)
-    bins = F.transform(ranks, lambda rank: quotient(rank - 1, rules.words_per_bin))
-    return F.when(common.isNotNull(), _let(bins, counts))
+    return F.when(common.isNotNull(), _let(_let(F.regexp_extract_all(spaced, pattern, 1), per_word), per_bin))
 
 
 def _n_repeated_lines(text: Column) -> Column:
@@ -123,15 +129,15 @@ def _n_repeated_words(words: Column) -> Column:
     number, and only the windows that share a hash are compared by their words.
     """
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_REPEAT_WINDOW)]
 
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(window(start).alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.crc32(window(start)), 31).bitwiseOR(start))
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 31).bitwiseOR(start))
     suspects = F.transform(_with_equal_neighbour(hashed, lambda packed: F.shiftright(packed, 31)), spelled_out)
     repeated = _with_equal_neighbour(suspects, lambda suspect: suspect.window)
     covered = F.transform(repeated.start, lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))))

@@ -68,8 +68,8 @@ def test_prose_without_a_language_is_not_held_to_the_words_of_another(spark):
 
 
 def test_windows_with_equal_hashes_are_told_apart_and_limits_are_exact(spark):
-    # The two words have the same CRC-32.
-    texts = ["a b plumless c a b buckeroo", "a a a a", "a b c a b c"]
+    # Among this many different windows, about nine pairs share the 33 bits that are sorted first.
+    texts = [" ".join(map(str, range(400_000))), "a a a a", "a b c a b c"]
     texts += [" ".join(map(str, [*range(n), *range(repeats)])) for n, repeats in ((49, 0), (50, 0), (45, 15), (44, 15))]
     docs = documents(spark, texts)
     assert_base_counts(quality_report(docs).collect(), docs)
