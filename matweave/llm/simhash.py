@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from matweave.llm.batches import as_bytes, flat, offsets_of, sliced_udf, slices
 from matweave.llm.components import smallest_reachable, with_components
 from matweave.llm.documents import ROW_KEY, attach, named, row_key
+from matweave.plans.load import task_count
 from matweave.plans.skew import lookup
 from matweave.session import Scratch, stage
 
@@ -98,7 +99,9 @@ def _covered(members: DataFrame, fixed_masks: Sequence[int], radius: int) -> Dat
     """Put each ``node`` in one bucket of every table that covers the bits left free by its ``mask``."""
     families = (F.lit(np.array(covering_masks(radius, fixed), np.int64)) for fixed in fixed_masks)
     tables = F.map_from_arrays(F.lit(np.array(fixed_masks, np.int64)), F.array(*families))
-    placed = members.select("node", F.explode(tables[F.col("mask")]).alias("mask"))
+    # The few bytes of the members say little about the work, which is one row for each of their tables.
+    spread = members.repartition(task_count(members.sparkSession, members.count() * 2 ** (radius + 1)), "node")
+    placed = spread.select("node", F.explode(tables[F.col("mask")]).alias("mask"))
     return placed.withColumn("bits", F.col("node").bitwiseAND(F.col("mask")))
 
 
@@ -108,11 +111,10 @@ def hamming_links(nodes: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
         raise ValueError("the radius must be from 0 to 8 bits, as each one doubles the tables")
     # A bucket with no more free bits than the radius cannot be split, and cannot exceed this.
     limit = max(MAX_BUCKET, 2**radius)
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = nodes.select("node").distinct().withColumn("mask", F.lit(0).cast("bigint"))
     fixed_masks, levels = [0], []
     while fixed_masks:
-        placed = _covered(scratch.stage(members.repartition(tasks, "node")), fixed_masks, radius)
+        placed = _covered(scratch.stage(members), fixed_masks, radius)
         crowded = scratch.stage(placed.groupBy(*_BUCKET).count().where(F.col("count") > limit))
         # The masks depend on the radius alone, so there are few of them at any size.
         fixed_masks = [row.mask for row in crowded.select("mask").distinct().collect()]
