@@ -4,6 +4,9 @@ Equal vectors become one node first. Each node is list-decoded to its filters, a
 sent only to those that it shares with another. A crowded filter is cut into tiles of bounded size,
 which go to different tasks. A pair counts at the lowest filter that it shares and nowhere else, so
 a tile reports link counts and a spanning forest, never pairs.
+
+Near copies crowd the same filters. Those that form a proven clique are never compared with each
+other, only with the filters' other members, so a tight cloud costs work linear in its size.
 """
 
 from collections.abc import Iterator
@@ -18,12 +21,15 @@ from matweave.functions.draws import choice
 from matweave.functions.numeric import is_finite
 from matweave.llm.batches import as_lists, flat, offsets_of, owners, sliced_udf, slices
 from matweave.llm.cap_filters import MAX_DIRECTIONS, design_code, unit_rows
+from matweave.llm.cliques import clique_links, proven_members
 from matweave.llm.components import smallest_reachable, with_components
 from matweave.plans.skew import lookup
 from matweave.session import Scratch, stage
 
 # A filter's members are dealt to bands of about this many, and a tile compares two bands.
 BAND_SIZE = 512
+# In a filter with fewer members, comparing them costs less than looking for a clique.
+MIN_CROWD = 16
 
 _MEMBERS_AT_ONCE = 4000
 _VECTOR_KEY = ["digest", "check"]
@@ -107,33 +113,67 @@ def _verify(tiles: pa.Array, min_cosine: float) -> np.ndarray:
     return np.hstack(found)
 
 
-def _verified(nodes: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
-    """``node``, ``n_links`` and ``root`` from every tile, for nodes with their ``filters``."""
+def _passes(nodes: DataFrame, owner: str = "node") -> DataFrame:
+    return nodes.select(owner, F.explode("filters").alias("cap"))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tiles in slices(batch["members"], _MEMBERS_AT_ONCE):
-                yield pa.record_batch(list(_verify(tiles, min_cosine)), ["node", "n_links", "root"])
 
-    passes = nodes.select("node", F.explode("filters").alias("cap"))
-    shared = scratch.stage(passes.groupBy("cap").count().where("count > 1"))
-    bands = F.ceil(F.col("count") / BAND_SIZE).alias("n_bands")
-    caps = F.collect_list(F.struct("cap", bands)).alias("caps")
-    wanted = lookup(passes, shared, ["cap"], ["node"]).groupBy("node").agg(caps)
+def _cliques(nodes: DataFrame, shared: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """The nodes that are in a ``clique``. Each can only be in that of its most crowded filter."""
+    crowded = lookup(_passes(nodes), shared.where(F.col("count") >= MIN_CROWD), ["cap"], ["node"])
+    homes = crowded.groupBy("node").agg(F.max(F.struct("count", "cap")).cap.alias("clique"))
+    return scratch.stage(proven_members(nodes.join(homes, "node"), min_cosine, scratch).drop("vector"))
+
+
+def _layouts(shared: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The bands of each filter with pairs left to compare. Its largest clique, ``inner``, has its own bands."""
+    present = _passes(cliques, "clique").groupBy("cap", "clique").count()
+    largest = present.groupBy("cap").agg(F.max(F.struct("count", "clique")).alias("largest"))
+    n_inner = F.zeroifnull("largest.count")
+    layouts = shared.join(largest, "cap", "left").select(
+        "cap",
+        F.col("largest.clique").alias("inner"),
+        F.ceil(n_inner / BAND_SIZE).alias("inner_bands"),
+        F.ceil((F.col("count") - n_inner) / BAND_SIZE).alias("outer_bands"),
+    )
+    return layouts.where("outer_bands > 0")
+
+
+def _tiles(nodes: DataFrame, cliques: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The ``members`` of each pair of a filter's bands, unless both are inner ones."""
+    caps = F.collect_list(F.struct(*layouts.columns)).alias("caps")
+    wanted = lookup(_passes(nodes), layouts, ["cap"], ["node"]).groupBy("node").agg(caps)
+    is_inner, n_inner, n_outer = F.col("clique") == F.col("inner"), F.col("inner_bands"), F.col("outer_bands")
+    # A clique acts as a filter below all others, so that no tile counts its pairs again.
+    lower = F.filter(F.array_append("caps.cap", -F.col("clique")), lambda other: other < F.col("cap"))
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
     placed = (
-        nodes.drop("filters")
-        .join(wanted, "node")
+        nodes.join(wanted, "node")
+        .join(cliques.select("node", "clique"), "node", "left")
         .select("*", F.inline("caps"))
-        .withColumn("lower", F.filter("caps.cap", lambda other: other < F.col("cap")))
-        .withColumn("band", choice(F.col("n_bands"), "node"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
+        .withColumn("lower", lower)
+        .withColumn("band", F.when(is_inner, n_outer + choice(n_inner, "node")).otherwise(choice(n_outer, "node")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     )
     tile = F.col("cap"), F.least("band", "partner").alias("low"), F.greatest("band", "partner").alias("high")
     member = F.struct(F.expr("band > partner AS is_right"), "node", "copies", "vector", "lower")
     dealt = placed.select(*tile, member.alias("member")).repartition("cap", "low", "high")
     tiles = dealt.groupBy("cap", "low", "high").agg(F.sort_array(F.collect_list("member")).alias("members"))
     has_pairs = "low = high OR (NOT members[0].is_right AND element_at(members, -1).is_right)"
-    return tiles.where(has_pairs).select("members").mapInArrow(verify, "node bigint, n_links bigint, root bigint")
+    return tiles.where(has_pairs).select("members")
+
+
+def _verified(nodes: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """``node``, ``n_links`` and ``root`` from every clique and tile, for nodes with their ``filters``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tiles in slices(batch["members"], _MEMBERS_AT_ONCE):
+                yield pa.record_batch(list(_verify(tiles, min_cosine)), ["node", "n_links", "root"])
+
+    shared = scratch.stage(_passes(nodes).groupBy("cap").count().where("count > 1"))
+    cliques = _cliques(nodes, shared, min_cosine, scratch)
+    tiles = _tiles(nodes, cliques, scratch.stage(_layouts(shared, cliques)))
+    return tiles.mapInArrow(verify, "node bigint, n_links bigint, root bigint").union(clique_links(cliques, scratch))
 
 
 def _is_usable(vector: Column) -> Column:

@@ -20,6 +20,12 @@ def found_in(spark, vectors: np.ndarray) -> list[tuple]:
     return sorted(rows_of(near_duplicate_vectors(small_frame(spark, enumerate(vectors.tolist()), SCHEMA))))
 
 
+def by_all_pairs(vectors: np.ndarray) -> list[tuple]:
+    close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    groups = components_of(range(len(vectors)), np.argwhere(close).tolist())
+    return [(n, close[n].sum() - 1, first, n == first) for n, first in groups.items()]
+
+
 def test_decoding_lists_exactly_the_directions_in_the_cap():
     rng = np.random.default_rng(1)
     code, vectors = replace(ProductCode.random(7, 150, rng), margin=0.3), unit_rows(rng.normal(size=(40, 7)))
@@ -35,9 +41,32 @@ def test_clouds_and_copies_get_exact_link_counts(spark, monkeypatch, band_size):
     centres = rng.normal(size=(100, 64))
     clouds = centres[[0] * 60 + [1] * 9 + [2]] + 0.08 * rng.normal(size=(70, 64))
     vectors = np.vstack([clouds, centres, centres[[0] * 30], 3 * centres[:5]])
-    close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
-    groups = components_of(range(len(vectors)), np.argwhere(close).tolist())
-    assert found_in(spark, vectors) == [(n, close[n].sum() - 1, first, n == first) for n, first in groups.items()]
+    assert found_in(spark, vectors) == by_all_pairs(vectors)
+
+
+def test_fringe_of_a_clique_links_with_just_the_members_that_it_is_close_to(spark, monkeypatch, either_scale):
+    monkeypatch.setattr(embedding_dedup, "BAND_SIZE", 20)
+    rng = np.random.default_rng(5)
+    centre, across = (side[0] for side in pairs_at(0.0, 1, 64, rng))
+    # Along one arc, where a cosine of 0.95 is 18.2 degrees.
+    angles = np.radians(np.repeat([0, 7, -7, 12, -12, 20], [60, 20, 20, 5, 5, 3]))[:, None]
+    arc = np.cos(angles) * centre + np.sin(angles) * across + 0.0005 * rng.normal(size=(len(angles), 64))
+    vectors = np.vstack([arc, arc[::9], 1e200 * arc[:2], 1e-200 * arc[-2:]])
+    assert found_in(spark, vectors) == by_all_pairs(vectors)
+
+
+def test_members_of_a_tight_cloud_are_linked_without_being_compared(spark, monkeypatch):
+    tiles_of, n_tiles = embedding_dedup._tiles, []
+
+    def counted(*tables):
+        n_tiles.append(tiles_of(*tables).count())
+        return tiles_of(*tables)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
+    rng = np.random.default_rng(6)
+    cloud = rng.normal(size=64) + 0.03 * rng.normal(size=(3000, 64))
+    assert found_in(spark, cloud) == [(n, 2999, 0, n == 0) for n in range(3000)]
+    assert n_tiles == [0]
 
 
 def test_pairs_just_above_the_limit_are_found_and_none_just_below(spark):
