@@ -35,6 +35,14 @@ class Element:
     def elements(self) -> list["Element"]:
         return [child for child in self.children if not isinstance(child, str)]
 
+    def kind(self) -> tuple[str, str | None]:
+        """Elements that a template repeats agree in tag and class."""
+        return self.tag, self.attributes.get("class")
+
+    def text(self) -> str:
+        """All the text of a shallow element."""
+        return "".join(child if isinstance(child, str) else child.text() for child in self.children)
+
     def subtree(self) -> list["Element"]:
         """This element and all below it, parents before their children. Any depth is fine."""
         found = [self]

@@ -1,19 +1,14 @@
-"""The main text of web pages, by composite text density (Sun, Song and Liao, SIGIR 2011).
+"""The main text of web pages, by composite text density.
 
-An element's density is its characters per tag, lowered by its share of links. Its density sum adds
-up the densities of its children, and peaks where many paragraphs stand side by side. That element
-is the core of the article. The lowest density on its path to the body is the threshold: what
-continues the article beside the path must reach it, and lists of links inside must too.
-
-Density alone cannot tell a long notice or comment from prose, so what the markup itself names as
-such is removed first. Pages are handled row by row, in time linear in their size.
+Once the page's furniture is gone, the element with the greatest density sum is the core of the
+article. The lowest density on its path to the body is the threshold: what continues the article
+beside the path must reach it, and lists of links inside must too. Pages are handled row by row, in
+time linear in their size.
 """
 
-import math
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
 
@@ -22,164 +17,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.llm.batches import as_bytes, sliced_udf
+from matweave.llm.density import Measure, measured
 from matweave.llm.dom import BLOCKS, CONTAINERS, HEADINGS, PARAGRAPHS, STRUCTURES, Element, parse
+from matweave.llm.furniture import remove_furniture
 
-# Elements that never hold article text; then the tags, roles and class or id words of page furniture.
-_NEVER_TEXT = frozenset("template svg canvas video audio object select button label dialog menu".split())
-_FURNITURE_TAGS = frozenset("nav aside header footer form".split())
-_FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar dialog alertdialog alert".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead footer copyright sidebar aside widget related recommended share sharing social
-    cookie cookies consent gdpr notice popup modal newsletter subscribe signup login
-    comment comments reply replies respond discussion
-    """.split()
-)
-# A class such as has-comments, tag-social or post-header describes an article and names no furniture.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|(?:post|entry|article)[-_]+header)")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\t-\r]\s*| \s+", re.ASCII)
 # More text than a byline and a summary, and how much a density sum counts for standing at the title.
 _ARTICLE_CHARS, _TITLE_BONUS = 400, 6
 
 
-@dataclass(slots=True)
-class Measure:
-    """What lies below an element."""
-
-    chars: int = 0
-    tags: int = 0
-    link_chars: int = 0
-    links: int = 0
-    has_title: bool = False
-    has_main: bool = False
-    density: float = 0.0
-    density_sum: float = 0.0
-
-    @property
-    def plain_chars(self) -> int:
-        return self.chars - self.link_chars
-
-    def add(self, part: "Measure") -> None:
-        self.chars += part.chars
-        self.tags += part.tags + 1
-        self.link_chars += part.link_chars
-        self.links += part.links
-        self.has_title |= part.has_title
-        self.has_main |= part.has_main
-
-
-def composite_density(own: Measure, body: Measure) -> float:
-    """Characters per tag, times a logarithm that is large for plain text and zero for nothing but links."""
-    if not own.chars:
-        return 0.0
-    tags, plain_chars = max(own.tags, 1), max(own.plain_chars, 1)
-    linkedness = own.chars / plain_chars * own.link_chars + max(body.link_chars, 1) / body.chars * own.chars
-    plainness = own.chars / max(own.link_chars, 1) * tags / max(own.links, 1)
-    return own.chars / tags * math.log(max(plainness, 1), math.log(linkedness + math.e))
-
-
-def _counted(elements: list[Element]) -> dict[Element, Measure]:
-    measures = {}
-    for element in reversed(elements):
-        is_main = "main" in (element.tag, element.attributes.get("role"))
-        own = measures[element] = Measure(has_title=element.tag == "h1", has_main=is_main)
-        for child in element.children:
-            if isinstance(child, str):
-                own.chars += len(child.strip())
-            else:
-                own.add(measures[child])
-        own.has_main |= element.tag == "article" and own.has_title
-        if element.tag == "a" and "href" in element.attributes:
-            own.link_chars, own.links = own.chars, own.links + 1
-    return measures
-
-
-def _measured(body: Element) -> dict[Element, Measure]:
-    """Counts, densities and density sums. Text that stands loose between blocks counts as one more child."""
-    measures = _counted(body.subtree())
-    for element, own in measures.items():
-        own.density = composite_density(own, measures[body])
-        loose = Measure(own.chars, own.tags, own.link_chars, own.links)
-        for child in (measures[child] for child in element.elements() if child.tag in BLOCKS):
-            own.density_sum += child.density
-            loose.chars, loose.tags = loose.chars - child.chars, loose.tags - child.tags - 1
-            loose.link_chars, loose.links = loose.link_chars - child.link_chars, loose.links - child.links
-        own.density_sum += composite_density(loose, measures[body])
-    return measures
-
-
-def _furniture_names(element: Element) -> set[str]:
-    """The reasons that an element's own markup gives to take it for page furniture."""
-    attributes = element.attributes
-    found = {element.tag} & _FURNITURE_TAGS
-    if attributes and element.tag not in HEADINGS:
-        names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-        found |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        found |= {attributes.get("role")} & _FURNITURE_ROLES
-    return found
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    return (
-        element.tag in _NEVER_TEXT
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    )
-
-
-def _remove_furniture(body: Element) -> None:
-    """Wrappers of the whole page and the header of an article itself stay, whatever they are called."""
-    measures = _counted(body.subtree())
-    pending = [(body, False)]
-    while pending:
-        element, in_article = pending.pop()
-        unwanted = set()
-        for child in element.elements():
-            own, names = measures[child], _furniture_names(child)
-            share = own.plain_chars / max(measures[body].plain_chars, 1)
-            wraps_page = own.has_main or (own.has_title and share > 0.5) or (names == {"form"} and share > 0.9)
-            heads_article = names == {"header"} and in_article
-            if _is_hidden(child) or (names and not wraps_page and not heads_article):
-                unwanted.add(child)
-            elif child.tag not in ("pre", "code"):
-                pending.append((child, in_article or child.tag in ("article", "main")))
-        if unwanted:
-            element.children = [_gap(child) if child in unwanted else child for child in element.children]
-
-
-def _gap(removed: Element) -> Element | str:
-    """What a removed element leaves behind: the text before and after a block must stay apart."""
-    return Element("hr", {}, removed.parent) if removed.tag in BLOCKS else ""
-
-
 def _continues(sibling: Element, part: Element, measures: dict[Element, Measure], threshold: float) -> bool:
     """Whether an element beside a part of the article is another such part, its title or running text."""
     own = measures[sibling]
     is_dense = own.density >= threshold or (not own.links and part.parent.tag != "body")
-    if (sibling.tag, sibling.attributes.get("class")) == (part.tag, part.attributes.get("class")):
-        if is_dense and ("class" in part.attributes or part.tag in ("section", "td")):
-            return True
+    if sibling.kind() == part.kind() and is_dense and ("class" in part.attributes or part.tag in ("section", "td")):
+        return True
     # A part that has its title is the whole article, apart from others just like it.
     is_text = is_dense and sibling.tag in PARAGRAPHS | STRUCTURES
     return not measures[part].has_title and (is_text or (own.has_title and own.link_chars < own.plain_chars))
 
 
-def _around_title(measures: dict[Element, Measure]) -> Element | None:
-    """The innermost element around the longest title that is an article or has the text of one."""
-    titles = (element for element in measures if element.tag == "h1")
-    if title := max(titles, key=lambda element: measures[element].plain_chars, default=None):
-        enough = measures[title].chars + _ARTICLE_CHARS
-        around = (e for e in title.path_to_root() if e.tag == "article" or measures[e].plain_chars > enough)
-        return next((element for element in around if element.tag in CONTAINERS), None)
-    return None
+def _around_titles(measures: dict[Element, Measure]) -> list[Element]:
+    """The innermost containers that hold a title, and are an article or have the text of one."""
+    title_chars = max((own.chars for element, own in measures.items() if element.tag == "h1"), default=0)
+    innermost, above = [], set()
+    for element, own in measures.items():
+        has_text = element.tag == "article" or own.plain_chars > title_chars + _ARTICLE_CHARS
+        if element in above:
+            above.add(element.parent)
+        elif own.has_title and has_text and element.tag in CONTAINERS:
+            innermost.append(element)
+            above.add(element.parent)
+    return innermost[::-1]
 
 
 def _core(measures: dict[Element, Measure]) -> Element:
@@ -188,10 +57,11 @@ def _core(measures: dict[Element, Measure]) -> Element:
     def densest(elements: Iterable[Element]) -> Element:
         return max((e for e in elements if e.tag in CONTAINERS), key=lambda e: measures[e].density_sum)
 
-    core = densest(measures)
-    if scope := _around_title(measures):
-        titled = densest(scope.subtree())
-        if scope.tag == "article" or _TITLE_BONUS * measures[titled].density_sum >= measures[core].density_sum:
+    core = densest(reversed(measures))
+    if scopes := _around_titles(measures):
+        titled = densest(element for scope in scopes for element in scope.subtree())
+        is_sole_article = [scope.tag for scope in scopes] == ["article"]
+        if is_sole_article or _TITLE_BONUS * measures[titled].density_sum >= measures[core].density_sum:
             core = titled
     # Around a short article, a wrapper can win by its notices. It has no running text of its own.
     while not any(child.tag in PARAGRAPHS for child in core.elements()) and core.elements():
@@ -214,8 +84,16 @@ def _article_parts(measures: dict[Element, Measure]) -> tuple[list[Element], flo
     for part in takewhile(lambda element: not measures[element].has_main, path[:-1]):
         siblings = part.parent.elements()
         continues = partial(_continues, part=part, measures=measures, threshold=threshold)
-        parts.extendleft(filter(continues, reversed(siblings[: siblings.index(part)])))
-        parts.extend(filter(continues, siblings[siblings.index(part) + 1 :]))
+        before, after = reversed(siblings[: siblings.index(part)]), siblings[siblings.index(part) + 1 :]
+        if any(first.tag in HEADINGS for first in parts[0].elements()[:1]):
+            # The article has a heading, so a title beyond a menu is that of the site.
+            before = takewhile(lambda other: not _is_link_box(other, measures[other], threshold), before)
+        parts.extendleft(filter(continues, before))
+        # What follows the wrapper of a page's columns is its footer.
+        if part is path[0] or part.parent.tag != "body":
+            parts.extend(filter(continues, after))
+        else:
+            parts.extend(other for other in after if other.kind() == part.kind() and continues(other))
     return list(parts), threshold
 
 
@@ -249,8 +127,8 @@ def _blocks(parts: list[Element], measures: dict[Element, Measure], threshold: f
 def main_text(html: str) -> str:
     """The article of one page: its blocks, each on one line, joined by blank lines."""
     body = parse(html)
-    _remove_furniture(body)
-    measures = _measured(body)
+    remove_furniture(body)
+    measures = measured(body)
     parts, threshold = _article_parts(measures)
     return "\n\n".join(filter(None, _blocks(parts, measures, threshold)))
 

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matweave.llm import queries
-from matweave.llm.html_text import Measure, composite_density, extract_main_text, main_text
+from matweave.llm.density import Measure, composite_density
+from matweave.llm.html_text import extract_main_text, main_text
 from matweave.llm.tables import SCHEMAS
 from matweave.session import small_frame
 from tests.llm.corpus import in_any_order, prose, sample, with_clashing_columns, words
@@ -20,6 +21,9 @@ TITLE, *PARAGRAPHS = "<h1>A title</h1>", *(f"<p>{block}</p>" for block in BLOCKS
 BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 CHATTER = f"<p>{prose(4, 150)}</p>" * 3
+THREAD = "".join(f"<div><b>Kim</b> <time>3 May</time><p>{prose(n, 70)}</p></div>" for n in range(10, 16))
+SUBTITLE, OPENING, REST = "<h2>A title</h2>", PARAGRAPHS[0], "".join(PARAGRAPHS[1:])
+TEASER = f'<article><h1>Another, much longer title</h1><p>{prose(8, 15)}</p><a href="/x">More</a></article>'
 SCRAPS = [*"<>/&#;=\"' ![-x1", "<a href=", "<p>", "</p>", "<td>", "<article>", "<h1>", "<nav>"]
 
 LAYOUTS = {
@@ -42,6 +46,20 @@ LAYOUTS = {
     "furniture inside": f"""<article>{TITLE}{PARAGRAPHS[0]}<div class="ad-slot">Buy</div><script>a("</p>")</script>
         {"".join(PARAGRAPHS[1:])}<form><p>Sign up<input></form><p hidden>x</p><div>{LINKS}</div>
         <div><a href="/shop">Buy now</a></div></article>""",
+    "comments below a heading": f"<div>{TITLE}{BODY}<h3>3 Comments</h3>{CHATTER}</div>",
+    "comments in a box": f"<article>{TITLE}{BODY}<section><h2>Kommentare</h2><div>{CHATTER}</div></section></article>",
+    "signed comments": f"<article>{TITLE}{BODY}<div>{THREAD}</div></article>",
+    "comments as articles": f"<article>{TITLE}{BODY}{THREAD.replace('div', 'article')}</article>",
+    "comments in microdata": f'<article>{TITLE}{BODY}<div itemprop="comment">{CHATTER}</div></article>',
+    "labelled advert": f"<article>{TITLE}{OPENING}<div><i>Advertisement</i><p>Buy soap</p></div>{REST}</article>",
+    "further links": f"<article>{TITLE}{BODY}<h3>Related articles</h3>{LINKS}</article>",
+    "title of the site": f"<div><h1>Site</h1><p>All the news</p></div><div>{LINKS}</div><div>{SUBTITLE}{BODY}</div>",
+    "no main title": f"<div>{LINKS}</div><div><div>{SUBTITLE}{BODY}</div><div>{THREAD}</div></div><p>All ours</p>",
+    "teasers with titles": f"<div>{TITLE}{BODY}</div><div>{TEASER * 4}</div>",
+    "wrapper named for its columns": f'<div class="content-sidebar-wrap"><div>{SUBTITLE}{BODY}</div></div>',
+    "misleading classes": f'<div class="ad-free">{TITLE}<div class="article-body share-ready">{BODY}</div></div>',
+    "section named for its topic": f'<article>{TITLE}{OPENING}<section id="social-history">{REST}</section></article>',
+    "header in a division": f"<header>{LINKS}</header><div><header>{TITLE}</header>{BODY}</div>",
     "all in a form": f"<form><div class='menu'>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "no end tags": f"<title>Tab</title><DIV>{TITLE}{BODY.replace('</p>', '').replace('<p>', '<P><b>')}",
 }
@@ -77,9 +95,26 @@ def test_text_of_blocks(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<h2>Comments</h2><p>A hash sign starts one.</p>",
+        "<h2>2. Comments</h2><p>A hash sign starts one.</p>",
+        "<h2>Related work</h2><ul><li>Others tried it.</li></ul>",
+        "<section><h2>Advertisement</h2><p>It pays for most papers.</p></section>",
+        "<div><time>1990</time><p>Founded.</p></div><div><time>1995</time><p>Sold.</p></div>",
+        "<div><b>Q</b><p>Why?</p></div><div><b>A</b><p>Because.</p></div>",
+    ],
+)
+def test_article_text_that_resembles_furniture_stays(part):
+    texts = [text for text in re.split(r"<[^>]*>", part) if text]
+    assert main_text(f"<article>{TITLE}{BODY}{part}</article>").split("\n\n") == BLOCKS + texts
+
+
 def test_deep_and_long_pages_lose_nothing():
     assert main_text("<div><span>" * 20_000 + "deep") == "deep"
     assert main_text("<p>word" * 50_000).count("word") == 50_000
+    assert main_text("<h2>Comments</h2><p>word" * 10_000).count("word") == 10_000
 
 
 @settings(max_examples=300, deadline=None)
