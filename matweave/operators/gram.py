@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from matweave.functions.draws import uniform
 from matweave.operators.cells import COORDINATES, canonical, canonical_with_counts, transpose
 from matweave.operators.operands import Operands
-from matweave.operators.product import multiply
+from matweave.operators.product import mirrored, upper_half
 from matweave.plans.skew import lookup
-from matweave.session import stage
+from matweave.session import Scratch, stage
 
 
 def _gram(cells: DataFrame) -> DataFrame:
-    """transpose(X) * X of a canonical X."""
-    return multiply(transpose(cells), cells, is_canonical=True)
+    """The upper triangle of transpose(X) * X, for a canonical X."""
+    return upper_half(transpose(cells))
 
 
 def upper_gram(cells: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def upper_gram(cells: DataFrame) -> DataFrame:
 
 
 def _outer_square(vector: DataFrame) -> DataFrame:
-    """v * transpose(v) for a vector given as ``col_idx`` and ``val``."""
+    """The upper triangle of v * transpose(v), for a vector given as ``col_idx`` and ``val``."""
     return _gram(vector.withColumn("row_idx", F.lit(0).cast("long")))
 
 
@@ -54,7 +54,7 @@ def scatter(cells: DataFrame, shape: tuple[int, int]) -> Scatter:
     shifted = shifted.selectExpr("row_idx", "col_idx", "val - shift AS val")
     sums = stage(shifted.groupBy("col_idx").agg(F.sum("val").alias("val")))
     correction = _outer_square(sums).withColumn("val", -F.col("val") / n)
-    upper = canonical(_gram(shifted).unionByName(correction).where("row_idx <= col_idx"))
+    upper = canonical(_gram(shifted).unionByName(correction))
     return Scatter(columns.drop("shift"), upper)
 
 
@@ -63,9 +63,10 @@ def covariance(cells: DataFrame) -> DataFrame:
 
     The rows are those with a stored cell, and absent cells count as 0.
     """
-    cells = stage(canonical(cells))
-    n, n_cols = used_shape(cells)
-    pairs = upper = stage(scatter(cells, (n, n_cols)).upper)
+    with Scratch(cells.sparkSession) as scratch:
+        cells = scratch.stage(canonical(cells))
+        n, n_cols = used_shape(cells)
+        pairs = upper = stage(scatter(cells, (n, n_cols)).upper)
     spreads = upper.where("row_idx = col_idx AND val > 0").select("col_idx", F.sqrt("val"))
     for axis, name in (("row_idx", "spread_a"), ("col_idx", "spread_b")):
         pairs = lookup(pairs, spreads.toDF(axis, name), [axis], COORDINATES, "left", n_cols)
@@ -77,22 +78,28 @@ def covariance(cells: DataFrame) -> DataFrame:
     )
 
 
-def sampled_gram(cells: DataFrame, n_rows: int, seed: int = 0) -> DataFrame:
-    """An unbiased estimate of transpose(X) * X, for all pairs of columns, from ``n_rows`` rows.
-
-    Rows are drawn by priority sampling on their squared norms (Duffield, Lund and Thorup, 2007).
-    The estimate is exact if the matrix has no more nonzero rows than that.
-    """
-    cells = stage(canonical(cells))
+def _priority_sample(cells: DataFrame, n_rows: int, seed: int, scratch: Scratch) -> DataFrame:
+    """At most ``n_rows`` rows of a canonical matrix, each scaled up by its chance to be drawn."""
     weights = cells.groupBy("row_idx").agg(F.expr("sum(val * val) AS weight")).where("weight > 0")
     ranked = weights.withColumn("priority", F.col("weight") / uniform(F.lit(seed), "row_idx"))
-    leaders = stage(ranked.orderBy(F.desc("priority"), "row_idx").limit(n_rows + 1))
+    leaders = scratch.stage(ranked.orderBy(F.desc("priority"), "row_idx").limit(n_rows + 1))
     n_leaders, lowest = leaders.agg(F.count("*"), F.min("priority")).first()
     cut = lowest if n_leaders > n_rows else 0.0
 
     chosen = leaders.where(F.col("priority") > cut)
     drawn = lookup(cells, chosen, ["row_idx"], ["col_idx"], n_records=n_rows)
     boost = F.sqrt(F.greatest(F.lit(1.0), cut / F.col("weight")))
-    sample = stage(drawn.select(*COORDINATES, (F.col("val") * boost).alias("val")))
-    zeros = _outer_square(cells.select("col_idx", F.lit(0.0).alias("val")).distinct())
-    return canonical(_gram(sample).unionByName(zeros))
+    return drawn.select(*COORDINATES, (F.col("val") * boost).alias("val"))
+
+
+def sampled_gram(cells: DataFrame, n_rows: int, seed: int = 0) -> DataFrame:
+    """An unbiased estimate of transpose(X) * X, for all pairs of columns, from ``n_rows`` rows.
+
+    Rows are drawn by priority sampling on their squared norms (Duffield, Lund and Thorup, 2007).
+    The estimate is exact if the matrix has no more nonzero rows than that.
+    """
+    with Scratch(cells.sparkSession) as scratch:
+        cells = scratch.stage(canonical(cells))
+        sample = stage(_priority_sample(cells, n_rows, seed, scratch))
+        zeros = stage(cells.select("col_idx", F.lit(0.0).alias("val")).distinct())
+    return mirrored(canonical(_gram(sample).unionByName(_outer_square(zeros))))

@@ -142,13 +142,20 @@ def multiply(left: DataFrame, right: DataFrame, method: str = "auto", **options)
     return plan_product(left, right, method, **options).cells
 
 
-def times_own_transpose(cells: DataFrame) -> DataFrame:
-    """X * transpose(X). X is read and summed once, and only the upper half is computed and then mirrored."""
-    cells = stage(canonical(cells))
+def upper_half(cells: DataFrame) -> DataFrame:
+    """X * transpose(X) on and above the diagonal, for a canonical X. Tiles below it are never formed."""
     operands = Operands(cells, transpose(cells), is_canonical=True)
     if operands.suits_tiles:
-        upper = TiledProduct(operands, upper_tiles=True).cells().where("row_idx <= col_idx")
-    else:
-        upper = canonical(operands.terms().where("row_idx <= col_idx"))
+        return TiledProduct(operands, upper_tiles=True).cells().where("row_idx <= col_idx")
+    return canonical(operands.terms().where("row_idx <= col_idx"))
+
+
+def mirrored(upper: DataFrame) -> DataFrame:
+    """The symmetric matrix with this upper triangle, which is read once."""
     both = upper.selectExpr("stack(2, row_idx, col_idx, false, col_idx, row_idx, true) AS (i, j, is_mirror)", "val")
     return both.where("NOT is_mirror OR i != j").select("i", "j", "val").toDF(*CELL_COLUMNS)
+
+
+def times_own_transpose(cells: DataFrame) -> DataFrame:
+    """X * transpose(X). X is read and summed once, and only the upper half is computed and then mirrored."""
+    return mirrored(upper_half(stage(canonical(cells))))
