@@ -6,8 +6,9 @@ language's reference by Jensen-Shannon distance. Symbol runs, shouting and numbe
 first, and keyword lists and menus the second.
 
 References are learned from the corpus itself, in ways that junk cannot easily move. Copies count
-once, the character reference is a median, and the word reference is the mean over the documents
-whose characters pass. Only DataFrame functions are used, and no text is shuffled to judge it.
+once, the character reference is a median, and the common words and their mean shares come from the
+documents that pass all other rules. Only DataFrame functions are used. Texts are shuffled only if
+the keys of the copied and failed ones are too many to broadcast.
 """
 
 import math
@@ -86,13 +87,13 @@ def _character_counts(text: Column, words: Column) -> Column:
     )
 
 
-def _word_counts(words: Column, common: Column, rules: QualityRules) -> Column:
-    """How many words fall in each bin of the ranked ``common`` words, and last how many in none.
+def _common_counts(text: Column, common: Column, rules: QualityRules) -> Column:
+    """How many words fall in each bin of the ranked ``common`` words.
 
     A pattern finds them at half the cost of a lambda per word. They are letters and need no escaping.
     """
-    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    pattern = F.concat(F.lit(" ("), F.array_join(common, "|"), F.lit(")(?= )"))
+    spaced = F.concat(F.lit(" "), text, F.lit(" "))
+    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(r")(?=\s)"))
 
     def per_word(hits: Column) -> Column:
         return F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
@@ -100,7 +101,7 @@ def _word_counts(words: Column, common: Column, rules: QualityRules) -> Column:
     def per_bin(counts: Column) -> Column:
         width = rules.words_per_bin
         bins = (_sum(F.slice(counts, 1 + at * width, width)) for at in range(rules.n_word_bins))
-        return F.array(*bins, F.size(words) - _sum(counts)).cast("array<int>")
+        return F.array(*bins).cast("array<int>")
 
     return F.when(common.isNotNull(), _let(_let(F.regexp_extract_all(spaced, pattern, 1), per_word), per_bin))
 
@@ -150,11 +151,18 @@ def _per_language(rows: DataFrame, table: DataFrame, width: int) -> DataFrame:
     return lookup(rows, table, ["language"], ROW_KEY, "left", table.count() * width)
 
 
+def _weighted(texts: DataFrame, profiles: DataFrame, trusted: Column) -> DataFrame:
+    """The trusted texts with a ``weight``. The weights of a text's copies in one language add up to 1."""
+    keys = ["language", "text_key"]
+    weights = profiles.groupBy(*keys).agg((F.bool_and(trusted).cast("int") / F.count("*")).alias("weight"))
+    exceptions = stage(weights.where("weight < 1"))
+    return lookup(texts, exceptions, keys, ["id_key"], "left").fillna(1.0, "weight").where("weight > 0")
+
+
 def _common_words(texts: DataFrame, n_words: int) -> DataFrame:
-    """Per language, the plain words that the most documents use, most used first."""
-    known = texts.where("language.lang IS NOT NULL")
-    used = known.select("language", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    counts = used.groupBy("language", "word").count()
+    """Per language, the plain words that the most distinct texts use, most used first."""
+    used = texts.select("language", "weight", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
+    counts = used.groupBy("language", "word").agg(F.rint(F.sum("weight")).alias("count"))
     # Tied to the count, the pattern is tried on distinct words rather than pushed down to every word.
     plain = counts.where(F.col("count") * F.col("word").rlike(_PLAIN_WORD).cast("int") > 1)
     # Spark cuts each partition to its own top words before it gathers those of a language.
@@ -163,11 +171,9 @@ def _common_words(texts: DataFrame, n_words: int) -> DataFrame:
     return top.groupBy("language").agg(F.expr("sort_array(collect_list(struct(rank, word))).word AS common"))
 
 
-def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """The base counts and both histograms of every row."""
-    language = F.struct("lang").alias("language")
-    texts = docs.select("doc_id", *named(row_key()), language, text_or_empty().alias("text"))
-    text, common = F.col("text"), F.col("common")
+def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The base counts and the character histogram of every row."""
+    text = F.col("text")
 
     def measure(words: Column) -> Column:
         return F.struct(
@@ -176,15 +182,12 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
             _n_repeated_lines(text).cast("bigint").alias("n_dup_lines"),
             _n_repeated_words(words).cast("bigint").alias("n_repeat_words"),
             _character_counts(text, words).alias("character_counts"),
-            _word_counts(words, common, rules).alias("word_counts"),
         )
 
     def n_of(name: str) -> Column:
         return F.col("character_counts")[CHARACTER_BINS.index(name)].cast("bigint")
 
-    n_common = rules.n_word_bins * rules.words_per_bin
-    known = _per_language(texts, _common_words(texts, n_common), n_common)
-    measured = known.select("doc_id", *ROW_KEY, "language", F.inline(F.transform(F.array(words_of(text)), measure)))
+    measured = texts.select("doc_id", *ROW_KEY, "language", F.inline(F.transform(F.array(words_of(text)), measure)))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return measured.withColumns(
         {
@@ -195,6 +198,17 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _with_word_counts(profiles: DataFrame, texts: DataFrame, trusted: Column, rules: QualityRules) -> DataFrame:
+    """Add the histogram over the common words of the trusted texts. Its last bin holds all other words."""
+    known, n_common = texts.where("language.lang IS NOT NULL"), rules.n_word_bins * rules.words_per_bin
+    common = _common_words(_weighted(known, profiles, trusted), n_common)
+    keys, counts = [*ROW_KEY, "language"], _common_counts(F.col("text"), F.col("common"), rules)
+    counted = stage(_per_language(known, common, n_common).select(*keys, counts.alias("word_counts")).distinct())
+    n_others = (F.col("n_words") - _sum("word_counts")).cast("int")
+    joined = profiles.join(counted.hint("merge"), keys, "left")
+    return joined.withColumn("word_counts", F.array_append("word_counts", n_others))
+
+
 @dataclass(frozen=True)
 class _Comparison:
     """One histogram's test. It reads ``<name>_counts`` and adds ``<name>_distance`` and ``<name>_failed``."""
@@ -204,8 +218,6 @@ class _Comparison:
     typical: Callable[[Column], Column]
     max_distance: float
     min_items: int
-    # Whether only a histogram with too much in its last bin can fail.
-    is_one_sided: bool = False
 
     def apply(self, profiles: DataFrame, trusted: Column, rules: QualityRules) -> DataFrame:
         n_items = F.col(f"n_{self.name}s")
@@ -219,8 +231,6 @@ class _Comparison:
         distance = F.col(f"{self.name}_distance")
         by_chance = F.try_divide(F.lit((self.n_bins - 1) / (8 * math.log(2))), n_items)
         strays = distance > F.sqrt(self.max_distance**2 + rules.chance_allowance * by_chance)
-        if self.is_one_sided:
-            strays &= F.element_at(shares, -1) > F.element_at("reference", -1)
         return (
             _per_language(profiles, references, self.n_bins)
             .withColumn(f"{self.name}_distance", jensen_shannon_distance(shares, F.col("reference")))
@@ -237,12 +247,12 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     characters = _Comparison(
         "character", len(CHARACTER_BINS), median, rules.max_character_distance, rules.min_characters_to_judge
     )
-    # A much copied text makes its own words common, so only a lack of common words counts against one.
-    words = _Comparison(
-        "word", rules.n_word_bins + 1, F.avg, rules.max_word_distance, rules.min_words_to_judge, is_one_sided=True
-    )
-    judged = characters.apply(stage(_profiles(docs, rules)), F.expr("NOT base_failed"), rules)
-    judged = words.apply(judged, F.expr("NOT (base_failed OR character_failed)"), rules)
+    words = _Comparison("word", rules.n_word_bins + 1, F.avg, rules.max_word_distance, rules.min_words_to_judge)
+    language = F.struct("lang").alias("language")
+    texts = docs.select("doc_id", *named(row_key()), language, text_or_empty().alias("text"))
+    judged = characters.apply(stage(_profiles(texts, rules)), F.expr("NOT base_failed"), rules)
+    trusted = F.expr("NOT (base_failed OR character_failed)")
+    judged = words.apply(_with_word_counts(judged, texts, trusted, rules), trusted, rules)
     return judged.withColumn("kept", F.expr("NOT (base_failed OR character_failed OR word_failed)"))
 
 

@@ -61,6 +61,33 @@ def test_clean_text_is_kept_however_often_it_was_copied(spark):
     assert all(row.kept for row in quality_report(documents(spark, texts)).collect())
 
 
+@pytest.mark.parametrize("n_keywords", [30, 80], ids=["short text", "keyword list"])
+def test_copies_in_a_third_of_the_rows_change_no_other_result(spark, either_scale, n_keywords):
+    # A made-up keyword list. Half of its copies repeat one id too.
+    keywords = " ".join([word for word in words(prose(4, 200)) if len(word) > 4][:n_keywords])
+    texts = [prose(seed, 60 + seed) for seed in range(100, 140)] + JUNK + [keywords]
+    ids = [*range(56), *[56] * 12]
+    alone = sorted(quality_report(documents(spark, texts)).collect())
+    copied = sorted(quality_report(documents(spark, texts + [keywords] * 23, ids=ids)).collect())
+    assert [row.doc_id for row in copied] == ids
+    assert [row.doc_id for row in copied if row.kept] == [row.doc_id for row in alone if row.kept] == list(range(40))
+    assert [row.word_distance for row in copied[:45]] == pytest.approx([row.word_distance for row in alone])
+
+
+def test_failed_texts_choose_no_common_words(spark):
+    # Made-up menus, all different and all too short.
+    menu = " ".join(words(JUNK[3][::-1])[:30])
+    texts = [prose(seed, 200) for seed in range(100, 120)] + [JUNK[3]] + [f"{menu} {n}" for n in range(30)]
+    assert sorted(row.doc_id for row in drop_low_quality(documents(spark, texts)).collect()) == list(range(20))
+
+
+def test_text_of_nothing_but_common_words_fails(spark):
+    # Made-up filler: prose without any of its own words.
+    filler = " ".join(word for word in words(prose(5, 300)) if len(word) <= 4)
+    report = quality_report(documents(spark, [prose(seed, 200) for seed in range(100, 120)] + [filler])).collect()
+    assert [(row.doc_id, row.base_failed) for row in report if not row.kept] == [(20, False)]
+
+
 def test_prose_without_a_language_is_not_held_to_the_words_of_another(spark):
     texts = [prose(seed, 400) for seed in range(20)] + [prose(20, 400)[::-1].replace("a", "ä")]
     docs = documents(spark, [*texts, JUNK[0]]).withColumn("lang", F.lit(None).cast("string"))
