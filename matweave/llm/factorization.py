@@ -4,31 +4,46 @@ The log odds are ``bias + sum_i w_i x_i + sum_{i<j} <v_i, v_j> x_i x_j``. Becaus
 is the product of two short vectors, all pairs together cost time linear in the features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle
 
 import numpy as np
 
+from matweave.llm.batches import owners
+
 # With fewer batches none can be spared to compare penalties.
 MIN_BATCHES = 5
 
 _LEARNING_RATE, _MOMENTUM, _SMOOTHING = 0.1, 0.9, 0.99
+# A step moves its features in pieces that fit a processor's cache. Threads share out a batch of several pieces.
+_FEATURES_AT_ONCE, _THREADS = 12_000, 4
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A batch of sparse rows, with labels from 0 to 1."""
+    """A batch of sparse rows, with labels from 0 to 1.
+
+    ``features`` are the distinct ones of the batch. Row after row, each value has a position in them.
+    """
 
-    rows: np.ndarray
     features: np.ndarray
+    lengths: np.ndarray
+    positions: np.ndarray
     values: np.ndarray
     labels: np.ndarray
 
-    def dense(self, n_features: int) -> np.ndarray:
-        matrix = np.zeros((len(self.labels), n_features), np.float32)
-        matrix[self.rows, self.features] = self.values
-        return matrix
+    @classmethod
+    def of(cls, lengths: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray) -> "Examples":
+        distinct, positions = np.unique(features, return_inverse=True)
+        return cls(distinct, lengths, positions.astype(np.int32), values, labels)
+
+    def row_sums(self, parts: np.ndarray) -> np.ndarray:
+        sums, is_used = np.zeros(len(self.labels), parts.dtype), self.lengths > 0
+        sums[is_used] = np.add.reduceat(parts, (self.lengths.cumsum() - self.lengths)[is_used])
+        return sums
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -50,19 +65,40 @@ class FactorizationMachine:
         return _logistic(log_odds)
 
     def log_losses(self, batch: Examples) -> np.ndarray:
-        chances = self.probabilities(batch.rows, batch.features, batch.values, len(batch.labels))
+        features = batch.features[batch.positions]
+        chances = self.probabilities(owners(batch.lengths), features, batch.values, len(batch.labels))
         # Labels are sometimes wrong, and a few confident misses must not decide a comparison.
         chances = chances.clip(0.01, 0.99)
         return -batch.labels * np.log(chances) - (1 - batch.labels) * np.log1p(-chances)
 
-    def gradients(self, batch: Examples) -> list[np.ndarray]:
-        """Of the batch's mean log loss, by bias, weights and factors."""
-        x = batch.dense(len(self.weights))
-        squares, sums = x * x, x @ self.factors
-        pairs = ((sums**2).sum(axis=1) - squares @ (self.factors**2).sum(axis=1)) / 2
-        errors = (_logistic(self.bias + x @ self.weights + pairs) - batch.labels) / len(x)
-        by_factor = x.T @ (errors[:, None] * sums) - (errors @ squares)[:, None] * self.factors
-        return [errors.sum(keepdims=True), errors @ x, by_factor]
+    def gradients(self, batch: Examples, each: Callable = map) -> list[np.ndarray]:
+        """Of the batch's mean log loss, by the bias and by the weights and factors of the batch's features."""
+        at, x = batch.positions.astype(np.intp), batch.values
+        weights, factors = self.weights[batch.features], self.factors.take(batch.features, axis=0)
+
+        def per_feature(of_row: np.ndarray, values: np.ndarray) -> np.ndarray:
+            totals = np.zeros(len(weights), values.dtype)
+            np.add.at(totals, at, of_row.repeat(batch.lengths) * values)
+            return totals
+
+        squares, norms = x * x, np.einsum("ij,ij->i", factors, factors)
+        sums = np.array(list(each(lambda factor: batch.row_sums(factor.take(at) * x), factors.T)))
+        pairs = ((sums**2).sum(axis=0) - batch.row_sums(norms.take(at) * squares)) / 2
+        log_odds = self.bias + batch.row_sums(weights.take(at) * x) + pairs
+        errors = (_logistic(log_odds) - batch.labels) / len(batch.labels)
+        by_factor = np.array(list(each(lambda own: per_feature(errors * own, x), sums))).T
+        by_factor -= per_feature(errors, squares)[:, None] * factors
+        return [errors.sum(keepdims=True), per_feature(errors, x), by_factor]
+
+
+def _adam_step(state: Sequence[np.ndarray], at: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Move the rows ``at`` of a table of parameters, and of the running means of their gradients and its squares."""
+    values, mean, square = (table.take(at, axis=0) for table in state)
+    mean += (1 - _MOMENTUM) * (gradient - mean)
+    square += (1 - _SMOOTHING) * (gradient**2 + 1e-12 - square)
+    values -= rate * mean / np.sqrt(square)
+    for table, rows in zip(state, (values, mean, square), strict=True):
+        table[at] = rows
 
 
 @dataclass(frozen=True)
@@ -70,7 +106,8 @@ class Fitting:
     """Adam over ``steps`` batches, with penalties on the absolute weights and the squared factors.
 
     Penalties are divided by the square root of the number of examples, as the noise is that they
-    have to outweigh. ``factor_penalties`` lists candidates, strongest first.
+    have to outweigh. ``factor_penalties`` lists candidates, strongest first. A step reads and moves
+    only the features of its batch, and a feature that no example has stays at zero.
     """
 
     rank: int = 8
@@ -80,21 +117,33 @@ class Fitting:
     seed: int = 42
 
     def _descend(self, batches: Sequence[Examples], n_features: int, factor_penalty: float):
-        factors = np.random.default_rng(self.seed).normal(0, 0.03, (n_features, self.rank))
-        parameters = [values.astype(np.float32) for values in (np.zeros(1), np.zeros(n_features), factors)]
+        n_uses = np.zeros(n_features, np.float32)
+        for batch in batches:
+            n_uses[batch.features] += 1
+        factors = np.zeros((n_features, self.rank), np.float32)
+        factors[n_uses > 0] = np.random.default_rng(self.seed).normal(0, 0.03, (np.count_nonzero(n_uses), self.rank))
+        parameters = [np.zeros(1, np.float32), np.zeros(n_features, np.float32), factors]
         model = FactorizationMachine(*parameters)
-        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+        of_bias, of_weights, of_factors = ((table, *np.zeros((2, *table.shape), np.float32)) for table in parameters)
         root = sum(len(batch.labels) for batch in batches) ** 0.5
-        for step, batch in zip(range(1, self.steps + 1), cycle(batches), strict=False):
-            gradients = model.gradients(batch)
-            gradients[1] += self.weight_penalty / root * np.sign(model.weights)
-            gradients[2] += factor_penalty / root * model.factors
-            rate = _LEARNING_RATE * (1 - step / self.steps)
-            rate *= (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
-            for values, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
-                mean += (1 - _MOMENTUM) * (gradient - mean)
-                square += (1 - _SMOOTHING) * (gradient**2 + 1e-12 - square)
-                values -= rate * mean / np.sqrt(square)
+
+        def move(features: np.ndarray, by_weight: np.ndarray, by_factor: np.ndarray, rate: float) -> None:
+            at = features.astype(np.intp)
+            # A feature pays the penalty of a whole pass in those batches that have it.
+            share = len(batches) / root / n_uses[at]
+            _adam_step(of_weights, at, self.weight_penalty * share * np.sign(model.weights[at]) + by_weight, rate)
+            _adam_step(of_factors, at, factor_penalty * share[:, None] * factors.take(at, axis=0) + by_factor, rate)
+
+        with ThreadPoolExecutor(_THREADS) as pool:
+            for step, batch in zip(range(1, self.steps + 1), cycle(batches), strict=False):
+                n_pieces = 1 + len(batch.features) // _FEATURES_AT_ONCE
+                each = pool.map if n_pieces > 1 else map
+                by_bias, *by_feature = model.gradients(batch, each)
+                rate = _LEARNING_RATE * (1 - step / self.steps)
+                rate *= (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
+                _adam_step(of_bias, np.arange(1), by_bias, rate)
+                pieces = (np.array_split(whole, n_pieces) for whole in (batch.features, *by_feature))
+                list(each(partial(move, rate=rate), *pieces))
         return model
 
     def fit(self, batches: Sequence[Examples], n_features: int) -> FactorizationMachine:

@@ -5,6 +5,9 @@ stems, so that unseen inflections and compounds count. A term's value grows with
 whole text. The machine weighs pairs of terms as well as single ones: a word can be harmless alone
 and toxic beside the mention of a group. Only the text enters a score.
 
+Every term counts. The most telling and the most used ones have a slot each, and all others share
+the slots of a large table by their hash.
+
 The model is fitted on a bounded sample of the labelled documents. Scoring shuffles nothing.
 """
 
@@ -13,6 +16,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,33 +24,38 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matweave.llm.batches import as_bytes, as_lists, flat, hash_all, owners, positions_in, sliced_udf, slices
+from matweave.llm.batches import as_bytes, hash_all, offsets_of, owners, positions_in, sliced_udf, slices
 from matweave.llm.documents import seeded_sample, valid_text
 from matweave.llm.factorization import MIN_BATCHES, Examples, FactorizationMachine, Fitting
 from matweave.session import Scratch
 
 _HASH_BITS = 40
+_SHARED_SLOTS = 1 << 20
 _STEM_LENGTHS = (4, 5, 7)
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 # Rates are per 100 words, and texts count as this much longer, so one word cannot dominate a short one.
 _EXTRA_WORDS = 50
 _EXAMPLES_PER_STEP = 512
 _TEXT_BYTES_AT_ONCE = 1 << 20
+_ENTRY = np.dtype([("slot", "<i4"), ("value", "<f4")])
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. At most ``max_examples`` times the number of terms values leave the executors."""
+    """How a model is fitted. Eight bytes for each term of at most ``max_examples`` texts leave the executors."""
 
     max_examples: int = 30_000
-    # The terms that correlate best with the label, and the most used ones, which may matter only in pairs.
+    # The terms that share their slot with no other: those that correlate best with the label, and the most used.
     n_telling_terms: int = 512
     n_frequent_terms: int = 256
     fitting: Fitting = Fitting()
 
 
 def term_values(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, hash and value of each text's terms; or only of the sorted ``known``, by index in them."""
+    """The row, hash and value of each text's terms; or, given the sorted ``known``, of its slots.
+
+    A known term's slot is its index in them, and the shared slots follow.
+    """
     split = pc.utf8_split_whitespace(texts.fill_null(""))
     encoded = pc.dictionary_encode(split.flatten())
     words = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _PUNCTUATION)
@@ -55,7 +64,8 @@ def term_values(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
     hashes += [hash_all(as_bytes(pc.utf8_slice_codeunits(words, 0, n))) + n for n in _STEM_LENGTHS]
     of_word = np.stack(hashes, axis=1) % (1 << _HASH_BITS)
     if known is not None:
-        of_word = positions_in(known, of_word)
+        own = positions_in(known, of_word)
+        of_word = np.where(own >= 0, own, len(known) + of_word % _SHARED_SLOTS)
     of_word[lengths[:, None] < (1, *_STEM_LENGTHS)] = -1
 
     n_words = pc.list_value_length(split).to_numpy()
@@ -76,7 +86,7 @@ class ToxicityModel:
     def apply(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
-        Null and empty texts get the score of a text without known terms. Equal texts get equal
+        Null and empty texts get the score of a text without terms. Equal texts get equal
         scores. All rows and other columns stay.
         """
         scored = docs.withColumn("score", sliced_udf(self.scores, "double")(valid_text()))
@@ -118,23 +128,28 @@ def _chosen_terms(examples: DataFrame, training: Training, scratch: Scratch) ->
 
 
 def _sparse_rows(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    rows, features, values = term_values(texts, terms)
-    lengths = np.bincount(rows, minlength=len(texts))
-    lists = [as_lists(features.astype(np.int32), lengths), as_lists(values, lengths)]
-    return pa.StructArray.from_arrays(lists, ["features", "values"])
+    rows, slots, values = term_values(texts, terms)
+    entries = np.empty(len(rows), _ENTRY)
+    entries["slot"], entries["value"] = slots, values
+    bounds = pairwise(offsets_of(np.bincount(rows, minlength=len(texts))))
+    return pa.array([entries[start:stop].tobytes() for start, stop in bounds], pa.binary())
 
 
 def _batches(examples: DataFrame, terms: np.ndarray) -> list[Examples]:
     """The examples in even batches, in an order that no partitioning changes."""
-    sparse = sliced_udf(partial(_sparse_rows, terms), "features array<int>, values array<float>")
-    rows = examples.select(F.xxhash64("text").alias("order"), "label", sparse("text").alias("row"))
-    table = rows.select("order", "label", "row.*").toArrow().sort_by("order")
-    n_batches = min(len(table), max(MIN_BATCHES, math.ceil(len(table) / _EXAMPLES_PER_STEP)))
+    n_examples = examples.count()
+    n_batches = min(n_examples, max(MIN_BATCHES, math.ceil(n_examples / _EXAMPLES_PER_STEP)))
+    sparse = sliced_udf(partial(_sparse_rows, terms), "binary")
+    packed = examples.select(F.xxhash64("text").alias("order"), "label", sparse("text"))
+    # Fetched a batch's worth at a time, so that long texts do not exceed the size of one result.
+    rows = sorted(packed.repartition(max(n_batches, 1), "order").toLocalIterator(prefetchPartitions=True))
     batches = []
-    for at in range(n_batches):
-        part = table[at * len(table) // n_batches : (at + 1) * len(table) // n_batches]
-        (features, lengths), (values, _) = (flat(part[name].combine_chunks()) for name in ("features", "values"))
-        batches.append(Examples(owners(lengths).astype(np.int16), features, values, part["label"].to_numpy()))
+    for n_left in range(n_batches, 0, -1):
+        _, labels, parts = zip(*rows[: len(rows) // n_left], strict=True)
+        del rows[: len(labels)]
+        entries = np.frombuffer(b"".join(parts), _ENTRY)
+        lengths = np.array([len(part) // _ENTRY.itemsize for part in parts])
+        batches.append(Examples.of(lengths, entries["slot"], entries["value"].copy(), np.array(labels, np.float32)))
     return batches
 
 
@@ -148,4 +163,4 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         examples = scratch.stage(_examples(docs, labels, training))
         terms = _chosen_terms(examples, training, scratch)
         batches = _batches(examples, terms)
-    return ToxicityModel(terms, training.fitting.fit(batches, len(terms)))
+    return ToxicityModel(terms, training.fitting.fit(batches, len(terms) + _SHARED_SLOTS))

@@ -1,5 +1,6 @@
 """Accuracy on held-out labels, and pairs of terms that no sum of weights can tell apart."""
 
+import random
 import zlib
 from itertools import combinations
 
@@ -18,6 +19,18 @@ def labels(spark, rows):
     return small_frame(spark, rows, "doc_id bigint, toxic int")
 
 
+def filler(seed: int, n_words: int) -> str:
+    return " ".join(f"f{n}" for n in random.Random(seed).sample(range(300), n_words))
+
+
+def accuracy(spark, seen: list, unseen: list) -> float:
+    texts, marks = zip(*seen, *unseen, strict=True)
+    docs = documents(spark, texts)
+    model = train_toxicity(docs, labels(spark, enumerate(marks[: len(seen)])))
+    rows = model.apply(docs.where(f"doc_id >= {len(seen)}")).collect()
+    return np.mean([row.predicted == marks[row.doc_id] for row in rows])
+
+
 def test_machine_equals_the_sum_over_all_pairs():
     rng = np.random.default_rng(1)
     machine, x = FactorizationMachine(np.ones(1), rng.normal(size=5), rng.normal(size=(5, 3))), rng.random(5)
@@ -35,6 +48,20 @@ def test_word_is_toxic_beside_one_subject_and_harmless_beside_another(spark):
     assert np.mean([row.predicted == phrases[row.doc_id % 4][1] for row in unseen]) > 0.95
 
 
+def test_pair_of_rare_words_is_learned(spark):
+    # Made-up phrases. Their words are rarer than any filler, and each is exactly as often toxic as not.
+    phrases = [("martians vermin", 1), ("rats vermin", 0), ("martians neighbours", 0), ("rats neighbours", 1)]
+    paired = [(f"{filler(n, 25)} {phrase}", toxic) for n in range(80) for phrase, toxic in phrases]
+    others = [(f"{filler(n, 25)} w{n % 600} {'zorg' * (n % 2)}", n % 2) for n in range(120, 2000)]
+    assert accuracy(spark, paired[:120] + others, paired[120:]) > 0.95
+
+
+def test_vocabulary_of_1200_toxic_words_keeps_its_tail(spark):
+    # Made-up words of three characters, of which every other one is toxic.
+    examples = [(f"{filler(n, 5)} {n % 2400:03x}", n % 2) for n in range(12_000)]
+    assert accuracy(spark, examples[:9600], examples[9600:]) > 0.95
+
+
 def test_held_out_documents_of_the_sample(spark):
     scores = queries.toxicity_scores(spark, dataset("sf0.1")).where("held_out")
     rows = rows_of(scores.join(sample(spark, "labels", "sf0.1"), "doc_id").select("score", "predicted", "toxic"))
