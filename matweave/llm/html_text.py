@@ -24,6 +24,8 @@ from matweave.llm.furniture import remove_furniture
 _WHITE_SPACE = re.compile(r"[\t-\r]\s*| \s+", re.ASCII)
 # More text than a byline and a summary, and how much a density sum counts for standing at the title.
 _ARTICLE_CHARS, _TITLE_BONUS = 400, 6
+# How much a density sum counts for being that of an <article>.
+_ARTICLE_BONUS = 2
 
 
 def _continues(sibling: Element, part: Element, measures: dict[Element, Measure], threshold: float) -> bool:
@@ -38,11 +40,11 @@ def _continues(sibling: Element, part: Element, measures: dict[Element, Measure]
 
 
 def _around_titles(measures: dict[Element, Measure]) -> list[Element]:
-    """The innermost containers that hold a title, and are an article or have the text of one."""
+    """The innermost containers that hold a title and the text of an article."""
     title_chars = max((own.chars for element, own in measures.items() if element.tag == "h1"), default=0)
     innermost, above = [], set()
     for element, own in measures.items():
-        has_text = element.tag == "article" or own.plain_chars > title_chars + _ARTICLE_CHARS
+        has_text = own.plain_chars > title_chars + _ARTICLE_CHARS
         if element in above:
             above.add(element.parent)
         elif own.has_title and has_text and element.tag in CONTAINERS:
@@ -51,17 +53,29 @@ def _around_titles(measures: dict[Element, Measure]) -> list[Element]:
     return innermost[::-1]
 
 
+def _after_lead(core: Element, measures: dict[Element, Measure]) -> list[Element]:
+    """The containers with an article's text that follow the core's <article>, if that is just a title and a lead."""
+    article = next((element for element in core.path_to_root() if element.tag == "article"), None)
+    if not article or not measures[article].has_title or sum(e.tag == "p" for e in article.subtree()) > 1:
+        return []
+    siblings = article.parent.elements()
+    later = (element for sibling in siblings[siblings.index(article) + 1 :] for element in sibling.subtree())
+    return [e for e in later if e.tag in CONTAINERS and measures[e].plain_chars > _ARTICLE_CHARS]
+
+
 def _core(measures: dict[Element, Measure]) -> Element:
-    """The container with the greatest density sum. One at the title wins unless it is far behind."""
+    """The container with the greatest density sum. The title and the tag <article> give bounded bonuses."""
+
+    def merit(element: Element) -> float:
+        return measures[element].density_sum * (_ARTICLE_BONUS if element.tag == "article" else 1)
 
     def densest(elements: Iterable[Element]) -> Element:
-        return max((e for e in elements if e.tag in CONTAINERS), key=lambda e: measures[e].density_sum)
+        return max((e for e in elements if e.tag in CONTAINERS), key=merit)
 
     core = densest(reversed(measures))
     if scopes := _around_titles(measures):
         titled = densest(element for scope in scopes for element in scope.subtree())
-        is_sole_article = [scope.tag for scope in scopes] == ["article"]
-        if is_sole_article or _TITLE_BONUS * measures[titled].density_sum >= measures[core].density_sum:
+        if _TITLE_BONUS * measures[titled].density_sum >= measures[core].density_sum:
             core = titled
     # Around a short article, a wrapper can win by its notices. It has no running text of its own.
     while not any(child.tag in PARAGRAPHS for child in core.elements()) and core.elements():
@@ -70,15 +84,16 @@ def _core(measures: dict[Element, Measure]) -> Element:
         if not (largest.tag in CONTAINERS and measures[largest].has_title and is_most):
             break
         core = densest(largest.subtree())
-    return core
+    # A lead has no bonus against the body that follows it.
+    return max([core, *_after_lead(core, measures)], key=lambda element: measures[element].density_sum)
 
 
 def _article_parts(measures: dict[Element, Measure]) -> tuple[list[Element], float]:
     """The subtrees that make up the article, in page order, and the density threshold."""
     path = list(_core(measures).path_to_root())
     threshold = min(measures[element].density for element in path)
-    if enclosing := next((element for element in path if element.tag == "article"), None):
-        return [enclosing], threshold
+    # An <article> around the core continues it, apart from the link boxes that the threshold removes.
+    path = path[next((at for at, element in enumerate(path) if element.tag == "article"), 0) :]
 
     parts = deque(path[:1])
     for part in takewhile(lambda element: not measures[element].has_main, path[:-1]):

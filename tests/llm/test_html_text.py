@@ -40,6 +40,8 @@ LAYOUTS = {
     "longer unnamed comments": f"<div><div>{TITLE}{BODY}</div><div>{CHATTER}</div></div>",
     "title apart": f"""<div class="layout sidebar-left"><div><div class="post-header">{TITLE}</div>
         <div>{BODY}</div></div><div>{LINKS}</div></div>""",
+    "body beside the article": f"<div>{LINKS}</div><article>{TITLE}{OPENING}</article><div>{REST}</div>",
+    "only the title in the article": f"<main><article>{TITLE}</article><div>{BODY}</div></main><div>{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td colspan=2>All rights reserved</table>",
     "split by an advert": f"""<div>{TITLE}<div class="part">{"".join(PARAGRAPHS[:2])}</div><div class="x">Buy now</div>
         <div class="part">{"".join(PARAGRAPHS[2:])}</div></div><div>{LINKS}</div>""",
@@ -111,6 +113,13 @@ def test_article_text_that_resembles_furniture_stays(part):
     assert main_text(f"<article>{TITLE}{BODY}{part}</article>").split("\n\n") == BLOCKS + texts
 
 
+@pytest.mark.parametrize(("n_lead_words", "n_paragraphs"), [(20, 2), (20, 40), (100, 40)])
+def test_dense_body_outweighs_an_article_of_title_and_lead(n_lead_words, n_paragraphs):
+    lead, body = prose(1, n_lead_words), [prose(seed, 60) for seed in range(20, 20 + n_paragraphs)]
+    page = f"<div>{LINKS}</div><article>{TITLE}<p>{lead}</article><div><p>{'<p>'.join(body)}</div><div>Ours</div>"
+    assert main_text(page).split("\n\n") == ["A title", lead, *body]
+
+
 def test_deep_and_long_pages_lose_nothing():
     assert main_text("<div><span>" * 20_000 + "deep") == "deep"
     assert main_text("<p>word" * 50_000).count("word") == 50_000
