@@ -4,25 +4,39 @@ Every link enters the walk. A cell is pruned only after sharpening, and only aga
 cell of its own row, so a row of equal cells stays whole however wide it is.
 """
 
+import sys
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matweave.operators.cells import CELL_COLUMNS, COORDINATES, canonical, magnitudes, transpose
+from matweave.operators.band_kernel import Cells
+from matweave.operators.cells import CELL_COLUMNS, CELL_SCHEMA, COORDINATES, canonical, complete, unused_index
 from matweave.operators.masked import walk_rows
-from matweave.operators.product import multiply
+from matweave.operators.product import mirrored, multiply
+from matweave.operators.row_bands import band_count, multiply_in_bands
+from matweave.operators.tile_kernel import run_starts
 from matweave.plans.load import task_count
 from matweave.plans.skew import lookup
-from matweave.session import Checkpoints, Scratch, stage
+from matweave.session import Scratch, stage
 from matweave.solvers.iteration import NotConverged
 
-# Rows of up to this many cells travel as single records.
+# Ship the pruning with the tasks, so that executors need numpy and pyarrow but not the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Rows of up to this many cells are copied whole, and squared inside one task.
 SHORT_ROW = 256
 
 # A row has settled when its largest value exceeds the sum of its squares by less than this share.
 _SETTLED = 1e-3
 
+_PRUNED_SCHEMA = f"{CELL_SCHEMA}, is_faint boolean, n bigint, is_settled boolean, is_first boolean"
+
 
 def _with_row(cells: DataFrame, figure: Column, n_rows: int | None = None) -> DataFrame:
     """Each cell beside an aggregate over its row. Unlike a window, this splits a long row."""
@@ -35,10 +49,55 @@ def _normalised(cells: DataFrame, n_rows: int | None = None) -> DataFrame:
 
 def _first_flow(cells: DataFrame, scratch: Scratch) -> DataFrame:
     """The walk on the undirected graph, each index with a loop as heavy as its best link."""
-    weights = magnitudes(cells).withColumn("val", F.expr("if(row_idx = col_idx, 0, val)"))
-    links = scratch.stage(canonical(weights.unionByName(transpose(weights))))
-    loops = links.groupBy("row_idx").agg(F.expr("row_idx AS col_idx"), F.expr("if(max(val) > 0, max(val), 1) AS val"))
-    return _normalised(links.where("val > 0").unionByName(loops))
+    ends = F.least(*COORDINATES).alias("low"), F.greatest(*COORDINATES).alias("high")
+    both_ways = F.expr("abs(sum(if(row_idx < col_idx, val, 0))) + abs(sum(if(row_idx > col_idx, val, 0)))")
+    links = mirrored(scratch.stage(complete(cells).groupBy(*ends).agg(both_ways).toDF(*CELL_COLUMNS)))
+    loop = "if(max(val) > 0, max(val), 1)"
+    rows = scratch.stage(links.groupBy("row_idx").agg(F.expr(f"{loop} AS val"), F.expr(f"sum(val) + {loop} AS total")))
+    steps = lookup(links.where("val > 0"), rows.drop("val"), ["row_idx"], ["col_idx"])
+    steps = steps.unionByName(rows.withColumn("col_idx", F.col("row_idx")))
+    return steps.selectExpr(*COORDINATES, "val / total AS val")
+
+
+def _per_row(combine: np.ufunc, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each cell, an aggregate over its row."""
+    heads = run_starts(rows)[: len(rows)]
+    return np.repeat(combine.reduceat(values, heads), np.diff(heads, append=len(rows)))
+
+
+def _pruned(squared: Cells, cut: float, inflation: float, reserve_col: int | None) -> pa.RecordBatch:
+    """Prune, sharpen and normalise whole rows of a square, and give each cell its row's ``_row_figures``.
+
+    A row with a cell in ``reserve_col`` may still gain that much in any column. It only loses the
+    cells that stay below the cut even then, and ``is_faint`` says that no new cell could reach the
+    cut. For the other rows, which are finished, that is null.
+    """
+    rows, cols, vals = squared
+    is_reserve = np.zeros(len(cols), bool) if reserve_col is None else cols == reserve_col
+    is_open = _per_row(np.logical_or, is_reserve, rows)
+    reserve = _per_row(np.add, np.where(is_reserve, vals, 0), rows)
+    peak = _per_row(np.maximum, np.where(is_reserve, 0, vals), rows)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        kept = np.flatnonzero(~(is_reserve | ((vals + reserve) / peak < cut)))
+        kept = kept[np.lexsort((cols[kept], rows[kept]))]
+        (rows, cols, vals), is_open, reserve, peak = squared.at(kept), is_open[kept], reserve[kept], peak[kept]
+        sharp = (vals / peak) ** inflation
+        vals = np.where(is_open, vals, sharp / _per_row(np.add, sharp, rows))
+        unrest = _per_row(np.maximum, vals, rows) / _per_row(np.add, vals * vals, rows) - 1
+    return (
+        Cells(rows, cols, vals)
+        .as_batch()
+        .append_column("is_faint", pa.array(reserve < cut * peak, mask=~is_open))
+        .append_column("n", pa.array(_per_row(np.add, np.ones_like(rows), rows)))
+        .append_column("is_settled", pa.array(unrest < _SETTLED))
+        .append_column("is_first", pa.array(cols == _per_row(np.minimum, cols, rows)))
+    )
+
+
+def _row_figures(flow: DataFrame) -> DataFrame:
+    """The ``n`` cells of each row, and whether it ``is_settled``."""
+    unrest = F.expr("max(val) / sum(val * val) - 1")
+    return flow.groupBy("row_idx").agg(F.count("*").alias("n"), (unrest < _SETTLED).alias("is_settled"))
 
 
 @dataclass(frozen=True)
@@ -52,44 +111,78 @@ class _Step:
         """The share of its row's largest cell that a cell needs before it is sharpened."""
         return self.least_share ** (1 / self.inflation)
 
+    def _in_bands(self, flow: DataFrame, n_cells: int, n_terms: float, reserve_col: int | None = None) -> DataFrame:
+        finish = partial(_pruned, cut=self._cut(), inflation=self.inflation, reserve_col=reserve_col)
+        n_bands = band_count(flow.sparkSession, n_cells, n_terms)
+        return multiply_in_bands(flow, flow, n_bands, finish, _PRUNED_SCHEMA)
+
     def in_place(self, flow: DataFrame, n_cells: int, n_terms: float) -> DataFrame:
-        """For short rows: each fetches the rows that it leads to and sums them, so no term is shuffled."""
-        steps = flow.selectExpr("row_idx", "col_idx AS via", "val AS share")
-        onward = flow.groupBy(F.expr("row_idx AS via")).agg(F.expr("collect_list(struct(col_idx, val)) AS targets"))
-        squared = (
-            lookup(steps, onward, ["via"], ["row_idx"], n_records=n_cells)
-            .repartition(task_count(flow.sparkSession, n_terms), "row_idx")
-            .selectExpr("row_idx", "share", "inline(targets)")
-            .groupBy(*COORDINATES)
-            .agg(F.expr("sum(share * val) AS val"))
-        )
+        """For short rows: each band fetches the rows that it leads to once, and only what survives leaves it."""
+        return self._in_bands(flow, n_cells, n_terms).drop("is_faint")
+
+    def _finish_short(self, parts: DataFrame, n_cells: int) -> DataFrame:
+        """Sum, prune and sharpen rows of bounded length, in one shuffle."""
+        squared = canonical(parts.repartition(task_count(parts.sparkSession, n_cells), "row_idx"))
         row = Window.partitionBy("row_idx")
         kept = squared.withColumn("val", F.col("val") / F.max("val").over(row)).where(F.col("val") >= self._cut())
         sharp = F.pow("val", self.inflation)
         return kept.withColumn("val", sharp / F.sum(sharp).over(row))
 
+    def _finish_long(self, parts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Sum, prune and sharpen rows of any length."""
+        squared = scratch.stage(canonical(parts))
+        peaks = scratch.stage(squared.groupBy("row_idx").agg(F.max("val").alias("peak")))
+        n_rows = peaks.count()
+        shares = lookup(squared, peaks, ["row_idx"], ["col_idx"], n_records=n_rows)
+        kept = shares.selectExpr(*COORDINATES, "val / peak AS val").where(F.col("val") >= self._cut())
+        return _normalised(scratch.stage(kept.withColumn("val", F.pow("val", self.inflation))), n_rows)
+
     def spread_out(self, flow: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
-        """For any rows, by skew-safe joins, and without the square of a hub's links.
+        """For any rows, and without the square of a hub's links. The result is staged in ``scratch``.
 
+        Steps from short rows to short rows are summed in bands, and the others by skew-safe joins.
         A step through a wide row adds at most its share of that row's largest cell anywhere. Where
         all such steps of a row together stay below the cut, they cannot make a cell that survives.
         They are then added only to the cells that the row's other steps make.
         """
-        onward = flow.groupBy(F.expr("row_idx AS col_idx")).agg(
-            F.max("val").alias("peak"), (F.count("*") > SHORT_ROW).alias("is_wide")
-        )
-        steps = lookup(flow, onward, ["col_idx"], ["row_idx"], n_records=n_rows)
+        rows = scratch.stage(flow.groupBy("row_idx").agg(F.max("val").alias("peak"), F.count("*").alias("n")))
+        is_wide = F.col("n") > SHORT_ROW
+        n_wide, n_cells, n_terms = rows.agg(
+            F.count_if(is_wide), F.sum("n"), F.sum(F.when(is_wide, 1).otherwise(F.pow("n", 2)))
+        ).first()
+
+        def at_wide(cells: DataFrame, axis: str, how: str) -> DataFrame:
+            return lookup(cells, rows.where(is_wide).select("row_idx").toDF(axis), [axis], COORDINATES, how, n_wide)
+
+        short, wide = (at_wide(flow, "row_idx", how) for how in ("left_anti", "left_semi"))
+        # In the bands a wide row is only its largest cell, in a column of its own.
+        reserve_col = unused_index(flow.select(F.explode(F.array(*COORDINATES)).alias("idx")), "idx")
+        reserves = rows.where(is_wide).select("row_idx", F.lit(reserve_col).cast("long"), "peak").toDF(*CELL_COLUMNS)
+        banded = scratch.stage(self._in_bands(short.unionByName(reserves), n_cells, n_terms, reserve_col))
+
+        faint_rows = scratch.stage(banded.where("is_faint").select("row_idx", "is_faint").distinct())
+        into_wide = lookup(at_wide(short, "col_idx", "left_semi"), faint_rows, ["row_idx"], ["col_idx"], "left")
+        into_wide = scratch.stage(into_wide.fillna({"is_faint": False}).select(*CELL_COLUMNS, "is_faint"))
+        onward = rows.select(F.col("row_idx").alias("col_idx"), "peak", is_wide.alias("is_wide"))
+        from_wide = scratch.stage(lookup(wide, onward, ["col_idx"], ["row_idx"], n_records=n_rows))
         are_faint = F.expr("sum(if(is_wide, val * peak, 0))") < self._cut() * F.expr("max(val * peak)")
-        steps = _with_row(scratch.stage(steps), are_faint.alias("are_faint"), n_rows)
-        steps = scratch.stage(steps.selectExpr(*CELL_COLUMNS, "is_wide AND are_faint AS is_faint"))
+        from_wide = _with_row(from_wide, are_faint.alias("are_faint"), n_wide)
+        from_wide = scratch.stage(from_wide.selectExpr(*CELL_COLUMNS, "is_wide AND are_faint AS is_faint"))
+
+        def only(cells: DataFrame, condition: str) -> DataFrame:
+            return cells.where(condition).select(*CELL_COLUMNS)
+
+        def with_faint(squared: DataFrame, steps: DataFrame) -> DataFrame:
+            if (faint := only(steps, "is_faint")).isEmpty():
+                return squared
+            return squared.union(walk_rows(squared.select(*COORDINATES), faint, wide).select(*CELL_COLUMNS))
 
-        squared = scratch.stage(multiply(steps.where("NOT is_faint"), flow, is_canonical=True))
-        if not (faint := steps.where("is_faint")).isEmpty():
-            added = walk_rows(squared.select(*COORDINATES), faint, flow)
-            squared = scratch.stage(canonical(squared.unionByName(added.select(*CELL_COLUMNS))))
-        shares = _with_row(squared, F.max("val").alias("peak"), n_rows).selectExpr(*COORDINATES, "val / peak AS val")
-        kept = shares.where(F.col("val") >= self._cut()).withColumn("val", F.pow("val", self.inflation))
-        return _normalised(scratch.stage(kept), n_rows)
+        strong = multiply(only(into_wide.union(from_wide), "NOT is_faint"), flow, is_canonical=True)
+        long_rows = with_faint(scratch.stage(strong), from_wide).union(only(banded, "NOT is_faint"))
+        candidates = only(banded, "is_faint")
+        short_rows = self._finish_short(with_faint(candidates, into_wide), candidates.count())
+        rest = scratch.stage(short_rows.unionByName(self._finish_long(long_rows, scratch)))
+        return only(banded, "is_faint IS NULL").unionByName(rest)
 
 
 def _clusters(flow: DataFrame) -> DataFrame:
@@ -115,20 +208,26 @@ def markov_clusters(
     if inflation <= 1 or not 0 < least_share < 1:
         raise ValueError("inflation must exceed 1 and least_share must lie between 0 and 1")
     spark, step = cells.sparkSession, _Step(inflation, least_share)
-    checkpoints, was_settled = Checkpoints(spark), False
-    with Scratch(spark) as scratch:
-        flow = checkpoints.save(_first_flow(cells, scratch))
-    figures = [F.expr(f"nvl({figure}, 0)") for figure in ("max(unrest)", "max(n)", "sum(n)", "sum(pow(n, 2))")]
-    for _ in range(max_iterations):
-        rows = flow.groupBy("row_idx").agg(F.expr("count(*) AS n"), F.expr("max(val) / sum(val * val) - 1 AS unrest"))
-        n_rows, unrest, widest, n_cells, n_terms = rows.agg(F.count("*"), *figures).first()
-        # Equal weights look settled from the start, so the rows must stay so through a squaring.
-        if was_settled and unrest < _SETTLED:
-            return _clusters(flow)
-        was_settled = unrest < _SETTLED
-        with Scratch(spark) as scratch:
-            if widest <= SHORT_ROW:
-                flow = checkpoints.save(step.in_place(flow, n_cells, n_terms))
-            else:
-                flow = checkpoints.save(step.spread_out(flow, n_rows, scratch))
+    figures = [F.expr(f"nvl({figure}, 0)") for figure in ("max(n)", "sum(n)", "sum(pow(n, 2))")]
+    with ExitStack() as current:
+        scratch = current.enter_context(Scratch(spark, compact=True))
+        flow = scratch.stage(_first_flow(cells, scratch))
+        rows, was_settled = _row_figures(flow), False
+        for _ in range(max_iterations):
+            n_rows, n_settled, widest, n_cells, n_terms = rows.agg(
+                F.count("*"), F.count_if("is_settled"), *figures
+            ).first()
+            # Equal weights look settled from the start, so the rows must stay so through a squaring.
+            if was_settled and n_settled == n_rows:
+                return _clusters(flow)
+            was_settled = n_settled == n_rows
+            # The tables of a flow are removed as soon as the next one is staged.
+            with current.pop_all():
+                scratch = current.enter_context(Scratch(spark, compact=True))
+                if widest <= SHORT_ROW:
+                    squared = scratch.stage(step.in_place(flow, n_cells, n_terms))
+                    flow, rows = squared.select(*CELL_COLUMNS), squared.where("is_first")
+                else:
+                    flow = step.spread_out(flow, n_rows, scratch)
+                    rows = _row_figures(flow)
     raise NotConverged(f"the flow still changes after {max_iterations} iterations")

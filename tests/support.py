@@ -1,6 +1,7 @@
 """Plain, slow and obviously right counterparts of the library, and ways to compare with them."""
 
 import os
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager
 from itertools import count
@@ -133,6 +134,21 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that, after the block, holds the metrics of every stage that the block has run."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    stages += map(jvm_context.statusStore().lastStageAttempt, sorted({at for job in jobs for at in job.stageIds}))
+
+
 def write_file(path: Path, *lines: str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(line + "\n" for line in lines))

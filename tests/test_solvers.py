@@ -24,6 +24,7 @@ from tests.support import (
     finite_cells,
     matrix,
     random_cells,
+    recorded_stages,
     rows_of,
     summed,
     write_dataset,
@@ -184,6 +185,30 @@ def test_step_that_avoids_the_square_of_a_hub_is_exact(spark, monkeypatch):
     assert_cells(step.in_place(flow, 400, 9000), expected)
 
 
+def test_squaring_shuffles_rows_rather_than_terms(spark):
+    n_rows, width = 2000, 100
+    cells = [(i, (i + j) % n_rows, val) for i, j, val in cells_of(np.random.default_rng(4).random((n_rows, width)))]
+    n_terms = len(cells) * width
+    with recorded_stages(spark) as stages:
+        flow = clustering._Step(2.0, 0.003).in_place(matrix(spark, cells), len(cells), n_terms)
+        assert flow.groupBy().sum("val").first()[0] == pytest.approx(n_rows)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * len(cells)
+
+
+def test_step_is_exact_with_linked_hubs_and_rows_that_lead_only_to_them(spark, monkeypatch, either_scale):
+    monkeypatch.setattr(clustering, "SHORT_ROW", 20)
+    walk = np.eye(90) + np.eye(90, k=1) * np.linspace(0, 0.3, 90)
+    walk[:2], walk[:, 0], walk[::3, 1] = 1, np.linspace(0.01, 9, 90), 0.5
+    walk[0, 5], walk[40:50, :2], walk[60, 2:] = 200, 0, 0
+    walk /= walk.sum(axis=1, keepdims=True)
+    sharp = (walk @ walk) ** 2
+    sharp[sharp < 0.003 * sharp.max(axis=1, keepdims=True)] = 0
+    expected = summed(cell for cell in cells_of(sharp / sharp.sum(axis=1, keepdims=True)) if cell[2])
+    flow = matrix(spark, [cell for cell in cells_of(walk) if cell[2]])
+    with Scratch(spark) as scratch:
+        assert_cells(clustering._Step(2.0, 0.003).spread_out(flow, 90, scratch), expected)
+
+
 def test_ridge_solution_meets_its_residual(spark):
     rows, cols, array = dense(sample("cells_a"))
     target = array.T @ vector_of(sample("vector_cells"), rows)
