@@ -12,6 +12,7 @@ from matweave.operators.chains import multiply_chain, power
 from matweave.operators.operands import Operands
 from matweave.operators.product import METHODS
 from matweave.operators.tiled import TiledProduct
+from matweave.plans.advice import Tiling
 from tests.support import (
     INF,
     NAN,
@@ -21,6 +22,7 @@ from tests.support import (
     plan_of,
     product_of,
     random_cells,
+    recorded_stages,
     rows_of,
     summed,
     terms_of,
@@ -200,6 +202,25 @@ def test_matrix_times_its_transpose_is_mirrored_from_one_half(spark, shape):
     assert sorted(rows_of(result)) == cells_of(x @ x.T)
 
 
+def test_scattered_matrix_times_its_transpose_shuffles_no_terms(spark):
+    n_cols, height = 8000, 30
+    cells = spark.range(n_cols * height).selectExpr(
+        f"pmod(xxhash64(id), 20000) * {height} + id % {height} AS row_idx", f"id div {height} AS col_idx", "1D AS val"
+    )
+    n_terms = n_cols * height**2
+    with recorded_stages(spark) as stages:
+        assert methods.times_own_transpose(cells).agg(F.sum("val")).first()[0] == n_terms
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2 * n_terms
+
+
+def test_bands_keep_extreme_indices_zeros_and_non_finite_values_and_leave_out_no_long_row(spark, crowded, monkeypatch):
+    monkeypatch.setattr(Tiling, "suits_bands", lambda *_: True)
+    cells = random_cells(18, 150, [*EXTREMES, *range(1, 30)], [*EXTREMES, *range(1, 9)])
+    cells += [(5, k, 1.0) for k in range(60)] + [(0, 0, INF), (7, 999, NAN), (8, 3, 0.0), (None, 0, 1.0)]
+    expected = product_of(cells, [(j, i, val) for i, j, val in cells])
+    assert_cells(methods.times_own_transpose(matrix(spark, cells)), expected)
+
+
 @pytest.mark.parametrize("method", ["naive", "block", "block_sql"])
 def test_even_inputs_take_one_shuffle_each_and_one_for_the_result(spark, method):
     left, right = (
