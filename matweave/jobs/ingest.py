@@ -27,11 +27,13 @@ class CellStore:
         reader = self._spark.read.schema(f"{_KEY_SCHEMA}, {columns}")
         return reader.parquet(f"{self._path}/{table}", recursiveFileLookup=True)
 
-    def _replace(self, table: str, rows: DataFrame, sources: Sequence[MatrixSource]) -> None:
+    def _replace(self, table: str, rows: DataFrame, lines: DataFrame, sources: Sequence[MatrixSource]) -> None:
+        """Publish ``rows``, of which each of ``lines`` gives one at most."""
         root = f"{self._path}/{table}"
         reloaded = {folder_name(name, side) for name, side, _ in sources}
         outdated = reloaded.intersection(Files(self._spark).names(root))
-        keyed = gathered(rows, MATRIX_KEY).selectExpr("*", "scenario AS of_scenario", "side AS of_side")
+        sizes = lines.groupBy(*MATRIX_KEY).count()
+        keyed = gathered(rows, sizes).selectExpr("*", "scenario AS of_scenario", "side AS of_side")
         publish_folders(keyed, ["of_scenario", "of_side"], folder_name, root, "parquet", outdated)
 
     def cells(self) -> DataFrame:
@@ -65,7 +67,7 @@ class CellStore:
         rejected_text = F.when(F.col("val").isNull() & ~is_blank_or_comment(text), text)
         with Scratch(self._spark) as scratch:
             lines = scratch.stage(with_cell(placed).withColumn("line_text", rejected_text))
-            self._replace("cells", canonical(kept_cells(lines), MATRIX_KEY), sources)
+            self._replace("cells", canonical(kept_cells(lines), MATRIX_KEY), kept_cells(lines), sources)
             rejected = lines.where(text.isNotNull()) if is_bundled else number_lines(lines, text.isNotNull())
-            self._replace("quarantine", rejected.select(*_REJECTED_COLUMNS), sources)
+            self._replace("quarantine", rejected.select(*_REJECTED_COLUMNS), lines.where(text.isNotNull()), sources)
             return stage(self._accounts(lines))

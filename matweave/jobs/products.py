@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matweave.jobs.scenarios import BY_SCENARIO, find_scenarios, numbered_cells
 from matweave.operators.cells import sides
 from matweave.operators.product import multiply
+from matweave.plans.workload import most_product_cells
 from matweave.session import Scratch
 from matweave.sources.files import Files
 from matweave.sources.folders import MatrixSource, folder_name, read_lines, write_lines
@@ -33,8 +34,9 @@ def publish_products(
     for group in batched(due, group_size):
         names = [scenario.name for scenario in group]
         with Scratch(spark) as scratch:
-            product = multiply(*sides(scratch.stage(numbered_cells(spark, group))), by=BY_SCENARIO)
-            lines = gathered(product, BY_SCENARIO).select(
+            pair = sides(scratch.stage(numbered_cells(spark, group)))
+            product = multiply(*pair, by=BY_SCENARIO)
+            lines = gathered(product, most_product_cells(*pair, BY_SCENARIO)).select(
                 F.get(F.lit(names), "scenario").alias("scenario"),
                 F.lit(PRODUCT_SIDE).alias("side"),
                 cell_line(),
