@@ -149,6 +149,11 @@ def recorded_stages(spark):
     stages += map(jvm_context.statusStore().lastStageAttempt, sorted({at for job in jobs for at in job.stageIds}))
 
 
+def bytes_to_driver(stages) -> int:
+    """What tasks sent to the driver, beyond the 15 KB that the metrics of each may take."""
+    return sum(max(0, stage.resultSize() - 15_000 * stage.numCompleteTasks()) for stage in stages)
+
+
 def write_file(path: Path, *lines: str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(line + "\n" for line in lines))

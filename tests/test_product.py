@@ -11,12 +11,14 @@ from matweave.operators.cells import canonical
 from matweave.operators.chains import multiply_chain, power
 from matweave.operators.operands import Operands
 from matweave.operators.product import METHODS
+from matweave.operators.slices import Slices
 from matweave.operators.tiled import TiledProduct
 from matweave.plans.advice import Tiling
 from tests.support import (
     INF,
     NAN,
     assert_cells,
+    bytes_to_driver,
     cells_of,
     matrix,
     plan_of,
@@ -162,15 +164,16 @@ def test_sparse_times_narrow_needs_no_layers_however_tall(spark):
 
 @pytest.mark.parametrize("columns", [range(40), [3]], ids=["short columns", "one long column"])
 def test_matrix_beyond_the_limit_is_broadcast_in_slices_within_it(spark, monkeypatch, columns):
-    sent, broadcast = [], methods._broadcast
+    sent, join = [], Slices.join
 
-    def watching(operands):
-        cells = broadcast(operands)
-        sent.append(operands.load.n_right)
-        assert "BroadcastHashJoin" in plan_of(cells) and "SortMergeJoin" not in plan_of(cells)
-        return cells
+    def watching(slices, left, right):
+        pairs = join(slices, left, right)
+        sent.extend(n for _, n in rows_of(right.groupBy("slice").count()))
+        plan = plan_of(pairs)
+        assert [plan.count(step) for step in ("ShuffledHashJoin", "SortMergeJoin", "Broadcast")] == [1, 1, 0]
+        return pairs
 
-    monkeypatch.setattr(methods, "_broadcast", watching)
+    monkeypatch.setattr(Slices, "join", watching)
     left, right = random_cells(13, 90, range(9), range(70)), random_cells(14, 70, range(70), columns)
     chosen = plan_product(matrix(spark, left), matrix(spark, right), "broadcast", broadcast_cells=35)
     assert chosen.method == "broadcast"
@@ -178,6 +181,26 @@ def test_matrix_beyond_the_limit_is_broadcast_in_slices_within_it(spark, monkeyp
     assert_cells(chosen.cells, product_of(left, right))
 
 
+@pytest.mark.parametrize("limit", [10**6, 60_000], ids=["within the limit", "beyond it"])
+def test_broadcast_of_an_equally_large_matrix_does_not_pass_the_driver(spark, limit):
+    n = 100_000
+    band = spark.range(2 * n).selectExpr("id div 2 AS row_idx", f"(id div 2 + id % 2) % {n} AS col_idx", "1D AS val")
+    with recorded_stages(spark) as stages:
+        product = multiply(band, band, "broadcast", broadcast_cells=limit)
+        assert sorted(rows_of(product.groupBy("val").count())) == [(1.0, 2 * n), (2.0, n)]
+    assert bytes_to_driver(stages) < n
+
+
+@pytest.mark.parametrize("shape", [(30, 40), (120, 2)], ids=["short columns", "long columns"])
+def test_slices_are_multiplied_as_tiles_too(spark, crowded, monkeypatch, shape):
+    monkeypatch.setattr(Tiling, "suits_tiles", lambda *_: True)
+    inner = [7] * 10 + list(range(shape[0]))
+    left, right = random_cells(19, 300, range(-20, 20), inner), random_cells(20, 300, inner, range(shape[1]))
+    product = multiply(matrix(spark, left), matrix(spark, right), "broadcast", broadcast_cells=70, block_size=8)
+    assert "MapInArrow" in plan_of(product) and "ShuffledHashJoin" in plan_of(product)
+    assert_cells(product, product_of(left, right))
+
+
 def test_single_tile_is_divided_among_idle_cores(spark):
     full = spark.range(1000**2).selectExpr("id div 1000 AS row_idx", "id % 1000 AS col_idx", "1D AS val")
     per_task = rows_of(multiply(full, full, "block", block_size=1000).groupBy(F.spark_partition_id()).sum("val"))
