@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matweave.functions.blocks import DEFAULT_BLOCK_SIZE, block_of
 from matweave.operators.blocks import BLOCK_KEY, assign_blocks
-from matweave.operators.cells import COORDINATES, pattern
+from matweave.operators.cells import COORDINATES, complete, pattern
 from matweave.operators.product import multiply
 from matweave.plans.profiles import along, line_lengths
 from matweave.session import small_frame, stage
@@ -20,7 +20,7 @@ def occupancy(
     """The coordinates, used rows, used columns and ``fill`` of every non-empty block."""
     blocks = {name: block_of(axis, block_size) for name, axis in zip(BLOCK_KEY, COORDINATES, strict=True)}
     return (
-        line_lengths(pattern(cells, by).withColumns(blocks), [*by, *BLOCK_KEY])
+        line_lengths(complete(cells).withColumns(blocks), [*by, *BLOCK_KEY])
         .groupBy(*by, *BLOCK_KEY)
         .agg(
             F.sum(along("row_idx")).alias("n_cells"),

@@ -22,7 +22,7 @@ def _inner_figures(cells: DataFrame, by: list[str]) -> DataFrame:
 
     A long inner index that occurs on one side only gets a row of its own, as ``unmatched``.
     """
-    lines = line_lengths(cells, [*by, "side"]).selectExpr(
+    lines = line_lengths(cells, [*by, "side"], is_canonical=True).selectExpr(
         *by,
         "if(side = 'A', col_idx, row_idx) AS inner_idx",
         "if(side = 'A', n, 0) AS n_a",

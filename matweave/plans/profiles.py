@@ -8,10 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matweave.functions.draws import choice
 from matweave.functions.numeric import size_from, sum_or_zero
-from matweave.operators.cells import COORDINATES, pattern
+from matweave.operators.cells import COORDINATES, complete
+from matweave.plans.load import task_count
 from matweave.session import stage
 
+_STRETCH_ROWS = 1000
+# A task holds a cell, its row and its column, each in a partial and in a final hash table.
+_ENTRIES_PER_CELL = 6
+
 
 def dimensions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and ``n_cols`` of each matrix: its largest indices plus 1."""
@@ -20,10 +26,39 @@ def dimensions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def line_lengths(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``n`` cells of every row and every column of canonical matrices; the other index is null."""
-    lines = cells.groupingSets([[*by, axis] for axis in COORDINATES], *by, *COORDINATES)
-    return lines.agg(F.count("*").alias("n"))
+def _dealt(rows: DataFrame, tasks: int, *key: Column | str) -> DataFrame:
+    return rows.withColumn("_task", choice(tasks, *key).cast("int")).repartitionById(tasks, "_task")
+
+
+def _in_bounded_tasks(cells: DataFrame, keys: Sequence[str], is_canonical: bool) -> tuple[DataFrame, int]:
+    """The distinct ``keys``, dealt to as many tasks as the cells need, and that number.
+
+    File splits and adaptive partitions are sized in compressed bytes, of which indices take so few
+    that a task's hash table would be many times larger.
+    """
+    cells = cells.select(*keys) if is_canonical else stage(cells.select(*keys))
+    tasks = task_count(cells.sparkSession, _ENTRIES_PER_CELL * cells.count())
+    if is_canonical:
+        return _dealt(cells, tasks, *keys), tasks
+    # Stretches of a file drop their own repeats first, so that copies of one cell never crowd a task.
+    stretch = "_metadata.file_path", F.expr(f"_metadata.row_index div {_STRETCH_ROWS}")
+    return _dealt(_dealt(cells, tasks, *stretch).distinct(), tasks, *keys).distinct(), tasks
+
+
+def line_lengths(cells: DataFrame, by: Sequence[str], is_canonical: bool = False) -> DataFrame:
+    """The ``n`` distinct coordinates of every row and every column; the other index is null.
+
+    ``is_canonical`` promises staged matrices that repeat no coordinate.
+    """
+    keys = [*by, *COORDINATES]
+    coordinates, tasks = _in_bounded_tasks(cells, keys, is_canonical)
+    both = "stack(2, true, row_idx, NULL, false, NULL, col_idx) AS (_is_row, row_idx, col_idx)"
+
+    def summed(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("_task", "_is_row", *keys).agg(F.sum("n").alias("n"))
+
+    within_tasks = summed(coordinates.select("_task", *by, F.expr(both), F.lit(1).alias("n")))
+    return summed(_dealt(within_tasks, tasks, *keys)).select(*keys, "n")
 
 
 def along(axis: str) -> Column:
@@ -36,7 +71,7 @@ def profile(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     last_row, last_col, nnz = F.max("row_idx"), F.max("col_idx"), sum_or_zero(along("row_idx"))
     density = F.when((last_row >= 0) & (last_col >= 0), nnz / (last_row + 1.0) / (last_col + 1.0))
     return (
-        line_lengths(pattern(cells, by), by)
+        line_lengths(complete(cells), by)
         .groupBy(*by)
         .agg(
             size_from(last_row).alias("n_rows"),

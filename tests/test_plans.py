@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from matweave import random_pair, stage, transpose
 from matweave.operators.cells import CELL_SCHEMA, as_sides
+from matweave.plans import load as sizing
 from matweave.plans.advice import BLOCK_SIZES, Tiling, advise
 from matweave.plans.estimates import estimate_nnz
 from matweave.plans.load import MAX_TASKS, measure_lookup, task_count
+from matweave.plans.profiles import line_lengths, profile
 from matweave.plans.skew import PinnedRows, balanced_join, lookup
 from matweave.plans.tuning import _declared_tilings
 from matweave.plans.workload import measure_product
@@ -142,3 +144,13 @@ def test_tuning_report_applies_the_rules_of_the_product_without_python(spark):
         advice = advise([Tiling(*tiling) for name, tiling in declared if name == row.scenario], row.cores)
         assert (row.method, row.block_size) == (advice.method, advice.tiling.block_size)
     assert len({row.method for row in rows}) > 1
+
+
+def test_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(sizing, "SMALLEST_SHARE", 1000)
+    diagonal = spark.range(24_000).selectExpr("id AS row_idx", "id AS col_idx", "1D AS val")
+    per_task = [n for _, n in rows_of(line_lengths(diagonal, []).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 48_000 and max(per_task) < 2500
+    copies = spark.range(6000).selectExpr("0L AS row_idx", "id % 3 AS col_idx", "1D AS val")
+    assert rows_of(profile(diagonal.union(copies)).drop("density")) == [(24_000, 24_000, 24_002, 3, 2)]
