@@ -18,6 +18,7 @@ from matweave.jobs.maintained import Accumulator, MaintainedProduct
 from matweave.jobs.runs import Runner, run_scenario, run_scenarios
 from matweave.jobs.scenarios import Scenario, find_scenarios
 from matweave.jobs.sweep import plan_by_size, plan_for_all, sweep, sweep_sums
+from matweave.operators.tiled import TiledProduct
 from matweave.queries import text
 from matweave.session import small_frame
 from matweave.sources.files import Files
@@ -30,6 +31,7 @@ from tests.support import (
     assert_cells,
     dataset,
     matrix,
+    plan_of,
     product_of,
     random_cells,
     rows_of,
@@ -377,3 +379,20 @@ def test_generate_multiply_and_query_from_the_command_line(spark, tmp_path):
     assert_cells(read_text(spark, c), product_of(*(rows_of(read_text(spark, path)) for path in (a, b))))
     main(["query", "infer_dims", dataset("sf0.001"), "--output", sizes])
     assert spark.read.parquet(sizes).columns == ["scenario", "side", "n_rows", "n_cols"]
+
+
+@pytest.mark.parametrize(("method", "n_cancelled"), [("lenient_block", 2), ("block", 1)])
+def test_block_run_does_not_pack_strips_of_single_cells(spark, monkeypatch, method, n_cancelled):
+    counted, count = [], TiledProduct.count
+    monkeypatch.setattr(TiledProduct, "count", lambda tiles: counted.append(count(tiles)) or counted[-1])
+    scattered = range(5000, 400_000, 2000)
+    left, right = (
+        [(i, j, 1.0) for i, j, _ in random_cells(seed, 400, scattered, scattered)] for seed in (1, 2)
+    )
+    expected = len(product_of(left, right)) + n_cancelled
+    # Row 0 cancels between inner blocks and row 1 within one.
+    left += [(0, 1, 1.0), (0, 1001, 1.0), (1, 1, 1.0), (1, 2, 1.0)]
+    right += [(1, 0, 1.0), (2, 0, -1.0), (1001, 0, -1.0)]
+    assert runs.RUN_METHODS[method].count(matrix(spark, left), matrix(spark, right), 1000) == expected
+    plan = plan_of(*counted)
+    assert "collect_list" not in plan and "MapInArrow" not in plan and "sum(val" in plan
