@@ -29,11 +29,13 @@ from matweave.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import (
     assert_cells,
+    bytes_to_driver,
     dataset,
     matrix,
     plan_of,
     product_of,
     random_cells,
+    recorded_stages,
     rows_of,
     snapshot,
     stopped_at,
@@ -184,6 +186,18 @@ def test_sweep_keeps_to_its_plan_and_logs_every_run(spark, root, tmp_path):
     assert f"Sum: 6.0\nTotal execution time: {seconds:.4f} sec." in logs["two_declarative"]
 
 
+def test_sweep_sends_no_large_matrix_to_the_driver(spark, tmp_path):
+    n = 60_000
+    band = [f"{row},{(row + step) % n},1" for row in range(n) for step in (0, 1)]
+    for side in "AB":
+        write_file(tmp_path / "inputs" / f"{side}_band" / "part-0", *band)
+    plan = plan_for_all(small_frame(spark, [["band"]], "scenario string"))
+    with recorded_stages(spark) as stages:
+        outcomes = sweep(plan, str(tmp_path / "inputs"), str(tmp_path / "sweep"))
+        assert rows_of(outcomes.select("status", "nnz")) == [("done", 3 * n)] * 3
+    assert bytes_to_driver(stages) < n
+
+
 def test_sweep_of_sums_has_three_columns_and_times_its_failures(spark, root, tmp_path):
     catalog = small_frame(spark, [["half"], ["two"]], "scenario string")
     first, again = (sorted(rows_of(sweep_sums(catalog, str(root), str(tmp_path)))) for _ in range(2))
