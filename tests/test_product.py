@@ -14,6 +14,8 @@ from matweave.operators.product import METHODS
 from matweave.operators.slices import Slices
 from matweave.operators.tiled import TiledProduct
 from matweave.plans.advice import Tiling
+from matweave.queries.products import product_broadcast
+from matweave.session import stage
 from tests.support import (
     INF,
     NAN,
@@ -28,6 +30,7 @@ from tests.support import (
     rows_of,
     summed,
     terms_of,
+    write_dataset,
 )
 
 EXTREMES = [-(2**63), -(2**53) - 1, -1001, -1, 0, 999, 1000, 2**53 + 1, 2**63 - 1]
@@ -191,6 +194,17 @@ def test_broadcast_of_an_equally_large_matrix_does_not_pass_the_driver(spark, li
     assert bytes_to_driver(stages) < n
 
 
+def test_broadcast_product_of_stored_tables_with_a_hub_does_not_pass_the_driver(spark, tmp_path):
+    n = 120_000
+    left = [(at, at, 2.0) for at in range(n)]
+    right = [(at % 2 * at, at, 3.0) for at in range(n)]
+    folder = write_dataset(tmp_path, cells_a=left, cells_b=right)
+    with recorded_stages(spark) as stages:
+        product = stage(product_broadcast(spark, folder))
+    assert sorted(rows_of(product)) == sorted((row, col, 6.0) for row, col, _ in right)
+    assert bytes_to_driver(stages) < n
+
+
 @pytest.mark.parametrize("shape", [(30, 40), (120, 2)], ids=["short columns", "long columns"])
 def test_slices_are_multiplied_as_tiles_too(spark, crowded, monkeypatch, shape):
     monkeypatch.setattr(Tiling, "suits_tiles", lambda *_: True)
