@@ -146,7 +146,10 @@ def recorded_stages(spark):
     jvm_context = context._jsc.sc()
     jvm_context.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
-    stages += map(jvm_context.statusStore().lastStageAttempt, sorted({at for job in jobs for at in job.stageIds}))
+    # Beyond 1,000 stages Spark keeps only 900: it forgets the skipped ones first, and then the oldest.
+    known = filter(context.statusTracker().getStageInfo, sorted({at for job in jobs for at in job.stageIds}))
+    stages += map(jvm_context.statusStore().lastStageAttempt, known)
+    assert 0 < len(stages) < 900
 
 
 def bytes_to_driver(stages) -> int:
