@@ -4,11 +4,12 @@ The log odds are ``bias + sum_i w_i x_i + sum_{i<j} <v_i, v_j> x_i x_j``. Becaus
 is the product of two short vectors, all pairs together cost time linear in the features.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from itertools import cycle
+from typing import BinaryIO
 
 import numpy as np
 
@@ -46,6 +47,33 @@ class Examples:
         return sums
 
 
+@dataclass(frozen=True)
+class StoredBatches(Sequence[Examples]):
+    """Batches in a file. Each is read when it is asked for, so their number costs no memory."""
+
+    file: BinaryIO
+    starts: list[int]
+
+    @classmethod
+    def of(cls, batches: Iterable[Examples], file: BinaryIO) -> "StoredBatches":
+        starts = []
+        for batch in batches:
+            starts.append(file.tell())
+            # Not pickled: ``np.add.at`` is many times slower on arrays whose dtype has been unpickled.
+            for field in fields(Examples):
+                np.save(file, getattr(batch, field.name))
+        return cls(file, starts)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def __getitem__(self, at: int | slice) -> "Examples | StoredBatches":
+        if isinstance(at, slice):
+            return StoredBatches(self.file, self.starts[at])
+        self.file.seek(self.starts[at])
+        return Examples(*(np.load(self.file) for _ in fields(Examples)))
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
@@ -135,7 +163,9 @@ class Fitting:
             _adam_step(of_factors, at, factor_penalty * share[:, None] * factors.take(at, axis=0) + by_factor, rate)
 
         with ThreadPoolExecutor(_THREADS) as pool:
-            for step, batch in zip(range(1, self.steps + 1), cycle(batches), strict=False):
+            # Cycling over the batches themselves would keep them all in memory.
+            for step, number in zip(range(1, self.steps + 1), cycle(range(len(batches))), strict=False):
+                batch = batches[number]
                 n_pieces = 1 + len(batch.features) // _FEATURES_AT_ONCE
                 each = pool.map if n_pieces > 1 else map
                 by_bias, *by_feature = model.gradients(batch, each)
@@ -157,6 +187,7 @@ class Fitting:
         for penalty in self.factor_penalties if n_checking else ():
             trial = self._descend(batches[n_checking:], n_features, penalty)
             losses = np.concatenate([trial.log_losses(batch) for batch in batches[:n_checking]])
+            del trial
             if best is None or (gains := best - losses).mean() > 2 * gains.std() / len(gains) ** 0.5:
                 chosen, best = penalty, losses
         return self._descend(batches, n_features, chosen)

@@ -8,7 +8,8 @@ and toxic beside the mention of a group. Only the text enters a score.
 Every term counts. The most telling and the most used ones have a slot each, and all others share
 the slots of a large table by their hash.
 
-The model is fitted on a bounded sample of the labelled documents. Scoring shuffles nothing.
+The model is fitted on a bounded sample of the labelled documents. Spark deals it into batches, of
+which the fit holds one at a time; the others wait in a temporary file. Scoring shuffles nothing.
 """
 
 import math
@@ -16,7 +17,8 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from matweave.llm.batches import as_bytes, hash_all, offsets_of, owners, positions_in, sliced_udf, slices
 from matweave.llm.documents import seeded_sample, valid_text
-from matweave.llm.factorization import MIN_BATCHES, Examples, FactorizationMachine, Fitting
+from matweave.llm.factorization import MIN_BATCHES, Examples, FactorizationMachine, Fitting, StoredBatches
 from matweave.session import Scratch
 
 _HASH_BITS = 40
@@ -135,22 +137,28 @@ def _sparse_rows(terms: np.ndarray, texts: pa.Array) -> pa.Array:
     return pa.array([entries[start:stop].tobytes() for start, stop in bounds], pa.binary())
 
 
-def _batches(examples: DataFrame, terms: np.ndarray) -> list[Examples]:
+def _batch_starts(keys: np.ndarray) -> list[int]:
+    """The least key of each of the even batches into which sorted keys are cut."""
+    n_batches = min(len(keys), max(MIN_BATCHES, math.ceil(len(keys) / _EXAMPLES_PER_STEP)))
+    sizes = [(len(keys) + number) // n_batches for number in range(n_batches)]
+    return keys[offsets_of(sizes)[:-1]].tolist()
+
+
+def _batches(examples: DataFrame, terms: np.ndarray) -> Iterator[Examples]:
     """The examples in even batches, in an order that no partitioning changes."""
-    n_examples = examples.count()
-    n_batches = min(n_examples, max(MIN_BATCHES, math.ceil(n_examples / _EXAMPLES_PER_STEP)))
+    order = F.xxhash64("text").alias("order")
+    if not (starts := _batch_starts(np.sort(examples.select(order).toArrow()["order"].to_numpy()))):
+        return
     sparse = sliced_udf(partial(_sparse_rows, terms), "binary")
-    packed = examples.select(F.xxhash64("text").alias("order"), "label", sparse("text"))
-    # Fetched a batch's worth at a time, so that long texts do not exceed the size of one result.
-    rows = sorted(packed.repartition(max(n_batches, 1), "order").toLocalIterator(prefetchPartitions=True))
-    batches = []
-    for n_left in range(n_batches, 0, -1):
-        _, labels, parts = zip(*rows[: len(rows) // n_left], strict=True)
-        del rows[: len(labels)]
+    number = F.size(F.filter(F.lit(starts), lambda start: start <= F.col("order"))) - 1
+    packed = examples.select(order, "label", sparse("text").alias("entries")).withColumn("batch", number)
+    # A partition is one batch, so each is whole as soon as it has been fetched.
+    dealt = packed.repartitionById(len(starts), "batch").sortWithinPartitions("order", "label")
+    for _, rows in groupby(dealt.toLocalIterator(prefetchPartitions=True), lambda row: row.batch):
+        labels, parts = zip(*((row.label, row.entries) for row in rows), strict=True)
         entries = np.frombuffer(b"".join(parts), _ENTRY)
         lengths = np.array([len(part) // _ENTRY.itemsize for part in parts])
-        batches.append(Examples.of(lengths, entries["slot"], entries["value"].copy(), np.array(labels, np.float32)))
-    return batches
+        yield Examples.of(lengths, entries["slot"], entries["value"].copy(), np.array(labels, np.float32))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -159,8 +167,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Other labels, and labels without a document, are ignored. Copies of a text are one example with
     their mean label. With no examples at all, every text scores 0.5.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.stage(_examples(docs, labels, training))
-        terms = _chosen_terms(examples, training, scratch)
-        batches = _batches(examples, terms)
-    return ToxicityModel(terms, training.fitting.fit(batches, len(terms) + _SHARED_SLOTS))
+    with TemporaryFile() as file:
+        with Scratch(docs.sparkSession) as scratch:
+            examples = scratch.stage(_examples(docs, labels, training))
+            terms = _chosen_terms(examples, training, scratch)
+            batches = StoredBatches.of(_batches(examples, terms), file)
+        return ToxicityModel(terms, training.fitting.fit(batches, len(terms) + _SHARED_SLOTS))

@@ -1,13 +1,14 @@
 """Accuracy on held-out labels, and pairs of terms that no sum of weights can tell apart."""
 
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
 
 from matweave.llm import queries
-from matweave.llm.factorization import FactorizationMachine
+from matweave.llm.factorization import FactorizationMachine, Fitting
 from matweave.llm.tables import SCHEMAS
 from matweave.llm.toxicity import Training, train_toxicity
 from matweave.session import small_frame
@@ -84,6 +85,35 @@ def test_held_out_labels_lang_and_source_change_no_score(spark, tmp_path):
     assert scores(0) == scores(1)
 
 
+def test_memory_of_a_fit_does_not_grow_with_its_examples(spark):
+    def peak_bytes(n_examples: int) -> int:
+        # Made-up texts of 400 out of 4,001 words, no two of them equal.
+        words = "transform(sequence(1, 400), at -> hex((id + at * (1 + id div 4001)) % 4001))"
+        docs = spark.range(n_examples).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+        tracemalloc.start()
+        try:
+            train_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), Training(fitting=Fitting(steps=30)))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(2560), peak_bytes(12_800)
+    # The terms of the further examples take 33 MB.
+    assert many - few < 3_000_000
+
+
+def test_every_example_is_in_one_even_batch_however_the_texts_are_partitioned(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(Fitting, "fit", lambda _, batches, n: fitted.append([one.lengths.tolist() for one in batches]))
+    # Made-up texts that can be told apart by their number of terms.
+    docs = documents(spark, [" ".join(map(str, range(n))) for n in range(23)])
+    for n_partitions in (1, 7):
+        train_toxicity(docs.repartition(n_partitions), labels(spark, [(n, n % 2) for n in range(23)]))
+    assert fitted[0] == fitted[1]
+    assert [len(batch) for batch in fitted[0]] == [4, 4, 5, 5, 5]
+    assert sorted(n for batch in fitted[0] for n in batch) == list(range(23))
+
+
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark)
     marks = labels(spark, [(0, 1), (1, 0), (3, None), (None, 1), (8, 1), (8, 1), (9, 0), (50, 7), (404, 1)])
